@@ -1,0 +1,55 @@
+"""The declared schemas of the inputs and of the tables that other tools read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+OBSERVATIONS = (
+    "kpi string, municipality_id string, municipality string, municipality_type string, gender string, "
+    "year int, value double"
+)
+REVISIONS = (
+    f"revision_id bigint, {OBSERVATIONS}, withdrawn boolean, published_at timestamp_ntz, received_at timestamp_ntz"
+)
+RESPONSES = "response_id bigint, request_id bigint, kpi string, requested_at timestamp_ntz, http_status int, body string"
+ARCHIVES = "archive_id bigint, file_name string, content binary"
+COUNTY_KEYS = (
+    "lan_kod bigint, lan_kod_s string, lan_bokstav string, lan_namn string, stat_lan_namn string, "
+    "source_lan_namn string"
+)
+MUNICIPALITY_KEYS = "kommun_kod_s string, kommun_namn string, lan_kod_s string, lan_namn string"
+CATALOG = (
+    "line_no bigint, indikator_id string, indikator_namn string, aspekt string, tema string, del string, "
+    "omvand_skala int, log int, sortering int, tillagd_datum date"
+)
+TAXONOMY = "aspekt string, tema string, del string, sortering int"
+WEIGHTS = "level string, name string, weight double"
+START_FILES = "file_name string, content string"
+
+PANEL = (
+    "kpi string, gender string, year int, municipality string, municipality_type string, value double, "
+    "lagar int, maxar int, kon_ford int, municipality_id bigint, region_group bigint, kpi_text string, "
+    "del string, tema string, aspekt string, log int, omvand_skala int, datum_hamtad date"
+)
+REPORT = (
+    "indikator_name string, number string, region string, kon string, ar int, varde double, del string, "
+    "tema string, aspekt string, kon_ford int, maxar int, lagar int, log int, omvand_skala int, omrade_typ string"
+)
+
+
+class MissingColumnsError(ValueError):
+    """A table lacks a declared column."""
+
+
+def columns_of(schema: str) -> list[str]:
+    """List the column names of one of the schemas above."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
+def conform(rows: DataFrame, schema: str, origin: str) -> DataFrame:
+    """Give rows a declared schema's columns and types. A missing column is an error, never a column of nulls."""
+    found = {name.lower() for name in rows.columns}
+    if missing := [name for name in columns_of(schema) if name not in found]:
+        raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
+    return rows.to(StructType.fromDDL(schema))
