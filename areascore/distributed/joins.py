@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.distributed.summaries import broadcast_if_small, try_collect
+from areascore.distributed.summaries import broadcast_if_small, compute_once, try_collect
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,8 +35,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows that match a row of ``wanted``, an already computed table of keys, in all its columns."""
-    return join_on(prefilter(rows, wanted), wanted, wanted.columns, "left_semi")
+    """Keep the rows that match a row of ``wanted`` in all its columns."""
+    wanted = compute_once(wanted)
+    return join_on(prefilter(rows, wanted), broadcast_if_small(wanted), wanted.columns, "left_semi")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -61,6 +62,6 @@ def side_by_side(key: Sequence[str], value: str, **sides: DataFrame) -> DataFram
 
 def repeat_for_each(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """Give each row once per entry of ``axis``, a list numbered from 1 by ``position``, for a complete layout."""
-    axis = broadcast_if_small(axis)
+    axis = compute_once(axis)
     positions = F.sequence(F.lit(1).cast("bigint"), F.lit(axis.count()))
-    return rows.withColumn("position", F.explode(positions)).join(axis, "position")
+    return rows.withColumn("position", F.explode(positions)).join(broadcast_if_small(axis), "position")

@@ -4,7 +4,8 @@ A window over a whole group sends the group to one task. Here the rows are cut i
 called blocks, whatever the sizes of the groups and however many values tie. Each block is counted on its own,
 and a summary with one row per group and block says how many rows came before it.
 
-All functions add ``position`` (from 1) and ``group_size`` to their input.
+All functions add ``position`` (from 1) and ``group_size`` to their input. They read it twice, first to find
+the cuts, so materialize an input whose last step is costly.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from areascore.distributed.joins import join_on
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small
+from areascore.distributed.tasks import task_count
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -72,7 +74,10 @@ def quantile(value: str, probability: float) -> Column:
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_block``, which rises with ``keys``. The cuts come from a sample: materialize before reading twice."""
-    return rows.repartitionByRange(*keys).withColumn("_block", F.spark_partition_id())
+    count = task_count(rows.sparkSession)
+    blocks = rows.repartitionByRange(count, *keys).withColumn("_block", F.spark_partition_id())
+    # Spark does not know that the rows already lie by block. Left to itself, a window would hash several into one task.
+    return blocks.repartitionById(count, "_block")
 
 
 def _summarize(blocks: DataFrame, group: Sequence[str], size: Column, *extras: Column) -> DataFrame:

@@ -21,19 +21,23 @@ MAX_ROWS = 50_000
 MAX_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a summary once and mark it for broadcast if it is within the limits.
+def compute_once(summary: DataFrame) -> DataFrame:
+    """Compute a summary now, so that all its readers see the very same numbers.
 
-    A larger one is written to scratch instead, and joins with it become shuffle joins.
+    Within the limits it is kept in the plan itself. A larger one is written to scratch.
     """
-    local = _as_local(summary)
-    return materialize(summary) if local is None else F.broadcast(local)
+    if summary.isLocal():
+        return summary
+    table = summary.limit(MAX_ROWS + 1).toArrow()
+    if table.num_rows > MAX_ROWS or table.nbytes > MAX_BYTES:
+        return materialize(summary)
+    return summary.sparkSession.createDataFrame(table, summary.schema)
 
 
-def compute_once(summary: DataFrame) -> DataFrame:
-    """Compute a summary now, so that all its readers see the very same numbers."""
-    local = _as_local(summary)
-    return materialize(summary) if local is None else local
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a summary once and mark it for broadcast if it is within the limits; if not, joins with it shuffle."""
+    computed = compute_once(summary)
+    return F.broadcast(computed) if computed.isLocal() else computed
 
 
 def try_collect(summary: DataFrame) -> list[Row] | None:
@@ -54,10 +58,3 @@ def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     """Make a table of a few records, such as fitted parameters, whose exact size Spark knows when it plans."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
-
-
-def _as_local(summary: DataFrame) -> DataFrame | None:
-    table = summary.limit(MAX_ROWS + 1).toArrow()
-    if table.num_rows > MAX_ROWS or table.nbytes > MAX_BYTES:
-        return None
-    return summary.sparkSession.createDataFrame(table, summary.schema)

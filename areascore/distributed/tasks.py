@@ -1,10 +1,16 @@
-"""Support for the few steps that run Python on executors."""
+"""How work is handed to tasks."""
 
 from __future__ import annotations
 
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+
+def task_count(spark: SparkSession) -> int:
+    """Give the number of tasks for a step partitioned by hand: the session's choice, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from areascore.vocabulary import DEFAULT_RULES, NATION_ID, Rules
 
 
+def is_area_number(code: Column) -> Column:
+    """Tell whether a code is a number in ASCII digits, unlike that of a comparison group."""
+    return code.rlike(r"\A0*[0-9]{1,18}\z")
+
+
 def area_number(code: Column) -> Column:
-    """Read a code of ASCII digits as a number; anything else, such as a comparison group's code, is null."""
-    return F.when(code.rlike(r"\A[0-9]+\z"), code.try_cast("bigint"))
+    """Read an area's code as a number; null if it is not one."""
+    return F.when(is_area_number(code), code.try_cast("bigint"))
 
 
 def county_of(number: Column, rules: Rules = DEFAULT_RULES) -> Column:

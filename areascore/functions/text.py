@@ -65,4 +65,5 @@ def write_decimal(number: Column) -> Column:
 
 def latin1(text: Column) -> Column:
     """Replace each code point that ISO-8859-1 lacks by one question mark."""
-    return F.regexp_replace(text, r"[^\x00-\xFF]", "?")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"[^\x00-\xFF]", "?"))

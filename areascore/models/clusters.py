@@ -49,7 +49,8 @@ def cluster_profiles(profiles: Profiles, count: int = 5, seed: int = 0) -> tuple
         for cluster in described
         for theme, mean in zip(profiles.themes, cluster["mean"])
     ]
-    return members.select("municipality_id", "cluster", "cluster_size", distance), local_table(spark, means, means_schema)
+    members = members.select("municipality_id", "cluster", "cluster_size", distance)
+    return members, local_table(spark, means, means_schema)
 
 
 def _coreset(profiles: Profiles, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -49,7 +49,8 @@ def learn_fill(cells: DataFrame, rules: Rules = DEFAULT_RULES) -> LearnedFill:
     """Fit on nine tenths of the municipalities' values, and estimate both the held-out tenth and the nulls."""
     slices, distinct = distinct_by_group(cells, SLICE)
     in_last_tenth = (F.col("municipality_id") + F.col("year")) % _HOLD_OUT_ONE_IN == 0
-    split = materialize(distinct).join(slices, "group_id").withColumn("training", F.when(~in_last_tenth, F.col("value")))
+    training = F.when(~in_last_tenth, F.col("value"))
+    split = materialize(distinct).join(slices, "group_id").withColumn("training", training)
 
     scales = compute_once(_scales(split))
     described = materialize(_describe(split.join(broadcast_if_small(scales.drop(*SLICE)), "group_id"), rules))
@@ -88,7 +89,10 @@ def _describe(cells: DataFrame, rules: Rules) -> DataFrame:
         .withColumns({"nearby_years": nearby - F.col("own_level"), "movement": F.col("z") - F.col("own_level")})
         .withColumn("area_movement", _mean_of_others("movement", area_year))
         .withColumns(
-            {"county_mean": _mean_of_others("z", county_slice), "county_movement": _mean_of_others("movement", county_slice)}
+            {
+                "county_mean": _mean_of_others("z", county_slice),
+                "county_movement": _mean_of_others("movement", county_slice),
+            }
         )
         .withColumn("county_level", F.when(F.col("own_level").isNull(), F.col("county_mean")))
         .fillna(0.0, FEATURES)
@@ -98,7 +102,8 @@ def _describe(cells: DataFrame, rules: Rules) -> DataFrame:
 
 def _mean_of_others(name: str, window: WindowSpec) -> Column:
     own = F.col(name)
-    return F.try_divide(F.sum(own).over(window) - F.zeroifnull(own), F.count(own).over(window) - own.isNotNull().cast("int"))
+    others = F.count(own).over(window) - own.isNotNull().cast("int")
+    return F.try_divide(F.sum(own).over(window) - F.zeroifnull(own), others)
 
 
 def _fit(described: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def gender_gap(panel: DataFrame) -> DataFrame:
         with_full_coverage(panel)
         .where(split_by_gender())
         .groupBy(*key, "omvand_skala")
-        .agg(_pick("value", F.col("gender") == WOMEN).alias("women"), _pick("value", F.col("gender") == MEN).alias("men"))
+        .agg(
+            _pick("value", F.col("gender") == WOMEN).alias("women"),
+            _pick("value", F.col("gender") == MEN).alias("men"),
+        )
     )
     gaps = pairs.withColumn("gap", F.col("women") - F.col("men")).dropna(subset="gap")
     favours = verdict_on(F.col("gap"), F.col("omvand_skala"), good="women", bad="men", level="neither")

@@ -27,7 +27,8 @@ def indicator_correlation(values: DataFrame, min_areas: int = 3) -> DataFrame:
     batch of areas is reduced to its centred moments per pair of indicators, and Spark pools those.
     """
     areas = values.groupBy("municipality_id", "year").agg(F.collect_set(F.struct("kpi", "value")).alias("readings"))
-    partials = materialize(areas.select("year", "readings").sortWithinPartitions("year").mapInArrow(_moments, _PARTIALS))
+    by_year = areas.select("year", "readings").sortWithinPartitions("year")
+    partials = materialize(by_year.mapInArrow(_moments, _PARTIALS))
 
     n = F.col("n")
     means = partials.groupBy(*_PAIR).agg(*((F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(side) for side in "ab"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.joins import restrict
 from areascore.distributed.summaries import broadcast_if_small, compute_once
-from areascore.functions.areas import area_number
+from areascore.functions.areas import is_area_number
 from areascore.functions.numbers import finite
 from areascore.operators.catalog import catalogued_ids, indicators
 from areascore.operators.selection import in_period_and_level, in_scope
-from areascore.vocabulary import CELL, DEFAULT_RULES, MEN, SLICE, WOMEN, Rules
+from areascore.operators.series import distinct_cells
+from areascore.vocabulary import DEFAULT_RULES, MEN, SLICE, WOMEN, Rules
 
 COVERAGE = ("lagar", "maxar", "kon_ford")
 
@@ -23,7 +24,8 @@ def count_slices(cells: DataFrame) -> DataFrame:
 
 def count_distinct_cells(cells: DataFrame) -> DataFrame:
     """Count each slice's cells and values, with copies counted once."""
-    return count_slices(cells.select(*CELL, "value").distinct())
+    counts = F.count("*").alias("row_count"), F.count_if("has_value").alias("value_count")
+    return distinct_cells(cells).groupBy(*SLICE).agg(*counts)
 
 
 def indicator_coverage(slice_counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,9 +64,9 @@ def with_full_coverage(panel: DataFrame) -> DataFrame:
 
 def empty_indicators(observations: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the catalogued indicators without a usable value: ``no_rows``, ``out_of_scope`` or ``only_nulls``."""
-    scoped = in_period_and_level(rules) & area_number(F.col("municipality_id")).isNotNull()
+    scoped = in_period_and_level(rules) & is_area_number(F.col("municipality_id"))
     counts = (
-        restrict(observations, broadcast_if_small(catalogued_ids(catalog)))
+        restrict(observations, catalogued_ids(catalog))
         .groupBy("kpi")
         .agg(
             F.count("*").alias("raw_rows"),
@@ -76,7 +78,8 @@ def empty_indicators(observations: DataFrame, catalog: DataFrame, rules: Rules =
         .when(F.col("has_value").isNull(), "out_of_scope")
         .when(~F.col("has_value"), "only_nulls")
     )
-    judged = indicators(catalog).join(counts, "kpi", "left").select("kpi", "kpi_text", reason.alias("reason"), "raw_rows")
+    counted = indicators(catalog).join(counts, "kpi", "left")
+    judged = counted.select("kpi", "kpi_text", reason.alias("reason"), "raw_rows")
     empty = compute_once(judged.dropna(subset="reason").fillna({"raw_rows": 0}))
     return empty.withColumn("empty_total", F.lit(empty.count()).cast("bigint"))
 

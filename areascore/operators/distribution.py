@@ -97,8 +97,9 @@ def trimmed_bounds(values: DataFrame, deviations: float = 3.0) -> DataFrame:
     untrimmed = stored.groupBy("group_id").agg(*measures)
     state = compute_once(untrimmed.withColumns({"size": F.col("kept"), "rounds": F.lit(0)}))
     while not state.where(shrinks).isEmpty():
-        limits = state.where(shrinks).select("group_id", "size", (F.col("rounds") + 1).alias("rounds"), "floor", "ceiling")
-        inside = stored.join(broadcast_if_small(limits), "group_id").where(value.between(F.col("floor"), F.col("ceiling")))
+        limits = state.where(shrinks).withColumn("rounds", F.col("rounds") + 1)
+        limited = stored.join(broadcast_if_small(limits), "group_id")
+        inside = limited.where(value.between(F.col("floor"), F.col("ceiling")))
         trimmed = inside.groupBy("group_id", "size", "rounds").agg(*measures)
         state = compute_once(state.where(~shrinks).unionByName(trimmed))
     removed = (F.col("size") - F.col("kept")).alias("removed")
@@ -110,5 +111,6 @@ def distinct_by_group(values: DataFrame, group: Sequence[str]) -> tuple[DataFram
 
     Sorting and shuffling by one number is several times cheaper than by the texts that it stands for.
     """
-    groups = broadcast_if_small(values.select(*group).distinct().withColumn("group_id", F.monotonically_increasing_id()))
+    numbered = values.select(*group).distinct().withColumn("group_id", F.monotonically_increasing_id())
+    groups = broadcast_if_small(numbered)
     return groups, join_on(values, groups, group).select("group_id", "municipality_id", "value").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import join_on, prefilter
-from areascore.distributed.summaries import broadcast_if_small
+from areascore.distributed.summaries import broadcast_if_small, compute_once
 from areascore.functions.scores import logged_if_flagged
 from areascore.operators.catalog import indicators
 from areascore.operators.coverage import COVERAGE, describe_slices
@@ -39,11 +39,12 @@ def panel_of_slices(
 ) -> DataFrame:
     """Build the panel for some or all rows of ``describe_slices``. Without a ``run_date`` it is dated today."""
     # Rows travel through the shuffle with a number in place of their slice and its descriptions.
-    slices = broadcast_if_small(slices.withColumn("slice_id", F.monotonically_increasing_id()))
+    slices = compute_once(slices.withColumn("slice_id", F.monotonically_increasing_id()))
     scanned = in_scope(prefilter(observations, slices.select(*SLICE)), rules)
-    cells = join_on(scanned, slices.select(*SLICE, "slice_id"), SLICE)
+    numbered = broadcast_if_small(slices)
+    cells = join_on(scanned, numbered.select(*SLICE, "slice_id"), SLICE)
     filled = fill_reported_gaps(cells, rules, slice_key=["slice_id"]).where(F.col("value").isNotNull())
-    described = filled.join(slices, "slice_id").withColumns(
+    described = filled.join(numbered, "slice_id").withColumns(
         {
             **{name: F.when(F.col("reported"), F.col(name)) for name in COVERAGE},
             "value": logged_if_flagged(F.col("value"), F.col("log")),
@@ -69,4 +70,5 @@ def preview(panel: DataFrame, size: int = 6) -> DataFrame:
     order = ["kpi", F.col("gender").isNull(), "gender", "year", "municipality_id"]
     entry = F.struct(*order, F.struct(*panel.columns).alias("row"))
     head = in_panel_order(panel).limit(size).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return head.select(F.posexplode("entries.row").alias("at", "row")).select((F.col("at") + 1).alias("position"), "row.*")
+    numbered = head.select(F.posexplode("entries.row").alias("at", "row"))
+    return numbered.select((F.col("at") + 1).alias("position"), "row.*")

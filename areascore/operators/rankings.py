@@ -24,11 +24,10 @@ def rank_highest_first(rows: DataFrame, field: Sequence[str], value: str) -> Dat
 
 def area_ranking(overall: DataFrame) -> DataFrame:
     """Rank areas by overall index within level, gender and year, with the places gained since the year before."""
-    ranked = rank_highest_first(
-        overall.where(~is_nation()).select(*AREA_YEAR, "index_value"),
-        ["municipality_type", "gender", "year"],
-        "index_value",
-    ).withColumnsRenamed({"position": "place", "group_size": "competitors"})
+    areas = materialize(overall.where(~is_nation()).select(*AREA_YEAR, "index_value"))
+    ranked = rank_highest_first(areas, ["municipality_type", "gender", "year"], "index_value").withColumnsRenamed(
+        {"position": "place", "group_size": "competitors"}
+    )
     by_year = Window.partitionBy(*AREA, "gender").orderBy("year")
     last_place = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("place").over(by_year))
     return ranked.withColumn("places_gained", last_place - F.col("place"))
@@ -38,7 +37,8 @@ def theme_leaders(latest_themes: DataFrame, size: int = 10) -> DataFrame:
     """List the best and the worst municipalities per gender and theme; ties go to the lower code."""
     rounded = comparable(F.col("index_value"))
     key = ["gender", *THEME, "side"]
-    order = Window.partitionBy(*key).orderBy(F.when(F.col("side") == "top", -rounded).otherwise(rounded), "municipality_id")
+    extreme_first = F.when(F.col("side") == "top", -rounded).otherwise(rounded)
+    order = Window.partitionBy(*key).orderBy(extreme_first, "municipality_id")
     # Spark applies a limit on row_number before the shuffle too, so each task sends only its own leaders.
     return (
         latest_themes.where(has_level(MUNICIPALITY))
@@ -59,7 +59,7 @@ def scorecards(latest_themes: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Give every area a line for every theme, with the median of its level and the share of it that lies below."""
     peers = ["municipality_type", *THEME]
     totals = latest_themes.where((F.col("gender") == TOTAL) & ~is_nation()).select(*AREA, *THEME, "index_value")
-    ranked = rank_rows(totals, peers, comparable(F.col("index_value")), spread_by="municipality_id")
+    ranked = rank_rows(materialize(totals), peers, comparable(F.col("index_value")), spread_by="municipality_id")
     medians = ranked.groupBy(*peers).agg(quantile("index_value", 0.5).alias("peer_median"))
     shares = ranked.select(*totals.columns, ((F.col("position") - 1) / F.col("group_size")).alias("share_below"))
     return (
@@ -73,11 +73,10 @@ def scorecards(latest_themes: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def theme_sensitivity(themes: DataFrame) -> DataFrame:
     """Measure, per year and theme, how many places the municipalities move when that theme is left out."""
     totals = themes.where(has_level(MUNICIPALITY) & (F.col("gender") == TOTAL))
-    unit = [*AREA_YEAR]
-    pillars = totals.groupBy(*unit, "del").agg(
+    pillars = totals.groupBy(*AREA_YEAR, "del").agg(
         F.avg("index_value").alias("mean"), F.collect_list(F.struct(*THEME, "index_value")).alias("themes")
     )
-    areas = pillars.groupBy(*unit).agg(F.collect_list(F.struct("mean", "themes")).alias("pillars"))
+    areas = pillars.groupBy(*AREA_YEAR).agg(F.collect_list(F.struct("mean", "themes")).alias("pillars"))
     outcomes = materialize(
         areas.withColumn("total", array_sum(F.col("pillars.mean"))).select(
             "municipality_id",

@@ -39,7 +39,9 @@ def anchored_scores(panel: DataFrame) -> DataFrame:
     anchors = dated.where((F.col("gender") == TOTAL) & (F.col("year") == F.col("anchor_year")))
     bounded = join_on(dated, broadcast_if_small(value_bounds(anchors, group)), group, "left")
     anchored = F.when(F.col("value").isNotNull() & F.col("lo").isNotNull(), _between_bounds())
-    return bounded.select(*CELL, "municipality_type", "value", "anchor_year", "lo", "hi", anchored.alias("anchored_score"))
+    return bounded.select(
+        *CELL, "municipality_type", "value", "anchor_year", "lo", "hi", anchored.alias("anchored_score")
+    )
 
 
 def _between_bounds() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import broadcast_if_small
-from areascore.functions.areas import area_number
+from areascore.functions.areas import is_area_number
 from areascore.functions.numbers import finite
 from areascore.operators.catalog import catalogued_ids
 from areascore.vocabulary import COUNTY, DEFAULT_RULES, MUNICIPALITY, Rules
@@ -28,8 +28,8 @@ def with_finite_values(observations: DataFrame) -> DataFrame:
 
 def with_area_numbers(observations: DataFrame) -> DataFrame:
     """Keep the areas with an all-digit code, and read the code as a number."""
-    numbered = observations.withColumn("municipality_id", area_number(F.col("municipality_id")))
-    return numbered.where(F.col("municipality_id").isNotNull())
+    code = F.col("municipality_id")
+    return observations.where(is_area_number(code)).withColumn("municipality_id", code.try_cast("bigint"))
 
 
 def in_scope(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -61,7 +61,7 @@ def with_verdicts(observations: DataFrame, catalog: DataFrame, rules: Rules = DE
         F.when(F.col("catalogued").isNull(), "uncatalogued")
         .when(~F.col("year").between(rules.first_year, rules.last_year), "outside_period")
         .when(level.isNull() | ~level.isin(*rules.levels), "other_level")
-        .when(area_number(F.col("municipality_id")).isNull(), "bad_code")
+        .when(~is_area_number(F.col("municipality_id")), "bad_code")
         .when(finite(F.col("value")).isNull(), "no_value")
         .otherwise("ok")
     )
@@ -71,4 +71,5 @@ def with_verdicts(observations: DataFrame, catalog: DataFrame, rules: Rules = DE
 
 def count_verdicts(judged: DataFrame) -> DataFrame:
     """Account for every delivered row: per indicator and verdict, the distinct cells and their extra copies."""
-    return judged.groupBy("kpi", "verdict").agg(F.count("*").alias("cells"), F.sum(F.col("copies") - 1).alias("repeats"))
+    repeats = F.sum(F.col("copies") - 1)
+    return judged.groupBy("kpi", "verdict").agg(F.count("*").alias("cells"), repeats.alias("repeats"))

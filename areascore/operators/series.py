@@ -10,6 +10,8 @@ from areascore.distributed.summaries import broadcast_if_small
 from areascore.functions.arrays import array_mean, dot
 from areascore.vocabulary import CELL, DEFAULT_RULES, SERIES, SLICE, Rules
 
+_BITS = 64
+
 
 def yearly_series(cells: DataFrame) -> DataFrame:
     """Gather each series' distinct years and values, oldest first, as ``points``. Copies go before the shuffle."""
@@ -18,6 +20,25 @@ def yearly_series(cells: DataFrame) -> DataFrame:
     )
 
 
+def distinct_cells(cells: DataFrame) -> DataFrame:
+    """List each cell once, and whether it ``has_value``.
+
+    A series' years cross the shuffle as the bits of one number, so about a tenth as many rows travel as for
+    ``distinct``.
+    """
+    year_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("year", F.lit(_BITS)))
+    packed = cells.groupBy(*SERIES, (F.col("year") - F.pmod("year", F.lit(_BITS))).alias("first_year")).agg(
+        F.bit_or(year_bit).alias("sent"),
+        F.bit_or(F.when(F.col("value").isNotNull(), year_bit).otherwise(0)).alias("valued"),
+    )
+    return (
+        packed.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
+        .where(F.getbit("sent", "bit") == 1)
+        .withColumn("year", F.col("first_year") + F.col("bit"))
+        .select(*CELL, (F.getbit("valued", "bit") == 1).alias("has_value"))
+    )
+
+
 def series_gaps(values: DataFrame) -> DataFrame:
     """List the runs of publication years in which a series has no value, as ``leading``, ``inner`` or ``trailing``.
 
@@ -50,7 +71,8 @@ def carry_forward(cells: DataFrame, max_age: int = 3, rules: Rules = DEFAULT_RUL
     """Repeat each value in the following years, until the next value, ``max_age`` years or the period's end."""
     series = yearly_series(cells.where(F.col("value").isNotNull()))
     next_years = F.slice("points.year", 2, F.size("points"))
-    spans = series.select(*SERIES, F.inline(F.arrays_zip(F.col("points").alias("point"), next_years.alias("next_year"))))
+    with_next = F.arrays_zip(F.col("points").alias("point"), next_years.alias("next_year"))
+    spans = series.select(*SERIES, F.inline(with_next))
     source_year = F.col("point.year")
     last_year = F.least(source_year + max_age, F.col("next_year") - 1, F.lit(rules.last_year))
     return (

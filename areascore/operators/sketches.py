@@ -13,6 +13,7 @@ from areascore.distributed.summaries import broadcast_if_small
 from areascore.functions.scores import is_flag
 from areascore.operators.catalog import indicators
 from areascore.operators.distribution import distinct_by_group
+from areascore.operators.series import distinct_cells
 from areascore.vocabulary import CELL, LOWER_IS_BETTER, SCORE_GROUP
 
 _PERCENTILES = (5, 25, 50, 75, 95)
@@ -48,8 +49,7 @@ def area_counts(values: DataFrame) -> DataFrame:
     used because their estimate does not depend on the order of the rows.
     """
     finest = (
-        values.select(*CELL)
-        .distinct()
+        distinct_cells(values)
         .groupBy("kpi", "year")
         .agg(F.count("*").alias("values"), F.theta_sketch_agg("municipality_id", _THETA_BITS).alias("sketch"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from areascore.sources.published import Store
 
-logger = logging.getLogger("areascore")
+logger = logging.getLogger(__name__)
 
 
 def report_findings(store: Store, name: str, findings: DataFrame) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize, scratch_scope
-from areascore.distributed.summaries import broadcast_if_small
 from areascore.operators.selection import (
     ACCEPTED_VERDICTS,
     count_verdicts,
@@ -15,13 +14,11 @@ from areascore.operators.selection import (
     without_empty_indicators,
 )
 from areascore.plans.findings import report_findings
-from areascore.sources import schemas
 from areascore.sources.published import PublishedTable, Store
 from areascore.sources.responses import answered_cells, failed_answers, fetch_status, final_answers
 from areascore.vocabulary import DEFAULT_RULES, Rules
 
 FETCH_STATUS = "fetch_status"
-_REFETCHABLE = "refetched_observations"
 
 
 @scratch_scope()
@@ -34,7 +31,8 @@ def land_observations(
     """
     judged = materialize(with_verdicts(observations, catalog, rules))
     accepted = F.col("verdict").isin(*ACCEPTED_VERDICTS)
-    store.table("landed_observations").replace(judged.where(accepted).select(*observations.columns), partition_by="kpi")
+    landed = judged.where(accepted).select(*observations.columns)
+    store.table("landed_observations").replace(landed, partition_by=["kpi"])
     report_findings(store, "quarantined_rows", judged.where(~accepted))
     return store.table("landing_counts").replace(count_verdicts(judged))
 
@@ -47,20 +45,24 @@ def ingest_responses(
     answers = materialize(final_answers(responses))
     report_findings(store, "failed_responses", failed_answers(answers))
     cells = without_empty_indicators(materialize(answered_cells(answers, catalog, rules)))
-    fetched = store.table("fetched_observations").replace(cells, partition_by="kpi")
+    fetched = store.table("fetched_observations").replace(cells, partition_by=["kpi"])
     store.table(FETCH_STATUS).replace(fetch_status(responses, answers, cells, catalog))
     return fetched
 
 
-def store_for_refetch(observations: DataFrame, store: Store) -> PublishedTable:
-    """Publish the distinct observations as ``refetched_observations``, the table that refetches then update."""
-    cells = with_finite_values(observations).distinct().withColumn("refetched", F.lit(False))
-    return store.table(_REFETCHABLE).replace(cells, partition_by="kpi")
-
-
 @scratch_scope()
-def replace_refetched(fetched: DataFrame, store: Store) -> PublishedTable:
-    """Replace every indicator-year that ``fetched`` has a row for. Other indicators' files are not touched."""
-    fresh = with_finite_values(fetched.select(*schemas.columns_of(schemas.OBSERVATIONS)))
-    indicator_years = broadcast_if_small(fetched.select("kpi", "year").distinct())
-    return store.table(_REFETCHABLE).replace_matching(indicator_years, fresh.withColumn("refetched", F.lit(True)))
+def refetch(
+    observations: DataFrame, responses: DataFrame, catalog: DataFrame, store: Store, rules: Rules = DEFAULT_RULES
+) -> PublishedTable:
+    """Replace, in ``refetched_observations``, every indicator-year that the responses give a row for.
+
+    The first run fills the table with the distinct observations. Where the fetch failed or was empty the old rows
+    stay, and the files of such indicators are not touched.
+    """
+    table = store.table("refetched_observations")
+    if not table.exists():
+        delivered = with_finite_values(observations).distinct()
+        table.replace(delivered.withColumn("refetched", F.lit(False)), partition_by=["kpi"])
+    fetched = ingest_responses(responses, catalog, store, rules).read()
+    fresh = with_finite_values(fetched.select(*observations.columns)).withColumn("refetched", F.lit(True))
+    return table.replace_matching(fetched.select("kpi", "year").distinct(), fresh)

@@ -1,6 +1,7 @@
 -- uses: effective_revisions
 WITH marked AS (
-    SELECT *, published_at > lag(published_at) OVER (PARTITION BY kpi ORDER BY published_at) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           published_at > lag(published_at) OVER (PARTITION BY kpi ORDER BY published_at) + INTERVAL 30 MINUTE AS opens
     FROM effective_revisions
 )
 SELECT kpi, min(published_at) AS started_at, max(published_at) AS ended_at, count(*) AS revisions,

@@ -15,13 +15,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from areascore.distributed.joins import last_per_key
 from areascore.distributed.ordering import number_rows
-from areascore.distributed.tasks import ship_with_tasks
-from areascore.functions.numbers import finite
+from areascore.distributed.tasks import ship_with_tasks, task_count
 from areascore.functions.text import NULL_TEXT, read_as, split_fields, unquote
+from areascore.operators.selection import with_finite_values
 from areascore.sources import schemas
 from areascore.vocabulary import CELL
 
@@ -60,31 +60,28 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
     ``reason`` is null for a good line. Otherwise it says what is wrong, and ``line`` holds the text.
     """
-    lines = _split_lines(archives.select("archive_id", "content").mapInArrow(_unpack, _CHUNKS).hint("rebalance"))
-    fields = {name: F.get("fields", F.col("layout")[at]) for at, name in enumerate(_COLUMNS)}
-    texts = lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
-        {name: F.when(field != NULL_TEXT, unquote(field)) for name, field in fields.items()}
-    )
-
-    typed = {
-        field.name: read_as(F.col(field.name), field.dataType)
-        for field in StructType.fromDDL(schemas.PANEL)
-        if not isinstance(field.dataType, StringType)
-    }
-    typed["value"] = F.when(F.col("value").isin(*_NOT_FINITE), float("nan")).otherwise(typed["value"])
-    unreadable = F.greatest(*(F.col(name).isNotNull() & value.isNull() for name, value in typed.items()))
+    chunks = archives.select("archive_id", "content").mapInArrow(_unpack, _CHUNKS)
+    lines = _split_lines(chunks.repartition(task_count(archives.sparkSession)))
+    texts = F.transform(split_fields(F.col("line")), lambda field: F.when(field != NULL_TEXT, unquote(field)))
+
+    typed, unreadable = {}, F.lit(False)
+    for at, column in enumerate(StructType.fromDDL(schemas.PANEL)):
+        text = F.get("texts", F.col("layout")[at])
+        if isinstance(column.dataType, DoubleType):
+            text = F.when(~text.isin(*_NOT_FINITE), text)
+        typed[column.name] = read_as(text, column.dataType)
+        if not isinstance(column.dataType, StringType):
+            unreadable |= text.isNotNull() & F.col(column.name).isNull()
     reason = (
         F.when(F.col("member_no").isNull(), "damaged_archive")
         .when(F.array_contains("layout", -1), "bad_header")
         .when(~F.is_valid_utf8("line"), "bad_encoding")
-        .when(F.size("fields") != len(_COLUMNS), "wrong_field_count")
+        .when(F.size("texts") != len(_COLUMNS), "wrong_field_count")
         .when(unreadable, "unreadable_field")
     )
-    return (
-        texts.withColumns({**typed, "reason": reason})
-        .withColumn("value", finite(F.col("value")))
-        .select(*_ORIGIN, "reason", F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line")).alias("line"), *_COLUMNS)
-    )
+    judged = lines.withColumn("texts", texts).withColumns(typed).withColumn("reason", reason)
+    bad_line = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line")).alias("line")
+    return with_finite_values(judged).select(*_ORIGIN, "reason", bad_line, *_COLUMNS)
 
 
 def restored_rows(lines: DataFrame) -> DataFrame:
@@ -109,7 +106,11 @@ def _split_lines(chunks: DataFrame) -> DataFrame:
     # Splitting on single bytes and decoding afterwards confines a bad byte to its own line.
     line = F.encode("bytes", "ISO-8859-1").cast("string")
     return lines.where(~F.col("bytes").eqNullSafe("")).select(
-        "archive_id", "member_no", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "layout", line.alias("line")
+        "archive_id",
+        "member_no",
+        (F.col("first_line_no") + F.col("offset")).alias("line_no"),
+        "layout",
+        line.alias("line"),
     )
 
 

@@ -3,92 +3,114 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from areascore.distributed.files import SharedPath
 from areascore.distributed.summaries import local_table
 from areascore.sources import schemas
+from areascore.sources.published import PublishedTable
+from areascore.sources.start_folder import read_hand_kept
 
 
 def read_declared(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read Parquet with a declared schema, after checking it against the files' own."""
-    schemas.conform(spark.read.parquet(location), schema, location)
+    """Read Parquet, a published table or a hand-edited ``.csv`` file; stop if a declared column is missing."""
+    if not SharedPath(spark, location).exists():
+        raise FileNotFoundError(f"There is no table at {location}")
+    if location.endswith(".csv"):
+        return read_hand_kept(spark, location, schema)
+    if (published := PublishedTable(spark, location)).exists():
+        rows = published.read()
+        schemas.require_columns(rows.columns, schema, location)
+        return rows.to(StructType.fromDDL(schema))
+    schemas.require_columns(spark.read.parquet(location).columns, schema, location)
     return spark.read.schema(schema).parquet(location)
 
 
 class Inputs:
     """The tables in a data folder, each stored as ``<name>.parquet`` and opened on first use.
 
-    A keyword argument gives one table another location, as in ``Inputs(spark, folder, observations=landed)``.
+    A keyword argument gives one table another location, as in ``indicator_catalog="start/catalog.csv"``.
     """
 
+    SCHEMAS: ClassVar[dict[str, str]] = {
+        "observations": schemas.OBSERVATIONS,
+        "observation_revisions": schemas.REVISIONS,
+        "fetch_responses": schemas.RESPONSES,
+        "snapshot_archives": schemas.ARCHIVES,
+        "county_keys": schemas.COUNTY_KEYS,
+        "municipality_keys": schemas.MUNICIPALITY_KEYS,
+        "indicator_catalog": schemas.CATALOG,
+        "aspect_taxonomy": schemas.TAXONOMY,
+        "start_files": schemas.START_FILES,
+        "index_weights": schemas.WEIGHTS,
+    }
+
     def __init__(self, spark: SparkSession, folder: str, **locations: str) -> None:
+        if unknown := locations.keys() - self.SCHEMAS.keys():
+            raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self._folder = folder
-        self._locations = locations
-
-    def location(self, name: str) -> str:
-        """Tell where a table is read from."""
-        return self._locations.get(name, f"{self._folder}/{name}.parquet")
+        self._locations = {name: locations.get(name, f"{folder}/{name}.parquet") for name in self.SCHEMAS}
 
     def fingerprint(self, name: str) -> int | None:
         """Hash the names, sizes and times of a table's files, to tell whether it changed without reading it."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location(name))
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._locations[name])
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     @cached_property
     def observations(self) -> DataFrame:
         """Values as the statistics service delivered them. Rows of the same cell must be copies."""
-        return self._read("observations", schemas.OBSERVATIONS)
+        return self._read("observations")
 
     @cached_property
     def revisions(self) -> DataFrame:
         """The service's change feed. Rows with the same ``revision_id`` must be copies."""
-        return self._read("observation_revisions", schemas.REVISIONS)
+        return self._read("observation_revisions")
 
     @cached_property
     def responses(self) -> DataFrame:
         """Raw answers of the service, retries included."""
-        return self._read("fetch_responses", schemas.RESPONSES)
+        return self._read("fetch_responses")
 
     @cached_property
     def archives(self) -> DataFrame:
         """Zipped snapshots of earlier editions."""
-        return self._read("snapshot_archives", schemas.ARCHIVES)
+        return self._read("snapshot_archives")
 
     @cached_property
     def county_keys(self) -> DataFrame:
         """Each county's code, official name and name at the service."""
-        return self._read("county_keys", schemas.COUNTY_KEYS)
+        return self._read("county_keys")
 
     @cached_property
     def municipality_keys(self) -> DataFrame:
         """Padded codes and names of the municipalities and their counties."""
-        return self._read("municipality_keys", schemas.MUNICIPALITY_KEYS)
+        return self._read("municipality_keys")
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The hand-kept list of indicators."""
-        return self._read("indicator_catalog", schemas.CATALOG)
+        return self._read("indicator_catalog")
 
     @cached_property
     def taxonomy(self) -> DataFrame:
         """The hand-kept tree of aspects, themes and pillars."""
-        return self._read("aspect_taxonomy", schemas.TAXONOMY)
+        return self._read("aspect_taxonomy")
 
     @cached_property
     def start_files(self) -> DataFrame:
         """Hand-edited drafts for the next edition, one file per row."""
-        return self._read("start_files", schemas.START_FILES)
+        return self._read("start_files")
 
     @cached_property
     def weights(self) -> DataFrame:
         """The editor's weights for indicators, aspects, themes and pillars; empty if there is no such table."""
-        if SharedPath(self.spark, self.location("index_weights")).exists():
-            return self._read("index_weights", schemas.WEIGHTS)
+        if SharedPath(self.spark, self._locations["index_weights"]).exists():
+            return self._read("index_weights")
         return local_table(self.spark, [], schemas.WEIGHTS)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_declared(self.spark, self.location(name), schema)
+    def _read(self, name: str) -> DataFrame:
+        return read_declared(self.spark, self._locations[name], self.SCHEMAS[name])

@@ -13,6 +13,7 @@ running readers are safe too. A location takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -27,7 +28,9 @@ from pyspark.sql.types import StringType, StructType
 
 from areascore.distributed.files import SharedPath
 from areascore.distributed.joins import join_on
-from areascore.distributed.summaries import collect_small, local_table
+from areascore.distributed.summaries import broadcast_if_small, collect_small, compute_once, local_table
+
+logger = logging.getLogger(__name__)
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -40,7 +43,7 @@ class Version:
     number: int
     folders: list[str]
     schema: dict | None = None
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     stamp: str | None = None
 
 
@@ -76,6 +79,7 @@ class Publication:
         draft = self._notes / f"_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(version)))
         draft.move_to(self._notes / f"{version.number:08d}.json")
+        logger.info("Published version %d of %s", version.number, self.location)
 
 
 class PublishedFolder(Publication):
@@ -101,51 +105,52 @@ class PublishedTable(Publication):
         version = self.current()
         return self._scan(version, version.folders)
 
-    def create_if_missing(self, schema: StructType, partition_by: str | None = None) -> PublishedTable:
+    def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> PublishedTable:
         """Publish an empty first version, unless there already is one."""
         if not self.exists():
             self._commit(Version(1, [], schema.jsonValue(), partition_by))
         return self
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, stamp: str | None = None) -> PublishedTable:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None) -> PublishedTable:
         """Publish ``rows`` as the whole table. Without ``partition_by`` the files keep the rows' order.
 
         A text column that partitions the table must not be null.
         """
         number = self._next_number()
-        folders = self._write(rows, partition_by)
+        folders = self._write(_gathered(rows, partition_by), partition_by)
         self._commit(Version(number, folders, rows.schema.jsonValue(), partition_by, stamp))
         return self
 
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> PublishedTable:
         """Remove the rows that match a row of ``keys`` in all its columns and add ``rows``, in one step.
 
-        ``keys`` must include the partition column and cover every row of ``rows``. Only the partitions that it
+        ``keys`` must include the partition columns and cover every row of ``rows``. Only the partitions that it
         names are read and rewritten. Doing the same again changes nothing.
         """
         old = self.current()
-        if old.partition_by not in keys.columns:
-            raise ValueError(f"The keys must include the column that partitions {self.location}")
-        values = collect_small(keys.select(F.col(old.partition_by).cast("string")).distinct(), "partitions")
-        touched = {value or _NO_VALUE for (value,) in values}
+        if not old.partition_by or not set(old.partition_by) <= set(keys.columns):
+            raise ValueError(f"{self.location} must be partitioned by some of the columns {keys.columns}")
+        keys = compute_once(keys)
+        named = keys.select(*(F.col(name).cast("string") for name in old.partition_by)).distinct()
+        touched = {tuple(value or _NO_VALUE for value in row) for row in collect_small(named, "partitions")}
         if not touched:
             return self
         stale = [folder for folder in old.folders if _partition_of(folder) in touched]
         intact = [folder for folder in old.folders if _partition_of(folder) not in touched]
-        survivors = join_on(self._scan(old, stale), keys, keys.columns, "left_anti")
-        fresh = self._write(survivors.unionByName(rows), old.partition_by)
+        rows = _gathered(rows, old.partition_by)
+        if stale and len(keys.columns) > len(old.partition_by):
+            survivors = join_on(self._scan(old, stale), broadcast_if_small(keys), keys.columns, "left_anti")
+            rows = survivors.unionByName(rows)
+        fresh = self._write(rows, old.partition_by)
         self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by))
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        name = uuid.uuid4().hex
-        target = self._data / name
-        if partition_by is None:
-            rows.write.parquet(target.uri)
-            return [name]
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target.uri)
-        return [f"{name}/{partition}" for partition in target.names()]
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        folders = [uuid.uuid4().hex]
+        rows.write.partitionBy(*partition_by).parquet((self._data / folders[0]).uri)
+        for _ in partition_by:
+            folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
+        return folders
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -157,10 +162,10 @@ class PublishedTable(Publication):
         ]
         if not scans:
             return local_table(self.spark, [], schema)
-        rows = reduce(DataFrame.unionByName, scans).select(*schema.names)
-        if version.partition_by and isinstance(schema[version.partition_by].dataType, StringType):
-            return rows.fillna("", [version.partition_by])
-        return rows
+        texts = [name for name in version.partition_by if isinstance(schema[name].dataType, StringType)]
+        return reduce(DataFrame.unionByName, scans).select(
+            *(F.coalesce(name, F.lit("")).alias(name) if name in texts else name for name in schema.names)
+        )
 
 
 @dataclass(frozen=True)
@@ -183,9 +188,14 @@ class Store:
         return PublishedFolder(self.spark, self.path(name))
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather small partitions into few files, and split a hot one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
+    return folder.split("/")[0]
 
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.partition("=")[2])
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])

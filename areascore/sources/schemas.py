@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from collections.abc import Iterable
 
 OBSERVATIONS = (
     "kpi string, municipality_id string, municipality string, municipality_type string, gender string, "
@@ -12,7 +11,9 @@ OBSERVATIONS = (
 REVISIONS = (
     f"revision_id bigint, {OBSERVATIONS}, withdrawn boolean, published_at timestamp_ntz, received_at timestamp_ntz"
 )
-RESPONSES = "response_id bigint, request_id bigint, kpi string, requested_at timestamp_ntz, http_status int, body string"
+RESPONSES = (
+    "response_id bigint, request_id bigint, kpi string, requested_at timestamp_ntz, http_status int, body string"
+)
 ARCHIVES = "archive_id bigint, file_name string, content binary"
 COUNTY_KEYS = (
     "lan_kod bigint, lan_kod_s string, lan_bokstav string, lan_namn string, stat_lan_namn string, "
@@ -47,9 +48,8 @@ def columns_of(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
-def conform(rows: DataFrame, schema: str, origin: str) -> DataFrame:
-    """Give rows a declared schema's columns and types. A missing column is an error, never a column of nulls."""
-    found = {name.lower() for name in rows.columns}
-    if missing := [name for name in columns_of(schema) if name not in found]:
+def require_columns(found: Iterable[str], schema: str, origin: str) -> None:
+    """Stop if a declared column is missing, where Spark would quietly read it as nulls. Case is ignored."""
+    present = {name.lower() for name in found}
+    if missing := [name for name in columns_of(schema) if name not in present]:
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
-    return rows.to(StructType.fromDDL(schema))

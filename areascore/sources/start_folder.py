@@ -11,11 +11,13 @@ from urllib.parse import unquote as percent_decode
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from areascore.distributed.files import SharedPath
 from areascore.distributed.scratch import materialize, scratch_folder
 from areascore.distributed.summaries import collect_small
-from areascore.functions.text import NULL_TEXT, read_decimal, split_fields, split_records, trim_blanks, unquote
+from areascore.functions.text import NULL_TEXT, read_as, read_decimal, split_fields, split_records, trim_blanks, unquote
+from areascore.sources import schemas
 
 FILE_PATTERN = "start*.csv"
 
@@ -87,13 +89,17 @@ class StartTables:
         picked = (_cell(F.array_position(names, name.lower()).cast("int") - 1).alias(name) for name in columns)
         return self._records.where(F.col("table_name") == table_name).select("row_no", *picked)
 
+    def headers(self) -> dict[str, list[str]]:
+        """Give each table's column names, by table name."""
+        return {name: header for name, header in collect_small(self._headers, "start files")}
+
     def tables(self) -> dict[str, DataFrame]:
         """Give each file's table, with the columns of its header, by table name."""
         return {
             table_name: self._records.where(F.col("table_name") == table_name).select(
                 *(_cell(F.lit(at)).alias(name) for at, name in enumerate(header))
             )
-            for table_name, header in collect_small(self._headers, "start files")
+            for table_name, header in self.headers().items()
         }
 
     def register_views(self) -> None:
@@ -102,6 +108,16 @@ class StartTables:
             table.createOrReplaceTempView("`" + table_name.replace("`", "``") + "`")
 
 
+def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read one hand-edited file with a declared schema. ``line_no`` numbers its records; unreadable cells are null."""
+    file = spark.read.format("binaryFile").load(path)
+    start = StartTables(file.select(F.lit("file").alias("file_name"), F.col("content").cast("string")))
+    schemas.require_columns(["line_no", *start.headers().get("file", [])], schema, path)
+    declared = StructType.fromDDL(schema)
+    texts = start.select("file", declared.names).withColumn("line_no", F.col("row_no").cast("string"))
+    return texts.select(*(read_as(F.col(column.name), column.dataType).alias(column.name) for column in declared))
+
+
 def _cell(at: Column) -> Column:
     text = F.get("fields", at)
     return F.when(~text.isin("", NULL_TEXT), text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -57,14 +59,16 @@ class Feed:
     def run(self, writer: DataStreamWriter, store: Store, name: str) -> None:
         """Run a stream over this feed until it ends, with its checkpoint in the store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_settings(store.spark):
+        with _starting, _state_settings(store.spark):
             query = writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def run_batches(self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], object], store: Store, name: str) -> None:
+    def run_batches(
+        self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], object], store: Store, name: str
+    ) -> None:
         """Hand each batch of a stream to ``apply``, which must be safe to repeat."""
 
         def on_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -31,7 +31,7 @@ def follow_latest_values(feed: Feed, store: Store) -> DataFrame:
         .agg(winner.alias("winner"), F.count("*").alias("revisions"))
         .select(*cell, "winner.*", "revisions")
     )
-    table = store.table("latest_values").create_if_missing(cells.schema, "year")
+    table = store.table("latest_values").create_if_missing(cells.schema, ["year"])
 
     def upsert(batch: DataFrame) -> None:
         changed = materialize(batch)
