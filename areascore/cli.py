@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from areascore.operators.scoring import score
 from areascore.plans import archives, incremental, index_run, ingest, next_edition, report, snapshot
 from areascore.queries.listing import all_queries
+from areascore.schemas import MissingColumnsError
 from areascore.session import cluster_session, local_session
 from areascore.sources.archives import read_archive_folder
 from areascore.sources.inputs import Inputs
 from areascore.sources.published import Store
-from areascore.sources.schemas import MissingColumnsError
 from areascore.streaming import monitors, refresh
 from areascore.streaming.feed import Feed
 from areascore.vocabulary import DEFAULT_RULES, Rules
@@ -45,6 +45,10 @@ class Jobs:
         """Score and check the stored snapshot, and write the report."""
         report.export_report(self.store, self.inputs.county_keys, self.inputs.municipality_keys, self.rules)
 
+    def report_csv(self) -> None:
+        """Export the stored report as semicolon CSV for a spreadsheet."""
+        report.export_report_csv(self.store)
+
     def report_by_level(self) -> None:
         """Score the stored snapshot, and write one ISO-8859-1 CSV folder per area level."""
         scores = score(snapshot.read_snapshot(self.store))

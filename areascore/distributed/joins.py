@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import broadcast_if_small, compute_once, try_collect
+from areascore.distributed.tasks import task_count
+
+_SALTS_PER_TASK = 8
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,10 +46,20 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row in ``order``. Every task picks its own winners first, so a hot key stays cheap."""
     payload = F.struct(*(name for name in rows.columns if name not in key))
-    winners = rows.groupBy(*key).agg(F.max_by(payload, F.struct(*order)).alias("winner"))
+    # This aggregate sorts by its keys, which is fastest with the most selective first. Keys end with that one.
+    winners = rows.groupBy(*reversed(key)).agg(F.max_by(payload, F.struct(*order)).alias("winner"))
     return winners.select(*key, "winner.*").select(*rows.columns)
 
 
+def with_key_count(rows: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
+    """Add how many rows share each row's key. The join is salted by ``spread_by``, so a hot key is split."""
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    partial = salted.groupBy(key, "_salt").agg(F.count("*").alias(name))
+    totals = partial.withColumn(name, F.sum(name).over(Window.partitionBy(key)))
+    return join_on(salted, totals, [key, "_salt"]).drop("_salt")
+
+
 def side_by_side(key: Sequence[str], value: str, **sides: DataFrame) -> DataFrame:
     """Match tables that have one row per key: each side's ``value`` becomes a column named after the side.
 

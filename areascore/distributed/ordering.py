@@ -74,10 +74,9 @@ def quantile(value: str, probability: float) -> Column:
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_block``, which rises with ``keys``. The cuts come from a sample: materialize before reading twice."""
-    count = task_count(rows.sparkSession)
-    blocks = rows.repartitionByRange(count, *keys).withColumn("_block", F.spark_partition_id())
+    blocks = rows.repartitionByRange(*keys).withColumn("_block", F.spark_partition_id())
     # Spark does not know that the rows already lie by block. Left to itself, a window would hash several into one task.
-    return blocks.repartitionById(count, "_block")
+    return blocks.repartitionById(task_count(rows.sparkSession), "_block")
 
 
 def _summarize(blocks: DataFrame, group: Sequence[str], size: Column, *extras: Column) -> DataFrame:

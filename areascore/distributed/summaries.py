@@ -1,7 +1,7 @@
-"""Summaries that are expected to be small, with that expectation measured before anything relies on it.
+"""Tables that are expected to be small, with that expectation measured before anything relies on it.
 
-A table with a row per indicator, slice or theme does not grow with the number of areas. This module is the
-only place where such a table is collected or marked for broadcast.
+A summary, with a row per indicator, slice or theme, does not grow with the number of areas. This module is the
+only place where a table is marked for broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from areascore.distributed.scratch import materialize
 
 MAX_ROWS = 50_000
 MAX_BYTES = 32 * 1024 * 1024
+_BYTES_PER_FIELD = 8
 
 
 def compute_once(summary: DataFrame) -> DataFrame:
@@ -40,6 +41,14 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(computed) if computed.isLocal() else computed
 
 
+def try_broadcast(stored: DataFrame) -> DataFrame | None:
+    """Measure a stored, flat table that grows with the data; mark it for broadcast, or return None if it is too big."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(stored.columns)))
+    (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(stored) if size <= MAX_BYTES else None
+
+
 def try_collect(summary: DataFrame) -> list[Row] | None:
     """Collect a summary, or return None if it has too many rows."""
     rows = summary.limit(MAX_ROWS + 1).collect()

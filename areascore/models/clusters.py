@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from areascore.distributed.summaries import collect_small, local_table
+from areascore.distributed.summaries import broadcast_if_small, collect_small, local_table
 from areascore.functions.arrays import squared_distance
 from areascore.functions.numbers import hashed_fraction
 from areascore.models.profiles import Profiles
@@ -43,7 +43,7 @@ def cluster_profiles(profiles: Profiles, count: int = 5, seed: int = 0) -> tuple
     ]
     summary = local_table(spark, described, "nearest int, cluster int, cluster_size bigint, mean array<double>")
     distance = F.sqrt(squared_distance(F.col("profile"), F.col("mean"))).alias("distance")
-    members = profiles.rows.withColumn("nearest", _nearest(centres)).join(summary, "nearest")
+    members = profiles.rows.withColumn("nearest", _nearest(centres)).join(broadcast_if_small(summary), "nearest")
     means = [
         {"cluster": cluster["cluster"], **{name: theme[name] for name in THEME}, "mean_index": mean}
         for cluster in described

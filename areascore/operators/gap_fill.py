@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.joins import join_on
 from areascore.distributed.scratch import materialize
-from areascore.distributed.summaries import compute_once
+from areascore.distributed.summaries import compute_once, try_broadcast
 from areascore.functions.areas import has_level, is_nation, region_group
 from areascore.functions.arrays import array_mean, look_up
 from areascore.functions.numbers import bounded_mean
@@ -65,7 +65,7 @@ def fill_all_gaps(cells: DataFrame, areas: DataFrame) -> DataFrame:
     municipalities. ``origin`` tells where a value came from and ``donors`` how many values were averaged.
     """
     areas = materialize(areas.select(*AREA, "region_group"))
-    observed = cells.where(F.col("value").isNotNull()).select(*CELL, "value").join(areas, "municipality_id")
+    observed = _with_areas(cells.where(F.col("value").isNotNull()).select(*CELL, "value"), areas)
     donations = F.filter("members", lambda member: member["municipality_type"] == MUNICIPALITY)["value"]
     blocks = county_blocks(observed).select(
         *SLICE,
@@ -95,6 +95,13 @@ def fill_all_gaps(cells: DataFrame, areas: DataFrame) -> DataFrame:
     return local.unionByName(compute_once(_national_means(local).join(areas, "municipality_id")))
 
 
+def _with_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
+    if (few_areas := try_broadcast(areas)) is not None:
+        return cells.join(few_areas, "municipality_id")
+    # Without its copies an area has at most one row per slice, so no key of the shuffle join is hot.
+    return cells.distinct().join(areas, "municipality_id")
+
+
 def _national_cells(sent: DataFrame, rules: Rules, slice_key: Sequence[str]) -> DataFrame:
     means = sent.groupBy(*slice_key).agg(bounded_mean(F.when(F.col("observed"), F.col("value"))).alias("slice_mean"))
     if_absent = {

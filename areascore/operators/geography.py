@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascore.distributed.joins import with_key_count
 from areascore.distributed.ordering import number_rows
 from areascore.distributed.scratch import materialize
 from areascore.functions.areas import area_number, has_level, is_nation, names_a_county, region_group
@@ -93,20 +94,20 @@ def area_key_issues(
     )
     keys = municipalities.unionByName(counties, allowMissingColumns=True).distinct().withColumn("listed", F.lit(True))
     compared = (
-        areas.join(keys, list(AREA), "left")
-        .groupBy(*AREA, "municipality")
+        with_key_count(areas, "municipality", spread_by="municipality_id", name="namesakes")
+        .join(keys, list(AREA), "left")
+        .groupBy(*AREA, "municipality", "namesakes")
         .agg(
             (F.count("listed") > 0).alias("listed"),
             F.bool_or(F.col("listed_name").eqNullSafe(F.col("municipality"))).alias("name_agrees"),
             F.bool_and(F.col("listed_county").eqNullSafe(F.col("region_group"))).alias("county_agrees"),
         )
     )
-    shared = areas.groupBy("municipality").agg(F.count("*").alias("namesakes")).where(F.col("namesakes") > 1)
     issue = explode_issues(
         unlisted=~F.col("listed"),
         name_differs=F.col("listed") & ~F.col("name_agrees"),
         county_differs=F.col("listed") & has_level(MUNICIPALITY) & ~F.col("county_agrees"),
-        shared_name=F.col("namesakes").isNotNull(),
+        shared_name=F.col("namesakes") > 1,
         misleading_name=names_a_county(F.col("municipality"), rules) != has_level(COUNTY),
     )
-    return compared.join(shared, "municipality", "left").select(*NAMED_AREA, "municipality_type", issue)
+    return compared.select(*NAMED_AREA, "municipality_type", issue)

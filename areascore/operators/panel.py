@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore import schemas
 from areascore.distributed.joins import join_on, prefilter
 from areascore.distributed.summaries import broadcast_if_small, compute_once
 from areascore.functions.scores import logged_if_flagged
@@ -14,7 +15,6 @@ from areascore.operators.catalog import indicators
 from areascore.operators.coverage import COVERAGE, describe_slices
 from areascore.operators.gap_fill import fill_reported_gaps
 from areascore.operators.selection import in_scope
-from areascore.sources import schemas
 from areascore.vocabulary import CELL, DEFAULT_RULES, SLICE, Rules
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from areascore import schemas
 from areascore.distributed.joins import last_per_key
 from areascore.distributed.ordering import number_rows
 from areascore.distributed.tasks import ship_with_tasks, task_count
 from areascore.functions.text import NULL_TEXT, read_as, split_fields, unquote
 from areascore.operators.selection import with_finite_values
-from areascore.sources import schemas
 from areascore.vocabulary import CELL
 
 ship_with_tasks(__name__)

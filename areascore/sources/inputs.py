@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from areascore import schemas
 from areascore.distributed.files import SharedPath
 from areascore.distributed.summaries import local_table
-from areascore.sources import schemas
 from areascore.sources.published import PublishedTable
 from areascore.sources.start_folder import read_hand_kept
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from areascore import schemas
 from areascore.distributed.files import SharedPath
 from areascore.distributed.scratch import materialize, scratch_folder
 from areascore.distributed.summaries import collect_small
 from areascore.functions.text import NULL_TEXT, read_as, read_decimal, split_fields, split_records, trim_blanks, unquote
-from areascore.sources import schemas
 
 FILE_PATTERN = "start*.csv"
 

@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from areascore import schemas
 from areascore.distributed.files import SharedPath
 from areascore.distributed.scratch import scratch_scope
-from areascore.plans.incremental import in_order_of_receipt
-from areascore.sources import schemas
+from areascore.operators.revisions import in_order_of_receipt
 from areascore.sources.published import Store
 
-# State grows with the feed, so it is kept off the heap. Settings that the session has made itself take precedence.
+# State grows with the feed, so it is kept off the heap, unless the session has made its own choice.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,11 +33,13 @@ class Feed:
         files_per_batch: The most files that one batch reads; later files wait for the next.
         interval: How often to look for new files, such as ``"5 minutes"``. Without it a job takes in what is there
             and returns.
+        partitions: The number of state partitions, fixed at a job's first start; by default that of shuffles.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     @classmethod
     def replaying(cls, revisions: DataFrame, folder: str, batches: int) -> Feed:
@@ -48,19 +47,24 @@ class Feed:
         for batch in in_order_of_receipt(revisions, batches):
             batch.write.mode("append").parquet(folder)
         files = len(SharedPath(revisions.sparkSession, folder).names())
-        return cls(folder, max(1, math.ceil(files / batches)))
+        return cls(folder, files_per_batch=math.ceil(files / batches), partitions=files)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Open the feed as a stream with the declared schema."""
-        reader = spark.readStream.schema(schemas.REVISIONS)
+        """Open the feed as a stream with the declared schema. Its settings go into a copy of the session."""
+        settings = {**_STATE_SETTINGS, **spark.conf.getAll}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        session = spark.newSession()
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        reader = session.readStream.schema(schemas.REVISIONS)
         # By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.folder)
 
     def run(self, writer: DataStreamWriter, store: Store, name: str) -> None:
         """Run a stream over this feed until it ends, with its checkpoint in the store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _starting, _state_settings(store.spark):
-            query = writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -76,16 +80,3 @@ class Feed:
                 apply(batch)
 
         self.run(rows.writeStream.outputMode(mode).foreachBatch(on_batch), store, name)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings just while a stream starts, which is when it copies the session's."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -15,18 +15,16 @@ from areascore.operators.scoring import value_bounds
 from areascore.operators.selection import measured
 from areascore.sources.published import Store
 from areascore.streaming.feed import Feed
+from areascore.streaming.repeats import first_deliveries
 from areascore.vocabulary import CELL, SCORE_GROUP
 
-_ONCE = ["revision_id"]
-
 
 def follow_latest_values(feed: Feed, store: Store) -> DataFrame:
     """Keep ``latest_values``: each revised cell's winning revision and its number of distinct revisions."""
     winner = F.max_by(F.struct("revision_id", "published_at", "withdrawn", "value"), F.struct(*PRECEDENCE))
     cell = ["kpi", "municipality_id", "gender", "year"]
     cells = (
-        with_effective_values(feed.read(store.spark))
-        .dropDuplicates(_ONCE)
+        with_effective_values(first_deliveries(feed.read(store.spark)))
         .groupBy(*cell)
         .agg(winner.alias("winner"), F.count("*").alias("revisions"))
         .select(*cell, "winner.*", "revisions")
@@ -45,8 +43,7 @@ def follow_daily_revisions(feed: Feed, store: Store, late_after: timedelta = tim
     """Keep ``daily_revisions``: volume, withdrawals and delay in seconds per indicator and day of publication."""
     delay = F.col("received_at") - F.col("published_at")
     days = (
-        feed.read(store.spark)
-        .dropDuplicates(_ONCE)
+        first_deliveries(feed.read(store.spark).select(*PRECEDENCE, "kpi", "received_at", "withdrawn"))
         .groupBy("kpi", F.to_date("published_at").alias("day"))
         .agg(
             F.count("*").alias("revisions"),
@@ -68,8 +65,7 @@ def follow_releases(feed: Feed, store: Store, quiet_gap: timedelta = timedelta(m
     """
     length = f"{quiet_gap // timedelta(microseconds=1)} microseconds"
     windows = (
-        feed.read(store.spark)
-        .dropDuplicates(_ONCE)
+        first_deliveries(feed.read(store.spark).select(*PRECEDENCE, "kpi", "year"))
         .groupBy("kpi", F.window("published_at", length))
         .agg(
             F.min("published_at").alias("started_at"),
@@ -91,11 +87,10 @@ def follow_bound_breaches(feed: Feed, observations: DataFrame, store: Store) ->
     bounds = broadcast_if_small(value_bounds(measured(observations)))
     side = F.when(F.col("value") < F.col("lo"), "below").when(F.col("value") > F.col("hi"), "above")
     own_columns = ["revision_id", "kpi", "municipality_id", "municipality_type", "gender", "year", "value"]
-    alerts = (
+    alerts = first_deliveries(
         join_on(with_effective_values(feed.read(store.spark)), bounds, SCORE_GROUP)
         .select(*own_columns, "lo", "hi", side.alias("side"))
         .dropna(subset="side")
-        .dropDuplicates(_ONCE)
     )
     folder = store.path("bound_breaches")
     feed.run(alerts.writeStream.format("parquet").option("path", folder), store, "bound_breaches")

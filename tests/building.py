@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore import schemas
 from areascore.distributed.summaries import local_table
-from areascore.sources import schemas
 from areascore.sources.inputs import Inputs
 
 _ARROW_TYPES = {

@@ -11,10 +11,11 @@ from datetime import date
 
 import pytest
 
+from areascore import schemas
 from areascore.operators.editions import diff_latest_runs
 from areascore.plans.archives import rescore_archives, restore_archives
 from areascore.queries import ingestion
-from areascore.sources import archives, schemas
+from areascore.sources import archives
 from areascore.sources.inputs import Inputs
 from areascore.vocabulary import CELL
 from tests.building import lookup, table

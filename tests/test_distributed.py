@@ -39,13 +39,13 @@ def test_numbering_equals_a_window(skewed, many_partitions):
     assert_same_rows(numbered, placed_by(skewed, F.row_number(), "value", "id"))
 
 
-def test_ranking_equals_a_window_when_a_tie_spans_blocks(skewed):
+def test_ranking_equals_a_window_when_a_tie_spans_blocks(skewed, many_partitions):
     ranked = ordering.rank_rows(skewed, ["name"], -F.col("value"), spread_by="id")
 
     assert_same_rows(ranked, placed_by(skewed, F.rank(), F.desc("value")))
 
 
-def test_blocks_are_even_whatever_the_skew(skewed):
+def test_blocks_are_even_whatever_the_skew(skewed, many_partitions):
     blocks = ordering.cut_into_blocks(skewed, ["name", "value", "id"])
     sizes = lookup(blocks.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
 
@@ -65,6 +65,12 @@ def test_quantiles_of_rows_and_of_runs_equal_numpy(skewed, many_partitions):
         assert lookup(placed.groupBy("name").agg(wanted), "name", "quantiles") == expected
 
 
+def test_salted_key_count_equals_a_window(skewed):
+    counted = joins.with_key_count(skewed, "name", spread_by="id", name="size")
+
+    assert_same_rows(counted, skewed.withColumn("size", F.count("*").over(Window.partitionBy("name"))))
+
+
 def test_restrict_matches_whole_keys_and_nulls(spark):
     rows = table(spark, "a string, b int, id int", [("x", 1, 1), ("x", 2, 2), (None, 2, 3), (None, 1, 4), ("y", 1, 5)])
     wanted = table(spark, "a string, b int", [("x", 1), (None, 2), (None, 2)])
@@ -92,10 +98,11 @@ def test_too_many_parameters_are_not_collected(spark, monkeypatch):
         summaries.collect_small(spark.range(4), "themes")
 
 
-@pytest.mark.parametrize("name", ["area_ranking", "value_outliers", "revision_history"])
+@pytest.mark.parametrize("name", ["area_ranking", "gap_fill_documented", "revision_history", "scores_as_of"])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, setting, monkeypatch, name):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(summaries, "MAX_ROWS", 0)
+    monkeypatch.setattr(summaries, "MAX_BYTES", 0)
 
     assert_same_rows(all_queries()[name](spark, awkward_dir), stated(name, awkward_dir))
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pytest import approx
 
+from areascore import schemas
 from areascore.operators import indices
 from areascore.operators.weighted_index import weighted_index, weighting_scheme
 from areascore.queries.scores import workbook_weighted_index
-from areascore.sources import schemas
 from tests.building import catalog, line, lookup, table
 from tests.comparing import stated
 

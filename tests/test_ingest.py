@@ -9,9 +9,9 @@ from pathlib import Path
 
 import pandas as pd
 
+from areascore import schemas
 from areascore.distributed.tasks import ship_with_tasks
 from areascore.plans import ingest, live_fetch
-from areascore.sources import schemas
 from areascore.sources.responses import final_answers
 from tests.building import catalog, line, lookup, observation, observations, table
 

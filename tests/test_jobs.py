@@ -12,10 +12,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from areascore import Rules, cli
+from areascore import Rules, cli, schemas
 from areascore.operators.report import REPORT_ORDER
 from areascore.plans import index_run, report, snapshot
-from areascore.sources import schemas
 from areascore.sources.inputs import Inputs
 from areascore.sources.published import PublishedTable, Store
 from areascore.vocabulary import CELL
@@ -52,6 +51,7 @@ def test_snapshot_and_report_are_stored_in_order_with_their_findings(run, store,
     assert_same_rows(store.table("empty_indicators").read(), stated("empty_indicators", awkward_dir))
     assert_same_rows(store.table("rows_without_gender").read(), stated("missing_gender_rows", awkward_dir))
     assert store.table("mixed_directions").read().isEmpty()
+    assert_same_rows(report.export_report_csv(store), stated("score_report_export", awkward_dir))
 
 
 def test_level_deliveries_are_sorted_latin1_files_without_the_nation(run, store, many_partitions):

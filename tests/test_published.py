@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from areascore.sources import schemas
+from areascore import schemas
 from areascore.sources.inputs import Inputs, read_declared
 from areascore.sources.semicolon_csv import read_csv, write_csv
 from tests.building import lookup, table

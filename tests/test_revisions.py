@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from areascore.operators.revisions import received_before, version_history
+from areascore import schemas
+from areascore.operators.revisions import in_order_of_receipt, received_before, version_history
 from areascore.plans import incremental
-from areascore.sources import schemas
 from areascore.sources.published import PublishedTable
 from areascore.streaming import monitors, refresh
 from areascore.streaming.feed import Feed
@@ -66,7 +66,7 @@ def test_upsert_survives_a_stop_and_repeated_batches(awkward, awkward_dir, overl
 
 
 def test_batches_follow_receipt_and_hold_every_row(awkward):
-    batches = incremental.in_order_of_receipt(awkward.revisions, 3)
+    batches = in_order_of_receipt(awkward.revisions, 3)
     times = [sorted(batch.toArrow()["received_at"].to_pylist()) for batch in batches]
 
     assert len(times) == 3 and all(times)
@@ -81,7 +81,7 @@ def test_cut_off_is_exclusive_and_ignores_the_session_time_zone(spark, setting):
         assert [row["revision_id"] for row in rows.where(received_before(cut_off)).collect()] == [1]
 
 
-def test_history_of_one_hot_cell_is_stitched_across_blocks(spark):
+def test_history_of_one_hot_cell_is_stitched_across_blocks(spark, many_partitions):
     values = [1.0] * 150 + [2.0, None, 2.0] * 30 + [3.0] * 159 + [1.0]
     history = version_history(revisions(spark, *(revision(at, at, value) for at, value in enumerate(values))))
 

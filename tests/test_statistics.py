@@ -66,6 +66,10 @@ def test_area_counts_are_within_five_percent(spark, data_dir, measured):
         assert areas == pytest.approx(covered["municipality_id"].nunique(), rel=0.05)
 
 
+def test_area_counts_of_nothing_have_no_overall_row(spark):
+    assert sketches.area_counts(observations(spark, [])).isEmpty()
+
+
 def test_area_counts_do_not_depend_on_partitioning(spark, crowded_dir, setting):
     rows = spark.read.parquet(f"{crowded_dir}/observations.parquet")
     as_stored = sketches.area_counts(rows).toArrow()
