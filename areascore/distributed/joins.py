@@ -77,4 +77,6 @@ def repeat_for_each(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """Give each row once per entry of ``axis``, a list numbered from 1 by ``position``, for a complete layout."""
     axis = compute_once(axis)
     positions = F.sequence(F.lit(1).cast("bigint"), F.lit(axis.count()))
-    return rows.withColumn("position", F.explode(positions)).join(broadcast_if_small(axis), "position")
+    # Spark sizes tasks by their input, and does not see that these rows are about to multiply.
+    spread = rows.repartition(task_count(rows.sparkSession))
+    return spread.withColumn("position", F.explode(positions)).join(broadcast_if_small(axis), "position")

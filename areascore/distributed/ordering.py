@@ -1,4 +1,4 @@
-"""Exact positions, ranks and quantiles in groups of any size.
+"""Exact positions and ranks in groups of any size.
 
 A window over a whole group sends the group to one task. Here the rows are cut into ranges of about equal size,
 called blocks, whatever the sizes of the groups and however many values tie. Each block is counted on its own,
@@ -64,14 +64,6 @@ def rank_rows(rows: DataFrame, group: Sequence[str], key: Column, spread_by: str
     return _place(rows.columns, blocks, summary, group, position)
 
 
-def quantile(value: str, probability: float) -> Column:
-    """Aggregate rows that were placed in ascending order of ``value`` to an exact, interpolated quantile."""
-    target = 1 + (F.col("group_size") - 1) * probability
-    below = F.max(F.when(F.col("position") <= F.floor(target), F.col(value)))
-    above = F.max(F.when(F.col("position") <= F.ceil(target), F.col(value)))
-    return below + F.max(target - F.floor(target)) * (above - below)
-
-
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_block``, which rises with ``keys``. The cuts come from a sample: materialize before reading twice."""
     blocks = rows.repartitionByRange(*keys).withColumn("_block", F.spark_partition_id())

@@ -43,6 +43,8 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
 def try_broadcast(stored: DataFrame) -> DataFrame | None:
     """Measure a stored, flat table that grows with the data; mark it for broadcast, or return None if it is too big."""
+    if stored.isLocal():
+        return F.broadcast(stored)
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(stored.columns)))
     (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small, collect_small, compute_once, local_table
 from areascore.functions.areas import county_of
-from areascore.operators.distribution import distinct_by_group
+from areascore.operators.selection import distinct_by_group
 from areascore.vocabulary import CELL, DEFAULT_RULES, SLICE, Rules
 
 # own_level: the mean of the series' other years.

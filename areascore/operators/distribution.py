@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.distributed.joins import join_on
-from areascore.distributed.ordering import number_rows, quantile
+from areascore.distributed.ordering import number_rows
+from areascore.distributed.quantiles import exact_quantiles
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small, compute_once
 from areascore.functions.areas import county_of
 from areascore.functions.numbers import bounded_mean, clamp, comparable
+from areascore.operators.scoring import value_bounds
+from areascore.operators.selection import distinct_by_group
 from areascore.vocabulary import DEFAULT_RULES, SCORE_GROUP, SLICE, Rules
 
 
@@ -58,16 +58,12 @@ def value_outliers(values: DataFrame, fence: float = 3.0) -> DataFrame:
     ``sets_bound`` marks those that would become an end of the 0-100 scale.
     """
     groups, cells = distinct_by_group(values, SCORE_GROUP)
-    placed = number_rows(cells, ["group_id"], ["value", "municipality_id"])
+    stored = materialize(cells)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    quartiles = placed.groupBy("group_id").agg(
-        quantile("value", 0.25).alias("q1"),
-        quantile("value", 0.75).alias("q3"),
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
-    )
+    quartiles = exact_quantiles(stored, ["group_id"], "value", {"q1": 0.25, "q3": 0.75}).where(q1 < q3)
+    described = quartiles.join(value_bounds(stored, ["group_id"]), "group_id").join(groups, "group_id")
     return (
-        placed.join(broadcast_if_small(quartiles.where(q1 < q3).join(groups, "group_id")), "group_id")
+        stored.join(broadcast_if_small(described), "group_id")
         .withColumn("excess", F.try_divide(F.greatest(q1 - value, value - q3), q3 - q1))
         .where(comparable(F.col("excess")) > fence)
         .withColumn("sets_bound", value.isin(F.col("lo"), F.col("hi")))
@@ -104,13 +100,3 @@ def trimmed_bounds(values: DataFrame, deviations: float = 3.0) -> DataFrame:
         state = compute_once(state.where(~shrinks).unionByName(trimmed))
     removed = (F.col("size") - F.col("kept")).alias("removed")
     return state.join(groups, "group_id").select(*SCORE_GROUP, "lo", "hi", "kept", removed, "rounds")
-
-
-def distinct_by_group(values: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give a table of the groups, and each distinct value with its area and ``group_id``.
-
-    Sorting and shuffling by one number is several times cheaper than by the texts that it stands for.
-    """
-    numbered = values.select(*group).distinct().withColumn("group_id", F.monotonically_increasing_id())
-    groups = broadcast_if_small(numbered)
-    return groups, join_on(values, groups, group).select("group_id", "municipality_id", "value").distinct()

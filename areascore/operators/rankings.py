@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import repeat_for_each
-from areascore.distributed.ordering import number_rows, quantile, rank_rows
+from areascore.distributed.ordering import number_rows, rank_rows
+from areascore.distributed.quantiles import quantile
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small, compute_once
 from areascore.functions.areas import has_level, is_nation

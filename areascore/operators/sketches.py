@@ -12,7 +12,7 @@ from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small
 from areascore.functions.scores import is_flag
 from areascore.operators.catalog import indicators
-from areascore.operators.distribution import distinct_by_group
+from areascore.operators.selection import distinct_by_group
 from areascore.operators.series import distinct_cells
 from areascore.vocabulary import CELL, LOWER_IS_BETTER, SCORE_GROUP
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize, scratch_scope
+from areascore.distributed.summaries import compute_once
 from areascore.operators.selection import (
     ACCEPTED_VERDICTS,
     count_verdicts,
@@ -65,4 +66,4 @@ def refetch(
         table.replace(delivered.withColumn("refetched", F.lit(False)), partition_by=["kpi"])
     fetched = ingest_responses(responses, catalog, store, rules).read()
     fresh = with_finite_values(fetched.select(*observations.columns)).withColumn("refetched", F.lit(True))
-    return table.replace_matching(fetched.select("kpi", "year").distinct(), fresh)
+    return table.replace_matching(compute_once(fetched.select("kpi", "year").distinct()), fresh)

@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructType
 
 from areascore.distributed.files import SharedPath
 from areascore.distributed.joins import join_on
-from areascore.distributed.summaries import broadcast_if_small, collect_small, compute_once, local_table
+from areascore.distributed.summaries import collect_small, local_table, try_broadcast
 
 logger = logging.getLogger(__name__)
 
@@ -124,13 +124,12 @@ class PublishedTable(Publication):
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> PublishedTable:
         """Remove the rows that match a row of ``keys`` in all its columns and add ``rows``, in one step.
 
-        ``keys`` must include the partition columns and cover every row of ``rows``. Only the partitions that it
-        names are read and rewritten. Doing the same again changes nothing.
+        ``keys``, an already computed table, must include the partition columns and cover every row of ``rows``.
+        Only the partitions that it names are read and rewritten. Doing the same again changes nothing.
         """
         old = self.current()
         if not old.partition_by or not set(old.partition_by) <= set(keys.columns):
             raise ValueError(f"{self.location} must be partitioned by some of the columns {keys.columns}")
-        keys = compute_once(keys)
         named = keys.select(*(F.col(name).cast("string") for name in old.partition_by)).distinct()
         touched = {tuple(value or _NO_VALUE for value in row) for row in collect_small(named, "partitions")}
         if not touched:
@@ -139,7 +138,7 @@ class PublishedTable(Publication):
         intact = [folder for folder in old.folders if _partition_of(folder) not in touched]
         rows = _gathered(rows, old.partition_by)
         if stale and len(keys.columns) > len(old.partition_by):
-            survivors = join_on(self._scan(old, stale), broadcast_if_small(keys), keys.columns, "left_anti")
+            survivors = join_on(self._scan(old, stale), try_broadcast(keys) or keys, keys.columns, "left_anti")
             rows = survivors.unionByName(rows)
         fresh = self._write(rows, old.partition_by)
         self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from areascore import schemas
 from areascore.distributed.files import SharedPath
 from areascore.distributed.scratch import scratch_scope
+from areascore.distributed.tasks import task_count
 from areascore.operators.revisions import in_order_of_receipt
 from areascore.sources.published import Store
 
@@ -46,8 +47,9 @@ class Feed:
         """Write stored revisions into a folder in their order of receipt, to be taken in over several batches."""
         for batch in in_order_of_receipt(revisions, batches):
             batch.write.mode("append").parquet(folder)
-        files = len(SharedPath(revisions.sparkSession, folder).names())
-        return cls(folder, files_per_batch=math.ceil(files / batches), partitions=files)
+        spark = revisions.sparkSession
+        files = len(SharedPath(spark, folder).names())
+        return cls(folder, files_per_batch=math.ceil(files / batches), partitions=min(files, task_count(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Open the feed as a stream with the declared schema. Its settings go into a copy of the session."""

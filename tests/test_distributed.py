@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from areascore.distributed import joins, ordering, scratch, summaries
+from areascore.distributed.quantiles import exact_quantiles
 from areascore.queries.listing import all_queries
 from tests.building import lookup, table
 from tests.comparing import assert_same_rows, stated
@@ -53,16 +54,18 @@ def test_blocks_are_even_whatever_the_skew(skewed, many_partitions):
     assert max(sizes.values()) < 1.5 * skewed.count() / 8
 
 
-def test_quantiles_of_rows_and_of_runs_equal_numpy(skewed, many_partitions):
-    shares = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
-    wanted = F.array(*(ordering.quantile("value", share) for share in shares)).alias("quantiles")
-    values = lookup(skewed.groupBy("name").agg(F.collect_list("value").alias("values")), "name", "values")
-    expected = {name: pytest.approx(list(np.quantile(group, shares))) for name, group in values.items()}
+def test_quantiles_are_exact_in_groups_of_every_size_and_shape(spark, many_partitions):
+    chance = np.random.default_rng(7)
+    groups = {f"skewed {size}": chance.lognormal(size=size) for size in (1, 2, 1999, 2000, 2003, 60_000)}
+    groups |= {"tied": chance.poisson(0.7, 9000) * 1.0, "halves": np.repeat([1.0, 2.0], 3000), None: np.arange(5000.0)}
+    wanted = {f"p{percent}": percent / 100 for percent in (0, 25, 50, 77, 100)}
+    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
 
-    by_row = ordering.number_rows(skewed, ["name"], ["value", "id"])
-    by_run = ordering.number_runs(skewed.groupBy("name", "value").count(), ["name"], ["value"], "count")
-    for placed in (by_row, by_run):
-        assert lookup(placed.groupBy("name").agg(wanted), "name", "quantiles") == expected
+    result = exact_quantiles(table(spark, "name string, value double", rows), ["name"], "value", wanted)
+    assert lookup(result, "name", list(wanted)) == {
+        name: pytest.approx(tuple(np.quantile(values, list(wanted.values()))), rel=1e-12)
+        for name, values in groups.items()
+    }
 
 
 def test_salted_key_count_equals_a_window(skewed):
