@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore.distributed.files import SharedPath
 from areascore.operators.scoring import score
 from areascore.plans import archives, incremental, index_run, ingest, next_edition, report, snapshot
 from areascore.queries.listing import all_queries
@@ -145,13 +146,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             rules = Rules(first_year=options.first_year, last_year=options.last_year)
             inputs = Inputs(spark, options.data, **dict(options.table))
             options.job(Jobs(inputs, Store(spark, options.store), rules, options))
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         print(f"areascore: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.output and SharedPath(spark, options.output).exists():
+        raise FileExistsError(f"{options.output} already exists")
     result = all_queries()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -165,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("--data", required=True, help="the folder of input tables")
+        command.add_argument("--data", default=".", help="the folder of input tables; default: the current one")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, without spark-submit")
         return command
 

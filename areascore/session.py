@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans in every batch, and they need more than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -23,6 +25,7 @@ def local_session(cores: int = 8, memory: str = "4g", settings: Mapping[str, str
     """Return a session on this machine, set up to keep all cores busy even on files of a few megabytes."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from areascore import schemas
@@ -16,6 +17,9 @@ from areascore.distributed.tasks import task_count
 from areascore.operators.revisions import in_order_of_receipt
 from areascore.sources.published import Store
 
+# A file that lacks one of these would otherwise be read as nulls, and corrupt the stored results.
+_REQUIRED = ("revision_id", "withdrawn", "published_at")
+
 # State grows with the feed, so it is kept off the heap, unless the session has made its own choice.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,16 +56,15 @@ class Feed:
         return cls(folder, files_per_batch=math.ceil(files / batches), partitions=min(files, task_count(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Open the feed as a stream with the declared schema. Its settings go into a copy of the session."""
-        settings = {**_STATE_SETTINGS, **spark.conf.getAll}
-        if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        session = spark.newSession()
-        for key, value in settings.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
-        reader = session.readStream.schema(schemas.REVISIONS)
+        """Open the feed as a stream with the declared schema. It stops on a row that is not a revision."""
+        if not SharedPath(spark, self.folder).exists():
+            raise FileNotFoundError(f"There is no feed at {self.folder}")
+        reader = self._own_session(spark).readStream.schema(schemas.REVISIONS)
         # By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.folder)
+        revisions = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.folder)
+        return revisions.withColumns(
+            {name: F.coalesce(name, F.raise_error(f"A row in {self.folder} has no {name}")) for name in _REQUIRED}
+        )
 
     def run(self, writer: DataStreamWriter, store: Store, name: str) -> None:
         """Run a stream over this feed until it ends, with its checkpoint in the store."""
@@ -82,3 +85,13 @@ class Feed:
                 apply(batch)
 
         self.run(rows.writeStream.outputMode(mode).foreachBatch(on_batch), store, name)
+
+    def _own_session(self, spark: SparkSession) -> SparkSession:
+        """Copy the caller's session, so that the stream's settings do not leak into it."""
+        settings = {**_STATE_SETTINGS, **spark.conf.getAll}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        session = spark.newSession()
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        return session

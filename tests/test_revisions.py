@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from areascore import schemas
@@ -144,6 +145,16 @@ def test_alerts_are_appended_once_across_restarts_however_old_a_file_is(
     assert_same_rows(alerts, stated("stream_bound_breaches", awkward_dir))
 
 
+def test_missing_feed_or_a_file_of_other_rows_stops_the_job(awkward, feed, store):
+    with pytest.raises(FileNotFoundError):
+        monitors.follow_latest_values(feed, store)
+
+    deliver(awkward.revisions.drop("published_at"), feed)
+    with pytest.raises(StreamingQueryException, match="has no published_at"):
+        monitors.follow_latest_values(feed, store)
+    assert store.table("latest_values").read().isEmpty()
+
+
 def test_late_revision_unites_two_releases_and_the_session_keeps_its_settings(spark, feed, store):
     settings = spark.conf.getAll
     deliver(revisions(spark, revision(1, 0), revision(2, 60), revision(3, 90.001)), feed)
