@@ -6,13 +6,15 @@ coreset (Bachem, Lucic and Krause, 2018), and the best one is then refined by Sp
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import broadcast_if_small, collect_small, local_table
 from areascore.functions.arrays import squared_distance
-from areascore.functions.numbers import hashed_fraction
+from areascore.functions.numbers import bounded_mean, comparable, hashed_fraction
 from areascore.models.profiles import Profiles
 from areascore.vocabulary import THEME
 
@@ -57,7 +59,8 @@ def _coreset(profiles: Profiles, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Pick distinct profiles, favouring common and remote ones, with weights that undo the favour."""
     offset = squared_distance(F.col("profile"), F.lit([theme["mean"] for theme in profiles.themes]))
     (mean_offset,) = profiles.rows.agg(F.avg(offset)).first()
-    distinct = profiles.rows.groupBy("profile").agg(F.count("*").alias("copies"), F.min("municipality_id").alias("id"))
+    rounded = F.transform("profile", comparable).alias("profile")
+    distinct = profiles.rows.groupBy(rounded).agg(F.count("*").alias("copies"), F.min("municipality_id").alias("id"))
     picked = (
         distinct.withColumn("importance", F.col("copies") * (1 + offset / (mean_offset or 1.0)))
         .withColumn("priority", F.col("importance") / hashed_fraction(F.col("id"), F.lit(seed)))
@@ -71,50 +74,54 @@ def _coreset(profiles: Profiles, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres, chances = points[:0], weights
-        for _ in range(count):
-            centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-            chances = weights * distances(centres).min(axis=1)
-        cost = np.inf
-        while (new_cost := weights @ (apart := distances(centres)).min(axis=1)) < cost:
-            cost, labels = new_cost, apart.argmin(axis=1)
-            for label in np.unique(labels):
-                centres[label] = np.average(points[labels == label], axis=0, weights=weights[labels == label])
-        return centres
-
-    return min((one_start() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    _, centres = min((_try_start(points, weights, count, random) for _ in range(_STARTS)), key=itemgetter(0))
+    return centres
+
+
+def _try_start(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Seed centres as k-means++ does, improve them on the coreset, and return their cost with them."""
+    centres, chances = points[:0], weights
+    for _ in range(count):
+        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
+        chances = weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    last_cost = np.inf
+    while True:
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        cost, labels = weights @ distances.min(axis=1), distances.argmin(axis=1)
+        if cost >= last_cost:
+            return cost, centres
+        for label in np.unique(labels):
+            centres[label] = np.average(points[labels == label], axis=0, weights=weights[labels == label])
+        last_cost = cost
 
 
 def _refine(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:
     """Run Lloyd's algorithm over all rows; return centres, and a summary of the clusters that they define."""
     clusters = _assign(rows, centres, centres)
     while True:
-        means = centres.copy()
+        improved = centres.copy()
         for cluster in clusters:
-            means[cluster["nearest"]] = cluster["mean"]
-        following = _assign(rows, means, centres)
-        if sum(row["moved"] for row in following) <= _SETTLED * sum(row["size"] for row in following):
-            return centres, clusters
-        centres, clusters = means, following
+            improved[cluster["nearest"]] = cluster["mean"]
         # A centre that has lost all its members starts again from the profile that is worst served.
-        while len(clusters) < len(centres):
-            abandoned = min(set(range(len(centres))) - {cluster["nearest"] for cluster in clusters})
-            farthest = F.struct(F.array_min(_distances(centres)), "municipality_id")
-            centres[abandoned] = rows.agg(F.max_by("profile", farthest)).first()[0]
-            clusters = _assign(rows, centres, centres)
+        if abandoned := set(range(len(centres))) - {cluster["nearest"] for cluster in clusters}:
+            remoteness = F.struct(F.array_min(_distances(improved)), "municipality_id")
+            (improved[min(abandoned)],) = rows.agg(F.max_by("profile", remoteness)).first()
+        following = _assign(rows, improved, centres)
+        moved, total = (sum(cluster[name] for cluster in following) for name in ("moved", "size"))
+        if not abandoned and moved <= _SETTLED * total:
+            return centres, clusters
+        centres, clusters = improved, following
 
 
 def _assign(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
-    summary = rows.withColumns({"nearest": _nearest(centres), "before": _nearest(previous)}).groupBy("nearest").agg(
+    assigned = rows.withColumns({"nearest": _nearest(centres), "before": _nearest(previous)})
+    summary = assigned.groupBy("nearest").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("nearest") != F.col("before")).alias("moved"),
         F.min("municipality_id").alias("first_id"),
-        F.array(*(F.avg(F.col("profile")[at]) for at in range(centres.shape[1]))).alias("mean"),
+        F.array(*(bounded_mean(F.col("profile")[at]) for at in range(centres.shape[1]))).alias("mean"),
     )
     return collect_small(summary, "clusters")
 

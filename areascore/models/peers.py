@@ -7,6 +7,8 @@ that reach inside the radius.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +27,9 @@ ship_with_tasks(__name__)
 # Distances that differ by less count as ties.
 _JITTER = 1e-9
 _ROOT = 1
-_SEEKERS_AT_ONCE = 1024
+# More than the rounding error of a squared distance between profiles.
+_ROUNDING = 1e-6
+_SEEKERS_AT_ONCE = 128
 _FOUND = "municipality_id bigint, distance double, peer_id bigint"
 
 
@@ -35,7 +39,7 @@ def nearest_peers(profiles: Profiles, count: int = 5, cell_size: int = 1024) ->
     at_home = materialize(_search(points, points.withColumn("radius", F.lit(float("inf"))), count))
     if not cuts:
         return _closest(at_home, count)
-    reach = F.when(F.count("*") == count, F.max("distance")).alias("radius")
+    reach = F.when(F.count("*") >= count, F.max("distance")).alias("radius")
     seekers = points.join(at_home.groupBy("municipality_id").agg(reach), "municipality_id", "left")
     visits = _cells_within_reach(seekers.fillna({"radius": float("inf")}), cuts)
     return _closest(at_home.unionByName(_search(points, visits, count)), count)
@@ -47,7 +51,7 @@ def _coordinate(axis: Column) -> Column:
 
 def _partition(rows: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Put each point in a ``cell``, and give each level's cuts. The halves of cell n are 2n and 2n + 1."""
-    points, cuts = rows.withColumn("cell", F.lit(_ROOT).cast("bigint")), []
+    points, cuts = materialize(rows.withColumn("cell", F.lit(_ROOT).cast("bigint"))), []
     size = rows.count()
     while size > cell_size << len(cuts):
         along = _coordinate(F.col("axis"))
@@ -61,11 +65,11 @@ def _partition(rows: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFra
 
 
 def _cells_within_reach(seekers: DataFrame, cuts: list[DataFrame]) -> DataFrame:
-    """Walk down the tree. ``gaps`` holds the squared distance to the current cell along each axis."""
+    """Walk down from the root. ``gaps`` holds the squared distance to the current cell along each axis."""
     walk = seekers.where(F.col("radius") > _JITTER).withColumns(
         {
             "home": F.col("cell"),
-            "cell": F.lit(_ROOT).cast("bigint"),
+            "cell": F.shiftright("cell", len(cuts)),
             "gaps": F.array_repeat(F.lit(0.0), F.size("profile")),
             "slack": F.col("radius") ** 2,
         }
@@ -105,22 +109,30 @@ def _search_cell(members: pd.DataFrame, seekers: pd.DataFrame, count: int) -> pd
         return pd.DataFrame()
     members = members.sort_values("peer_id")
     peer_ids, peers = members["peer_id"].to_numpy(), np.stack(members["peer_profile"].to_numpy())
-    centre = peers.mean(axis=0)
-    lengths = ((peers - centre) ** 2).sum(axis=1)
-    wanted = min(count, len(peers))
-    found = []
+    ids, radii = seekers["municipality_id"].to_numpy(), seekers["radius"].to_numpy()
+    profiles = np.stack(seekers["profile"].to_numpy())
+
+    # One more than wanted, since in its own cell a seeker also finds itself.
+    seeker_at, peer_at = np.hstack(list(_nearest_members(profiles, radii, peers, min(count + 1, len(peers)))))
+    distances = np.linalg.norm(profiles[seeker_at] - peers[peer_at], axis=1)
+    found = pd.DataFrame({"municipality_id": ids[seeker_at], "distance": distances, "peer_id": peer_ids[peer_at]})
+    return found[(distances < radii[seeker_at]) & (found["municipality_id"] != found["peer_id"])]
+
+
+def _nearest_members(seekers: np.ndarray, radii: np.ndarray, members: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """Yield row numbers of seekers above those of their nearest members, skipping seekers that reach none."""
+    centre = members.mean(axis=0)
+    seekers, members = seekers - centre, members - centre
+    # A squared distance is |s|² + |m|² - 2 s·m, and the first term is the same for all members.
+    limits = radii**2 - (seekers**2).sum(axis=1) + _ROUNDING
+    lengths = (members**2).sum(axis=1)
     for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
-        some = seekers.iloc[start : start + _SEEKERS_AT_ONCE]
-        ids, profiles = some["municipality_id"].to_numpy()[:, None], np.stack(some["profile"].to_numpy())
-        # The squared distance, less a term that is the same for all peers of a seeker.
-        remoteness = lengths - 2 * (profiles - centre) @ (peers - centre).T
-        remoteness[ids == peer_ids] = np.inf
-        nearest = np.argpartition(remoteness, wanted - 1, axis=1)[:, :wanted]
-        distances = np.linalg.norm(profiles[:, None] - peers[nearest], axis=2)
-        keep = (distances < some["radius"].to_numpy()[:, None]) & (peer_ids[nearest] != ids)
-        columns = np.broadcast_to(ids, keep.shape), distances, peer_ids[nearest]
-        found.append(pd.DataFrame({at: column[keep] for at, column in enumerate(columns)}))
-    return pd.concat(found)
+        some = slice(start, start + _SEEKERS_AT_ONCE)
+        remoteness = -2 * seekers[some] @ members.T
+        remoteness += lengths
+        (reaching,) = np.nonzero(remoteness.min(axis=1) < limits[some])
+        nearest = np.argpartition(remoteness[reaching], count - 1, axis=1)[:, :count]
+        yield np.vstack([np.repeat(start + reaching, count), nearest.ravel()])
 
 
 def _closest(candidates: DataFrame, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import join_on
@@ -37,7 +37,9 @@ def county_blocks(cells: DataFrame, slice_key: Sequence[str] = SLICE) -> DataFra
     return cells.groupBy(*block).agg(F.collect_set(member).alias("members"))
 
 
-def fill_reported_gaps(cells: DataFrame, rules: Rules = DEFAULT_RULES, slice_key: Sequence[str] = SLICE) -> DataFrame:
+def fill_reported_gaps(
+    cells: DataFrame, rules: Rules = DEFAULT_RULES, *, slice_key: Sequence[str] = SLICE, with_names: bool = True
+) -> DataFrame:
     """Give each distinct cell once, filled where the default policy allows, and a national cell in every slice.
 
     A municipality takes the mean of its county group's observed values, the county's own included. The nation
@@ -45,7 +47,8 @@ def fill_reported_gaps(cells: DataFrame, rules: Rules = DEFAULT_RULES, slice_key
     a mean. Cells without a donor keep their null. ``observed`` tells whether the value came from the source, and
     ``reported`` whether the row did.
     """
-    located = with_region_group(cells.select(*slice_key, *AREA, "municipality", "value"), rules)
+    names = ["municipality"] if with_names else []
+    located = with_region_group(cells, rules).select(*slice_key, "region_group", *AREA, "value", *names)
     county_mean = array_mean(F.array_compact("members.value")).alias("county_mean")
     members = county_blocks(located, slice_key).select("*", county_mean).select("*", F.inline("members"))
     filled = members.withColumns(
@@ -92,7 +95,8 @@ def fill_all_gaps(cells: DataFrame, areas: DataFrame) -> DataFrame:
             F.when(is_gap, F.col("donors")).cast("bigint").alias("donors"),
         )
     )
-    return local.unionByName(compute_once(_national_means(local).join(areas, "municipality_id")))
+    nation = areas.where(is_nation()).first()
+    return local if nation is None else local.unionByName(compute_once(_national_means(local, nation)))
 
 
 def _with_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -112,14 +116,16 @@ def _national_cells(sent: DataFrame, rules: Rules, slice_key: Sequence[str]) ->
         "observed": False,
         "reported": False,
     }
-    nation = join_on(means, sent.where(is_nation()), slice_key, "left").fillna(if_absent)
-    return nation.withColumn("value", F.coalesce("value", "slice_mean")).drop("slice_mean")
+    nation = join_on(means, sent.where(is_nation()), slice_key, "left")
+    completed = nation.fillna({name: default for name, default in if_absent.items() if name in nation.columns})
+    return completed.withColumn("value", F.coalesce("value", "slice_mean")).drop("slice_mean")
 
 
-def _national_means(local: DataFrame) -> DataFrame:
+def _national_means(local: DataFrame, nation: Row) -> DataFrame:
     donation = F.when(has_level(MUNICIPALITY) & (F.col("origin") == "observed"), F.col("value"))
     means = local.groupBy(*SLICE).agg(
         bounded_mean(donation).alias("value"), F.count(donation).alias("donors"), F.bool_or(is_nation()).alias("known")
     )
     missing = means.where(~F.col("known") & (F.col("donors") > 0)).drop("known")
-    return missing.withColumns({"municipality_id": F.lit(NATION_ID).cast("bigint"), "origin": F.lit("national_mean")})
+    constants = {**nation.asDict(), "origin": "national_mean"}
+    return missing.withColumns({name: F.lit(constant) for name, constant in constants.items()})

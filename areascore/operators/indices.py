@@ -72,6 +72,14 @@ def roll_up(scores: DataFrame) -> DataFrame:
     return overall_index(pillar_index(theme_index(aspect_index(scores))))
 
 
+def overall_of_each(scores: DataFrame, variants: Sequence[str]) -> DataFrame:
+    """Roll several columns of scores up to their overall indices at once. Each skips its own nulls."""
+    rows = scores.dropna(subset=ASPECT).dropna(how="all", subset=variants).repartition(*AREA_YEAR)
+    for level in (ASPECT, THEME, PILLAR, ()):
+        rows = rows.groupBy(*AREA_YEAR, *level).agg(*(F.avg(name).alias(name) for name in variants))
+    return rows
+
+
 def latest_theme_index(scores: DataFrame) -> DataFrame:
     """Give each area's current theme indices, in which every indicator enters with its own latest year."""
     unit = [*AREA, "gender"]

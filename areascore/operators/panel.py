@@ -23,19 +23,28 @@ def build_panel(
     catalog: DataFrame,
     run_date: date | None = None,
     rules: Rules = DEFAULT_RULES,
+    *,
     only: Column | None = None,
+    with_names: bool = True,
 ) -> DataFrame:
     """Filter the observations, fill their gaps, attach coverage and catalog, take logarithms and stamp the date.
 
     Slices do not affect each other's values or scores. ``only``, a condition on the columns of
     ``describe_slices``, therefore gives those slices exactly as in the whole panel, without the work on the rest.
+    Without ``with_names`` the panel lacks ``municipality``, which makes up a third of what is shuffled.
     """
     slices = describe_slices(observations, catalog, rules)
-    return panel_of_slices(observations, slices if only is None else slices.where(only), run_date, rules)
+    chosen = slices if only is None else slices.where(only)
+    return panel_of_slices(observations, chosen, run_date, rules, with_names=with_names)
 
 
 def panel_of_slices(
-    observations: DataFrame, slices: DataFrame, run_date: date | None = None, rules: Rules = DEFAULT_RULES
+    observations: DataFrame,
+    slices: DataFrame,
+    run_date: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    with_names: bool = True,
 ) -> DataFrame:
     """Build the panel for some or all rows of ``describe_slices``. Without a ``run_date`` it is dated today."""
     # Rows travel through the shuffle with a number in place of their slice and its descriptions.
@@ -43,7 +52,7 @@ def panel_of_slices(
     scanned = in_scope(prefilter(observations, slices.select(*SLICE)), rules)
     numbered = broadcast_if_small(slices)
     cells = join_on(scanned, numbered.select(*SLICE, "slice_id"), SLICE)
-    filled = fill_reported_gaps(cells, rules, slice_key=["slice_id"]).where(F.col("value").isNotNull())
+    filled = fill_reported_gaps(cells, rules, slice_key=["slice_id"], with_names=with_names).dropna(subset="value")
     described = filled.join(numbered, "slice_id").withColumns(
         {
             **{name: F.when(F.col("reported"), F.col(name)) for name in COVERAGE},
@@ -51,7 +60,7 @@ def panel_of_slices(
             "datum_hamtad": F.lit(run_date or date.today()),
         }
     )
-    return described.select(*schemas.columns_of(schemas.PANEL))
+    return described.select(*(name for name in schemas.columns_of(schemas.PANEL) if name in described.columns))
 
 
 def with_catalog(filled: DataFrame, catalog: DataFrame) -> DataFrame:

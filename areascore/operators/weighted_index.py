@@ -6,12 +6,11 @@ no official ones, and anything without a weight counts 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import last_per_key
-from areascore.distributed.summaries import broadcast_if_small
-from areascore.functions.arrays import array_sum
+from areascore.distributed.summaries import broadcast_if_small, compute_once
 from areascore.functions.numbers import clamp, comparable, finite
 from areascore.operators.catalog import indicators
 from areascore.operators.indices import indexable
@@ -40,9 +39,11 @@ def weighting_scheme(catalog: DataFrame, taxonomy: DataFrame, weights: DataFrame
     for level, (node, _) in _LEVELS.items():
         given = weights.where(F.col("level") == level).select(F.col("name").alias(node), F.col("weight").alias(level))
         tree = tree.join(given, node, "left").fillna({level: 1.0}).where(F.col(level) > 0)
+    weighted = tree = compute_once(tree)
     for level, (node, parent) in _LEVELS.items():
-        siblings = F.collect_set(F.struct(node, level)).over(Window.partitionBy(*parent))
-        tree = tree.withColumn(f"{level}_share", F.col(level) / array_sum(siblings[level])).drop(level)
+        totals = weighted.select(*parent, node, level).distinct().groupBy(*parent).agg(F.sum(level).alias("total"))
+        tree = tree.join(totals, list(parent)) if parent else tree.withColumn("total", totals.scalar())
+        tree = tree.withColumn(f"{level}_share", F.col(level) / F.col("total")).drop(level, "total")
     return tree
 
 

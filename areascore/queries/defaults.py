@@ -32,14 +32,14 @@ def cells_of(inputs: Inputs) -> DataFrame:
     return usable(inputs.observations, inputs.catalog)
 
 
-def panel_of(inputs: Inputs, only: Column | None = None) -> DataFrame:
-    """Give the base panel, or only some of its slices."""
-    return build_panel(inputs.observations, inputs.catalog, RUN_DATE, only=only)
+def panel_of(inputs: Inputs, only: Column | None = None, *, with_names: bool = False) -> DataFrame:
+    """Give the base panel, or only some of its slices. Area names are carried only on request."""
+    return build_panel(inputs.observations, inputs.catalog, RUN_DATE, only=only, with_names=with_names)
 
 
-def scores_of(inputs: Inputs, only: Column | None = None) -> DataFrame:
-    """Give the scored panel, or only some of its slices."""
-    return score(panel_of(inputs, only))
+def scores_of(inputs: Inputs, only: Column | None = None, *, with_names: bool = False) -> DataFrame:
+    """Give the scored panel, or only some of its slices. Area names are carried only on request."""
+    return score(panel_of(inputs, only, with_names=with_names))
 
 
 def in_latest_year() -> Column:

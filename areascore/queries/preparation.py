@@ -54,7 +54,8 @@ def gap_fill_documented(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every cell under the default filling: observed, filled, dropped or absent."""
     cells = _cells_with_data(spark, data_dir)
-    return gap_fill_review.audit(gap_fill.fill_reported_gaps(cells), geography.area_hierarchy(cells))
+    filled = gap_fill.fill_reported_gaps(cells, with_names=False)
+    return gap_fill_review.audit(filled, geography.area_hierarchy(cells))
 
 
 def gap_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def base_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base panel as compressed semicolon CSV, and read it back."""
-    return snapshot.export_csv(panel_of(Inputs(spark, data_dir)), scratch_store(spark))
+    return snapshot.export_csv(panel_of(Inputs(spark, data_dir), with_names=True), scratch_store(spark))
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def direction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the indicators that the catalog gives both directions, with the panel rows at stake."""
     inputs = Inputs(spark, data_dir)
     disputed = inputs.catalog.join(checks.mixed_directions(inputs.catalog, "indikator_id"), "indikator_id", "left_semi")
-    return checks.direction_conflicts(build_panel(inputs.observations, disputed), inputs.catalog)
+    return checks.direction_conflicts(build_panel(inputs.observations, disputed, with_names=False), inputs.catalog)
 
 
 def score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_gender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the scored rows that have no gender."""
-    return checks.rows_without_gender(scores_of(Inputs(spark, data_dir), F.col("gender").isNull()))
+    return checks.rows_without_gender(scores_of(Inputs(spark, data_dir), F.col("gender").isNull(), with_names=True))
 
 
 def name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from areascore.sources.inputs import Inputs
 
 def indicator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every area from 0 to 100 on each indicator, per level, gender and year."""
-    return scores_of(Inputs(spark, data_dir))
+    return scores_of(Inputs(spark, data_dir), with_names=True)
 
 
 def anchored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def aspect_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the scores up through aspects to themes."""
-    return indices.theme_index(indices.aspect_index(indicator_scores(spark, data_dir)))
+    return indices.theme_index(indices.aspect_index(scores_of(Inputs(spark, data_dir))))
 
 
 def pillar_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def latest_theme_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each overall index by the weight and points of every indicator."""
-    return indices.contributions(indicator_scores(spark, data_dir))
+    return indices.contributions(scores_of(Inputs(spark, data_dir)))
 
 
 def workbook_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,5 @@ def score_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_by_level_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as one ISO-8859-1 delivery for counties and one for municipalities, and read both back."""
     inputs = Inputs(spark, data_dir)
-    return export_by_level(scores_of(inputs), scratch_store(spark), inputs.county_keys, inputs.municipality_keys)
+    scores = scores_of(inputs, with_names=True)
+    return export_by_level(scores, scratch_store(spark), inputs.county_keys, inputs.municipality_keys)
