@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areascore.distributed.files import SharedPath
 from areascore.operators.scoring import score
-from areascore.plans import archives, incremental, index_run, ingest, next_edition, report, snapshot
+from areascore.plans import archives, incremental, index_run, ingest, ledger, next_edition, report, snapshot
 from areascore.queries.listing import all_queries
 from areascore.schemas import MissingColumnsError
 from areascore.session import cluster_session, local_session
@@ -86,7 +86,7 @@ class Jobs:
 
     def upsert(self) -> None:
         """Merge the revisions into the stored observations."""
-        incremental.upsert_revisions(self.inputs.observations, self.inputs.revisions, self.store)
+        ledger.upsert_revisions(self.inputs.observations, self.inputs.revisions, self.store)
 
     def refresh_scores(self) -> None:
         """Bring the stored scores up to date with the revisions."""

@@ -98,7 +98,7 @@ class PublishedFolder(Publication):
 
 
 class PublishedTable(Publication):
-    """A Parquet table, replaced as a whole or partition by partition."""
+    """A table of compressed Parquet files, replaced as a whole or partition by partition."""
 
     def read(self) -> DataFrame:
         """Read the current version with the schema it was written with."""
@@ -121,7 +121,7 @@ class PublishedTable(Publication):
         self._commit(Version(number, folders, rows.schema.jsonValue(), partition_by, stamp))
         return self
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> PublishedTable:
+    def replace_matching(self, keys: DataFrame, rows: DataFrame, stamp: str | None = None) -> PublishedTable:
         """Remove the rows that match a row of ``keys`` in all its columns and add ``rows``, in one step.
 
         ``keys``, an already computed table, must include the partition columns and cover every row of ``rows``.
@@ -141,7 +141,7 @@ class PublishedTable(Publication):
             survivors = join_on(self._scan(old, stale), try_broadcast(keys) or keys, keys.columns, "left_anti")
             rows = survivors.unionByName(rows)
         fresh = self._write(rows, old.partition_by)
-        self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by))
+        self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by, stamp))
         return self
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:

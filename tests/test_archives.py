@@ -7,6 +7,7 @@ import io
 import math
 import os
 import zipfile
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -17,11 +18,12 @@ from areascore.plans.archives import rescore_archives, restore_archives
 from areascore.queries import ingestion
 from areascore.sources import archives
 from areascore.sources.inputs import Inputs
-from areascore.vocabulary import CELL
+from areascore.vocabulary import CELL, SCORE_GROUP
 from tests.building import lookup, table
 from tests.comparing import assert_same_rows
 
 COLUMNS = schemas.columns_of(schemas.PANEL)
+KEY = ("datum_hamtad", *CELL)
 HEADER = ";".join(f'"{name.title()}"' for name in COLUMNS)
 
 
@@ -56,7 +58,7 @@ def plainly_restored(spark, small_dir) -> list[dict]:
             for text in archive.read(member).decode().splitlines()[1:]:
                 if len(fields := next(csv.reader([text], delimiter=";"))) == len(COLUMNS):
                     row = {n: None if f == "NA" else readers[k](f) for n, k, f in zip(COLUMNS, kinds, fields)}
-                    rows[tuple(row[name] for name in ("datum_hamtad", *CELL))] = row
+                    rows[tuple(row[name] for name in KEY)] = row
     return list(rows.values())
 
 
@@ -66,11 +68,22 @@ def test_restore_query_equals_a_plain_reading(spark, small_dir, plainly_restored
     assert_same_rows(ingestion.snapshot_archive_restore(spark, small_dir), expected)
 
 
-def test_rescore_query_scores_every_restored_row(spark, small_dir, plainly_restored):
-    scores = ingestion.archive_rescore(spark, small_dir).toPandas()["standard_value"]
-
-    assert len(scores) == len(plainly_restored)
-    assert (scores.min(), scores.max()) == (0, 100)
+def test_rescore_query_equals_a_plain_min_max(spark, small_dir, plainly_restored):
+    groups, expected = defaultdict(list), {}
+    for row in plainly_restored:
+        groups[tuple(row[name] for name in ("datum_hamtad", *SCORE_GROUP))].append(row)
+    for rows in groups.values():
+        values = sorted({row["value"] for row in rows} - {None})
+        for row in rows:
+            if len(values) == 1 or row["omvand_skala"] not in (0, 1):
+                score = 0
+            elif row["value"] is None:
+                score = None
+            else:
+                score = abs(100 * (row["value"] - values[0]) / (values[-1] - values[0]) - 100 * row["omvand_skala"])
+            expected[tuple(row[name] for name in KEY)] = score
+
+    assert lookup(ingestion.archive_rescore(spark, small_dir), KEY, "standard_value") == pytest.approx(expected)
 
 
 def test_diff_query_equals_a_plain_comparison(spark, small_dir, plainly_restored):

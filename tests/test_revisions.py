@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from areascore import schemas
 from areascore.operators.revisions import in_order_of_receipt, received_before, version_history
-from areascore.plans import incremental
+from areascore.plans import incremental, ledger
 from areascore.sources.published import PublishedTable
 from areascore.streaming import monitors, refresh
 from areascore.streaming.feed import Feed
@@ -46,7 +46,7 @@ def overlapping_halves(awkward):
 
 
 def test_late_older_revision_does_not_bring_back_a_withdrawn_cell(spark, store):
-    stored = incremental.RevisedObservations.stored_in(store, observations(spark, [observation(101, 5)] * 2))
+    stored = ledger.RevisedObservations(observations(spark, [observation(101, 5)] * 2), store)
     stored.merge(revisions(spark, revision(1, 10, withdrawn=True)))
     stored.merge(revisions(spark, revision(2, 5)))
     assert stored.read().isEmpty()
@@ -57,12 +57,12 @@ def test_late_older_revision_does_not_bring_back_a_withdrawn_cell(spark, store):
 
 def test_upsert_survives_a_stop_and_repeated_batches(awkward, awkward_dir, overlapping_halves, store, stop_at):
     first, second = overlapping_halves
-    half_way = incremental.upsert_revisions(awkward.observations, first, store).toArrow()
+    half_way = ledger.upsert_revisions(awkward.observations, first, store).toArrow()
     with stop_at(PublishedTable, "_commit"):
-        incremental.upsert_revisions(awkward.observations, second, store)
+        ledger.upsert_revisions(awkward.observations, second, store)
 
-    assert_same_rows(incremental.upsert_revisions(awkward.observations, first, store), half_way)
-    result = incremental.upsert_revisions(awkward.observations, second, store)
+    assert_same_rows(ledger.upsert_revisions(awkward.observations, first, store), half_way)
+    result = ledger.upsert_revisions(awkward.observations, second, store)
     assert_same_rows(result, stated("observation_upsert", awkward_dir))
 
 
@@ -102,6 +102,19 @@ def test_refresh_of_a_large_table_rewrites_only_touched_indicator_years(awkward,
     assert len(set(before.folders) & set(scores.current().folders)) == untouched.count() > 0
 
 
+def test_refresh_makes_up_for_a_stopped_run_and_skips_known_revisions(awkward, awkward_dir, store, stop_at):
+    def refresh_with(batch):
+        return incremental.refresh_scores(awkward.observations, batch, awkward.catalog, store)
+
+    with stop_at(incremental.CurrentScores, "_refresh"):
+        refresh_with(awkward.revisions)
+    scores = refresh_with(awkward.revisions.limit(0))
+    assert_same_rows(scores.read(), stated("score_incremental_refresh", awkward_dir))
+
+    caught_up = scores.current()
+    assert refresh_with(awkward.revisions).current() == caught_up
+
+
 STREAMS = {
     "stream_latest_values": lambda feed, inputs, store: monitors.follow_latest_values(feed, store),
     "stream_daily_revisions": lambda feed, inputs, store: monitors.follow_daily_revisions(feed, store),
