@@ -10,9 +10,11 @@ from areascore.distributed.quantiles import exact_quantiles
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small, compute_once
 from areascore.functions.areas import county_of
+from areascore.functions.arrays import array_mean
 from areascore.functions.numbers import bounded_mean, clamp, comparable
+from areascore.operators.gap_fill import county_blocks
 from areascore.operators.scoring import value_bounds
-from areascore.operators.selection import distinct_by_group
+from areascore.operators.selection import distinct_by_group, with_group_ids
 from areascore.vocabulary import DEFAULT_RULES, SCORE_GROUP, SLICE, Rules
 
 
@@ -22,33 +24,31 @@ def regional_disparity(values: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     ``values`` are those of municipalities, with numeric codes. The Gini coefficient is taken from the sorted
     positions, not from pairs.
     """
-    groups, cells = distinct_by_group(values, SLICE)
-    placed = number_rows(cells, ["group_id"], ["value", "municipality_id"])
-    value, n = F.col("value"), F.col("n")
-    totals = placed.groupBy("group_id").agg(
-        F.count("*").alias("n"),
-        bounded_mean(value).alias("mean"),
-        F.stddev_pop(value).alias("spread"),
-        F.sum((2 * F.col("position") - F.col("group_size") - 1) * value).alias("differences"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
+    groups, keyed = with_group_ids(values, SLICE)
+    county = county_of(F.col("municipality_id"), rules).alias("region_group")
+    cells = (
+        county_blocks(keyed.select("group_id", county, "municipality_id", "value"), ["group_id"])
+        .withColumn("county_mean", array_mean(F.col("members.value")))
+        .select("group_id", "county_mean", F.inline("members"))
     )
-    counties = placed.groupBy("group_id", county_of(F.col("municipality_id"), rules)).agg(
-        F.count("*").alias("members"), F.avg(value).alias("county_mean")
-    )
-    between = F.sum(F.col("members") * (F.col("county_mean") - F.col("mean")) ** 2).alias("between")
-    slices = counties.join(broadcast_if_small(totals), "group_id").groupBy(*totals.columns).agg(between)
 
-    zero, one = F.lit(0.0), F.lit(1.0)
-    gini = clamp(F.try_divide(F.col("differences") / n / n, "mean"), zero, one)
-    between_share = clamp(F.try_divide(F.col("between") / n, F.col("spread") ** 2), zero, one)
-    return slices.join(groups, "group_id").select(
-        *SLICE,
-        "n",
-        "mean",
-        "spread",
-        F.when((F.col("least") >= 0) & (F.col("greatest") > 0), gini).alias("gini"),
-        F.when(F.col("least") < F.col("greatest"), between_share).alias("between_share"),
+    value, n, zero, one = F.col("value"), F.count("*"), F.lit(0.0), F.lit(1.0)
+    differences = F.sum((2 * F.col("position") - F.col("group_size") - 1) * value)
+    gini = clamp(F.try_divide(differences / n, F.sum(value)), zero, one)
+    between_share = clamp(F.try_divide(F.var_pop("county_mean"), F.var_pop(value)), zero, one)
+    statistics = {
+        "n": n,
+        "mean": bounded_mean(value),
+        "spread": F.stddev_pop(value),
+        "gini": F.when((F.min(value) >= 0) & (F.max(value) > 0), gini),
+        "between_share": F.when(F.min(value) < F.max(value), between_share),
+    }
+    return (
+        number_rows(cells, ["group_id"], ["value", "municipality_id"])
+        .groupBy("group_id")
+        .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
+        .join(groups, "group_id")
+        .select(*SLICE, *statistics)
     )
 
 

@@ -24,7 +24,7 @@ def dense_grid(cells: DataFrame, areas: DataFrame) -> DataFrame:
 
     series = cells.groupBy(*SERIES).agg(F.collect_set(F.struct("year", "municipality_type", "value")).alias("sent"))
     frame = repeat_for_each(areas.select("municipality_id", "region_group"), pairs)
-    # Spark would judge the series by their compressed files, and might broadcast all the observations.
+    # Spark would estimate the series from their compressed files, and might broadcast all the observations.
     grid = (
         join_on(frame, series.hint("merge"), SERIES, "left")
         .withColumn("sent_years", F.col("sent.year"))

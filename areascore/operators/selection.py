@@ -54,14 +54,20 @@ def measured(observations: DataFrame, levels: Sequence[str] = (COUNTY, MUNICIPAL
     return observations.where(F.col("municipality_type").isin(*levels) & finite(F.col("value")).isNotNull())
 
 
-def distinct_by_group(values: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give a table of the groups, and each distinct value with its area and ``group_id``.
+def with_group_ids(values: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give a table of the groups, and the rows with their ``group_id`` in it.
 
-    Sorting and shuffling by one number is several times cheaper than by the texts that it stands for.
+    Sorting and shuffling by one number is cheaper than by the texts that it stands for.
     """
     numbered = values.select(*group).distinct().withColumn("group_id", F.monotonically_increasing_id())
     groups = broadcast_if_small(numbered)
-    return groups, join_on(values, groups, group).select("group_id", "municipality_id", "value").distinct()
+    return groups, join_on(values, groups, group)
+
+
+def distinct_by_group(values: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give a table of the groups, and each cell once as its ``group_id``, area and value."""
+    groups, keyed = with_group_ids(values, group)
+    return groups, keyed.select("group_id", "municipality_id", "value").distinct()
 
 
 def with_verdicts(observations: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

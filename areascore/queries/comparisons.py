@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascore.operators import comparisons, indices, rankings
+from areascore.operators import comparisons, indices, rankings, sensitivity
 from areascore.queries.defaults import latest_total_themes, panel_of, scores_of
 from areascore.queries.scores import latest_theme_index
 from areascore.sources.inputs import Inputs
@@ -31,7 +31,7 @@ def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the municipal ranking moves when one theme at a time is left out."""
     totals = scores_of(Inputs(spark, data_dir), F.col("gender") == TOTAL)
-    return rankings.theme_sensitivity(indices.theme_index(indices.aspect_index(totals)))
+    return sensitivity.theme_sensitivity(indices.theme_index(indices.aspect_index(totals)))
 
 
 def baseline_change(spark: SparkSession, data_dir: str) -> DataFrame:
