@@ -23,7 +23,7 @@ _made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch folder
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new, empty folder on shared storage. It is removed when the application or the scope ends."""
-    folder = SharedPath(spark, _checkpoint_root(spark)) / f"areascore-{uuid.uuid4().hex}"
+    folder = SharedPath(spark, checkpoint_root(spark)) / f"areascore-{uuid.uuid4().hex}"
     filesystem, path = folder.resolve()
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
@@ -58,7 +58,8 @@ def scratch_scope() -> Iterator[None]:
             filesystem.cancelDeleteOnExit(path)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """Give the session's checkpoint folder. Only a local session without one falls back on a temporary folder."""
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root

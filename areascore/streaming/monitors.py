@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -19,8 +20,11 @@ from areascore.streaming.repeats import first_deliveries
 from areascore.vocabulary import CELL, SCORE_GROUP
 
 
-def follow_latest_values(feed: Feed, store: Store) -> DataFrame:
-    """Keep ``latest_values``: each revised cell's winning revision and its number of distinct revisions."""
+def follow_latest_values(feed: Feed, store: Store, partition_by: Sequence[str] = ("year",)) -> DataFrame:
+    """Keep ``latest_values``: each revised cell's winning revision and its number of distinct revisions.
+
+    A batch rewrites the partitions that it touches. For a large feed, partition by ``kpi`` as well.
+    """
     winner = F.max_by(F.struct("revision_id", "published_at", "withdrawn", "value"), F.struct(*PRECEDENCE))
     cell = ["kpi", "municipality_id", "gender", "year"]
     cells = (
@@ -29,7 +33,7 @@ def follow_latest_values(feed: Feed, store: Store) -> DataFrame:
         .agg(winner.alias("winner"), F.count("*").alias("revisions"))
         .select(*cell, "winner.*", "revisions")
     )
-    table = store.table("latest_values").create_if_missing(cells.schema, ["year"])
+    table = store.table("latest_values").create_if_missing(cells.schema, partition_by)
 
     def upsert(batch: DataFrame) -> None:
         changed = materialize(batch)

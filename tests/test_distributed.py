@@ -124,8 +124,21 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert not inner.exists()
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def unconfigured_session(master: str) -> SimpleNamespace:
+    """Stand in for a session without a checkpoint folder; a real one cannot unset its own."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
 
+def test_a_cluster_must_name_its_checkpoint_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(cluster)
+        scratch.checkpoint_root(unconfigured_session("yarn"))
+
+
+def test_a_local_session_gets_one_temporary_checkpoint_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = unconfigured_session("local[2]")
+
+    assert Path(scratch.checkpoint_root(session)).parent == tmp_path
+    assert scratch.checkpoint_root(session) == scratch.checkpoint_root(session)

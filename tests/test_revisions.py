@@ -92,7 +92,7 @@ def test_history_of_one_hot_cell_is_stitched_across_blocks(spark, many_partition
 
 
 def test_refresh_of_a_large_table_rewrites_only_touched_indicator_years(awkward, awkward_dir, store, monkeypatch):
-    monkeypatch.setattr(incremental, "LARGE_ROWS", 0)
+    monkeypatch.setattr(ledger, "LARGE_ROWS", 0)
     none_yet = awkward.revisions.limit(0)
     before = incremental.refresh_scores(awkward.observations, none_yet, awkward.catalog, store).current()
     scores = incremental.refresh_scores(awkward.observations, awkward.revisions, awkward.catalog, store)
