@@ -32,11 +32,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows now, write them to scratch and return a scan of what was written."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from areascore.distributed.scratch import materialize
 
@@ -51,6 +51,12 @@ def try_broadcast(stored: DataFrame) -> DataFrame | None:
     return F.broadcast(stored) if size <= MAX_BYTES else None
 
 
+def broadcast_if_fits(stored: DataFrame) -> DataFrame:
+    """Measure a stored table that grows with the data, and mark it for broadcast if it is within the byte limit."""
+    (size,) = stored.agg(F.zeroifnull(F.sum(_bytes_of(F.struct("*"), stored.schema)))).first()
+    return F.broadcast(stored) if size <= MAX_BYTES else stored
+
+
 def try_collect(summary: DataFrame) -> list[Row] | None:
     """Collect a summary, or return None if it has too many rows."""
     rows = summary.limit(MAX_ROWS + 1).collect()
@@ -69,3 +75,14 @@ def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     """Make a table of a few records, such as fitted parameters, whose exact size Spark knows when it plans."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    field = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[part.name], part.dataType) for part in kind), field)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, field, lambda size, item: size + _bytes_of(item, kind.elementType)), field)
+    if isinstance(kind, StringType | BinaryType):
+        return field + F.zeroifnull(F.octet_length(value))
+    return field
