@@ -7,13 +7,67 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areascore.distributed.scratch import materialize
 from areascore.llm.decontamination import flag_contamination
+from areascore.llm.exact_search import build_index, quantise, top_k
+from areascore.llm.example_pages import example_pages
+from areascore.llm.html_extraction import extract_main_text, train_block_tree
 from areascore.llm.jaccard_join import similarity_classes
 from areascore.llm.language import learn_languages
+from areascore.llm.license_model import built_in_notices, train_license_model
+from areascore.llm.license_scan import scan_licenses
 from areascore.llm.line_templates import drop_recurring_lines
 from areascore.llm.packing import pack_documents
+from areascore.llm.quality import grade_documents, train_quality_model
+from areascore.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+# What ``exact_top_k`` returns, by brute force in DuckDB SQL.
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by ``URL_RULES`` where one fits, and else by trees learned from seed labels."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, train_url_model(seed_labels(pages)), URL_RULES)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the main text of every page, by a tree learned from the library's example layouts."""
+    return extract_main_text(read_table(spark, data_dir, "pages"), train_block_tree(example_pages(spark)))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document from 0 to 2, a point each for good quality and for not being toxic, and keep the top grade."""
+    docs = read_table(spark, data_dir, "documents")
+    ratings = read_table(spark, data_dir, "labels").withColumn("grade", F.col("quality") + 1 - F.col("toxic"))
+    model = train_quality_model(docs, ratings)
+    return grade_documents(docs, model, min_grade=model.grades[-1])
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the licence that each document states, by a classifier learned from the library's notices."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), train_license_model(built_in_notices(spark)))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +97,12 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten greatest inner products among all embeddings for each one whose id is divisible by 100."""
+    vectors = materialize(quantise(read_table(spark, data_dir, "embeddings")))
+    return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<name>.parquet`` in the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
