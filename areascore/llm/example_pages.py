@@ -14,34 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 from areascore.distributed.summaries import local_table
 
 _LINKS = "<ul>" + '<li><a href="/">{-1-7}</a></li>' * 4 + "</ul>"
-_STORY = "<h1>{+1-14}</h1><p>{+1-90}</p><p>{+1-6}</p><p>{+20-160}</p><h2>{+1-6}</h2><p>{+1-30}</p><p>{+1-3}</p>"
 _PROSE = "<p>{+14-120}</p><p>{+1-14}</p><p>{+14-60}</p><h2>{+1-6}</h2><p>{+14-120}</p><p>{+12-40}</p>"
-_DETAILS = "<ul><li>{+1-9}</li><li>{+1-9}</li></ul><table><tr><td>{+1-3}</td><td>{+1-3}</td></tr></table>"
-_COMMENTS = '<section id="comments"><h3>{-1-3}</h3><article><p>{-3-90}</p></article><p>{-3-90}</p></section>'
-_FORM = "<form><p>{-3-25}</p><label>{-1-3}</label></form>"
-
-_LAYOUTS = (
-    f'<nav>{_LINKS}</nav><div class="advert">{{-2-40}}</div><article>{_STORY}</article><footer>{{-3-40}}</footer>',
-    f"<header><h1>{{-1-4}}</h1><p>{{-2-20}}</p></header><main>{_STORY}{_DETAILS}</main><aside><p>{{-10-90}}</p></aside>",
-    f'<div class="cookie">{{-15-60}}</div><article>{_STORY}{_FORM}{_PROSE}{_COMMENTS}</article><div>{{-2-70}}</div>',
-    f"<div>{{-2-60}}</div><main><article>{_DETAILS}{_STORY}</article><h3>{{-1-3}}</h3><p>{{-5-70}}</p>{_LINKS}</main>",
-    f'<div id="menu">{_LINKS}</div><div id="content">{_STORY}{_LINKS}</div><div><p>{{-4-50}}</p>{_LINKS}</div>',
-    f'<article><h1><a href="/">{{+2-9}}</a></h1>{_PROSE}<p><a href="/">{{+1-9}}</a></p>{_PROSE}{_LINKS}</article>',
-    f"<nav>{_LINKS}</nav><article><h1>{{+1-3}}</h1><p>{{+1-4}}</p></article><footer>{_LINKS}</footer>",
-    f"{_LINKS}<article><p>{{+1-40}}</p></article>{_LINKS}",
+
+_CONTENT = (
+    "<h1>{+1-14}</h1>",
+    "<p>{+1-3}</p>",
+    "<p>{+1-20}</p>",
+    "<p>{+20-200}</p>",
+    "<ul><li>{+1-9}</li><li>{+1-9}</li></ul>",
+    "<table><tr><td>{+1-3}</td><td>{+1-3}</td></tr></table>",
+    '<p>{+5-60}</p><p><a href="/">{+1-9}</a></p><p>{+5-60}</p>',
+)
+_CHROME = (
+    f"<nav>{_LINKS}</nav>",
+    "<header><h1>{-1-4}</h1><p>{-2-20}</p></header>",
+    "<footer>{-1-40}</footer>",
+    "<aside><h3>{-1-3}</h3><p>{-10-200}</p></aside>",
+    '<div class="advert">{-1-40}</div>',
+    "<form><p>{-3-25}</p><label>{-1-3}</label></form>",
+    '<section id="comments"><article><p>{-1-90}</p></article><p>{-3-200}</p></section>',
+)
+_UNMARKED = (_LINKS, "<div>{-1-6}</div>", "<div><h3>{-1-3}</h3><p>{-5-120}</p></div>")
+_CONTAINERS = ("<article>%s</article>", "<main>%s</main>", '<div id="content">%s</div>')
+
+# Pages on which nothing marks the content, so that only the counts can tell.
+_PLAIN_LAYOUTS = (
     f"<div>{{-1-4}}</div>{_LINKS}<h1>{{+2-12}}</h1>{_PROSE}{_LINKS}<div>{{-2-11}}</div>",
     f"<table><tr><td>{_LINKS}<p>{{-1-6}}</p>{_LINKS}</td><td>{_PROSE}</td></tr></table>{_LINKS}<p>{{-2-9}}</p>",
-    f'<div class="sidebar">{_LINKS}<p>{{-5-60}}</p></div><div>{_STORY}</div>{_COMMENTS}<footer>{{-3-20}}</footer>',
-    _STORY + _DETAILS,
-    "<p>{+1-30}</p>",
 )
 
 
-def example_pages(spark: SparkSession, pages_per_layout: int = 12) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 400) -> DataFrame:
     """Give rows of ``html`` and its ``main_text``; always the same ones."""
     chance = random.Random(0)
-    pages = [_filled(layout, chance) for layout in _LAYOUTS for _ in range(pages_per_layout)]
-    return local_table(spark, pages, "html string, main_text string")
+    return local_table(spark, [_filled(_layout(chance), chance) for _ in range(count)], "html string, main_text string")
+
+
+def _layout(chance: random.Random) -> str:
+    def some(parts: tuple[str, ...], least: int, most: int) -> str:
+        return "".join(chance.choices(parts, k=chance.randint(least, most)))
+
+    kind = chance.random()
+    if kind < 0.15:
+        return chance.choice(_PLAIN_LAYOUTS)
+    if kind < 0.35:
+        return some(_CHROME, 0, 2) + some(_CONTENT, 1, 6) + some(_CHROME, 0, 2)
+    inside = some(_CONTENT, 1, 3) + some((_LINKS, *_CHROME[2:]), 0, 1) + some(_CONTENT, 0, 3)
+    return some(_CHROME + _UNMARKED, 0, 3) + chance.choice(_CONTAINERS) % inside + some(_CHROME + _UNMARKED, 0, 3)
 
 
 def _filled(layout: str, chance: random.Random) -> dict[str, str]:
