@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
 from areascore.llm.html_blocks import BLOCKS_TYPE, text_blocks
-from areascore.llm.tables import bounded_sample
+from areascore.llm.tables import bounded_sample, let
 from areascore.llm.text import map_texts
 from areascore.llm.trees import Split, fit_tree, to_sql
 
@@ -53,16 +53,13 @@ def extract_main_text(pages: DataFrame, tree: Split | float) -> DataFrame:
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
-    def described(block: Column, place: Column) -> Column:
+    def described(block: Column, place: Column, best_container: Column) -> Column:
+        block = block.withField("beside_content", (block["container"] < best_container).cast("int"))
         for side, step in (("previous", -1), ("next", 1)):
             for name in ("words", "link_density"):
                 block = block.withField(f"{side}_{name}", F.zeroifnull(F.get("flat", place + step)[name]))
-        return block.withField("beside_content", (F.get("flat", place)["container"] < F.col("innermost")).cast("int"))
+        return block
 
     innermost = F.zeroifnull(F.array_max(F.filter("flat", lambda block: block["chrome"] == 0)["container"]))
-    # Exploding the single value keeps the optimiser from moving it into the loop, where every block would compute it.
-    return (
-        pages.withColumn("flat", map_texts(F.col("html"), text_blocks, BLOCKS_TYPE))
-        .withColumn("innermost", F.explode(F.array(innermost)))
-        .withColumn("blocks", F.transform("flat", described))
-    )
+    blocks = let(innermost, lambda best: F.transform("flat", lambda block, place: described(block, place, best)))
+    return pages.withColumn("flat", map_texts(F.col("html"), text_blocks, BLOCKS_TYPE)).withColumn("blocks", blocks)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
-from areascore.llm.tables import DOCUMENT_KEY, keyed, lookup, with_findings
+from areascore.llm.tables import DOCUMENT_KEY, keyed, let, lookup, with_findings
 
 VARIABLE = "<*>"
 
@@ -110,10 +110,10 @@ def _generalise(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
     leading = F.least("width", F.lit(rules.leading_tokens))
     needed = (leading + F.ceil((F.col("width") - leading) * rules.min_similarity)).cast("int")
     # A value can be frequent and still be variable, like a weekday. It is so if most lines of the template lack it.
-    constants = F.filter("shared", lambda field: 2 * field["support"] > F.col("template_support"))
+    template_support = F.get(F.sort_array("shared.support", asc=False), needed - 1)
+    constants = let(template_support, lambda whole: F.filter("shared", lambda field: 2 * field["support"] > whole))
     return (
         shared.where(F.size("shared") >= needed)
-        .withColumn("template_support", F.get(F.sort_array("shared.support", asc=False), needed - 1))
         .withColumn("constants", constants)
         .select("shape_key", _spelled_out(F.col("constants"), F.col("width")).alias("template"))
         .withColumn("template_key", F.xxhash64("template"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_fits(materialize(rows))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row for use in a loop over an array.
+
+    A column of its own would not do: the optimiser moves that into the loop, where every element computes it anew.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """Draw at most ``limit`` of some distinct rows, the same ones however they are partitioned. Reads them twice."""
     lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
