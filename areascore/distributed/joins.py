@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import broadcast_if_small, compute_once, try_collect
@@ -37,6 +37,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.where(condition)
 
 
+def is_among(columns: Sequence[str], keys: Iterable[Sequence[str]]) -> Column:
+    """Tell whether some columns, read as text with null as empty, equal one of the keys. Prunes partitions."""
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
+    return F.concat_ws("\0", *texts).isin(["\0".join(key) for key in keys])
+
+
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows that match a row of ``wanted`` in all its columns."""
     wanted = compute_once(wanted)

@@ -42,19 +42,23 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
 
 def try_broadcast(stored: DataFrame) -> DataFrame | None:
-    """Measure a stored, flat table that grows with the data; mark it for broadcast, or return None if it is too big."""
+    """Measure a stored table that grows with the data; mark it for broadcast, or return None if it is too big."""
     if stored.isLocal():
         return F.broadcast(stored)
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(stored.columns)))
-    (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    (size,) = stored.agg(F.zeroifnull(F.sum(_bytes_of(F.struct("*"), stored.schema)))).first()
     return F.broadcast(stored) if size <= MAX_BYTES else None
 
 
 def broadcast_if_fits(stored: DataFrame) -> DataFrame:
-    """Measure a stored table that grows with the data, and mark it for broadcast if it is within the byte limit."""
-    (size,) = stored.agg(F.zeroifnull(F.sum(_bytes_of(F.struct("*"), stored.schema)))).first()
-    return F.broadcast(stored) if size <= MAX_BYTES else stored
+    """Mark a stored table for broadcast if its measured size allows; if not, joins with it shuffle."""
+    return try_broadcast(stored) or stored
+
+
+def content_hash(rows: DataFrame) -> str:
+    """Hash all rows, whatever their order, to tell later whether a table has changed. Takes one scan."""
+    # The hash function passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return str(rows.agg(F.sum(row_hash.cast("decimal(38, 0)"))).first()[0])
 
 
 def try_collect(summary: DataFrame) -> list[Row] | None:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from areascore.distributed.files import SharedPath
-from areascore.distributed.joins import join_on
-from areascore.distributed.summaries import collect_small, local_table, try_broadcast
+from areascore.distributed.joins import is_among, join_on
+from areascore.distributed.summaries import broadcast_if_fits, collect_small, local_table
 
 logger = logging.getLogger(__name__)
 
@@ -60,12 +60,17 @@ class Publication:
         """Tell whether any version has been published."""
         return bool(self._notes.names())
 
-    def current(self) -> Version:
-        """Describe the version that readers get."""
-        names = self._notes.names()
-        if not names:
-            raise FileNotFoundError(f"Nothing has been published at {self.location}")
-        return Version(**json.loads((self._notes / names[-1]).read_text()))
+    def current(self, stamp: str | None = None) -> Version:
+        """Describe the version that readers get, or the latest one with a given stamp."""
+        for name in reversed(self._notes.names()):
+            version = Version(**json.loads((self._notes / name).read_text()))
+            if stamp in (None, version.stamp):
+                return version
+        raise FileNotFoundError(f"Nothing has been published at {self.location}")
+
+    def stamp(self) -> str | None:
+        """Give the current version's stamp, if there is a version and it has one."""
+        return self.current().stamp if self.exists() else None
 
     def unused_folders(self) -> list[str]:
         """List the folders of older versions and stopped runs, for the storage's retention policy to expire."""
@@ -100,9 +105,9 @@ class PublishedFolder(Publication):
 class PublishedTable(Publication):
     """A table of compressed Parquet files, replaced as a whole or partition by partition."""
 
-    def read(self) -> DataFrame:
-        """Read the current version with the schema it was written with."""
-        version = self.current()
+    def read(self, stamp: str | None = None) -> DataFrame:
+        """Read the current version, or the latest one with a given stamp, with the schema it was written with."""
+        version = self.current(stamp)
         return self._scan(version, version.folders)
 
     def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> PublishedTable:
@@ -111,13 +116,15 @@ class PublishedTable(Publication):
             self._commit(Version(1, [], schema.jsonValue(), partition_by))
         return self
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None) -> PublishedTable:
-        """Publish ``rows`` as the whole table. Without ``partition_by`` the files keep the rows' order.
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None, *, is_sorted: bool = False
+    ) -> PublishedTable:
+        """Publish ``rows`` as the whole table. A text column that partitions the table must not be null.
 
-        A text column that partitions the table must not be null.
+        The files keep the rows' order if there is no ``partition_by``, or if the rows are sorted by those columns first.
         """
         number = self._next_number()
-        folders = self._write(_gathered(rows, partition_by), partition_by)
+        folders = self._write(rows if is_sorted else _gathered(rows, partition_by), partition_by)
         self._commit(Version(number, folders, rows.schema.jsonValue(), partition_by, stamp))
         return self
 
@@ -130,15 +137,14 @@ class PublishedTable(Publication):
         old = self.current()
         if not old.partition_by or not set(old.partition_by) <= set(keys.columns):
             raise ValueError(f"{self.location} must be partitioned by some of the columns {keys.columns}")
-        named = keys.select(*(F.col(name).cast("string") for name in old.partition_by)).distinct()
-        touched = {tuple(value or _NO_VALUE for value in row) for row in collect_small(named, "partitions")}
+        touched = partitions_of(keys, old.partition_by)
         if not touched:
             return self
         stale = [folder for folder in old.folders if _partition_of(folder) in touched]
         intact = [folder for folder in old.folders if _partition_of(folder) not in touched]
         rows = _gathered(rows, old.partition_by)
         if stale and len(keys.columns) > len(old.partition_by):
-            survivors = join_on(self._scan(old, stale), try_broadcast(keys) or keys, keys.columns, "left_anti")
+            survivors = join_on(self._scan(old, stale), broadcast_if_fits(keys), keys.columns, "left_anti")
             rows = survivors.unionByName(rows)
         fresh = self._write(rows, old.partition_by)
         self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by, stamp))
@@ -153,12 +159,15 @@ class PublishedTable(Publication):
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        scans = [
-            self.spark.read.schema(schema)
-            .option("basePath", (self._data / write).uri)
-            .parquet(*((self._data / folder).uri for folder in written))
-            for write, written in groupby(sorted(folders), _write_of)
-        ]
+
+        def scan_of(write: str, wanted: list[str]) -> DataFrame:
+            # Spark starts a task for every path that it is given, so it gets the top folders and prunes the rest itself.
+            tops = sorted({(self._data / "/".join(folder.split("/")[:2])).uri for folder in wanted})
+            rows = self.spark.read.schema(schema).option("basePath", (self._data / write).uri).parquet(*tops)
+            is_nested = len(version.partition_by) > 1
+            return rows.where(is_among(version.partition_by, map(_partition_of, wanted))) if is_nested else rows
+
+        scans = [scan_of(write, list(wanted)) for write, wanted in groupby(sorted(folders), _write_of)]
         if not scans:
             return local_table(self.spark, [], schema)
         texts = [name for name in version.partition_by if isinstance(schema[name].dataType, StringType)]
@@ -187,6 +196,12 @@ class Store:
         return PublishedFolder(self.spark, self.path(name))
 
 
+def partitions_of(keys: DataFrame, partition_by: Sequence[str]) -> set[tuple[str, ...]]:
+    """Name the partitions that some rows lie in, by their values as text; null is empty."""
+    named = keys.select(*(F.col(name).cast("string") for name in partition_by)).distinct()
+    return {tuple(value or "" for value in row) for row in collect_small(named, "partitions")}
+
+
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather small partitions into few files, and split a hot one over many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -197,4 +212,5 @@ def _write_of(folder: str) -> str:
 
 
 def _partition_of(folder: str) -> tuple[str, ...]:
-    return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple("" if value == _NO_VALUE else unquote(value) for value in values)

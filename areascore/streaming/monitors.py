@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -17,13 +16,13 @@ from areascore.operators.selection import measured
 from areascore.sources.published import Store
 from areascore.streaming.feed import Feed
 from areascore.streaming.repeats import first_deliveries
-from areascore.vocabulary import CELL, SCORE_GROUP
+from areascore.vocabulary import CELL, INDICATOR_YEAR, SCORE_GROUP
 
 
-def follow_latest_values(feed: Feed, store: Store, partition_by: Sequence[str] = ("year",)) -> DataFrame:
+def follow_latest_values(feed: Feed, store: Store) -> DataFrame:
     """Keep ``latest_values``: each revised cell's winning revision and its number of distinct revisions.
 
-    A batch rewrites the partitions that it touches. For a large feed, partition by ``kpi`` as well.
+    A batch rewrites only the indicator-years that it touches.
     """
     winner = F.max_by(F.struct("revision_id", "published_at", "withdrawn", "value"), F.struct(*PRECEDENCE))
     cell = ["kpi", "municipality_id", "gender", "year"]
@@ -33,7 +32,7 @@ def follow_latest_values(feed: Feed, store: Store, partition_by: Sequence[str] =
         .agg(winner.alias("winner"), F.count("*").alias("revisions"))
         .select(*cell, "winner.*", "revisions")
     )
-    table = store.table("latest_values").create_if_missing(cells.schema, partition_by)
+    table = store.table("latest_values").create_if_missing(cells.schema, INDICATOR_YEAR)
 
     def upsert(batch: DataFrame) -> None:
         changed = materialize(batch)

@@ -12,6 +12,8 @@ SERIES = ("kpi", "gender", "municipality_id")
 SCORE_GROUP = ("kpi", "municipality_type", "gender", "year")
 AREA = ("municipality_id", "municipality_type")
 AREA_YEAR = (*AREA, "gender", "year")
+# How tables that follow revisions are partitioned.
+INDICATOR_YEAR = ("year", "kpi")
 
 # The subject tree: pillar, theme, aspect.
 PILLAR = ("del",)

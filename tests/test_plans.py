@@ -7,9 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from areascore.distributed import summaries
 from areascore.distributed.scratch import materialize
 from areascore.operators import gap_fill, indices
 from areascore.operators.panel import build_panel
+from areascore.plans import ledger
 from areascore.queries import comparisons, preparation, scores
 
 
@@ -58,3 +60,15 @@ def test_grid_is_built_without_a_cross_join(spark, awkward_dir, plan_of):
 
 def test_leaders_are_chosen_before_the_shuffle_too(spark, awkward_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(comparisons.theme_leaders(spark, awkward_dir)))
+
+
+def test_unrevised_indicator_years_pass_no_shuffle(awkward, store, plan_of, monkeypatch):
+    revised = ledger.RevisedObservations(awkward.observations, store)
+    revised.merge(awkward.revisions.where("kpi = 'logged' AND year = 2023"))
+    monkeypatch.setattr(summaries, "MAX_BYTES", 0)
+    plan = plan_of(revised.read())
+    joined, _, passed_through = plan.rpartition("\n   +- ")
+
+    assert "Broadcast" not in plan and shuffles(joined) == 2
+    assert "observations.parquet" in passed_through and "NOT (concat_ws" in passed_through
+    assert shuffles(passed_through) == 0

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,13 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from areascore import schemas
-from areascore.operators.revisions import in_order_of_receipt, received_before, version_history
+from areascore import Rules, schemas
+from areascore.distributed import summaries
+from areascore.operators.revisions import apply_revisions, in_order_of_receipt, received_before, version_history
 from areascore.plans import incremental, ledger
 from areascore.sources.published import PublishedTable
 from areascore.streaming import monitors, refresh
 from areascore.streaming.feed import Feed
-from tests.building import lookup, observation, observations, table
+from tests.building import catalog, line, lookup, observation, observations, table
 from tests.comparing import assert_same_rows, stated
 
 START = datetime(2026, 3, 29)
@@ -35,6 +39,21 @@ def deliver(rows, feed: Feed) -> None:
     rows.coalesce(1).write.mode("append").parquet(feed.folder)
 
 
+@contextmanager
+def rewriting(published: PublishedTable) -> Iterator[set[str]]:
+    """Yield a set that, after the block, names the partitions that it has written."""
+    before, rewritten = set(published.current().folders), set()
+    yield rewritten
+    rewritten.update(folder.partition("/")[2] for folder in set(published.current().folders) - before)
+
+
+@pytest.fixture
+def grid(spark):
+    """Two municipalities on two indicators in two years; the value is the municipality's number."""
+    cells = itertools.product((101, 102), "AB", (2020, 2021))
+    return observations(spark, [observation(area, area, kpi=kpi, year=year) for area, kpi, year in cells])
+
+
 @pytest.fixture
 def feed(tmp_path) -> Feed:
     return Feed(str(tmp_path / "feed"), files_per_batch=1)
@@ -66,6 +85,28 @@ def test_upsert_survives_a_stop_and_repeated_batches(awkward, awkward_dir, overl
     assert_same_rows(result, stated("observation_upsert", awkward_dir))
 
 
+def test_folding_keeps_withdrawals_and_untouched_files_and_notices_new_observations(spark, grid, store):
+    def upsert(delivered, *rows):
+        stored = ledger.upsert_revisions(delivered, revisions(spark, *rows), store)
+        return lookup(stored.where("kpi = 'A' AND year = 2020"), "municipality_id", "value")
+
+    assert upsert(grid) == {"0101": 101, "0102": 102}
+    with rewriting(store.table("current_observations")) as rewritten:
+        assert upsert(grid, revision(1, 10, withdrawn=True)) == upsert(grid, revision(2, 5)) == {"0102": 102}
+    assert rewritten == {"year=2020/kpi=A"}
+    assert upsert(grid.withColumn("value", F.lit(7.0))) == {"0102": 7}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, summaries.MAX_BYTES])
+def test_revisions_leave_other_copies_with_or_without_a_broadcast(spark, setting, monkeypatch, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(summaries, "MAX_BYTES", broadcast_bytes)
+    delivered = observations(spark, [observation(101, 5), observation(102, 6)] * 2)
+    revised = apply_revisions(delivered, revisions(spark, revision(1, 0, 9.0)))
+
+    assert sorted(map(tuple, revised.select("value", "revision_id").collect())) == [(6, None), (6, None), (9, 1)]
+
+
 def test_batches_follow_receipt_and_hold_every_row(awkward):
     batches = in_order_of_receipt(awkward.revisions, 3)
     times = [sorted(batch.toArrow()["received_at"].to_pylist()) for batch in batches]
@@ -91,8 +132,7 @@ def test_history_of_one_hot_cell_is_stitched_across_blocks(spark, many_partition
     assert lookup(history, "version_no", ("revision_id", "valid_to")) == dict(enumerate(zip(openings, ends), start=1))
 
 
-def test_refresh_of_a_large_table_rewrites_only_touched_indicator_years(awkward, awkward_dir, store, monkeypatch):
-    monkeypatch.setattr(ledger, "LARGE_ROWS", 0)
+def test_refresh_rewrites_only_touched_indicator_years(awkward, awkward_dir, store):
     none_yet = awkward.revisions.limit(0)
     before = incremental.refresh_scores(awkward.observations, none_yet, awkward.catalog, store).current()
     scores = incremental.refresh_scores(awkward.observations, awkward.revisions, awkward.catalog, store)
@@ -115,6 +155,41 @@ def test_refresh_makes_up_for_a_stopped_run_and_skips_known_revisions(awkward, a
     assert refresh_with(awkward.revisions).current() == caught_up
 
 
+def test_a_reused_store_knows_what_was_touched_and_notices_other_inputs(spark, grid, store):
+    def scores(delivered, lines, rules=Rules()):
+        rows = incremental.refresh_scores(delivered, revisions(spark), lines, store, rules).read()
+        return lookup(rows.where("municipality_id = 101"), "year", ("standard_value", "touched"))
+
+    ledger.upsert_revisions(grid, revisions(spark, revision(1, 0, 500.0)), store)
+    reversed_catalog = catalog(spark, line(1, "A", reverse=1))
+
+    assert scores(grid, catalog(spark)) == {2020: (100, True), 2021: (0, False)}
+    assert scores(grid, reversed_catalog) == {2020: (0, True), 2021: (100, False)}
+    assert scores(grid, reversed_catalog, Rules(first_year=2021)) == {2021: (100, False)}
+    negated = grid.withColumn("value", -F.col("value"))
+    assert scores(negated, reversed_catalog, Rules(first_year=2021)) == {2021: (0, False)}
+
+
+def test_a_batch_rewrites_only_its_own_indicator_year_and_theme_year(spark, grid, feed, store):
+    def follow():
+        monitors.follow_latest_values(feed, store)
+        refresh.follow_themes(feed, grid, catalog(spark, line(1, "A"), line(2, "B", place="p/other/b")), store)
+
+    deliver(revisions(spark, revision(1, 0)).withColumn("kpi", F.lit("B")), feed)
+    follow()
+    deliver(revisions(spark, revision(2, 1)), feed)
+    with (
+        rewriting(store.table("latest_values")) as values,
+        rewriting(store.table("revision_ledger")) as winners,
+        rewriting(store.table("current_scores")) as scores,
+        rewriting(store.table("current_themes")) as themes,
+    ):
+        follow()
+
+    assert values == winners == scores == {"year=2020/kpi=A"}
+    assert themes == {"year=2020/tema=t"}
+
+
 STREAMS = {
     "stream_latest_values": lambda feed, inputs, store: monitors.follow_latest_values(feed, store),
     "stream_daily_revisions": lambda feed, inputs, store: monitors.follow_daily_revisions(feed, store),
