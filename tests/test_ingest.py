@@ -12,7 +12,7 @@ import pandas as pd
 from areascore import schemas
 from areascore.distributed.tasks import ship_with_tasks
 from areascore.plans import ingest, live_fetch
-from areascore.sources.responses import final_answers
+from areascore.sources.responses import answered_cells, final_answers
 from tests.building import catalog, line, lookup, observation, observations, table
 
 ship_with_tasks(__name__)
@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 NOON = datetime(2026, 1, 1, 12)
 
 
-def body(value: float, year: int = 2020) -> str:
+def body(value: object, year: object = 2020) -> str:
     entry = {"municipality_id": "0101", "municipality": "Alfa", "municipality_type": "K", "year": year}
     return json.dumps({"entries": [entry | {"readings": [{"gender": "T", "value": value}]}]})
 
@@ -42,8 +42,14 @@ def test_only_a_whole_json_object_with_an_entries_list_is_an_answer(spark):
         (200, body(1) + "}", "malformed_body"),
         (200, body(1) + body(2), "malformed_body"),
         (200, "{'entries': []}", "malformed_body"),
-        (200, f"[{body(1)}]", "malformed_body"),
-        (200, '{"entries": {}}', "malformed_body"),
+        (200, body(1) + ',"x":1', "malformed_body"),
+        (200, body(1) + ',"complete":true} junk', "malformed_body"),
+        (200, body(1) + ',"x"] junk', "malformed_body"),
+        (200, body(1) + "," + body(2), "malformed_body"),
+        (200, body(float("nan")), "malformed_body"),
+        (200, f"[{body(1)}]", "no_entries_list"),
+        (200, "null", "no_entries_list"),
+        (200, '{"entries": {}}', "no_entries_list"),
         (200, '{"entries": null}', "no_entries_list"),
         (200, '{"Entries": []}', "no_entries_list"),
     ]
@@ -52,6 +58,15 @@ def test_only_a_whole_json_object_with_an_entries_list_is_an_answer(spark):
     assert lookup(answers, "request_id", "failure") == {at: case[2] for at, case in enumerate(cases)}
 
 
+def test_a_field_of_another_type_spoils_only_itself(spark):
+    stray = json.dumps({"entries": [7, "x", [], {"readings": {}}, *json.loads(body(0.1 + 0.2, 2023))["entries"]]})
+    bodies = [body("..", 2020), body(2, "2021"), body(3, 2022.0), body(4, 2024.5), stray]
+    answers = final_answers(responses(spark, *((at, "A", 200, text) for at, text in enumerate(bodies))))
+
+    expected = {2020: None, 2021: 2, 2022: 3, 2023: 0.1 + 0.2}
+    assert lookup(answered_cells(answers, catalog(spark)), "year", "value") == expected
+
+
 def test_one_failed_request_drops_its_indicator_and_no_other(spark, store):
     retried = [(1, "A", 503, "Busy"), (1, "A", 200, body(1))]
     tries = responses(spark, *retried, (2, "B", 200, body(2)), (3, "B", 404, "Gone"))
