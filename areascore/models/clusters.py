@@ -1,30 +1,39 @@
 """Types of municipalities, by k-means on their profiles.
 
-K-means is only as good as its start. Many starts are tried on a weighted summary of fixed size, a lightweight
-coreset (Bachem, Lucic and Krause, 2018), and the best one is then refined by Spark over all municipalities.
+K-means is only as good as its start. Many starts are seeded as in k-means++ and improved side by side, each pass over
+the profiles serving all of them. The best is then refined until no municipality changes cluster. Every step reads all
+profiles, and sums are whole numbers, so the result does not depend on how they are partitioned.
 """
 
 from __future__ import annotations
 
-from operator import itemgetter
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import broadcast_if_small, collect_small, local_table
+from areascore.distributed.tasks import ship_with_tasks
 from areascore.functions.arrays import squared_distance
 from areascore.functions.numbers import bounded_mean, comparable, hashed_fraction
 from areascore.models.profiles import Profiles
 from areascore.vocabulary import THEME
 
-_CORESET_SIZE = 512
-_STARTS = 40
-# Refining stops once at most this share of the municipalities would still change cluster.
-_SETTLED = 0.01
+ship_with_tasks(__name__)
 
+_TRIAL_PASSES = 6
+# While refining, each pass also tries going this many times the last step further, which saves most passes.
+_OVERSHOOTS = np.array([0.0, 0.5, 1.0, 2.0, 4.0, 8.0])
+_PROFILE_UNITS = 1e9
+_COST_UNITS = 1e6
 
-def cluster_profiles(profiles: Profiles, count: int = 5, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+
+def cluster_profiles(
+    profiles: Profiles, count: int = 5, seed: int = 0, starts: int = 40
+) -> tuple[DataFrame, DataFrame]:
     """Split the municipalities into ``count`` clusters, or one per distinct profile if there are fewer.
 
     Returns each municipality's cluster with its distance to the cluster's mean, and the mean profiles. Clusters
@@ -36,16 +45,23 @@ def cluster_profiles(profiles: Profiles, count: int = 5, seed: int = 0) -> tuple
         members_schema = "municipality_id bigint, cluster int, cluster_size bigint, distance double"
         return local_table(spark, [], members_schema), local_table(spark, [], means_schema)
 
-    points, weights = _coreset(profiles, seed)
-    centres, clusters = _refine(profiles.rows, _best_start(points, weights, min(count, len(points)), seed))
-    in_order = sorted(clusters, key=lambda cluster: cluster["first_id"])
+    points = profiles.rows.withColumn("point", F.transform("profile", comparable))
+    candidates = _tried_starts(points, _seeded(points, np.empty((starts, 0, len(profiles.themes))), count, seed))
+    assigned = points.withColumn("nearest", _nearest(_refined(points, candidates, seed)))
+
+    clusters = assigned.groupBy("nearest").agg(
+        F.count("*").alias("size"),
+        F.min("municipality_id").alias("first_id"),
+        F.array(*(bounded_mean(F.col("profile")[at]) for at in range(len(profiles.themes)))).alias("mean"),
+    )
+    in_order = sorted(collect_small(clusters, "clusters"), key=lambda cluster: cluster["first_id"])
     described = [
         {"nearest": cluster["nearest"], "cluster": number, "cluster_size": cluster["size"], "mean": cluster["mean"]}
         for number, cluster in enumerate(in_order, start=1)
     ]
     summary = local_table(spark, described, "nearest int, cluster int, cluster_size bigint, mean array<double>")
     distance = F.sqrt(squared_distance(F.col("profile"), F.col("mean"))).alias("distance")
-    members = profiles.rows.withColumn("nearest", _nearest(centres)).join(broadcast_if_small(summary), "nearest")
+    members = assigned.join(broadcast_if_small(summary), "nearest")
     means = [
         {"cluster": cluster["cluster"], **{name: theme[name] for name in THEME}, "mean_index": mean}
         for cluster in described
@@ -55,81 +71,92 @@ def cluster_profiles(profiles: Profiles, count: int = 5, seed: int = 0) -> tuple
     return members, local_table(spark, means, means_schema)
 
 
-def _coreset(profiles: Profiles, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pick distinct profiles, favouring common and remote ones, with weights that undo the favour."""
-    offset = squared_distance(F.col("profile"), F.lit([theme["mean"] for theme in profiles.themes]))
-    (mean_offset,) = profiles.rows.agg(F.avg(offset)).first()
-    rounded = F.transform("profile", comparable).alias("profile")
-    distinct = profiles.rows.groupBy(rounded).agg(F.count("*").alias("copies"), F.min("municipality_id").alias("id"))
-    picked = (
-        distinct.withColumn("importance", F.col("copies") * (1 + offset / (mean_offset or 1.0)))
-        .withColumn("priority", F.col("importance") / hashed_fraction(F.col("id"), F.lit(seed)))
-        .orderBy(F.desc("priority"), "id")
-        .take(_CORESET_SIZE + 1)
-    )
-    threshold = picked.pop()["priority"] if len(picked) > _CORESET_SIZE else 0.0
-    weights = [row["copies"] * max(1.0, threshold / row["importance"]) for row in picked]
-    return np.array([row["profile"] for row in picked]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    _, centres = min((_try_start(points, weights, count, random) for _ in range(_STARTS)), key=itemgetter(0))
-    return centres
-
-
-def _try_start(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Seed centres as k-means++ does, improve them on the coreset, and return their cost with them."""
-    centres, chances = points[:0], weights
-    for _ in range(count):
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        chances = weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-    last_cost = np.inf
+def _seeded(points: DataFrame, candidates: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Fill up each candidate's centres, drawing profiles by their squared distance from the centres that it has."""
+    while (drawn := candidates.shape[1]) < count:
+        lots = F.transform(
+            F.sequence(F.lit(1), F.lit(len(candidates))),
+            lambda start: hashed_fraction(F.col("municipality_id"), start, F.lit(drawn), F.lit(seed)),
+        )
+        bids = points.select("point", lots.alias("lots")).mapInArrow(
+            partial(_best_bids, candidates=candidates), "candidate long, bid double, point array<double>"
+        )
+        winners = sorted(collect_small(bids.groupBy("candidate").agg(F.max(F.struct("bid", "point"))), "starts"))
+        if not all(best["bid"] for _, best in winners):
+            break
+        candidates = np.concatenate([candidates, [[best["point"]] for _, best in winners]], axis=1)
+    return candidates
+
+
+def _tried_starts(points: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    for _ in range(_TRIAL_PASSES):
+        candidates, _, _ = _lloyd_pass(points, candidates)
+    return candidates
+
+
+def _refined(points: DataFrame, candidates: np.ndarray, seed: int) -> np.ndarray:
+    """Follow the cheapest candidate until its centres are the means of their own members."""
+    least_cost = np.inf
     while True:
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        cost, labels = weights @ distances.min(axis=1), distances.argmin(axis=1)
-        if cost >= last_cost:
-            return cost, centres
-        for label in np.unique(labels):
-            centres[label] = np.average(points[labels == label], axis=0, weights=weights[labels == label])
-        last_cost = cost
-
-
-def _refine(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:
-    """Run Lloyd's algorithm over all rows; return centres, and a summary of the clusters that they define."""
-    clusters = _assign(rows, centres, centres)
-    while True:
-        improved = centres.copy()
-        for cluster in clusters:
-            improved[cluster["nearest"]] = cluster["mean"]
-        # A centre that has lost all its members starts again from the profile that is worst served.
-        if abandoned := set(range(len(centres))) - {cluster["nearest"] for cluster in clusters}:
-            remoteness = F.struct(F.array_min(_distances(improved)), "municipality_id")
-            (improved[min(abandoned)],) = rows.agg(F.max_by("profile", remoteness)).first()
-        following = _assign(rows, improved, centres)
-        moved, total = (sum(cluster[name] for cluster in following) for name in ("moved", "size"))
-        if not abandoned and moved <= _SETTLED * total:
-            return centres, clusters
-        centres, clusters = improved, following
-
-
-def _assign(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
-    assigned = rows.withColumns({"nearest": _nearest(centres), "before": _nearest(previous)})
-    summary = assigned.groupBy("nearest").agg(
-        F.count("*").alias("size"),
-        F.count_if(F.col("nearest") != F.col("before")).alias("moved"),
-        F.min("municipality_id").alias("first_id"),
-        F.array(*(bounded_mean(F.col("profile")[at]) for at in range(centres.shape[1]))).alias("mean"),
+        means, sizes, costs = _lloyd_pass(points, candidates)
+        # Without progress the plain step is taken, which cannot go round in circles.
+        best = costs.argmin() if costs.min() < least_cost else 0
+        least_cost, step = min(least_cost, costs[best]), means[best] - candidates[best]
+        if not sizes[best].all():
+            candidates = _seeded(points, means[best][None, sizes[best] > 0], len(step), seed)
+        elif step.any():
+            candidates = means[best] + _OVERSHOOTS[:, None, None] * step
+        else:
+            return means[best]
+
+
+def _lloyd_pass(points: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Assign all profiles under each candidate's centres; gives the clusters' means and sizes, and the total costs."""
+    partial_sums = points.select("point").mapInArrow(
+        partial(_cluster_sums, candidates=candidates), "candidate long, cluster long, sums array<long>"
     )
-    return collect_small(summary, "clusters")
+    totals = (F.sum(F.col("sums")[at].cast("decimal(38, 0)")) for at in range(candidates.shape[2] + 2))
+    clusters = collect_small(partial_sums.groupBy("candidate", "cluster").agg(*totals), "clusters")
+    means, sizes, costs = candidates.copy(), np.zeros(candidates.shape[:2]), np.zeros(len(candidates), object)
+    for candidate, cluster, size, cost, *sums in clusters:
+        means[candidate, cluster] = [float(total / size) / _PROFILE_UNITS for total in sums]
+        sizes[candidate, cluster] = size
+        costs[candidate] += int(cost)
+    return means, sizes, costs
+
+
+def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch[name].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+
+def _best_bids(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Divide each weight by an exponential variate; the greatest such bid wins with a chance in line with its weight."""
+    for batch in batches:
+        points, waits = _matrix(batch, "point"), -np.log(_matrix(batch, "lots")) + 1e-300
+        winners = []
+        for candidate, centres in enumerate(candidates):
+            bids = (_squared_distances(points, centres).min(axis=1) if len(centres) else 1) / waits[:, candidate]
+            winners.append({"candidate": candidate, "bid": bids.max(), "point": points[bids.argmax()]})
+        yield pa.RecordBatch.from_pylist(winners)
 
 
-def _distances(centres: np.ndarray) -> Column:
-    return F.array(*(squared_distance(F.col("profile"), F.lit(centre)) for centre in centres.tolist()))
+def _cluster_sums(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Give each cluster's size, cost and sum of profiles within a batch."""
+    for batch in batches:
+        points, rows = _matrix(batch, "point"), []
+        for candidate, centres in enumerate(candidates):
+            distances = _squared_distances(points, centres)
+            nearest, costs = distances.argmin(axis=1), distances.min(axis=1) * _COST_UNITS
+            terms = np.rint(np.column_stack([np.ones(len(points)), costs, points * _PROFILE_UNITS])).astype(np.int64)
+            for cluster in np.unique(nearest):
+                rows.append({"candidate": candidate, "cluster": cluster, "sums": terms[nearest == cluster].sum(axis=0)})
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    numbered = F.transform(_distances(centres), lambda distance, at: F.struct(distance, at.alias("at")))
-    return F.array_min(numbered)["at"]
+    distances = F.array(*(squared_distance(F.col("point"), F.lit(centre)) for centre in centres))
+    return F.array_min(F.transform(distances, lambda distance, at: F.struct(distance, at.alias("at"))))["at"]

@@ -1,141 +1,101 @@
-"""Each municipality's most similar peers: an exact nearest-neighbour search without comparing all pairs.
+"""Each municipality's most similar peers: a nearest-neighbour search whose work per municipality is bounded.
 
-Spark halves the profiles again and again at a median, giving the cells of a k-d tree with about equal sizes. A
-municipality is first searched for in its own cell. That gives a radius, and it then visits only the other cells
-that reach inside the radius.
+Several random-projection trees halve the profiles again and again at a median, into cells of a fixed size, and each
+cell is searched by brute force. A near pair that every tree happens to part usually has a peer in common, so the peers
+of peers are then tried until that brings next to nothing. The search is approximate; the distances are true.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areascore.distributed.joins import last_per_key
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small
-from areascore.distributed.tasks import ship_with_tasks
+from areascore.distributed.tasks import ship_with_tasks, task_count
+from areascore.functions.arrays import dot, squared_distance
 from areascore.functions.numbers import hashed_fraction
 from areascore.models.profiles import Profiles
 
 ship_with_tasks(__name__)
 
-# For cutting only, each coordinate is moved by up to this much, so that even equal profiles can be told apart.
-# Distances that differ by less count as ties.
+# For cutting only, each profile is moved by up to this much, so that even equal profiles can be told apart.
 _JITTER = 1e-9
-_ROOT = 1
-# More than the rounding error of a squared distance between profiles.
-_ROUNDING = 1e-6
-_SEEKERS_AT_ONCE = 128
-_FOUND = "municipality_id bigint, distance double, peer_id bigint"
-
-
-def nearest_peers(profiles: Profiles, count: int = 5, cell_size: int = 1024) -> DataFrame:
-    """Give each municipality the ``count`` others at the least Euclidean distance, or all if there are fewer."""
-    points, cuts = _partition(profiles.rows, cell_size)
-    at_home = materialize(_search(points, points.withColumn("radius", F.lit(float("inf"))), count))
-    if not cuts:
-        return _closest(at_home, count)
-    reach = F.when(F.count("*") >= count, F.max("distance")).alias("radius")
-    seekers = points.join(at_home.groupBy("municipality_id").agg(reach), "municipality_id", "left")
-    visits = _cells_within_reach(seekers.fillna({"radius": float("inf")}), cuts)
-    return _closest(at_home.unionByName(_search(points, visits, count)), count)
-
-
-def _coordinate(axis: Column) -> Column:
-    return F.get("profile", axis) + _JITTER * hashed_fraction(F.col("municipality_id"), axis)
-
-
-def _partition(rows: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Put each point in a ``cell``, and give each level's cuts. The halves of cell n are 2n and 2n + 1."""
-    points, cuts = materialize(rows.withColumn("cell", F.lit(_ROOT).cast("bigint"))), []
-    size = rows.count()
-    while size > cell_size << len(cuts):
-        along = _coordinate(F.col("axis"))
-        axes = points.select("*", F.posexplode("profile").alias("axis", "entry")).groupBy("cell", "axis").agg(
-            F.var_pop(along).alias("variance"), F.percentile_approx(along, 0.5, 1000).alias("cut")
-        )
-        cuts.append(broadcast_if_small(last_per_key(axes, ["cell"], ["variance", "axis"]).drop("variance")))
-        half = 2 * F.col("cell") + (along > F.col("cut")).cast("int")
-        points = materialize(points.join(cuts[-1], "cell").select(*rows.columns, half.alias("cell")))
-    return points, cuts
-
-
-def _cells_within_reach(seekers: DataFrame, cuts: list[DataFrame]) -> DataFrame:
-    """Walk down from the root. ``gaps`` holds the squared distance to the current cell along each axis."""
-    walk = seekers.where(F.col("radius") > _JITTER).withColumns(
-        {
-            "home": F.col("cell"),
-            "cell": F.shiftright("cell", len(cuts)),
-            "gaps": F.array_repeat(F.lit(0.0), F.size("profile")),
-            "slack": F.col("radius") ** 2,
-        }
+# Peers of peers are tried until they improve at most this share of the result.
+_SETTLED = 0.01
+_PAIR = ["municipality_id", "peer_id"]
+
+
+def nearest_peers(profiles: Profiles, count: int = 5, cell_size: int = 1024, trees: int = 8) -> DataFrame:
+    """Give each municipality ``count`` others at a small Euclidean distance, or all others if there are fewer."""
+    # Longer lists than were asked for give the peers of peers more ways to connect.
+    listed = 2 * count
+    cells = projection_cells(profiles, max(cell_size, 4 * listed), trees)
+    found = (
+        cells.repartition(task_count(cells.sparkSession), "tree", "cell")
+        .groupBy("tree", "cell")
+        .applyInArrow(lambda cell: _search_cell(cell, listed), "municipality_id long, peer_id long, distance double")
     )
-    offset, crosses = F.col("offset"), F.col("crosses")
-    slack_beyond = F.col("slack") + F.get("gaps", "axis") - offset**2
-    gaps_beyond = F.transform("gaps", lambda gap, axis: F.when(axis == F.col("axis"), offset**2).otherwise(gap))
-    for level in cuts:
-        sides = (
-            walk.join(level, "cell")
-            .withColumn("offset", _coordinate(F.col("axis")) - F.col("cut"))
-            .withColumn("crosses", F.explode(F.when(slack_beyond > 0, F.lit([False, True])).otherwise(F.lit([False]))))
-        )
-        walk = sides.withColumns(
-            {
-                "cell": 2 * F.col("cell") + ((offset > 0) != crosses).cast("int"),
-                "gaps": F.when(crosses, gaps_beyond).otherwise(F.col("gaps")),
-                "slack": F.when(crosses, slack_beyond).otherwise(F.col("slack")),
-            }
-        ).select(*walk.columns)
-    return walk.where(F.col("cell") != F.col("home"))
-
-
-def _search(points: DataFrame, seekers: DataFrame, count: int) -> DataFrame:
-    """Find, for each seeker in a cell, the cell's nearest members that lie inside the seeker's radius."""
-    members = points.select(
-        F.col("cell").alias("home"), F.col("municipality_id").alias("peer_id"), F.col("profile").alias("peer_profile")
-    )
-    visitors = seekers.select("cell", "municipality_id", "profile", "radius")
-    return members.groupBy("home").cogroup(visitors.groupBy("cell")).applyInPandas(
-        lambda in_cell, visiting: _search_cell(in_cell, visiting, count), _FOUND
+    known = materialize(_closest(found.groupBy(*_PAIR).agg(F.min("distance").alias("distance")), listed))
+    while True:
+        known = materialize(_with_peers_of_peers(known, profiles.rows, listed))
+        (improved,) = known.where(F.col("position") <= count).agg(F.avg(F.col("is_new").cast("int"))).first()
+        if (improved or 0) <= _SETTLED:
+            return _closest(known, count).select("municipality_id", "position", "peer_id", "distance")
+
+
+def projection_cells(profiles: Profiles, cell_size: int, trees: int) -> DataFrame:
+    """Give each profile once per ``tree``, with its ``cell`` there. The halves of cell n are 2n and 2n + 1."""
+    points = profiles.rows.withColumns({"tree": F.explode(F.lit(list(range(trees)))), "cell": F.lit(1).cast("bigint")})
+    depth = (max(profiles.rows.count() - 1, 0) // cell_size).bit_length()
+    dimensions = len(profiles.themes)
+    for level in range(depth):
+        # A tree cuts along the axes of a random rotation, one after another.
+        random = np.random.default_rng(level // dimensions)
+        directions = np.linalg.qr(random.normal(size=(trees, dimensions, dimensions))).Q[:, level % dimensions]
+        jitter = _JITTER * hashed_fraction(F.col("municipality_id"), F.col("tree"), F.lit(level))
+        along = dot(F.col("profile"), F.array(*map(F.lit, directions))[F.col("tree")]) + jitter
+        cuts = points.groupBy("tree", "cell").agg(F.percentile_approx(along, 0.5, 1000).alias("cut"))
+        halved = points.join(broadcast_if_small(cuts), ["tree", "cell"])
+        half = 2 * F.col("cell") + (along > F.col("cut")).cast("int")
+        points = materialize(halved.withColumn("cell", half).drop("cut"))
+    return points
+
+
+def _search_cell(cell: pa.Table, count: int) -> pa.Table:
+    members = cell.sort_by("municipality_id")
+    ids = members["municipality_id"].to_numpy()
+    points = members["profile"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    centred = points - points.mean(axis=0)
+    # A squared distance is |a|² + |b|² - 2 a·b, and the first term is the same along a row.
+    remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+    np.fill_diagonal(remoteness, np.inf)
+    count = min(count, len(ids) - 1)
+    own, peer = np.repeat(np.arange(len(ids)), count), np.argpartition(remoteness, count, axis=1)[:, :count].ravel()
+    distances = np.linalg.norm(points[own] - points[peer], axis=1)
+    return pa.table({"municipality_id": ids[own], "peer_id": ids[peer], "distance": distances})
+
+
+def _with_peers_of_peers(known: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    # An equal profile knows no other neighbourhood, and following such peers would crowd a large tie into few keys.
+    first_steps = known.where(F.col("distance") > 0).select("municipality_id", F.col("peer_id").alias("via"))
+    # A remote municipality is on nobody's list, so the second step also follows links backwards.
+    links = known.select(*_PAIR, "distance").union(known.select(*reversed(_PAIR), "distance")).distinct()
+    second_steps = _closest(links, 2 * count).select(F.col("municipality_id").alias("via"), "peer_id")
+    untried = (
+        first_steps.join(second_steps, "via")
+        .where(F.col("municipality_id") != F.col("peer_id"))
+        .select(*_PAIR)
+        .subtract(known.select(*_PAIR))
     )
+    peers = points.select(F.col("municipality_id").alias("peer_id"), F.col("profile").alias("peer_profile"))
+    distance = F.sqrt(squared_distance(F.col("profile"), F.col("peer_profile"))).alias("distance")
+    tried = untried.join(peers, "peer_id").join(points, "municipality_id").select(*_PAIR, distance, F.lit(True))
+    return _closest(known.select(*_PAIR, "distance", F.lit(False).alias("is_new")).union(tried), count, "is_new")
 
 
-def _search_cell(members: pd.DataFrame, seekers: pd.DataFrame, count: int) -> pd.DataFrame:
-    if members.empty or seekers.empty:
-        return pd.DataFrame()
-    members = members.sort_values("peer_id")
-    peer_ids, peers = members["peer_id"].to_numpy(), np.stack(members["peer_profile"].to_numpy())
-    ids, radii = seekers["municipality_id"].to_numpy(), seekers["radius"].to_numpy()
-    profiles = np.stack(seekers["profile"].to_numpy())
-
-    # One more than wanted, since in its own cell a seeker also finds itself.
-    seeker_at, peer_at = np.hstack(list(_nearest_members(profiles, radii, peers, min(count + 1, len(peers)))))
-    distances = np.linalg.norm(profiles[seeker_at] - peers[peer_at], axis=1)
-    found = pd.DataFrame({"municipality_id": ids[seeker_at], "distance": distances, "peer_id": peer_ids[peer_at]})
-    return found[(distances < radii[seeker_at]) & (found["municipality_id"] != found["peer_id"])]
-
-
-def _nearest_members(seekers: np.ndarray, radii: np.ndarray, members: np.ndarray, count: int) -> Iterator[np.ndarray]:
-    """Yield row numbers of seekers above those of their nearest members, skipping seekers that reach none."""
-    centre = members.mean(axis=0)
-    seekers, members = seekers - centre, members - centre
-    # A squared distance is |s|² + |m|² - 2 s·m, and the first term is the same for all members.
-    limits = radii**2 - (seekers**2).sum(axis=1) + _ROUNDING
-    lengths = (members**2).sum(axis=1)
-    for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
-        some = slice(start, start + _SEEKERS_AT_ONCE)
-        remoteness = -2 * seekers[some] @ members.T
-        remoteness += lengths
-        (reaching,) = np.nonzero(remoteness.min(axis=1) < limits[some])
-        nearest = np.argpartition(remoteness[reaching], count - 1, axis=1)[:, :count]
-        yield np.vstack([np.repeat(start + reaching, count), nearest.ravel()])
-
-
-def _closest(candidates: DataFrame, count: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy("municipality_id").orderBy("distance", "peer_id"))
-    ranked = candidates.select("municipality_id", position.alias("position"), "peer_id", "distance")
-    return ranked.where(F.col("position") <= count)
+def _closest(candidates: DataFrame, count: int, *tie_breakers: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("municipality_id").orderBy("distance", *tie_breakers, "peer_id"))
+    return candidates.withColumn("position", position).where(F.col("position") <= count)
