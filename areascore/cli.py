@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areascore.distributed.files import SharedPath
 from areascore.operators.scoring import score
-from areascore.plans import archives, incremental, index_run, ingest, ledger, next_edition, report, snapshot
+from areascore.plans import archives, incremental, index_run, ingest, ledger, live_fetch, next_edition, report, snapshot
 from areascore.queries.listing import all_queries
-from areascore.schemas import MissingColumnsError
+from areascore.schemas import PANEL, MissingColumnsError, columns_of
 from areascore.session import cluster_session, local_session
 from areascore.sources.archives import read_archive_folder
 from areascore.sources.inputs import Inputs
 from areascore.sources.published import Store
+from areascore.sources.recording import Recording
+from areascore.sources.semicolon_csv import read_csv
 from areascore.streaming import monitors, refresh
 from areascore.streaming.feed import Feed
 from areascore.vocabulary import DEFAULT_RULES, Rules
@@ -38,6 +41,12 @@ class Jobs:
         """Build the base snapshot from raw observations."""
         snapshot.build_snapshot(self.inputs, self.store, self.options.run_date, self.rules)
 
+    def fetch(self) -> None:
+        """Fetch every catalogued indicator afresh and build the base snapshot, resuming a stopped run."""
+        options = self.options
+        source = options.source() if options.source else Recording(self.inputs.recording)
+        live_fetch.fetch_snapshot(self.inputs, source, self.store, options.run_date, self.rules, options.connections)
+
     def snapshot_csv(self) -> None:
         """Export the stored snapshot as gzipped semicolon CSV."""
         snapshot.export_csv(snapshot.read_snapshot(self.store), self.store)
@@ -55,6 +64,13 @@ class Jobs:
         scores = score(snapshot.read_snapshot(self.store))
         report.export_by_level(scores, self.store, self.inputs.county_keys, self.inputs.municipality_keys, self.rules)
 
+    def report_editions(self) -> None:
+        """Write a report for each edition in zipped or CSV snapshots."""
+        inputs, folder = self.inputs, self.options.csv_folder
+        keys = inputs.county_keys, inputs.municipality_keys
+        snapshots = read_csv(inputs.spark, [folder], PANEL) if folder else self._archives()
+        report.export_edition_reports(snapshots, self.store, *keys, self.options.edition, self.rules)
+
     def index(self) -> None:
         """Run every stage from raw observations to the overall index, resuming a stopped run."""
         index_run.run_index(self.inputs, self.store, self.options.run_date, self.rules)
@@ -84,14 +100,19 @@ class Jobs:
         start = next_edition.load_start_folder(self.options.start_folder, self.store)
         next_edition.merge_catalog_draft(self.inputs.catalog, start, self.store)
 
+    def next_edition(self) -> None:
+        """Merge the start folder's draft into the catalog, and run the whole index under it."""
+        options = self.options
+        next_edition.run_next_edition(self.inputs, options.start_folder, self.store, options.run_date, self.rules)
+
     def upsert(self) -> None:
         """Merge the revisions into the stored observations."""
-        ledger.upsert_revisions(self.inputs.observations, self.inputs.revisions, self.store)
+        ledger.upsert_revisions(self.inputs.observations, self.inputs.revisions, self.store, source=self._source())
 
     def refresh_scores(self) -> None:
         """Bring the stored scores up to date with the revisions."""
-        inputs = self.inputs
-        incremental.refresh_scores(inputs.observations, inputs.revisions, inputs.catalog, self.store, self.rules)
+        tables = self.inputs.observations, self.inputs.revisions, self.inputs.catalog
+        incremental.refresh_scores(*tables, self.store, self.rules, self._source())
 
     def follow_values(self) -> None:
         """Keep each revised cell's current value."""
@@ -111,11 +132,16 @@ class Jobs:
 
     def follow_coverage(self) -> None:
         """Keep each indicator's coverage current."""
-        refresh.follow_coverage(self._feed(), self.inputs.observations, self.inputs.catalog, self.store, self.rules)
+        tables = self.inputs.observations, self.inputs.catalog
+        refresh.follow_coverage(self._feed(), *tables, self.store, self.rules, self._source())
 
     def follow_themes(self) -> None:
         """Keep the theme indices current."""
-        refresh.follow_themes(self._feed(), self.inputs.observations, self.inputs.catalog, self.store, self.rules)
+        tables = self.inputs.observations, self.inputs.catalog
+        refresh.follow_themes(self._feed(), *tables, self.store, self.rules, self._source())
+
+    def _source(self) -> int | None:
+        return self.inputs.fingerprint("observations")
 
     def _archives(self) -> DataFrame:
         folder = self.options.zip_folder
@@ -144,7 +170,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             _run_query(spark, options)
         else:
             rules = Rules(first_year=options.first_year, last_year=options.last_year)
-            inputs = Inputs(spark, options.data, **dict(options.table))
+            headers: dict[str, dict[str, str]] = {}
+            for table, column, header in options.header:
+                headers.setdefault(table, {})[column] = header
+            inputs = Inputs(spark, options.data, headers, **dict(options.table))
             options.job(Jobs(inputs, Store(spark, options.store), rules, options))
     except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         print(f"areascore: {error}", file=sys.stderr)
@@ -187,13 +216,20 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[[Jobs], Non
     option = command.add_argument
     option("--store", required=True, help="the folder in which results are published")
     option("--table", action="append", default=[], type=_table, metavar="NAME=LOCATION", help="read a table elsewhere")
+    option("--header", action="append", default=[], type=_header, metavar="NAME.COLUMN=HEADER", help="map a header")
     option("--first-year", type=int, default=DEFAULT_RULES.first_year, help="default: %(default)s")
     option("--last-year", type=int, default=DEFAULT_RULES.last_year, help="default: %(default)s")
-    if job in (Jobs.snapshot, Jobs.index):
+    if job in (Jobs.snapshot, Jobs.fetch, Jobs.index, Jobs.next_edition):
         option("--run-date", type=date.fromisoformat, help="yyyy-mm-dd; default: today")
-    if job in (Jobs.restore_archives, Jobs.rescore_archives):
+    if job is Jobs.fetch:
+        option("--source", type=_factory, metavar="MODULE:NAME", help="makes the client; default: service_recording")
+        option("--connections", type=int, help="the most calls under way at once; default: one per core")
+    if job is Jobs.report_editions:
+        option("--csv-folder", help="a CSV snapshot to read in place of ZIP files")
+        option("--edition", type=date.fromisoformat, help="yyyy-mm-dd; default: all editions")
+    if job in (Jobs.restore_archives, Jobs.rescore_archives, Jobs.report_editions):
         option("--zip-folder", help="a folder of ZIP files to read in place of the table snapshot_archives")
-    if job is Jobs.merge_catalog:
+    if job in (Jobs.merge_catalog, Jobs.next_edition):
         option("--start-folder", required=True, help="the folder that holds start_catalog.csv")
     if job.__name__.startswith("follow_"):
         option("--feed", required=True, help="the folder in which Parquet files of revisions arrive")
@@ -206,3 +242,18 @@ def _table(argument: str) -> tuple[str, str]:
     if name not in Inputs.SCHEMAS or not location:
         raise argparse.ArgumentTypeError(f"expected NAME=LOCATION with one of {', '.join(Inputs.SCHEMAS)}")
     return name, location
+
+
+def _header(argument: str) -> tuple[str, str, str]:
+    target, _, header = argument.partition("=")
+    name, _, column = target.partition(".")
+    if name not in Inputs.SCHEMAS or column not in columns_of(Inputs.SCHEMAS[name]) or not header:
+        raise argparse.ArgumentTypeError("expected NAME.COLUMN=HEADER with an input table and one of its columns")
+    return name, column, header
+
+
+def _factory(argument: str) -> Callable[[], object]:
+    try:
+        return pkgutil.resolve_name(argument)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

@@ -34,7 +34,14 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, wanted: M
         .groupBy(*group, F.when(ends.isNull(), entry).otherwise(lowered).alias(value))
         .agg(F.count("*").alias("_times"))
     )
-    placed = number_runs(runs, group, [value], "_times")
+    return quantiles_of_runs(runs, group, value, "_times", wanted)
+
+
+def quantiles_of_runs(
+    runs: DataFrame, group: Sequence[str], value: str, times: str, wanted: Mapping[str, float]
+) -> DataFrame:
+    """Give each group's interpolated quantiles from its distinct values and the number of ``times`` that each occurs."""
+    placed = number_runs(runs, group, [value], times)
     return placed.groupBy(*group).agg(*(quantile(value, share).alias(name) for name, share in wanted.items()))
 
 

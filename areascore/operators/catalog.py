@@ -24,7 +24,7 @@ def catalogued_ids(catalog: DataFrame) -> DataFrame:
 
 def current_lines(catalog: DataFrame) -> DataFrame:
     """Keep one line per indicator. A later line corrects an earlier one, so repeats never multiply data rows."""
-    return last_per_key(catalog.dropna(subset="indikator_id"), ["indikator_id"], ["line_no"]).drop("line_no")
+    return last_per_key(catalog.dropna(subset="indikator_id"), ["indikator_id"], ["line_no"])
 
 
 def indicators(catalog: DataFrame) -> DataFrame:
@@ -84,16 +84,20 @@ def review_draft(draft: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_edition(catalog: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Upsert new lines into the catalog, marking each indicator ``inserted``, ``updated`` or ``unchanged``."""
+    """Upsert new lines into the catalog, marking each indicator ``inserted``, ``updated`` or ``unchanged``.
+
+    The result is a catalog again. Its indicators keep their ``line_no``, and new ones follow the last line.
+    """
 
     def packed(lines: DataFrame, side: str) -> DataFrame:
-        return current_lines(lines).select(
-            "indikator_id", F.struct(*_EDITABLE).alias(side), F.col("tillagd_datum").alias(f"{side}_date")
-        )
+        kept = F.col("tillagd_datum").alias(f"{side}_date"), F.col("line_no").alias(f"{side}_line")
+        return current_lines(lines).select("indikator_id", F.struct(*_EDITABLE).alias(side), *kept)
 
     stored, merged = F.col("stored"), F.coalesce("drafted", "stored")
     both = packed(catalog, "stored").join(packed(new_lines, "drafted"), "indikator_id", "full")
+    last_line = catalog.agg(F.zeroifnull(F.max("line_no"))).scalar()
     return both.select(
+        F.coalesce("stored_line", last_line + F.col("drafted_line")).alias("line_no"),
         "indikator_id",
         *(merged[name].alias(name) for name in _EDITABLE),
         F.when(stored.isNull(), F.col("drafted_date")).otherwise(F.col("stored_date")).alias("tillagd_datum"),

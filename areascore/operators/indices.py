@@ -102,11 +102,17 @@ def latest_theme_index(scores: DataFrame) -> DataFrame:
     )
 
 
-def contributions(scores: DataFrame) -> DataFrame:
-    """Give each score's effective ``weight`` in its area's overall index, and the ``points`` that it adds."""
-    rows = indexable(scores).withColumn("weight", F.lit(1.0))
+def with_weights(rows: DataFrame) -> DataFrame:
+    """Add to ``indexable`` scores their effective ``weight`` in their area's overall index."""
+    rows = rows.withColumn("weight", F.lit(1.0))
     # Going up the tree, each child's weights sum to 1, so their sum over the parent is its number of children.
     for parent in (ASPECT, THEME, PILLAR, ()):
         children = F.rint(F.sum("weight").over(Window.partitionBy(*AREA_YEAR, *parent)))
         rows = rows.withColumn("weight", F.col("weight") / children)
-    return rows.select(*AREA_YEAR, "kpi", "weight", (F.col("weight") * F.col("standard_value")).alias("points"))
+    return rows
+
+
+def contributions(scores: DataFrame) -> DataFrame:
+    """Give each score's effective ``weight`` in its area's overall index, and the ``points`` that it adds."""
+    points = (F.col("weight") * F.col("standard_value")).alias("points")
+    return with_weights(indexable(scores)).select(*AREA_YEAR, "kpi", "weight", points)

@@ -23,10 +23,20 @@ def value_bounds(rows: DataFrame, group: Sequence[str] = SCORE_GROUP) -> DataFra
     return rows.groupBy(*group).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
 
 
-def score(panel: DataFrame, group: Sequence[str] = SCORE_GROUP) -> DataFrame:
-    """Add ``standard_value``: the row's place between its group's bounds. The nation is scored among the counties."""
-    bounded = join_on(panel, broadcast_if_small(value_bounds(panel, group)), group)
-    return bounded.select(*panel.columns, _between_bounds().alias("standard_value"))
+def score(panel: DataFrame, group: Sequence[str] = SCORE_GROUP, bounds: DataFrame | None = None) -> DataFrame:
+    """Add ``standard_value``: the row's place between its group's bounds. The nation is scored among the counties.
+
+    A caller that already has the ``value_bounds`` can pass them and save a scan.
+    """
+    return scores_with_bounds(panel, group, bounds).drop("lo", "hi")
+
+
+def scores_with_bounds(
+    panel: DataFrame, group: Sequence[str] = SCORE_GROUP, bounds: DataFrame | None = None
+) -> DataFrame:
+    """Like ``score``, and also add the ``lo`` and ``hi`` that each row was scored between."""
+    bounded = join_on(panel, broadcast_if_small(bounds or value_bounds(panel, group)), group)
+    return bounded.withColumn("standard_value", _between_bounds())
 
 
 def anchored_scores(panel: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ no official ones, and anything without a weight counts 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import last_per_key
@@ -20,6 +20,24 @@ from areascore.vocabulary import AREA_YEAR, ASPECT, PILLAR, THEME
 _LEVELS = {"indicator": ("kpi", ASPECT), "aspect": ("aspekt", THEME), "theme": ("tema", PILLAR), "pillar": ("del", ())}
 
 
+def review_weights(sheet: DataFrame, catalog: DataFrame, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a hand-kept sheet into the weights that count, and the lines that are set aside with a ``reason``.
+
+    Levels and names must match the subject tree exactly. Of several valid lines for a node, the last counts.
+    """
+    names = (F.struct(F.lit(level).alias("level"), F.col(node).alias("name")) for level, (node, _) in _LEVELS.items())
+    nodes = _subject_tree(catalog, taxonomy).select(F.inline(F.array(*names)), F.lit(True).alias("known")).distinct()
+    fault = (
+        F.when(~F.col("level").isin(*_LEVELS).eqNullSafe(True), "unknown_level")
+        .when(F.col("known").isNull(), "unknown_name")
+        .when(~(finite(F.col("weight")) >= 0).eqNullSafe(True), "bad_weight")
+    )
+    last_valid = F.max(F.when(fault.isNull(), F.col("line_no"))).over(Window.partitionBy("level", "name"))
+    reason = fault.when(F.col("line_no") < last_valid, "superseded").alias("reason")
+    lines = compute_once(sheet.join(nodes, ["level", "name"], "left").select(*sheet.columns, reason))
+    return lines.where(F.col("reason").isNull()).select("level", "name", "weight"), lines.dropna(subset="reason")
+
+
 def weighting_scheme(catalog: DataFrame, taxonomy: DataFrame, weights: DataFrame) -> DataFrame:
     """Place each indicator in the tree, with the share that it and each of its ancestors has in their parent.
 
@@ -28,14 +46,7 @@ def weighting_scheme(catalog: DataFrame, taxonomy: DataFrame, weights: DataFrame
     0 leaves a node out.
     """
     _check(weights)
-    placements = last_per_key(taxonomy.dropna(subset=ASPECT), ["aspekt"], ["sortering", *THEME])
-    official = placements.select("aspekt", F.struct(*THEME).alias("official"))
-    tree = (
-        indicators(catalog)
-        .join(official, "aspekt", "left")
-        .select("kpi", *(F.coalesce(F.col("official")[name], F.col(name)).alias(name) for name in THEME), "aspekt")
-        .dropna()
-    )
+    tree = _subject_tree(catalog, taxonomy)
     for level, (node, _) in _LEVELS.items():
         given = weights.where(F.col("level") == level).select(F.col("name").alias(node), F.col("weight").alias(level))
         tree = tree.join(given, node, "left").fillna({level: 1.0}).where(F.col(level) > 0)
@@ -70,6 +81,17 @@ def weighted_index(scores: DataFrame, scheme: DataFrame, min_coverage: float = 0
     )
 
 
+def _subject_tree(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    placements = last_per_key(taxonomy.dropna(subset=ASPECT), ["aspekt"], ["sortering", *THEME])
+    official = placements.select("aspekt", F.struct(*THEME).alias("official"))
+    return (
+        indicators(catalog)
+        .join(official, "aspekt", "left")
+        .select("kpi", *(F.coalesce(F.col("official")[name], F.col(name)).alias(name) for name in THEME), "aspekt")
+        .dropna()
+    )
+
+
 def _combine(children: DataFrame, level: str, *extras: Column) -> DataFrame:
     share, value = F.col(f"{level}_share"), F.col("index_value")
     shares_above = [name for name in children.columns if name.endswith("_share") and name != f"{level}_share"]

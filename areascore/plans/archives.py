@@ -11,7 +11,7 @@ from areascore.sources.archives import archive_lines, rejected_lines, restored_r
 from areascore.sources.published import PublishedTable, Store
 from areascore.vocabulary import CELL, SCORE_GROUP
 
-_EDITION = "datum_hamtad"
+EDITION = "datum_hamtad"
 
 
 @scratch_scope()
@@ -19,12 +19,12 @@ def restore_archives(archives: DataFrame, store: Store) -> PublishedTable:
     """Publish ``restored_snapshots``, by edition, and what could not be restored as ``rejected_archive_lines``."""
     lines = materialize(archive_lines(archives))
     report_findings(store, "rejected_archive_lines", rejected_lines(lines))
-    return store.table("restored_snapshots").replace(restored_rows(lines), partition_by=[_EDITION])
+    return store.table("restored_snapshots").replace(restored_rows(lines), partition_by=[EDITION])
 
 
 @scratch_scope()
 def rescore_archives(archives: DataFrame, store: Store) -> PublishedTable:
     """Restore the archives and publish ``archived_scores``: each edition scored alone, by its own directions."""
     restored = restore_archives(archives, store).read()
-    stored = restored.select(_EDITION, *CELL, "municipality_type", "omvand_skala", "value")
-    return store.table("archived_scores").replace(score(stored, [_EDITION, *SCORE_GROUP]), partition_by=[_EDITION])
+    stored = restored.select(EDITION, *CELL, "municipality_type", "omvand_skala", "value")
+    return store.table("archived_scores").replace(score(stored, [EDITION, *SCORE_GROUP]), partition_by=[EDITION])

@@ -59,7 +59,8 @@ def score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column of the scored panel, with exact quartiles."""
-    return checks.column_profile(scores_of(Inputs(spark, data_dir)))
+    years_and_flags = ["year", *coverage.COVERAGE, "log", "omvand_skala"]
+    return checks.column_profile(scores_of(Inputs(spark, data_dir)), years_and_flags)
 
 
 def missing_gender_rows(spark: SparkSession, data_dir: str) -> DataFrame:

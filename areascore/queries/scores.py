@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.operators import indices, scoring
-from areascore.operators.weighted_index import weighted_index, weighting_scheme
-from areascore.plans.index_run import run_index
-from areascore.plans.report import export_by_level, export_report
+from areascore.operators.attribution import attribute_change
+from areascore.operators.editions import theme_shifts
+from areascore.operators.weighted_index import review_weights, weighted_index, weighting_scheme
+from areascore.plans.findings import report_findings
+from areascore.plans.index_run import read_finished, run_index
+from areascore.plans.next_edition import run_next_edition
+from areascore.plans.report import export_by_level, export_edition_reports, export_report
 from areascore.plans.snapshot import build_snapshot
 from areascore.queries.defaults import RUN_DATE, in_latest_year, panel_of, scores_of, scratch_store
 from areascore.sources.inputs import Inputs
+from areascore.sources.start_folder import unpack_files
 
 
 def indicator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +59,32 @@ def index_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.contributions(scores_of(Inputs(spark, data_dir)))
 
 
-def workbook_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give theme and overall indices under the folder's ``index_weights``; without that table, equal weights."""
+def index_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each yearly change of the overall index into own values, moved bounds and changed indicators."""
+    return attribute_change(panel_of(Inputs(spark, data_dir)))
+
+
+def workbook_weighted_index(spark: SparkSession, data_dir: str, min_coverage: float = 0.0) -> DataFrame:
+    """Give theme and overall indices under the valid lines of ``index_weights``; without that table, equal weights."""
     inputs = Inputs(spark, data_dir)
-    return weighted_index(scores_of(inputs), weighting_scheme(inputs.catalog, inputs.taxonomy, inputs.weights))
+    weights, set_aside = review_weights(inputs.weights, inputs.catalog, inputs.taxonomy)
+    report_findings(scratch_store(spark), "unused_weights", set_aside)
+    return weighted_index(scores_of(inputs), weighting_scheme(inputs.catalog, inputs.taxonomy, weights), min_coverage)
+
+
+def catalog_edition_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the index, then run it again under the edited catalog, and show how each theme index moved."""
+    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    run_index(inputs, store, RUN_DATE)
+    previous = read_finished(store, "theme_index")
+    return theme_shifts(run_next_edition(inputs, unpack_files(inputs.start_files), store, RUN_DATE).read(), previous)
+
+
+def archive_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the zipped snapshots into one checked and sorted report per edition, and return the stored rows."""
+    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    reports = export_edition_reports(inputs.archives, store, inputs.county_keys, inputs.municipality_keys)
+    return reports.read()
 
 
 def score_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

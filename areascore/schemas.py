@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 OBSERVATIONS = (
     "kpi string, municipality_id string, municipality string, municipality_type string, gender string, "
@@ -14,6 +14,7 @@ REVISIONS = (
 RESPONSES = (
     "response_id bigint, request_id bigint, kpi string, requested_at timestamp_ntz, http_status int, body string"
 )
+RECORDING = "answer_id bigint, kpi string, page bigint, http_status int, body string"
 ARCHIVES = "archive_id bigint, file_name string, content binary"
 COUNTY_KEYS = (
     "lan_kod bigint, lan_kod_s string, lan_bokstav string, lan_namn string, stat_lan_namn string, "
@@ -26,6 +27,7 @@ CATALOG = (
 )
 TAXONOMY = "aspekt string, tema string, del string, sortering int"
 WEIGHTS = "level string, name string, weight double"
+WEIGHT_SHEET = f"line_no bigint, {WEIGHTS}"
 START_FILES = "file_name string, content string"
 
 PANEL = (
@@ -43,13 +45,14 @@ class MissingColumnsError(ValueError):
     """A table lacks a declared column."""
 
 
-def columns_of(schema: str) -> list[str]:
-    """List the column names of one of the schemas above."""
-    return [field.split()[0] for field in schema.split(",")]
+def columns_of(schema: str, headers: Mapping[str, str] | None = None) -> list[str]:
+    """List the column names of one of the schemas above, or the ``headers`` that stand for them in some file."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return [(headers or {}).get(name, name) for name in names]
 
 
-def require_columns(found: Iterable[str], schema: str, origin: str) -> None:
-    """Stop if a declared column is missing, where Spark would quietly read it as nulls. Case is ignored."""
+def require_columns(found: Iterable[str], needed: Iterable[str], origin: str) -> None:
+    """Stop if a column is missing, where Spark would quietly read it as nulls. Case is ignored."""
     present = {name.lower() for name in found}
-    if missing := [name for name in columns_of(schema) if name not in present]:
+    if missing := [name for name in needed if name.lower() not in present]:
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from areascore import schemas
 from areascore.distributed.files import SharedPath
@@ -16,45 +17,62 @@ from areascore.sources.published import PublishedTable
 from areascore.sources.start_folder import read_hand_kept
 
 
-def read_declared(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read Parquet, a published table or a hand-edited ``.csv`` file; stop if a declared column is missing."""
+def read_declared(
+    spark: SparkSession, location: str, schema: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read Parquet, a published table or a hand-edited ``.csv`` file; stop if a declared column is missing.
+
+    ``headers`` gives, for some declared columns, the other names that they have there.
+    """
     if not SharedPath(spark, location).exists():
         raise FileNotFoundError(f"There is no table at {location}")
     if location.endswith(".csv"):
-        return read_hand_kept(spark, location, schema)
+        return read_hand_kept(spark, location, schema, headers)
+    declared = StructType.fromDDL(schema)
+    names = schemas.columns_of(schema, headers)
+    as_stored = StructType([StructField(name, field.dataType) for name, field in zip(names, declared)])
     if (published := PublishedTable(spark, location)).exists():
         rows = published.read()
-        schemas.require_columns(rows.columns, schema, location)
-        return rows.to(StructType.fromDDL(schema))
-    schemas.require_columns(spark.read.parquet(location).columns, schema, location)
-    return spark.read.schema(schema).parquet(location)
+        schemas.require_columns(rows.columns, names, location)
+        return rows.to(as_stored).toDF(*declared.names)
+    schemas.require_columns(spark.read.parquet(location).columns, names, location)
+    return spark.read.schema(as_stored).parquet(location).toDF(*declared.names)
 
 
 class Inputs:
     """The tables in a data folder, each stored as ``<name>.parquet`` and opened on first use.
 
-    A keyword argument gives one table another location, as in ``indicator_catalog="start/catalog.csv"``.
+    A keyword argument gives one table another location, as in ``indicator_catalog="start/catalog.csv"``. ``headers``
+    tells, by table and column, what a column is called in its file: ``{"county_keys": {"lan_kod": "County code"}}``.
     """
 
     SCHEMAS: ClassVar[dict[str, str]] = {
         "observations": schemas.OBSERVATIONS,
         "observation_revisions": schemas.REVISIONS,
         "fetch_responses": schemas.RESPONSES,
+        "service_recording": schemas.RECORDING,
         "snapshot_archives": schemas.ARCHIVES,
         "county_keys": schemas.COUNTY_KEYS,
         "municipality_keys": schemas.MUNICIPALITY_KEYS,
         "indicator_catalog": schemas.CATALOG,
         "aspect_taxonomy": schemas.TAXONOMY,
         "start_files": schemas.START_FILES,
-        "index_weights": schemas.WEIGHTS,
+        "index_weights": schemas.WEIGHT_SHEET,
     }
 
-    def __init__(self, spark: SparkSession, folder: str, **locations: str) -> None:
-        if unknown := locations.keys() - self.SCHEMAS.keys():
-            raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
+    def __init__(
+        self, spark: SparkSession, folder: str, headers: Mapping[str, Mapping[str, str]] | None = None, **locations: str
+    ) -> None:
         self.spark = spark
+        self._headers = headers or {}
+        if unknown := {*locations, *self._headers} - self.SCHEMAS.keys():
+            raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         self._locations = {name: locations.get(name, f"{folder}/{name}.parquet") for name in self.SCHEMAS}
 
+    def with_table(self, name: str, published: PublishedTable) -> Inputs:
+        """Give the same inputs, except that one table is what an earlier job has published."""
+        return Inputs(self.spark, "", {**self._headers, name: {}}, **{**self._locations, name: published.location})
+
     def fingerprint(self, name: str) -> int | None:
         """Hash the names, sizes and times of a table's files, to tell whether it changed without reading it."""
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._locations[name])
@@ -75,6 +93,11 @@ class Inputs:
         """Raw answers of the service, retries included."""
         return self._read("fetch_responses")
 
+    @cached_property
+    def recording(self) -> DataFrame:
+        """Recorded answers of the service by indicator and page, retries included."""
+        return self._read("service_recording")
+
     @cached_property
     def archives(self) -> DataFrame:
         """Zipped snapshots of earlier editions."""
@@ -110,7 +133,7 @@ class Inputs:
         """The editor's weights for indicators, aspects, themes and pillars; empty if there is no such table."""
         if SharedPath(self.spark, self._locations["index_weights"]).exists():
             return self._read("index_weights")
-        return local_table(self.spark, [], schemas.WEIGHTS)
+        return local_table(self.spark, [], schemas.WEIGHT_SHEET)
 
     def _read(self, name: str) -> DataFrame:
-        return read_declared(self.spark, self._locations[name], self.SCHEMAS[name])
+        return read_declared(self.spark, self._locations[name], self.SCHEMAS[name], self._headers.get(name))

@@ -5,7 +5,7 @@ All files are parsed in one job, whatever their headers. Cells stay text, so pad
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote as percent_encode
 from urllib.parse import unquote as percent_decode
 
@@ -46,7 +46,7 @@ class StartTables:
             F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name"),
             F.posexplode(split_records(F.col("content"))).alias("row_no", "record"),
         )
-        texts = F.transform(split_fields(F.col("record")), lambda field: trim_blanks(unquote(trim_blanks(field))))
+        texts = F.transform(split_fields(F.col("record")), _text_of)
         parsed = materialize(records.select("table_name", F.col("row_no").cast("bigint"), texts.alias("fields")))
         self._headers = parsed.where(F.col("row_no") == 0).select("table_name", F.col("fields").alias("header"))
         self._records = parsed.where(F.col("row_no") > 0).join(self._headers, "table_name")
@@ -84,14 +84,15 @@ class StartTables:
         )
 
     def select(self, table_name: str, columns: Sequence[str]) -> DataFrame:
-        """Give ``row_no`` and the named columns of one table. Case is ignored and an absent column is null."""
-        names = F.transform("header", lambda name: F.lower(name))
+        """Give ``row_no`` and the named columns of one table. Names match loosely; an absent column is null."""
+        names = F.transform("header", lambda name: F.lower(trim_blanks(name)))
         picked = (_cell(F.array_position(names, name.lower()).cast("int") - 1).alias(name) for name in columns)
         return self._records.where(F.col("table_name") == table_name).select("row_no", *picked)
 
     def headers(self) -> dict[str, list[str]]:
-        """Give each table's column names, by table name."""
-        return {name: header for name, header in collect_small(self._headers, "start files")}
+        """Give each table's column names without outer blanks, by table name."""
+        trimmed = self._headers.withColumn("header", F.transform("header", trim_blanks))
+        return dict(collect_small(trimmed, "start files"))
 
     def tables(self) -> dict[str, DataFrame]:
         """Give each file's table, with the columns of its header, by table name."""
@@ -108,16 +109,23 @@ class StartTables:
             table.createOrReplaceTempView("`" + table_name.replace("`", "``") + "`")
 
 
-def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_hand_kept(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Read one hand-edited file with a declared schema. ``line_no`` numbers its records; unreadable cells are null."""
     file = spark.read.format("binaryFile").load(path)
     start = StartTables(file.select(F.lit("file").alias("file_name"), F.col("content").cast("string")))
-    schemas.require_columns(["line_no", *start.headers().get("file", [])], schema, path)
-    declared = StructType.fromDDL(schema)
-    texts = start.select("file", declared.names).withColumn("line_no", F.col("row_no").cast("string"))
+    declared, names = StructType.fromDDL(schema), schemas.columns_of(schema, headers)
+    schemas.require_columns(["line_no", *start.headers().get("file", [])], names, path)
+    records = start.select("file", names).toDF("row_no", *declared.names)
+    texts = records.withColumn("line_no", F.col("row_no").cast("string"))
     return texts.select(*(read_as(F.col(column.name), column.dataType).alias(column.name) for column in declared))
 
 
+def _text_of(field: Column) -> Column:
+    """Take off the quotes of a field, with any blanks around them. An unquoted field keeps its blanks."""
+    bare = trim_blanks(field)
+    return F.when(unquote(bare) != bare, unquote(bare)).otherwise(field)
+
+
 def _cell(at: Column) -> Column:
-    text = F.get("fields", at)
+    text = trim_blanks(F.get("fields", at))
     return F.when(~text.isin("", NULL_TEXT), text)
