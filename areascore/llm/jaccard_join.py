@@ -130,9 +130,10 @@ def _summaries(docs: DataFrame, rules: JoinRules) -> DataFrame:
 
 
 def _chosen_buckets(sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """Give the distinct pairs of ``node`` and ``leader``, the least node of a final bucket that it lies in.
+    """Give the distinct pairs of a ``node`` and the ``leader`` of a final bucket that it lies in.
 
-    Runs mostly find the same buckets again. Naming buckets by their leaders merges those, so they are compared once.
+    Runs mostly find the same sets again in slightly different company. So a bucket follows its least node to the least
+    node that this one meets anywhere. Buckets with the same leader merge, and their sets are compared only once.
     """
     sketches = sets.select("node", "sketch")
     levels: list[DataFrame] = []
@@ -141,7 +142,10 @@ def _chosen_buckets(sets: DataFrame, rules: JoinRules) -> DataFrame:
         grown = _grow_paths(sketches, range(runs_done, runs), rules)
         levels += grown
         runs_done, depth = runs, max(depth, len(grown))
-    return reduce(DataFrame.union, levels).where("is_final").select("node", "leader").distinct()
+    final = reduce(DataFrame.union, levels).where("is_final").select("node", "least")
+    leaders = final.groupBy("node").agg(F.min("least").alias("leader"), F.max("least").alias("least"))
+    followed = lookup(leaders.where(F.col("node") == F.col("least")).drop("node"))
+    return final.join(followed, "least").select("node", "leader").distinct()
 
 
 def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[DataFrame]:
@@ -156,15 +160,16 @@ def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[Data
         children = frontier.select("node", F.col("size").alias("parent_size"), branches.alias("path"))
         buckets = (
             children.groupBy("path")
-            .agg(F.count("*").alias("size"), F.min("node").alias("leader"), F.max("parent_size").alias("parent_size"))
+            .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.max("parent_size").alias("parent_size"))
             .where(F.col("size") > 1)
-            .select("path", "size", "leader", ((F.col("size") <= rules.bucket_size) | is_crowd).alias("is_final"))
+            .select("path", "size", "least", ((F.col("size") <= rules.bucket_size) | is_crowd).alias("is_final"))
         )
         levels.append(materialize(children.select("node", "path").join(lookup(buckets), "path")))
         still_large = levels[-1].where(~F.col("is_final"))
         if still_large.isEmpty():
             return levels
-        frontier = still_large.join(sketches, "node")
+        open_paths = still_large.groupBy("node").agg(F.collect_list(F.struct("path", "size")).alias("paths"))
+        frontier = sketches.join(lookup(open_paths), "node").select("node", "sketch", F.inline("paths"))
 
 
 def _child_path(branch: int, rules: JoinRules) -> Column:
@@ -180,7 +185,7 @@ def _compare_buckets(docs: DataFrame, sets: DataFrame, buckets: DataFrame, rules
     load = F.greatest(F.count("*") / rules.block_size, F.sum("shingles") / _SHINGLES_PER_BLOCK)
     block_counts = members.groupBy("leader").agg(F.ceil(load).alias("blocks"))
     seats = (
-        members.join(block_counts, "leader")
+        members.join(lookup(block_counts), "leader")
         .groupBy("node", "copies")
         .agg(F.collect_list(F.struct("leader", "blocks")).alias("seats"))
     )
