@@ -40,7 +40,7 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, wanted: M
 def quantiles_of_runs(
     runs: DataFrame, group: Sequence[str], value: str, times: str, wanted: Mapping[str, float]
 ) -> DataFrame:
-    """Give each group's interpolated quantiles from its distinct values and the number of ``times`` that each occurs."""
+    """Give each group's interpolated quantiles from its distinct values and how many ``times`` each occurs."""
     placed = number_runs(runs, group, [value], times)
     return placed.groupBy(*group).agg(*(quantile(value, share).alias(name) for name, share in wanted.items()))
 

@@ -134,7 +134,7 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _best_bids(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Divide each weight by an exponential variate; the greatest such bid wins with a chance in line with its weight."""
+    """Divide each weight by an exponential variate; a bid is then the greatest with a chance like its weight."""
     for batch in batches:
         points, waits = _matrix(batch, "point"), -np.log(_matrix(batch, "lots")) + 1e-300
         winners = []

@@ -1,4 +1,5 @@
--- The try that decides each recorded page: the first good one of three, or else a failed one. Later pages get higher ids.
+-- The try that decides each recorded page: the first good one of three, or else a failed one.
+-- Later pages get higher ids.
 WITH tries AS (
     SELECT *, coalesce(
                http_status = 200 AND json_type(CASE WHEN json_valid(body) THEN body END, '$.entries') = 'ARRAY', false

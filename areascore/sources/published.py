@@ -121,7 +121,7 @@ class PublishedTable(Publication):
     ) -> PublishedTable:
         """Publish ``rows`` as the whole table. A text column that partitions the table must not be null.
 
-        The files keep the rows' order if there is no ``partition_by``, or if the rows are sorted by those columns first.
+        The files keep the rows' order if there is no ``partition_by``, or if they are sorted by those columns first.
         """
         number = self._next_number()
         folders = self._write(rows if is_sorted else _gathered(rows, partition_by), partition_by)
@@ -161,7 +161,7 @@ class PublishedTable(Publication):
         schema = StructType.fromJson(version.schema)
 
         def scan_of(write: str, wanted: list[str]) -> DataFrame:
-            # Spark starts a task for every path that it is given, so it gets the top folders and prunes the rest itself.
+            # Spark starts a task for every path that it is given, so it gets the top folders and a filter to prune by.
             tops = sorted({(self._data / "/".join(folder.split("/")[:2])).uri for folder in wanted})
             rows = self.spark.read.schema(schema).option("basePath", (self._data / write).uri).parquet(*tops)
             is_nested = len(version.partition_by) > 1

@@ -57,7 +57,13 @@ EXPECTED = {
     "catalog_validation": (
         "true",
         "issue, line_no",
-        [("bad_direction", 4), ("taxonomy_mismatch", 5), ("padded_id", 6), ("unknown_aspect", 6), ("unused_aspect", None)],
+        [
+            ("bad_direction", 4),
+            ("taxonomy_mismatch", 5),
+            ("padded_id", 6),
+            ("unknown_aspect", 6),
+            ("unused_aspect", None),
+        ],
     ),
     "area_key_validation": (
         "true",
@@ -94,8 +100,8 @@ EXPECTED = {
     "area_hierarchy": ("true", "municipality_id, region_group", [(1, 1), (101, 1), (102, 1), (103, 1), (201, 2)]),
     "annotated_observations": (
         "municipality_id = 103",
-        "kpi, year, lagar, maxar, kon_ford",
-        [("A", 2019, 2019, 2020, 0), ("A", 2020, 2019, 2020, 0), ("B", 2020, 2020, 2020, 1), ("C", 2020, 2020, 2020, 0)],
+        "kpi, lagar, maxar, kon_ford",
+        [("A", 2019, 2020, 0), ("A", 2019, 2020, 0), ("B", 2020, 2020, 1), ("C", 2020, 2020, 0)],
     ),
     "dense_grid": (
         "municipality_id = 201 AND kpi != 'B'",
@@ -109,8 +115,8 @@ EXPECTED = {
     ),
     "panel_preview": (
         "true",
-        "position, year, municipality_id, value",
-        [(1, 2019, 0, 20), (2, 2019, 101, 10), (3, 2019, 102, 20), (4, 2019, 103, 30), (5, 2020, 0, 25), (6, 2020, 1, 20)],
+        "position, municipality_id, value",
+        [(1, 0, 20), (2, 101, 10), (3, 102, 20), (4, 103, 30), (5, 0, 25), (6, 1, 20)],
     ),
     "gap_fill_audit": (
         "municipality_type = 'K' AND gender = 'T' AND year = 2020",

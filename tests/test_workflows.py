@@ -88,7 +88,8 @@ def test_a_recording_is_tried_three_times_and_its_later_pages_win(run, data, sto
         return json.dumps({"entries": [area | {"municipality_id": c, "readings": [{"value": v}]} for c, v in values]})
 
     tries = [("A", 10, 200, body(("0102", 4), ("0102", 5))), ("A", 10, 200, body(("0102", 6))), ("A", 10, 500, None)]
-    tries += [("A", 9, None, None), ("A", 9, 200, body(("0101", 1)) + "}"), ("A", 9, 200, body(("0101", 2), ("0102", 3)))]
+    tries += [("A", 9, None, None), ("A", 9, 200, body(("0101", 1)) + "}")]
+    tries += [("A", 9, 200, body(("0101", 2), ("0102", 3)))]
     tries += [*[("B", 1, 503, "Busy")] * 3, ("B", 1, 200, body(("0101", 7))), ("B", 2, 200, body(("0102", 8)))]
     write_input(data, "service_recording", [(number, *answer) for number, answer in enumerate(tries)])
 
