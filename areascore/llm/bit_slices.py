@@ -19,7 +19,7 @@ def pack(flags: np.ndarray) -> np.ndarray:
 def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Multiply attributes (slice, attribute, word) by each row of weights and add them, giving (slice, row, word).
 
-    A negative weight is applied to the attribute's complement, which raises the sum by its size times ``2 ** bits - 1``.
+    A negative weight takes the attribute's complement, which raises the sum by its size times ``2 ** bits - 1``.
     """
     bits, attributes, words = slices.shape
     operands = np.concatenate([slices, ~slices, np.zeros((bits, 1, words), np.uint64)], axis=1)

@@ -23,18 +23,22 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset("button iframe noscript object script select style svg template textarea title".split())
 _BLOCK_LEVEL = _HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """
+    address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
+    """.split()
 )
 # Elements that end an unclosed sibling, with the parents that shield the siblings further out.
 _LIST_PARENTS = {"li": ("ul", "ol", "menu"), "td": ("table",), "th": ("table",), "tr": ("table",)}
 
 # Words in tag names, roles, classes and ids that mark the parts of a page around its article, or the article itself.
 _CHROME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """
+    ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
+    toolbar widget
+    """.split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" and "tag-social" describe the page and not the element.

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages from shallow features (after Kohlschütter, Fankhauser and Nejdl, 2010).
 
 A page is flattened into text blocks. A decision tree judges each block by the word counts and link densities of itself
-and its two neighbours. Those cannot tell a one-line advert from a one-line paragraph, so the tree also sees what kind of
-element the block lies in.
+and its two neighbours. Those cannot tell a one-line advert from a one-line paragraph, so the tree also sees what kind
+of element the block lies in.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ FEATURES = (
 )
 
 
-def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000, depth: int = 9, min_leaf: int = 4) -> Split | float:
+def train_block_tree(
+    labelled: DataFrame, max_blocks: int = 100_000, depth: int = 9, min_leaf: int = 4
+) -> Split | float:
     """Learn from pages with ``html`` and ``main_text``: a block is content if it is a line of the main text.
 
     The tree is fitted on at most ``max_blocks`` blocks. Rows with a null are skipped and repeated rows count once.

@@ -39,9 +39,9 @@ class LanguageProfiles:
         """Judge each whole text; gives a struct of ``lang_pred``, ``score`` and ``accepted``.
 
         ``score`` is the cosine with the nearest prototype, kept within 0 and 1; a tie goes to the first language. A
-        text is accepted if that lies ``min_deviations`` standard deviations above the cosine of unrelated vectors, which
-        turns away scripts that were never learned. A text that is null or has no letter is ``und``, scores 0 and is
-        not accepted. If no language was learned, all texts are ``und`` and those with a letter are accepted.
+        text is accepted if that lies ``min_deviations`` standard deviations above the cosine of unrelated vectors,
+        which turns away scripts that were never learned. A text that is null or has no letter is ``und``, scores 0
+        and is not accepted. If no language was learned, all texts are ``und`` and those with a letter are accepted.
         """
         judge = partial(self._judge, min_score=min_deviations / self.prototypes.shape[1] ** 0.5)
         return map_texts(text, judge, "lang_pred string, score double, accepted boolean", max_bytes=1 << 20)

@@ -49,7 +49,7 @@ def word_ngrams(paragraphs: DataFrame) -> DataFrame:
 
 
 def train_license_model(notices: DataFrame, max_examples: int = 20_000, max_ngrams: int = 50_000) -> LicenseModel:
-    """Learn from at most ``max_examples`` rows of ``family`` and ``text``, using their ``max_ngrams`` commonest n-grams.
+    """Learn from at most ``max_examples`` rows of ``family`` and ``text``, and their ``max_ngrams`` commonest n-grams.
 
     The family ``none`` marks ordinary text and ``unknown`` a notice of any other licence; both need examples. Rows with
     a null are skipped and repeated rows count once. The examples of the named families also become their templates.
@@ -58,7 +58,8 @@ def train_license_model(notices: DataFrame, max_examples: int = 20_000, max_ngra
     sample = bounded_sample(notices.select("family", "text").dropna().distinct(), max_examples)
     ngrams = word_ngrams(sample.withColumn("example", F.xxhash64("family", "text"))).distinct()
     stop_text = " ".join(f"{first} {second}" for first in _STOP_WORDS for second in _STOP_WORDS)
-    ngrams = materialize(ngrams.join(word_ngrams(spark.range(1).select(F.lit(stop_text).alias("text"))), "ngram", "anti"))
+    stop_ngrams = word_ngrams(_literal_table(spark, [{"text": stop_text}], "text string"))
+    ngrams = materialize(ngrams.join(stop_ngrams, "ngram", "left_anti"))
     vocabulary = ngrams.groupBy("ngram").count().orderBy(F.desc("count"), "ngram").limit(max_ngrams)
     known = materialize(ngrams.join(vocabulary, "ngram", "left_semi"))
 
@@ -92,11 +93,12 @@ def _templates(known: DataFrame) -> DataFrame:
 
 
 def _literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")))
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(rows))
 
 
 def _fit_calibrated(present: Presence, labels: np.ndarray, unknown: int) -> np.ndarray:
-    """Fit on all examples, with the temperature and the offset for the unknown class that suit held-out examples best."""
+    """Fit on all examples, with the temperature and the unknown class's offset that suit held-out examples best."""
     targets, folds = np.eye(labels.max() + 1)[labels], np.arange(len(labels)) % _FOLDS
     held_out = np.zeros(targets.shape)
     for fold in range(_FOLDS):

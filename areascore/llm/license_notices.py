@@ -21,12 +21,21 @@ _NAMES = {
     "apache": ("Apache-2.0", "Apache License, Version 2.0", "Apache Software License"),
     "bsd": ("BSD", "BSD-2-Clause", "BSD 3-Clause License", "New BSD License"),
     "gpl": ("GPL-2.0", "GNU GPL v3", "GPLv3", "GNU General Public License", "GNU General Public License, version 3"),
-    "lgpl": ("LGPL-2.1", "GNU LGPL v3", "GNU Lesser General Public License", "GNU Lesser General Public License, version 3"),
-    "agpl": ("AGPL-3.0", "GNU AGPL v3", "GNU Affero General Public License", "GNU Affero General Public License, version 3"),
+    "lgpl": (
+        *("LGPL-2.1", "GNU LGPL v3"),
+        *("GNU Lesser General Public License", "GNU Lesser General Public License, version 3"),
+    ),
+    "agpl": (
+        *("AGPL-3.0", "GNU AGPL v3"),
+        *("GNU Affero General Public License", "GNU Affero General Public License, version 3"),
+    ),
     "mpl": ("MPL-2.0", "Mozilla Public License", "Mozilla Public License, version 2.0"),
     "cc-by": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "cc-by-nd": ("CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "cc-by-nd": (
+        *("CC BY-ND 4.0", "CC BY-ND 3.0"),
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "cc-by-nc": (
         *("CC BY-NC 4.0", "CC BY-NC 3.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0"),
         "Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -45,7 +54,8 @@ _PARAGRAPHS = {
         "The above copyright notice and this permission notice shall be included in all copies.",
     ),
     "apache": (
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0; "
+        "you may not use this file except in compliance with the License.",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",

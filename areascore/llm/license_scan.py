@@ -11,7 +11,11 @@ from areascore.llm.tables import DOCUMENT_KEY, keyed, with_findings
 
 
 def license_paragraphs(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.6, separator: str = "\n"
+    docs: DataFrame,
+    model: LicenseModel,
+    min_probability: float = 0.5,
+    min_similarity: float = 0.6,
+    separator: str = "\n",
 ) -> DataFrame:
     """Give the paragraphs that are more likely a notice than not, by document and ``paragraph_no`` from 0.
 
@@ -61,9 +65,9 @@ def license_paragraphs(
 def scan_licenses(docs: DataFrame, model: LicenseModel, **options: float | str) -> DataFrame:
     """Give every row's ``doc_id``, its ``license``, all its confirmed ``families``, and the evidence for the first.
 
-    ``license`` is the confirmed family of the likeliest notice, the earliest on a tie. It is ``unknown`` if no notice is
-    confirmed and ``none`` if there is no notice, as in a null or empty text. Repeated rows and rows with a null id are
-    judged like any other, and other columns are ignored. ``options`` are those of ``license_paragraphs``.
+    ``license`` is the confirmed family of the likeliest notice, the earliest on a tie. It is ``unknown`` if no notice
+    is confirmed and ``none`` if there is no notice, as in a null or empty text. Repeated rows and rows with a null id
+    are judged like any other, and other columns are ignored. ``options`` are those of ``license_paragraphs``.
     """
     is_confirmed = F.col("family") != UNKNOWN
     evidence = F.struct("family", "paragraph_no", "probability", "similarity")

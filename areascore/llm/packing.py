@@ -26,7 +26,7 @@ from areascore.llm.text import offsets_of, owners_of, slices
 from areascore.llm.tokenizing import ID_TYPE, Encoder, binary_array
 
 _PIECES = "start long, length long, doc_tokens long, ids binary, task long, rank_in_task long"
-# A row seats the pieces of one length and a range of ranks: ``abreast`` of them every ``stride`` tokens from ``origin``.
+# A row seats the pieces of one length and a range of ranks: ``abreast`` every ``stride`` tokens from ``origin``.
 _SEATS = "length long, first_rank long, end_rank long, origin long, abreast long, stride long"
 
 

@@ -46,7 +46,7 @@ def train_quality_model(
     text is an empty one. The model keeps the ``max_features`` features that say most about the grade, and fewer if
     there are few examples. With one grade or none to learn from, it gives every text that grade, or grade 0.
     """
-    grades = ratings.select("doc_id", F.col("grade").cast("double")).dropna().groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
     chosen = bounded_sample(materialize(grades.join(docs.select("doc_id"), "doc_id", "left_semi")), max_examples)
     sample = (
         docs.select("doc_id", "text")
@@ -61,7 +61,8 @@ def train_quality_model(
     if len(levels) < 2:
         return QualityModel(tuple(levels.tolist()) or (0.0,), (), np.zeros(0, int), np.zeros(0))
     lists = sample["features"].combine_chunks()
-    present = Presence(owners_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), (len(ranks), 1 << _HASH_BITS))
+    rows, columns = owners_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    present = Presence(rows, columns, (len(ranks), 1 << _HASH_BITS))
     features, scales, present = _screen(present, ranks, min(max_features, 20 + len(ranks) // 10))
     weights, thresholds = _fit(present, scales, ranks)
     return QualityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), features, weights)

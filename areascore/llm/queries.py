@@ -58,7 +58,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document from 0 to 2, a point each for good quality and for not being toxic, and keep the top grade."""
+    """Grade every document from 0 to 2, a point each for good quality and for not being toxic; keep the top grade."""
     docs = read_table(spark, data_dir, "documents")
     ratings = read_table(spark, data_dir, "labels").withColumn("grade", F.col("quality") + 1 - F.col("toxic"))
     model = train_quality_model(docs, ratings)

@@ -46,7 +46,8 @@ def text_windows(
                     if not verbatim:
                         kept = kept[2 * (slots_before[first[kept] + width] - slots_before[first[kept]]) <= width]
                     first, owners = first[kept], words.owners[first[kept]]
-                    covered = (first[:, None] + np.arange(0 if verbatim else width)).ravel()
+                    slot_count = 0 if verbatim else width
+                    covered = (first[:, None] + np.arange(slot_count)).ravel()
                     values = (words.hashes[covered] * is_slot[covered]).view(np.int64)
                     source = batch[part].drop_columns("text").take(owners)
                     yield pa.record_batch(
@@ -57,7 +58,7 @@ def text_windows(
                             "place": first - offsets_of(totals)[owners],
                             "width": np.full(len(kept), width),
                             "words": totals[owners],
-                            "slots": pa.ListArray.from_arrays(np.arange(len(kept) + 1) * width * (not verbatim), values),
+                            "slots": pa.ListArray.from_arrays(np.arange(len(kept) + 1) * slot_count, values),
                         }
                     )
 

@@ -80,7 +80,7 @@ class _Grower:
 
         best, best_merit = None, merit(targets.sum(), weights.sum()) + _MIN_GAIN
         for feature, bins in enumerate(self._bins):
-            count, target, weight = (np.bincount(bins[rows], each, minlength=1).cumsum() for each in (None, targets, weights))
+            count, target, weight = (np.bincount(bins[rows], each, 1).cumsum() for each in (None, targets, weights))
             merits = merit(target, weight) + merit(target[-1] - target, weight[-1] - weight)
             merits[np.minimum(count, len(rows) - count) < self._min_leaf] = 0
             if merits.max() > best_merit:

@@ -63,8 +63,8 @@ def train_url_model(
     """Learn from rows of ``url`` and ``blocked``. Rows with a null are skipped and repeated rows count once.
 
     Suffix statistics cover all rows. The trees are fitted on at most ``max_examples`` of them, half from each class and
-    weighted back to the true shares. They see statistics from other hosts than the example's own, as they will for a new
-    site. Without any example, the model gives every URL even odds.
+    weighted back to the true shares. They see statistics from other hosts than the example's own, as they will for a
+    new site. Without any example, the model gives every URL even odds.
     """
     examples = _parsed(materialize(labelled.select("url", F.col("blocked").cast("int")).dropna().distinct()))
     sizes = dict(examples.groupBy("blocked").count().collect())
@@ -72,8 +72,8 @@ def train_url_model(
     fold = F.pmod(F.xxhash64("host"), F.lit(_FOLDS)).cast("int")
     suffixes = lookup(_suffix_statistics(examples.withColumn("fold", fold), base_rate))
 
-    allowed, blocked = (bounded_sample(examples.where(F.col("blocked") == label), max_examples // 2) for label in (0, 1))
-    described, names = _with_features(allowed.union(blocked), suffixes, base_rate, fold)
+    halves = [bounded_sample(examples.where(F.col("blocked") == label), max_examples // 2) for label in (0, 1)]
+    described, names = _with_features(halves[0].union(halves[1]), suffixes, base_rate, fold)
     sample = described.select("blocked", *names).toPandas().sort_values(["blocked", *names]).to_numpy(float)
     labels = sample[:, 0]
     drawn = np.bincount(labels.astype(int), minlength=2).clip(min=1)
@@ -85,8 +85,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     """Give every row's ``page_id``, ``host``, ``path``, fitting ``rule``, ``verdict`` and ``block_probability``.
 
     The longest fitting rule decides, and among equally long ones the first. Without one, a URL is blocked if its
-    probability exceeds the threshold. The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z
-    lower-cased, and the path from there to ``?`` or ``#``. A URL that is null or lacks ``://`` has both empty, and is
+    probability exceeds the threshold. The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to
+    Z lower-cased, and the path from there to ``?`` or ``#``. A URL that is null or lacks ``://`` has both empty, and is
     judged by the model. Repeated rows and null ids are returned as they come; other columns are ignored.
     """
     urls = _parsed(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")))
@@ -95,9 +95,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     trees = F.array(*(F.expr(to_sql(tree, names)) for tree in model.trees))
     margin = F.aggregate(trees, F.lit(0.0), lambda total, value: total + value)
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
-    return described.withColumns({"block_probability": 1 / (1 + F.exp(-margin)), "ruling": _ruling(rules)}).select(
-        "page_id", "host", "path", "ruling.rule", F.coalesce("ruling.verdict", learned).alias("verdict"), "block_probability"
-    )
+    judged = described.withColumns({"block_probability": 1 / (1 + F.exp(-margin)), "ruling": _ruling(rules)})
+    verdict = F.coalesce("ruling.verdict", learned).alias("verdict")
+    return judged.select("page_id", "host", "path", "ruling.rule", verdict, "block_probability")
 
 
 def _parsed(rows: DataFrame) -> DataFrame:

@@ -51,12 +51,15 @@ def test_passage_is_traced_to_its_item(flagged, name):
 
 
 def test_coverage_and_number_of_items(flagged):
-    assert [flagged["verbatim"][name] for name in ("matched_items", "coverage")] == [1, 1]
-    assert [flagged["thirteen words of two equal items"][name] for name in ("matched_items", "coverage")] == [2, 13 / 60]
+    whole, part = flagged["verbatim"], flagged["thirteen words of two equal items"]
+
+    assert (whole["matched_items"], whole["coverage"]) == (1, 1)
+    assert (part["matched_items"], part["coverage"]) == (2, 13 / 60)
 
 
 def test_each_odd_row_is_judged_by_its_own_text(spark, benchmark):
-    docs = documents(spark, [(1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (None, ITEM), (None, "a"), (None, "a")])
+    rows = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (None, ITEM), (None, "a"), (None, "a")]
+    docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark)
 
     assert kept.columns == docs.columns

@@ -59,7 +59,8 @@ def test_pairs_at_the_threshold_reach_the_target_recall_and_none_below_it_is_lin
 def test_odd_rows_leave_one_row_of_each_class(spark):
     long = prose(1, 150_000)
     rows = [(1, None), (2, " "), (3, "Two words"), (4, "two\nWORDS"), (5, "two"), (6, long), (7, f"new {long}")]
-    rows += [(8, f"{long[: len(long) // 2]} {prose(2, 75_000)}"), *[(9, prose(3))] * 3, (10, prose(3)), (None, prose(3))]
+    rows += [(8, f"{long[: len(long) // 2]} {prose(2, 75_000)}")]
+    rows += [*[(9, prose(3))] * 3, (10, prose(3)), (None, prose(3))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
 

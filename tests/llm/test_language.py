@@ -15,8 +15,8 @@ from tests.llm.samples import documents, tuples, with_clashes
 
 LABELLED = "lang string, text string"
 LESSONS = [
-    ("en", "The weather was cold that night, and the children who had been waiting with their mother went to the house."),
-    ("de", "Das Wetter war in dieser Nacht kalt, und die Kinder, die mit ihrer Mutter gewartet hatten, gingen nach Hause."),
+    ("en", "The weather was cold that night, and the children who were waiting with their mother went to the house."),
+    ("de", "Das Wetter war nachts kalt, und die Kinder, die mit ihrer Mutter gewartet hatten, gingen nach Hause."),
     ("sv", "Vädret var kallt den natten, och barnen som hade väntat med sin mamma gick hem för att sova på kvällen."),
     ("ru", "Погода в ту ночь была холодной, и дети, которые ждали вместе со своей матерью, пошли домой."),
     (None, "Sin idioma"),
@@ -61,8 +61,10 @@ def test_letter_order_matters_and_an_unlearned_script_is_rejected(spark, profile
 
 
 def test_prototypes_ignore_partitioning_and_rows_that_teach_nothing(spark, profiles):
+    relearned = learn_languages(table(spark, LABELLED, LESSONS[::-1]).coalesce(1))
+
     assert profiles.languages == ("de", "en", "ru", "sv")
-    assert np.array_equal(learn_languages(table(spark, LABELLED, LESSONS[::-1]).coalesce(1)).prototypes, profiles.prototypes)
+    assert np.array_equal(relearned.prototypes, profiles.prototypes)
 
 
 def test_a_tie_goes_to_the_first_language_and_nothing_learned_is_undetermined(spark):

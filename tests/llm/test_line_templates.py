@@ -11,10 +11,8 @@ RULES = TemplateRules(min_documents=4)
 
 def test_variable_fields_are_generalised_even_where_some_values_are_frequent(spark):
     days = ["Monday"] * 5 + ["Tuesday"] * 4 + ["Friday"] * 3
-    rows = [
-        (at, f"Posted by {VOCABULARY[at]} on {day} in the news\n{prose(at)}\n  Page {at} of\t{at + 9}. \nThe end {at * 'x'}y")
-        for at, day in enumerate(days)
-    ]
+    page = "Posted by {} on {} in the news\n{}\n  Page {} of\t{}. \nThe end {}y"
+    rows = [(at, page.format(VOCABULARY[at], day, prose(at), at, at + 9, at * "x")) for at, day in enumerate(days)]
     found = recurring_lines(documents(spark, rows), RULES).groupBy("template", "line_no", "documents").count()
 
     assert tuples(found, "template", "line_no", "documents", "count") == [
@@ -38,12 +36,12 @@ def test_only_templates_of_enough_different_texts_go(spark):
 
 def test_odd_rows_keep_their_columns(spark):
     passage = prose(1, 20_000)
-    rows = [(1, None), (2, ""), (3, passage), (4, f"a\n{passage}"), (4, f"{passage}\nb"), *[(None, f"c\n{passage}")] * 2]
+    rows = [(1, None), (2, ""), (3, passage), (4, f"a\n{passage}"), (4, f"{passage}\nb")]
+    rows += [(None, f"c\n{passage}")] * 2
     docs = documents(spark, rows)
     cleaned = drop_recurring_lines(docs, RULES)
 
     assert cleaned.columns == [*docs.columns, "lines_dropped"]
-    assert tuples(cleaned, "doc_id", "text", "lines_dropped", "dropped") == [
-        (*row, "own dropped") for row in [(1, None, 0), (2, "", 0), (3, "", 1), (4, "a", 1), (4, "b", 1), *[(None, "c", 1)] * 2]
-    ]
+    expected = [(1, None, 0), (2, "", 0), (3, "", 1), (4, "a", 1), (4, "b", 1), (None, "c", 1), (None, "c", 1)]
+    assert tuples(cleaned, "doc_id", "text", "lines_dropped", "dropped") == [(*row, "own dropped") for row in expected]
     assert drop_recurring_lines(docs.limit(0)).isEmpty()

@@ -22,7 +22,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     for flaw in chance.choices(["none", "host", "parameters", "suffix"], [6, 1, 1, 1], k=count):
         host = f"{chance.getrandbits(64):x}" if flaw == "host" else chance.choice(VOCABULARY)
         suffix = "test" if flaw == "suffix" else "info"
-        query = "&".join(f"p={at}" for at in range(chance.randint(5, 9) if flaw == "parameters" else chance.randint(0, 2)))
+        parameters = chance.randint(5, 9) if flaw == "parameters" else chance.randint(0, 2)
+        query = "&".join(f"p={at}" for at in range(parameters))
         path = "/".join(chance.choices(VOCABULARY, k=chance.randint(0, 4)))
         rows.append((f"https://{host}.{suffix}/{path}?{query}", flaw != "none"))
     return rows
@@ -69,8 +70,9 @@ def test_longest_rule_wins_and_odd_urls_are_parsed(spark, model):
 
 def test_seed_words_count_only_as_whole_words_of_the_host(spark):
     urls = ["http://Big-CASINO7.test/", "http://roads.test/casino", None]
+    labelled = seed_labels(table(spark, PAGES, enumerate(urls)))
 
-    assert lookup(seed_labels(table(spark, PAGES, enumerate(urls))), "url", "blocked") == {urls[0]: True, urls[1]: False}
+    assert lookup(labelled, "url", "blocked") == {urls[0]: True, urls[1]: False}
 
 
 def test_without_examples_everything_is_allowed(spark):
