@@ -23,8 +23,8 @@ _CONTENT = (
     "<p>{+20-200}</p>",
     "<ul><li>{+1-9}</li><li>{+1-9}</li></ul>",
     "<table><tr><td>{+1-3}</td><td>{+1-3}</td></tr></table>",
-    '<p>{+5-60}</p><p><a href="/">{+1-9}</a></p><p>{+5-60}</p>',
 )
+_LINKED_LINE = '<p><a href="/">{+1-14}</a></p>'
 _CHROME = (
     f"<nav>{_LINKS}</nav>",
     "<header><h1>{-1-4}</h1><p>{-2-20}</p></header>",
@@ -59,7 +59,8 @@ def _layout(chance: random.Random) -> str:
         return chance.choice(_PLAIN_LAYOUTS)
     if kind < 0.35:
         return some(_CHROME, 0, 2) + some(_CONTENT, 1, 6) + some(_CHROME, 0, 2)
-    inside = some(_CONTENT, 1, 3) + some((_LINKS, *_CHROME[2:]), 0, 1) + some(_CONTENT, 0, 3)
+    content = (*_CONTENT, _LINKED_LINE, _LINKED_LINE)
+    inside = some(content, 1, 3) + some((_LINKS, *_CHROME[2:]), 0, 1) + some(content, 0, 3)
     return some(_CHROME + _UNMARKED, 0, 3) + chance.choice(_CONTAINERS) % inside + some(_CHROME + _UNMARKED, 0, 3)
 
 

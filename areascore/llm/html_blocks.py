@@ -11,11 +11,12 @@ import pyarrow as pa
 from areascore.llm.text import decoded
 
 # ``container`` is 2 inside an article, 1 inside something else that is marked as the content, and 0 elsewhere.
-BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, container: int, chrome: int, heading: int>>"
+# ``listed`` is 1 in a list item.
+BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, container: int, chrome: int, listed: int>>"
 
 _BLOCK = pa.struct(
     {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64()}
-    | dict.fromkeys(("container", "chrome", "heading"), pa.int32())
+    | dict.fromkeys(("container", "chrome", "listed"), pa.int32())
 )
 
 # Groups of HTML elements.
@@ -51,6 +52,7 @@ class _Context(NamedTuple):
     hidden: bool = False
     link: bool = False
     heading: bool = False
+    listed: bool = False
     container: int = 0
     chrome: bool = False
     header: bool = False
@@ -123,7 +125,7 @@ class _Flattener(HTMLParser):
             is_title = context.heading and context.container == 2
             chrome = context.chrome or context.form or (context.header and not is_title)
             density = self._linked / (len(text) - len(words) + 1)
-            self._blocks.append((text, len(words), density, context.container, int(chrome), int(context.heading)))
+            self._blocks.append((text, len(words), density, context.container, int(chrome), int(context.listed)))
         self._parts, self._linked = [], 0
 
 
@@ -141,6 +143,7 @@ def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _C
     container = 2 if tag == "article" else int(not words.isdisjoint(_CONTENT_WORDS))
     return outer._replace(
         heading=tag in _HEADINGS,
+        listed=tag == "li",
         container=max(outer.container, container),
         chrome=outer.chrome or not words.isdisjoint(_CHROME_WORDS),
         header=outer.header or "header" in words,

@@ -19,7 +19,7 @@ from areascore.llm.trees import Split, fit_tree, to_sql
 FEATURES = (
     *("words", "link_density"),
     *("previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("container", "beside_content", "chrome", "heading"),
+    *("container", "beside_content", "chrome", "listed"),
 )
 
 

@@ -39,6 +39,10 @@ CASES = {
         '<article><p> a&amp;lt;b&nbsp;\n\t&#x1F332; un<b>bro</b>ken <a href="/">link</a><br>on 1 < 2 </p></article>',
         "a&lt;b 🌲 unbroken link on 1 < 2",
     ),
+    "links that belong to the article, and a list of others": (
+        f'<article><h1><a href="/">Title</a></h1><p>See<p><a href="/">the source</a><ul>{MENU}</ul><p>End</article>',
+        "Title\nSee\nthe source\nEnd",
+    ),
     "broken markup": ("</div><![odd[x]]><article><p><b>One<br><p>Two</i></article><footer>End", "One\nTwo"),
     "page in a form": (f"<form><nav>{MENU}</nav><article><p>{FIRST}</article></form>", FIRST),
     "very long and deep": ("<article>" + f"<div>{FIRST}" * 3000, "\n".join([FIRST] * 3000)),
