@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascore.distributed.scratch import materialize
+from areascore.distributed.scratch import scratch_folder, scratch_scope
 from areascore.llm.decontamination import drop_contaminated
 from areascore.llm.jaccard_join import drop_near_duplicates
 from areascore.llm.line_templates import drop_recurring_lines
@@ -60,5 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
