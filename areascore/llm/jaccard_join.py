@@ -153,8 +153,6 @@ def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[Data
     roots = F.explode(F.sequence(F.lit(runs.start).cast("bigint"), F.lit(runs.stop - 1)))
     frontier = sketches.select("node", "sketch", roots.alias("path"), F.lit(math.inf).alias("size"))
     branches = F.explode(F.array(*(_child_path(branch, rules) for branch in range(rules.branches))))
-    # Brute force costs the square of the size, so children this large cost as much together as their parent did.
-    is_crowd = F.col("size") * math.sqrt(rules.branches) >= F.col("parent_size")
     levels = []
     while True:
         children = frontier.select("node", F.col("size").alias("parent_size"), branches.alias("path"))
@@ -162,7 +160,7 @@ def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[Data
             children.groupBy("path")
             .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.max("parent_size").alias("parent_size"))
             .where(F.col("size") > 1)
-            .select("path", "size", "least", ((F.col("size") <= rules.bucket_size) | is_crowd).alias("is_final"))
+            .select("path", "size", "least", _is_final(rules).alias("is_final"))
         )
         levels.append(materialize(children.select("node", "path").join(lookup(buckets), "path")))
         still_large = levels[-1].where(~F.col("is_final"))
@@ -172,6 +170,14 @@ def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[Data
         frontier = sketches.join(lookup(open_paths), "node").select("node", "sketch", F.inline("paths"))
 
 
+def _is_final(rules: JoinRules) -> Column:
+    """Tell whether brute force is cheaper for a bucket than more splits, judging by what the last split achieved."""
+    size, share = F.col("size"), F.col("size") / F.col("parent_size")
+    comparisons_grew, rows_grew = rules.branches * share**2 >= 1, rules.branches * share >= 1
+    fits_a_tile = size <= 2 * rules.block_size
+    return (size <= rules.bucket_size) | comparisons_grew | (rows_grew & fits_a_tile)
+
+
 def _child_path(branch: int, rules: JoinRules) -> Column:
     """Extend ``path`` by the tokens that a set has at the places which its bucket samples for this branch."""
     draws = (F.xxhash64("path", F.lit(branch), F.lit(draw)) for draw in range(rules.tokens_per_split))
