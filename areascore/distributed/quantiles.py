@@ -25,13 +25,10 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, wanted: M
     end of the bracket below it. That changes no order, and leaves few distinct values to sort.
     """
     known = rows.select(*group, value).dropna(subset=value)
-    entry, ends = F.col(value), F.col("_ends")
-    lowered = F.greatest(
-        "_least", *(F.when(entry >= ends[at], F.least(entry, ends[at + 1])) for at in range(0, 2 * len(wanted), 2))
-    )
+    brackets = known.groupBy(*group).agg(brackets_of(value, wanted).alias("_brackets"))
     runs = (
-        join_on(known, broadcast_if_small(_brackets(known, group, value, list(wanted.values()))), group)
-        .groupBy(*group, F.when(ends.isNull(), entry).otherwise(lowered).alias(value))
+        join_on(known, broadcast_if_small(brackets), group)
+        .groupBy(*group, lowered(F.col(value), F.col("_brackets"), wanted).alias(value))
         .agg(F.count("*").alias("_times"))
     )
     return quantiles_of_runs(runs, group, value, "_times", wanted)
@@ -53,9 +50,15 @@ def quantile(value: str, probability: float) -> Column:
     return below + F.max(target - F.floor(target)) * (above - below)
 
 
-def _brackets(known: DataFrame, group: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
-    ends = [end for share in probabilities for end in (max(share - _MARGIN, 0.0), min(share + _MARGIN, 1.0))]
-    return known.groupBy(*group).agg(
-        F.min(value).alias("_least"),
-        F.when(F.count("*") >= _LEAST_SIZE, F.percentile_approx(value, ends, _ACCURACY)).alias("_ends"),
-    )
+def brackets_of(value: str, wanted: Mapping[str, float]) -> Column:
+    """Aggregate to the least value and to the ends of a range around each quantile; null for a small group."""
+    shares = [end for share in wanted.values() for end in (max(share - _MARGIN, 0.0), min(share + _MARGIN, 1.0))]
+    brackets = F.struct(F.min(value).alias("least"), F.percentile_approx(value, shares, _ACCURACY).alias("ends"))
+    return F.when(F.count(value) >= _LEAST_SIZE, brackets)
+
+
+def lowered(entry: Column, brackets: Column, wanted: Mapping[str, float]) -> Column:
+    """Lower a value outside all brackets to the end of the one below it. Without brackets, or if null, it stays."""
+    ends = brackets["ends"]
+    reached = (F.when(entry >= ends[at], F.least(entry, ends[at + 1])) for at in range(0, 2 * len(wanted), 2))
+    return F.when(brackets.isNull() | entry.isNull(), entry).otherwise(F.greatest(brackets["least"], *reached))
