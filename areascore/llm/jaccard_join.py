@@ -1,77 +1,30 @@
-"""Joining documents by the Jaccard similarity of their word shingles (chosen paths; Christiani, Pagh and Sivertsen, 2018).
+"""Joining documents by the Jaccard similarity of their word shingles (after Christiani, Pagh and Sivertsen, 2018).
 
 1. Documents with the same shingle set collapse into one.
 2. A run starts with all sets in one bucket. A bucket samples a few MinHash tokens and splits into the sets that share
-   them, several times over, so that a similar pair is expected to stay together in at least one child. Children are
-   split again until they are small. Runs are added until the target recall holds at the depth that was reached.
-3. Buckets are compared by brute force on their whole shingle sets. Only link counts and a spanning forest leave a task.
-
-A bucket that splitting does not shrink is a crowd of near copies. It is compared exactly too, in tiles of bounded size.
+   them, several times over, so that a similar pair is expected to stay together on at least one of these chosen paths.
+   Children are split again until they are small, or until splitting no longer pays because they are crowds of near
+   copies. Runs are added until the target recall holds at the depth that was reached.
+3. The final buckets are compared exactly, on their whole shingle sets, and the links are merged into classes.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
-from areascore.distributed.tasks import task_count
-from areascore.llm.components import least_connected, merge_groups
-from areascore.llm.shingles import SKETCH_TOKENS, SUMMARY_TYPE, TOKEN_BYTES, Sets, shingle_sets, summarise
+from areascore.llm.bucket_comparison import compare_buckets
+from areascore.llm.components import merge_groups
+from areascore.llm.join_rules import JoinRules
+from areascore.llm.shingles import SKETCH_TOKENS, SUMMARY_TYPE, TOKEN_BYTES, summarise
 from areascore.llm.tables import keyed, lookup
 from areascore.llm.text import map_texts
 
 _PLANNED_DEPTH = 4
-_MAX_TOKENS_PER_SPLIT = 8
-_SHINGLES_PER_BLOCK = 1_000_000
-
-
-@dataclass(frozen=True)
-class JoinRules:
-    """What counts as a link, and how hard links are looked for.
-
-    ``recall`` is the least chance of finding a pair whose similarity is exactly ``threshold``; more similar pairs are
-    found more surely. Buckets of up to ``bucket_size`` sets are not split, and a tile compares two blocks of about
-    ``block_size`` sets at most.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.99
-    bucket_size: int = 256
-    block_size: int = 1024
-
-    def __post_init__(self) -> None:
-        if not (0.1 <= self.threshold <= 1 and 0 < self.recall <= 0.9999):
-            raise ValueError("threshold must lie between 0.1 and 1, and recall between 0 and 0.9999")
-
-    @property
-    def tokens_per_split(self) -> int:
-        """As many tokens as a pair at the threshold shares all of in at least half of the cases."""
-        return max([1, *(tokens for tokens in range(1, _MAX_TOKENS_PER_SPLIT + 1) if self.threshold**tokens >= 0.5)])
-
-    @property
-    def branches(self) -> int:
-        """How often a bucket is split, so that such a pair is expected to stay together at least once."""
-        return math.ceil(self.threshold**-self.tokens_per_split)
-
-    def runs_for(self, depth: int) -> int:
-        """Give the number of runs after which a pair at the threshold has survived ``depth`` splits surely enough."""
-        agreeing = np.arange(SKETCH_TOKENS + 1)
-        ways = np.array([float(math.comb(SKETCH_TOKENS, tokens)) for tokens in agreeing])
-        chances = ways * self.threshold**agreeing * (1 - self.threshold) ** (SKETCH_TOKENS - agreeing)
-        survives = 1.0
-        for _ in range(depth):
-            survives = 1 - (1 - (agreeing / SKETCH_TOKENS) ** self.tokens_per_split * survives) ** self.branches
-        return next(runs for runs in count(1) if 1 - chances @ (1 - survives) ** runs >= self.recall)
 
 
 def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
@@ -89,10 +42,11 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
             F.min("doc_id").alias("node"), F.count("*").alias("copies")
         )
     )
-    found = materialize(_compare_buckets(docs, sets, _chosen_buckets(sets, rules), rules))
+    members = materialize(_chosen_buckets(sets, rules).join(sets.select("node", "shingles", "copies"), "node"))
+    found = materialize(compare_buckets(members, materialize(_texts_of(docs, members)), rules))
 
     groups = materialize(merge_groups(found.select("node", "group")))
-    classes = groups.join(groups.groupBy("group").agg(F.min("node").alias("class_id")), "group")
+    classes = groups.join(lookup(groups.groupBy("group").agg(F.min("node").alias("class_id"))), "group")
     linked = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
     in_company = (
         sets.join(linked, "node", "left")
@@ -130,7 +84,7 @@ def _summaries(docs: DataFrame, rules: JoinRules) -> DataFrame:
 
 
 def _chosen_buckets(sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """Give the distinct pairs of a ``node`` and the ``leader`` of a final bucket that it lies in.
+    """Give each ``node`` with the ``leader`` of the final buckets that it lies in, and the number of those ``buckets``.
 
     Runs mostly find the same sets again in slightly different company. So a bucket follows its least node to the least
     node that this one meets anywhere. Buckets with the same leader merge, and their sets are compared only once.
@@ -145,7 +99,7 @@ def _chosen_buckets(sets: DataFrame, rules: JoinRules) -> DataFrame:
     final = reduce(DataFrame.union, levels).where("is_final").select("node", "least")
     leaders = final.groupBy("node").agg(F.min("least").alias("leader"), F.max("least").alias("least"))
     followed = lookup(leaders.where(F.col("node") == F.col("least")).drop("node"))
-    return final.join(followed, "least").select("node", "leader").distinct()
+    return final.join(followed, "least").groupBy("node", "leader").agg(F.count("*").alias("buckets"))
 
 
 def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[DataFrame]:
@@ -182,61 +136,14 @@ def _child_path(branch: int, rules: JoinRules) -> Column:
     """Extend ``path`` by the tokens that a set has at the places which its bucket samples for this branch."""
     draws = (F.xxhash64("path", F.lit(branch), F.lit(draw)) for draw in range(rules.tokens_per_split))
     places = (F.pmod(draw, F.lit(SKETCH_TOKENS)).cast("int") for draw in draws)
-    return F.xxhash64("path", F.lit(branch), *(F.substring("sketch", at * TOKEN_BYTES + 1, TOKEN_BYTES) for at in places))
-
-
-def _compare_buckets(docs: DataFrame, sets: DataFrame, buckets: DataFrame, rules: JoinRules) -> DataFrame:
-    """Cut each bucket into blocks of bounded size, mostly a single one, and compare every block with every other."""
-    members = materialize(buckets.join(sets.select("node", "shingles", "copies"), "node"))
-    load = F.greatest(F.count("*") / rules.block_size, F.sum("shingles") / _SHINGLES_PER_BLOCK)
-    block_counts = members.groupBy("leader").agg(F.ceil(load).alias("blocks"))
-    seats = (
-        members.join(lookup(block_counts), "leader")
-        .groupBy("node", "copies")
-        .agg(F.collect_list(F.struct("leader", "blocks")).alias("seats"))
-    )
-    texts = (
-        docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-        .join(lookup(seats), "node")
+    tokens = (F.substring("sketch", place * TOKEN_BYTES + 1, TOKEN_BYTES) for place in places)
+    return F.xxhash64("path", F.lit(branch), *tokens)
+
+
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    return (
+        docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string"))
+        .join(lookup(members.select("node").distinct()), "node")
         .groupBy("node")
-        .agg(F.max_by(F.struct("text", "copies", "seats"), F.xxhash64("text")).alias("document"))
-        .select("node", "document.*")
-    )
-    tile = "leader", "low_block", "high_block"
-    tiles = (
-        texts.select("*", F.inline("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("earlier", F.filter("seats.leader", lambda leader: leader < F.col("leader")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*tile, "block", "node", "copies", "earlier", F.col("text").cast("string"))
+        .agg(F.max_by("text", F.xxhash64("text")).alias("text"))
     )
-    by_tile = tiles.repartition(task_count(docs.sparkSession), *tile).groupBy(*tile)
-    return by_tile.applyInArrow(lambda rows: _compare_tile(rows, rules), "node long, group long, links long")
-
-
-def _compare_tile(tile: pa.Table, rules: JoinRules) -> pa.Table:
-    """Give each node with a similar partner in the tile, the least node connected with it there, and its new links."""
-    tile = tile.sort_by("block").combine_chunks().to_batches()[0]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    within_block = tile["low_block"][0] == tile["high_block"][0]
-    rows = slice(0, pc.equal(tile["block"], tile["low_block"]).true_count)
-    columns = rows if within_block else slice(rows.stop, len(tile))
-
-    sets = shingle_sets(tile["text"], rules.shingle_words)
-    common = sets.overlaps(rows, columns)
-    similar = common / (sets.sizes[rows, None] + sets.sizes[columns] - common) >= rules.threshold
-    if within_block:
-        similar = np.triu(similar, 1)
-
-    # A pair that meets under several leaders is counted under the least of them.
-    earlier = Sets(tile["earlier"].flatten().to_numpy(), tile["earlier"].value_lengths().to_numpy())
-    counted = similar & (earlier.overlaps(rows, columns) == 0)
-    links = np.zeros(len(tile), np.int64)
-    links[rows] += counted @ copies[columns]
-    links[columns] += copies[rows] @ counted
-
-    left, right = np.nonzero(similar)
-    in_order, ranks = np.unique(nodes, return_inverse=True)
-    roots = least_connected(len(tile), ranks[rows][left], ranks[columns][right])[ranks]
-    return pa.table({"node": nodes, "group": in_order[roots], "links": links}).filter(np.bincount(roots)[roots] > 1)

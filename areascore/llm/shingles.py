@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from areascore.llm.text import SPACE, Characters, mix, offsets_of, owners_of, slices, windows
 
@@ -59,6 +60,17 @@ def summarise(texts: pa.Array, width: int) -> pa.Array:
     )
 
 
+def paired_similarity(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
+    """Give the Jaccard similarity of each text with the other text of its row."""
+    similarities = []
+    for part in slices(pc.binary_join_element_wise(texts, others, "", null_handling="replace")):
+        sides = (shingle_sets(side[part], width) for side in (texts, others))
+        for left, right in zip(*(np.split(sets.members, np.cumsum(sets.sizes)[:-1]) for sets in sides)):
+            common = len(np.intersect1d(left, right, assume_unique=True))
+            similarities.append(common / (len(left) + len(right) - common))
+    return pa.array(similarities, pa.float64())
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     characters = Characters.of(texts)
     words = characters.words(characters.kinds != SPACE)

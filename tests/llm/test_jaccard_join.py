@@ -6,9 +6,10 @@ import random
 
 import pytest
 
-from areascore.llm import queries
+from areascore.llm import bucket_comparison, queries
 from areascore.llm.components import merge_groups
-from areascore.llm.jaccard_join import JoinRules, drop_near_duplicates, similarity_classes
+from areascore.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from areascore.llm.join_rules import JoinRules
 from tests.building import lookup, table
 from tests.llm.samples import documents, prose, tuples
 
@@ -44,6 +45,18 @@ def test_classes_and_links_equal_brute_force_with_chains_and_a_crowd_in_tiles(sp
     assert lookup(found, "doc_id", ("class_id", "links")) == brute_force(corpus)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    chance, tiled, tiles_of = random.Random(2), [], bucket_comparison._tiles
+    monkeypatch.setattr(bucket_comparison, "_tiles", lambda *given: tiled.append(tiles_of(*given)) or tiled[0])
+    corpus = {number: f"{prose(1, 150)} visit{number}" for number in range(3, 400)}
+    corpus |= {number: edited(prose(1, 150), 3 + number % 2, chance) for number in range(3)}
+
+    found = similarity_classes(documents(spark, corpus.items()), JoinRules(bucket_size=10, block_size=20))
+    assert lookup(found, "doc_id", ("class_id", "links")) == brute_force(corpus)
+    # Comparing every block with every other would put each text into twenty tiles.
+    assert tiled[0].count() < 2 * len(corpus)
+
+
 def test_pairs_at_the_threshold_reach_the_target_recall_and_none_below_it_is_linked(spark):
     rows = []
     for seed in range(600):
