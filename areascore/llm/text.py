@@ -65,7 +65,8 @@ class Characters:
 
 def decoded(texts: pa.Array) -> list[str]:
     """Give Python strings. Null is empty, and bytes that are not UTF-8 become the replacement character."""
-    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in encoded]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

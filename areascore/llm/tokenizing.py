@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
+import re
 import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,11 @@ from areascore.llm.text import decoded, offsets_of
 ID_TYPE = np.dtype("<u4")
 
 _MAX_KNOWN_CHUNKS = 500_000
-_CHUNKS_PER_CALL = 2000
+# A Latin or Cyrillic word, which the splitting pattern leaves whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# Byte-level models spell each byte as its Latin-1 character, and the invisible ones as the characters after those.
+_INVISIBLE_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(at) if at in _INVISIBLE_BYTES else at) for at in range(256))
 
 
 def _byte_set(characters: str) -> np.ndarray:
@@ -53,15 +60,20 @@ class Encoder:
         known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, binary_array(data, cuts)]).dictionary_encode()
         self._chunks = numbered.dictionary
-        calls = range(known, len(self._chunks), _CHUNKS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._run(self._chunks.slice(at, _CHUNKS_PER_CALL)) for at in calls)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._chunks[known:])])
         ids, ends = _buffers(self._ids.take(numbered.indices[known:]))
         return ids.view(ID_TYPE), np.diff(ends[np.searchsorted(cuts, bounds)]) // ID_TYPE.itemsize
 
-    def _run(self, chunks: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(decoded(chunks), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        return binary_array(np.array(encoding.ids, ID_TYPE), offsets_of(counts))
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        ids, ends, merge = array("I"), [0], self._tokenizer.model.tokenize
+        for chunk in decoded(chunks):
+            if self._by_words and _PLAIN_WORD.fullmatch(chunk):
+                spelled, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SPELLING)
+                ids.extend([token.id for token in merge(spelled)])
+            else:
+                ids.extend(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(ends))
 
     def _forget(self) -> None:
         self._chunks = self._ids = pa.array([], pa.large_binary())
