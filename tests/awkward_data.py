@@ -110,7 +110,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     observations = _observations(chance)
     write_input(folder, "observations", observations)
     write_input(folder, "observation_revisions", _revisions(chance, observations))
-    write_input(folder, "fetch_responses", _responses(chance))
+    responses = _responses(chance)
+    write_input(folder, "fetch_responses", responses)
+    write_input(folder, "service_recording", [(at, kpi, page, *answer) for at, page, kpi, _, *answer in responses])
     write_input(folder, "indicator_catalog", CATALOG)
     write_input(folder, "aspect_taxonomy", TAXONOMY)
     write_input(folder, "county_keys", COUNTY_KEYS)
