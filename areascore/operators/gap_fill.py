@@ -117,7 +117,8 @@ def _national_cells(sent: DataFrame, rules: Rules, slice_key: Sequence[str]) ->
         "reported": False,
     }
     nation = join_on(means, sent.where(is_nation()), slice_key, "left")
-    completed = nation.fillna({name: default for name, default in if_absent.items() if name in nation.columns})
+    is_absent, names = F.col("reported").isNull(), if_absent.keys() & nation.columns
+    completed = nation.withColumns({name: F.when(is_absent, if_absent[name]).otherwise(F.col(name)) for name in names})
     return completed.withColumn("value", F.coalesce("value", "slice_mean")).drop("slice_mean")
 
 

@@ -126,6 +126,7 @@ def test_a_stopped_edition_leaves_the_previous_one_whole_and_is_resumed(run, dat
 def test_from_zipped_editions_and_a_key_file_with_other_headers_to_reports(run, data, store, many_partitions, capsys):
     newer = [record(area, str(area)) for area in range(101, 122)]
     older = [record(area, str(area), day="2019-01-01", reverse=area % 2) for area in (101, 102)]
+    newer[-1] = record(121, "121", name="NA")
     (data / "saved.zip").write_bytes(zipped({"snapshot.csv": [HEADER, *newer, *older, '"cut";']}))
     (data / "saved.csv").write_text("\n".join([HEADER, *newer]))
     (data / "towns.csv").write_text("Town code;kommun_namn;lan_kod_s;lan_namn\n0101;Alfa;01;Norr\n")
@@ -139,6 +140,7 @@ def test_from_zipped_editions_and_a_key_file_with_other_headers_to_reports(run,
     assert "lacks the columns kommun_kod_s" in capsys.readouterr().err
     assert report("--zip-folder", str(data)) == {date(2019, 1, 1): 100, date(2020, 10, 20): 0}
     assert is_sorted(in_file_order(store.table("edition_reports"))[2:], REPORT_ORDER)
+    assert store.table("edition_reports").read().where("region = '121 NA'").count() == 1
     assert store.table("mixed_directions_by_edition").read().collect() == [(date(2019, 1, 1), "A", 1, 1)]
     assert store.table("rows_without_gender_by_edition").read().count() == 23
     assert lookup(store.table("rejected_archive_lines").read(), "archive_id", "reason") == {1: "wrong_field_count"}
