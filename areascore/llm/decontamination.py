@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_fits
 from areascore.llm.question_templates import WINDOW_COLUMNS, text_windows
-from areascore.llm.tables import DOCUMENT_KEY, keyed, with_findings
+from areascore.llm.tables import DOCUMENT_KEY, keyed, use_small_batches, with_findings
 
 # The filter that tasks receive has at most 2 ** _MAX_FILTER_BITS cells of 8 bytes, however large the benchmark is.
 _MAX_FILTER_BITS = 22
@@ -46,6 +46,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     ``coverage`` is the share of the item's words that were found, and ``reparameterised`` tells that some of them were
     found only as a template. Case, punctuation and white space are ignored.
     """
+    use_small_batches(docs.sparkSession)
     items = materialize(_item_windows(benchmark, rules))
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     texts = keyed(docs, F.col("text").cast("string"))

@@ -21,7 +21,7 @@ from areascore.llm.bucket_comparison import compare_buckets
 from areascore.llm.components import merge_groups
 from areascore.llm.join_rules import JoinRules
 from areascore.llm.shingles import SKETCH_TOKENS, SUMMARY_TYPE, TOKEN_BYTES, summarise
-from areascore.llm.tables import keyed, lookup
+from areascore.llm.tables import keyed, lookup, use_small_batches
 from areascore.llm.text import map_texts
 
 _PLANNED_DEPTH = 4
@@ -36,6 +36,7 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     them; should their texts differ, the one with the greatest hash stands. Rows with a null id take no part. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     documents = materialize(_summaries(docs, rules))
     sets = materialize(
         documents.groupBy("fingerprint", "shingles", "sketch").agg(
@@ -74,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
 
 
 def _summaries(docs: DataFrame, rules: JoinRules) -> DataFrame:
-    summary = map_texts(F.col("text"), partial(summarise, width=rules.shingle_words), SUMMARY_TYPE, max_bytes=1 << 20)
+    summary = map_texts(F.col("text"), partial(summarise, width=rules.shingle_words), SUMMARY_TYPE, max_bytes=1 << 19)
     return (
         keyed(docs.where(F.col("doc_id").isNotNull()), summary.alias("summary"))
         .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))

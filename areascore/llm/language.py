@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import collect_small
+from areascore.llm.tables import use_small_batches
 from areascore.llm.text import LOWER, MARK, Characters, map_texts, mix, owners_of, slices
 
 UNDETERMINED = "und"
 
 _CODE_BITS = 21
-_TRIGRAMS_AT_ONCE = 4096
+_TRIGRAMS_AT_ONCE = 2048
+_SLICE = {"max_bytes": 1 << 19, "max_rows": 512}
 # Prototype weights are whole multiples of 1 / _WEIGHT_STEPS, so that their sums do not depend on the order of addition.
 _WEIGHT_STEPS = 16
 
@@ -44,7 +46,7 @@ class LanguageProfiles:
         and is not accepted. If no language was learned, all texts are ``und`` and those with a letter are accepted.
         """
         judge = partial(self._judge, min_score=min_deviations / self.prototypes.shape[1] ** 0.5)
-        return map_texts(text, judge, "lang_pred string, score double, accepted boolean", max_bytes=1 << 20)
+        return map_texts(text, judge, "lang_pred string, score double, accepted boolean", **_SLICE)
 
     def _judge(self, texts: pa.Array, min_score: float) -> pa.Array:
         trigrams, counts = _trigrams(texts)
@@ -65,6 +67,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = 2048) -> LanguageProf
     """
     if dimensions < 192 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and at least 192")
+    use_small_batches(labelled.sparkSession)
     weights = (
         labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         .dropna()
@@ -127,7 +130,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(batches):
-        for part in slices(rows["text"], max_bytes=1 << 20):
+        for part in slices(rows["text"], **_SLICE):
             trigrams, times = pc.value_counts(pa.array(_trigrams(rows["text"][part])[0])).flatten()
             yield pa.record_batch({"lang": pa.repeat(language, len(times)), "trigram": trigrams, "times": times})
 

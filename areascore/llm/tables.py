@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import join_on
@@ -15,6 +15,7 @@ from areascore.distributed.summaries import broadcast_if_fits
 DOCUMENT_KEY = ("doc_id", "text_key")
 
 _LOTS = 1 << 40
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -32,6 +33,15 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_fits(materialize(rows))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has made its own choice.
+
+    By default a batch of documents has tens of megabytes, and both the JVM and the worker keep buffers of that size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once per row for use in a loop over an array.
 

@@ -106,6 +106,8 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 1024) -> I
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and would go on holding whatever Arrow has once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, **limits: int) -> Column:
