@@ -20,6 +20,8 @@ from areascore.llm.tables import bounded_sample, lookup
 from areascore.llm.text import DIGIT, SPACE, SYMBOL, UPPER, Characters, map_texts, mix, offsets_of, owners_of
 
 _HASH_BITS = 20
+# Inflected forms are each too rare to learn from, but mostly share their first letters.
+_STEM_LETTERS = 5
 _SHARE_LEVELS = np.array([0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 _LENGTH_LEVELS = 2 ** np.arange(1, 12)
 # A feature's effect is shrunk as if it had also been seen in this many average texts.
@@ -91,7 +93,7 @@ def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_
 
 
 def _hashed_features(texts: pa.Array) -> Presence:
-    """Mark each text's words, its runs of symbols, and the levels that its length and some telling shares reach."""
+    """Mark each text's words, stems and runs of symbols, and the levels that its length and some telling shares reach."""
     characters = Characters.of(texts)
     words, symbols = characters.words(characters.kinds >= DIGIT), characters.words(characters.kinds == SYMBOL)
     word_cells, repeats = np.unique(_cells(words.owners, words.hashes), return_counts=True)
@@ -105,8 +107,9 @@ def _hashed_features(texts: pa.Array) -> Presence:
     ]
     reached = np.hstack([lengths[:, None] >= _LENGTH_LEVELS, *(share[:, None] >= _SHARE_LEVELS for share in shares)])
     reaching, levels = np.nonzero(reached)
-    others = _cells(symbols.owners, symbols.hashes), _cells(reaching, mix(levels.astype(np.uint64)))
-    cells = np.sort(np.concatenate([word_cells, *others]))
+    stems = characters.words(characters.kinds >= DIGIT, _STEM_LETTERS)
+    others = [_cells(runs.owners, runs.hashes) for runs in (stems, symbols)]
+    cells = np.sort(np.concatenate([word_cells, *others, _cells(reaching, mix(levels.astype(np.uint64)))]))
     cells = cells[np.diff(cells, prepend=-1) > 0]
     return Presence(cells >> _HASH_BITS, cells & ((1 << _HASH_BITS) - 1), (len(texts), 1 << _HASH_BITS))
 

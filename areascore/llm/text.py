@@ -51,10 +51,12 @@ class Characters:
         """Count the chosen characters of each text."""
         return np.add.reduceat(chosen, self.bounds[:-1], dtype=np.int64)
 
-    def words(self, inside: np.ndarray) -> Words:
-        """Take every unbroken run of characters that are ``inside`` as a word."""
+    def words(self, inside: np.ndarray, stem: int | None = None) -> Words:
+        """Take every unbroken run of characters that are ``inside`` as a word, or its first ``stem`` characters."""
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         before, last = edges[::2], edges[1::2]
+        if stem is not None:
+            last = np.minimum(last, before + stem)
         size = len(self.codes)
         # A word's polynomial hash is a difference of prefix sums, scaled so that its place no longer matters.
         powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), size))

@@ -10,7 +10,7 @@ from pytest import approx
 
 from areascore.llm.quality import grade_documents, train_quality_model
 from tests.building import lookup, table
-from tests.llm.samples import documents, prose, tuples
+from tests.llm.samples import VOCABULARY, documents, prose, tuples
 
 RATINGS = "doc_id bigint, grade int"
 GRADES = (1, 2, 3, 5)
@@ -46,6 +46,15 @@ def test_odd_rows_are_graded_and_the_end_of_a_long_text_counts(spark, model):
     assert grade_documents(documents(spark, []), model, min_grade=3).isEmpty()
 
 
+def test_an_unseen_form_of_a_telling_word_is_recognised_by_its_stem(spark):
+    rows = [(at, f"{prose(at, 30)} {'spamm' if at % 2 else ''}{VOCABULARY[at * 37]}") for at in range(240)]
+    ratings = table(spark, RATINGS, [(at, 1 - at % 2) for at in range(200)])
+    model = train_quality_model(documents(spark, rows), ratings)
+    graded = grade_documents(documents(spark, rows[200:]), model, min_grade=1)
+
+    assert tuples(graded, "doc_id", "keep") == [(at, at % 2 == 0) for at in range(200, 240)]
+
+
 def test_texts_that_say_nothing_give_the_shares_of_the_grades(spark):
     docs = documents(spark, [(at, "the same") for at in range(10)])
     model = train_quality_model(docs, table(spark, RATINGS, enumerate([0] * 2 + [1] * 3 + [2] * 5)))
