@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
+from areascore.distributed.summaries import broadcast_if_fits
 from areascore.distributed.tasks import task_count
 from areascore.llm.components import least_connected
+from areascore.llm.hot_keys import join_evenly
 from areascore.llm.join_rules import JoinRules
 from areascore.llm.shingles import Sets, paired_similarity, shingle_sets
 from areascore.llm.tables import lookup
@@ -35,12 +37,12 @@ def compare_buckets(members: DataFrame, texts: DataFrame, rules: JoinRules) -> D
     sizes = members.groupBy("leader").agg(
         _blocks(F.lit(True), rules).alias("blocks"), F.max_by("node", F.struct("buckets", "node")).alias("pivot")
     )
-    pivots = lookup(sizes.where(F.col("blocks") > 1).drop("blocks"))
+    pivots = materialize(sizes.where(F.col("blocks") > 1).drop("blocks"))
     cores = materialize(_cores(members, pivots, texts, rules))
-    totals = lookup(cores.groupBy("core").agg(F.sum("copies").alias("total")))
-    within_cores = cores.join(totals, "core").select("node", "core", F.col("total") - F.col("copies"))
+    totals = materialize(cores.groupBy("core").agg(F.sum("copies").alias("total")))
+    within_cores = join_evenly(cores, totals, "core").select("node", "core", F.col("total") - F.col("copies"))
 
-    placed = members.join(pivots, "leader", "left").join(cores.drop("copies"), "node", "left")
+    placed = join_evenly(members, pivots, "leader", how="left").join(cores.drop("copies"), "node", "left")
     tiles = _tiles(placed, texts, rules).repartition(task_count(texts.sparkSession), *_TILE).groupBy(*_TILE)
     compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, rules), "node long, group long, links long")
     return compared.union(within_cores)
@@ -58,11 +60,10 @@ def _cores(members: DataFrame, pivots: DataFrame, texts: DataFrame, rules: JoinR
     def similarity(own: pa.Array, other: pa.Array) -> pa.Array:
         return paired_similarity(own, other, rules.shingle_words)
 
-    pivot_texts = lookup(texts.toDF("pivot", "pivot_text").join(pivots, "pivot", "left_semi"))
-    crowded = lookup(members.join(pivots, "leader").select("node", "copies", "pivot"))
+    pivot_texts = materialize(texts.toDF("pivot", "pivot_text").join(broadcast_if_fits(pivots), "pivot", "left_semi"))
+    crowded = lookup(join_evenly(members, pivots, "leader").select("node", "copies", "pivot"))
     return (
-        texts.join(crowded, "node")
-        .join(pivot_texts, "pivot")
+        join_evenly(texts.join(crowded, "node"), pivot_texts, "pivot")
         .where(F.arrow_udf(similarity, "double")("text", "pivot_text") > (1 + rules.threshold) / 2)
         .groupBy("node", "copies")
         .agg(F.min("pivot").alias("core"))
@@ -81,7 +82,7 @@ def _tiles(members: DataFrame, texts: DataFrame, rules: JoinRules) -> DataFrame:
         F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
         F.when(in_core, outer).otherwise(outer + inner).alias("blocks_met"),
     )
-    seats = members.join(lookup(counts), "leader").groupBy("node", "copies", "core")
+    seats = join_evenly(members, materialize(counts), "leader").groupBy("node", "copies", "core")
     return (
         texts.join(lookup(seats.agg(F.collect_list(seat).alias("seats"))), "node")
         .select("*", F.inline("seats"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
-from areascore.llm.tables import lookup
+from areascore.llm.hot_keys import join_evenly
 from areascore.llm.text import mix
 
 
@@ -34,7 +34,8 @@ def merge_groups(members: DataFrame, bridges_per_task: int = 1_000_000) -> DataF
         partial(_contract, seed=count), "node long, group long"
     )
     merged = merge_groups(materialize(contracted), bridges_per_task).withColumnRenamed("node", "home")
-    return homes.join(lookup(merged), "home", "left").select("node", F.coalesce("group", "home").alias("group"))
+    moved = join_evenly(homes.drop("other"), materialize(merged), "home", how="left")
+    return moved.select("node", F.coalesce("group", "home").alias("group"))
 
 
 def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
-from areascore.distributed.summaries import broadcast_if_fits
+from areascore.llm.hot_keys import join_evenly
 from areascore.llm.question_templates import WINDOW_COLUMNS, text_windows
 from areascore.llm.tables import DOCUMENT_KEY, keyed, use_small_batches, with_findings
 
@@ -57,7 +57,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     pair = [*DOCUMENT_KEY, "item_id", "item_key", "item_words", "width"]
     replacements = F.filter(F.arrays_zip("item_slots", "slots"), lambda values: values["slots"] != 0)
     alignments = (
-        found.join(broadcast_if_fits(items), ["key", "verbatim", "width"])
+        join_evenly(found, items, "key", "verbatim", "width")
         .groupBy(*pair, "verbatim", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(
             F.collect_set("item_place").alias("places"),

@@ -1,0 +1,35 @@
+"""Joins on keys of which one may hold a large share of all rows: a footer, a top-level domain, a group of copies."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from areascore.distributed.scratch import materialize
+from areascore.distributed.summaries import broadcast_if_small, try_broadcast
+from areascore.distributed.tasks import task_count
+
+_PARTS_PER_TASK = 8
+
+
+def join_evenly(rows: DataFrame, stored: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Give ``rows.join(stored, keys, how)`` without sending a hot key to one task. For inner and left joins.
+
+    ``stored`` is broadcast if its measured size allows. If not, the rows are counted by key, a key with more than its
+    share is dealt out over as many salts as it needs, and its stored rows are copied to each. Fewer than eight keys per
+    task can be that frequent, so their list is small whatever the data, and all other keys are not copied.
+    """
+    on = list(keys)
+    if (small := try_broadcast(stored)) is not None:
+        return rows.join(small, on, how)
+
+    rows = materialize(rows)
+    share = max(rows.count() / (_PARTS_PER_TASK * task_count(rows.sparkSession)), 1)
+    needed = rows.groupBy(*on).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    hot = broadcast_if_small(needed.where(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1))
+    # A row's place in its file tells even equal rows apart, and is the same when a lost task is run again.
+    placed = rows.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    dealt = placed.join(hot, on, "left").withColumn("_salt", F.pmod("_salt", salts))
+    copied = stored.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")

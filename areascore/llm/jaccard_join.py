@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from areascore.distributed.scratch import materialize
 from areascore.llm.bucket_comparison import compare_buckets
 from areascore.llm.components import merge_groups
+from areascore.llm.hot_keys import join_evenly
 from areascore.llm.join_rules import JoinRules
 from areascore.llm.shingles import SKETCH_TOKENS, SUMMARY_TYPE, TOKEN_BYTES, summarise
 from areascore.llm.tables import keyed, lookup, use_small_batches
@@ -47,7 +48,7 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     found = materialize(compare_buckets(members, materialize(_texts_of(docs, members)), rules))
 
     groups = materialize(merge_groups(found.select("node", "group")))
-    classes = groups.join(lookup(groups.groupBy("group").agg(F.min("node").alias("class_id"))), "group")
+    classes = join_evenly(groups, materialize(groups.groupBy("group").agg(F.min("node").alias("class_id"))), "group")
     linked = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
     in_company = (
         sets.join(linked, "node", "left")
@@ -58,7 +59,7 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
         )
         .where(F.col("links") > 0)
     )
-    return documents.join(lookup(in_company), "fingerprint", "left").select(
+    return join_evenly(documents.drop("shingles", "sketch"), materialize(in_company), "fingerprint", how="left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("links").alias("links"), "input_rows"
     )
 
@@ -99,8 +100,8 @@ def _chosen_buckets(sets: DataFrame, rules: JoinRules) -> DataFrame:
         runs_done, depth = runs, max(depth, len(grown))
     final = reduce(DataFrame.union, levels).where("is_final").select("node", "least")
     leaders = final.groupBy("node").agg(F.min("least").alias("leader"), F.max("least").alias("least"))
-    followed = lookup(leaders.where(F.col("node") == F.col("least")).drop("node"))
-    return final.join(followed, "least").groupBy("node", "leader").agg(F.count("*").alias("buckets"))
+    followed = materialize(leaders.where(F.col("node") == F.col("least")).drop("node"))
+    return join_evenly(final, followed, "least").groupBy("node", "leader").agg(F.count("*").alias("buckets"))
 
 
 def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[DataFrame]:
@@ -117,7 +118,7 @@ def _grow_paths(sketches: DataFrame, runs: range, rules: JoinRules) -> list[Data
             .where(F.col("size") > 1)
             .select("path", "size", "least", _is_final(rules).alias("is_final"))
         )
-        levels.append(materialize(children.select("node", "path").join(lookup(buckets), "path")))
+        levels.append(materialize(join_evenly(children.select("node", "path"), materialize(buckets), "path")))
         still_large = levels[-1].where(~F.col("is_final"))
         if still_large.isEmpty():
             return levels

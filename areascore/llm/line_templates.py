@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
-from areascore.llm.tables import DOCUMENT_KEY, keyed, let, lookup, with_findings
+from areascore.llm.hot_keys import join_evenly
+from areascore.llm.tables import DOCUMENT_KEY, keyed, let, with_findings
 
 VARIABLE = "<*>"
 
@@ -39,15 +40,16 @@ class TemplateRules:
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """List the lines whose template recurs: the document's key, ``line_no`` from 0, ``template`` and ``documents``."""
     lines = _descend(docs, rules.leading_tokens)
-    busy_leaves = _recurring(lines, "leaf", rules).select("leaf")
+    busy_leaves = materialize(_recurring(lines, "leaf", rules).select("leaf"))
     candidates = materialize(
-        lines.join(lookup(busy_leaves), "leaf", "left_semi")
+        join_evenly(lines.drop("tokens"), busy_leaves, "leaf", how="left_semi")
         .select(*DOCUMENT_KEY, "line_no", "leaf", _masked(F.array_join(_tokens(), " ")).alias("shape"))
         .withColumn("shape_key", F.xxhash64("shape"))
     )
-    templates = lookup(_generalise(candidates, rules))
-    parsed = candidates.join(templates, "shape_key").select(*DOCUMENT_KEY, "line_no", "template", "template_key")
-    return parsed.join(lookup(_recurring(parsed, "template_key", rules)), "template_key").drop("template_key")
+    templates = materialize(_generalise(candidates, rules))
+    parsed = join_evenly(candidates.drop("leaf", "shape"), templates, "shape_key").drop("shape_key")
+    recurring = materialize(_recurring(parsed, "template_key", rules))
+    return join_evenly(parsed, recurring, "template_key").drop("template_key")
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -103,7 +105,7 @@ def _generalise(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     support = fields.groupBy("field").agg(F.sum("documents").alias("support"))
     shared = (
-        fields.join(lookup(support.where(F.col("support") >= rules.min_documents)), "field")
+        join_evenly(fields, materialize(support.where(F.col("support") >= rules.min_documents)), "field")
         .groupBy("shape_key", "width")
         .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("shared"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
-from areascore.llm.tables import bounded_sample, lookup
+from areascore.llm.hot_keys import join_evenly
+from areascore.llm.tables import bounded_sample
 from areascore.llm.trees import Split, fit_boosted_trees, to_sql
 
 # Words in host names that mark gambling, adult content, drug spam, advertising and piracy.
@@ -43,10 +44,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, the table of suffix statistics that they read, and the share of blocked URLs in training."""
+    """Boosted trees, a stored table of statistics per kind of suffix, and the share of blocked URLs in training."""
 
     trees: Sequence[Split | float]
-    suffixes: DataFrame
+    suffixes: Mapping[str, DataFrame]
     base_rate: float
 
 
@@ -70,7 +71,9 @@ def train_url_model(
     sizes = dict(examples.groupBy("blocked").count().collect())
     base_rate = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     fold = F.pmod(F.xxhash64("host"), F.lit(_FOLDS)).cast("int")
-    suffixes = lookup(_suffix_statistics(examples.withColumn("fold", fold), base_rate))
+    # Kept apart, the few top-level domains and extensions can be broadcast even when the domains are too many.
+    folded = examples.withColumn("fold", fold)
+    suffixes = {kind: materialize(_suffix_statistics(folded, kind, base_rate)) for kind in _SUFFIXES}
 
     halves = [bounded_sample(examples.where(F.col("blocked") == label), max_examples // 2) for label in (0, 1)]
     described, names = _with_features(halves[0].union(halves[1]), suffixes, base_rate, fold)
@@ -116,21 +119,23 @@ def _ruling(rules: Sequence[Rule]) -> Column:
 
 def _suffix_key(kind: str) -> Column:
     part, pattern = _SUFFIXES[kind]
-    return F.xxhash64(F.lit(kind), F.regexp_extract(part, pattern, 0))
+    return F.xxhash64(F.regexp_extract(part, pattern, 0))
 
 
-def _suffix_statistics(examples: DataFrame, base_rate: float) -> DataFrame:
+def _suffix_statistics(examples: DataFrame, kind: str, base_rate: float) -> DataFrame:
     """Give each suffix's smoothed share of blocked URLs without each fold in turn, and last with all folds."""
 
     def rate_without(fold: int) -> Column:
         blocked = F.when(F.col("fold") != fold, F.col("blocked"))
         return (F.zeroifnull(F.sum(blocked)) + _PRIOR_URLS * base_rate) / (F.count(blocked) + _PRIOR_URLS)
 
-    by_suffix = examples.select("fold", "blocked", F.explode(F.array(*map(_suffix_key, _SUFFIXES))).alias("suffix"))
-    return by_suffix.groupBy("suffix").agg(F.array(*map(rate_without, range(_FOLDS + 1))).alias("rates"))
+    by_suffix = examples.groupBy(_suffix_key(kind).alias("suffix"))
+    return by_suffix.agg(F.array(*map(rate_without, range(_FOLDS + 1))).alias("rates"))
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, base_rate: float, fold: Column) -> tuple[DataFrame, list[str]]:
+def _with_features(
+    urls: DataFrame, suffixes: Mapping[str, DataFrame], base_rate: float, fold: Column
+) -> tuple[DataFrame, list[str]]:
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"^[^?#]*+\?([^#]*)", 1)
     lexical = {
@@ -147,7 +152,7 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, base_rate: float, fold:
         "host_entropy": _entropy(host),
     }
     for kind in _SUFFIXES:
-        urls = urls.withColumn("suffix", _suffix_key(kind)).join(suffixes, "suffix", "left")
+        urls = join_evenly(urls.withColumn("suffix", _suffix_key(kind)), suffixes[kind], "suffix", how="left")
         urls = urls.withColumn(kind, F.coalesce(F.col("rates")[fold], F.lit(base_rate))).drop("suffix", "rates")
     return urls.withColumns(lexical), [*lexical, *_SUFFIXES]
 

@@ -1,0 +1,38 @@
+"""Joins with a key that holds a third of the rows."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from areascore.distributed import summaries
+from areascore.distributed.scratch import materialize
+from areascore.llm.hot_keys import join_evenly
+from tests.building import table
+from tests.llm.samples import tuples
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, summaries.MAX_BYTES])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_rows_are_those_of_a_plain_join(spark, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr(summaries, "MAX_BYTES", broadcast_bytes)
+    rows = table(spark, "own int, key int", [(0, 1)] * 40 + [(0, 99)] * 40 + [(0, None)] * 5 + [(1, 2), (2, 3)])
+    stored = materialize(table(spark, "key int, other string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")]))
+    joined, plain = join_evenly(rows, stored, "key", how=how), rows.join(stored, "key", how)
+
+    assert joined.columns == plain.columns
+    assert tuples(joined, *plain.columns) == tuples(plain, *plain.columns)
+    assert join_evenly(rows.limit(0), stored, "key", how=how).isEmpty()
+
+
+def test_equal_rows_of_a_hot_key_are_spread_over_the_tasks(spark, monkeypatch, setting):
+    monkeypatch.setattr(summaries, "MAX_BYTES", 0)
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "32")
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    joined = join_evenly(rows, materialize(spark.range(30_000).toDF("key")), "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 3_000
