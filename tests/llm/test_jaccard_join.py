@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from areascore.distributed import summaries
 from areascore.llm import bucket_comparison, queries
 from areascore.llm.components import merge_groups
 from areascore.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -45,7 +46,9 @@ def test_classes_and_links_equal_brute_force_with_chains_and_a_crowd_in_tiles(sp
     assert lookup(found, "doc_id", ("class_id", "links")) == brute_force(corpus)
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [0, summaries.MAX_BYTES])
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(summaries, "MAX_BYTES", broadcast_bytes)
     chance, tiled, tiles_of = random.Random(2), [], bucket_comparison._tiles
     monkeypatch.setattr(bucket_comparison, "_tiles", lambda *given: tiled.append(tiles_of(*given)) or tiled[0])
     corpus = {number: f"{prose(1, 150)} visit{number}" for number in range(3, 400)}
