@@ -39,8 +39,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def is_among(columns: Sequence[str], keys: Iterable[Sequence[str]]) -> Column:
     """Tell whether some columns, read as text with null as empty, equal one of the keys. Prunes partitions."""
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
-    return F.concat_ws("\0", *texts).isin(["\0".join(key) for key in keys])
+    texts = (f"coalesce(string(`{name.replace('`', '``')}`), '')" for name in columns)
+    # One expression, as ``isin`` calls the JVM several times for each value. Hexadecimal literals need no escaping.
+    literals = [f"string(X'{'\0'.join(key).encode().hex()}')" for key in keys]
+    if not literals:
+        return F.lit(False)
+    return F.expr(f"concat_ws(chr(0), {', '.join(texts)}) IN ({', '.join(literals)})")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -105,6 +105,10 @@ class PublishedFolder(Publication):
 class PublishedTable(Publication):
     """A table of compressed Parquet files, replaced as a whole or partition by partition."""
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self._opened: dict[str, tuple[list[str], DataFrame]] = {}
+
     def read(self, stamp: str | None = None) -> DataFrame:
         """Read the current version, or the latest one with a given stamp, with the schema it was written with."""
         version = self.current(stamp)
@@ -159,11 +163,13 @@ class PublishedTable(Publication):
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        live = set(map(_write_of, version.folders))
+        self._opened = {write: opened for write, opened in self._opened.items() if write in live}
 
         def scan_of(write: str, wanted: list[str]) -> DataFrame:
             # Spark starts a task for every path that it is given, so it gets the top folders and a filter to prune by.
             tops = sorted({(self._data / "/".join(folder.split("/")[:2])).uri for folder in wanted})
-            rows = self.spark.read.schema(schema).option("basePath", (self._data / write).uri).parquet(*tops)
+            rows = self._open(write, tops, schema)
             is_nested = len(version.partition_by) > 1
             return rows.where(is_among(version.partition_by, map(_partition_of, wanted))) if is_nested else rows
 
@@ -175,6 +181,13 @@ class PublishedTable(Publication):
             *(F.coalesce(name, F.lit("")).alias(name) if name in texts else name for name in schema.names)
         )
 
+    def _open(self, write: str, tops: list[str], schema: StructType) -> DataFrame:
+        """Open some folders of a write. Published files never change, so the same folders are listed only once."""
+        if write not in self._opened or self._opened[write][0] != tops:
+            reader = self.spark.read.schema(schema).option("basePath", (self._data / write).uri)
+            self._opened[write] = tops, reader.parquet(*tops)
+        return self._opened[write][1]
+
 
 @dataclass(frozen=True)
 class Store:
