@@ -6,11 +6,14 @@ executor, later steps read only the columns they need, and Spark plans joins by
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,5 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="areascore-"))
-    return context.getCheckpointDir()
+    return _temporary_root()
+
+
+@cache
+def _temporary_root() -> str:
+    """Make one temporary folder for this process, which removes it on exit. The caller's session is left as it is."""
+    folder = tempfile.mkdtemp(prefix="areascore-")
+    atexit.register(partial(shutil.rmtree, folder, ignore_errors=True))
+    return f"file:{folder}"

@@ -137,8 +137,16 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
 
 def test_a_local_session_gets_one_temporary_checkpoint_folder(tmp_path, monkeypatch):
+    at_exit = []
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr("atexit.register", at_exit.append)
     session = unconfigured_session("local[2]")
+    folder = Path(urlparse(scratch.checkpoint_root(session)).path)
 
-    assert Path(scratch.checkpoint_root(session)).parent == tmp_path
+    assert list(tmp_path.iterdir()) == [folder]
     assert scratch.checkpoint_root(session) == scratch.checkpoint_root(session)
+    assert session.sparkContext.getCheckpointDir() is None
+
+    (remove,) = at_exit
+    remove()
+    assert not folder.exists()
