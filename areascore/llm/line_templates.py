@@ -4,6 +4,8 @@ A line descends by its number of tokens and then by its leading tokens; tokens w
 Within a leaf, the places where lines disagree become variable too. A sequential parser would find them by merging line
 after line into templates. Here they come from counting each token at each place of the leaf, so the result does not
 depend on the order of the lines, and a leaf of any size is spread over all tasks.
+
+A line that too few texts hold to be boilerplate is still a repeat from its second text on, and stays only in the first.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.distributed.joins import join_on
 from areascore.distributed.scratch import materialize
 from areascore.llm.hot_keys import join_evenly
+from areascore.llm.jaccard_join import similarity_classes
 from areascore.llm.tables import DOCUMENT_KEY, keyed, let, with_findings
 
 VARIABLE = "<*>"
@@ -29,7 +33,8 @@ class TemplateRules:
 
     ``leading_tokens`` is the depth of the tree below the token count. Of the tokens after those, at least the share
     ``min_similarity`` must be constant. A template recurs if ``min_documents`` different texts hold it; exact copies of
-    a document count once, so a much-copied article is left for document deduplication and not wiped out.
+    a document count once, so a much-copied article is left for document deduplication and not wiped out. Lines
+    that fewer texts share are deduplicated too, but keep their first occurrence.
     """
 
     leading_tokens: int = 2
@@ -43,7 +48,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     busy_leaves = materialize(_recurring(lines, "leaf", rules).select("leaf"))
     candidates = materialize(
         join_evenly(lines.drop("tokens"), busy_leaves, "leaf", how="left_semi")
-        .select(*DOCUMENT_KEY, "line_no", "leaf", _masked(F.array_join(_tokens(), " ")).alias("shape"))
+        .select(*DOCUMENT_KEY, "line_no", "leaf", _shape().alias("shape"))
         .withColumn("shape_key", F.xxhash64("shape"))
     )
     templates = materialize(_generalise(candidates, rules))
@@ -53,23 +58,62 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Remove every line with a recurring template from ``text``, and add (or replace) ``lines_dropped``.
+    """Remove boilerplate and repeated lines from ``text``, and add (or replace) ``lines_dropped``.
+
+    A line with a recurring template goes everywhere. Any other line that two or more texts share, up to white space and
+    tokens with a digit, stays only in the document with the least id (null comes last) and in that document's exact and
+    near copies. Copies thus take no such line from each other, and document deduplication can still recognise them.
 
     Every row is returned, repeated rows and null ids included, with its other columns as they were. Lines end at
     ``\\n`` and may be of any length. Blank lines stay, and so do null and empty texts; a text that loses all its lines
     becomes empty. A line without a plain word, such as a row of figures, keeps its digits when it is compared.
     """
-    dropped = recurring_lines(docs, rules).groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("dropped"))
-    joined = with_findings(docs, dropped)
-    split = joined.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    text = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+    boilerplate = materialize(recurring_lines(docs, rules).select(*DOCUMENT_KEY, "line_no"))
+    dropped = _by_document(boilerplate.unionByName(_later_repeats(docs, boilerplate, rules)))
     cleaned = (
         F.col("row")
-        .withField("text", F.coalesce(text, "row.text"))
+        .withField("text", _remainder())
         .withField("lines_dropped", F.zeroifnull(F.array_size("dropped")))
     )
-    return split.select(F.inline(F.array(cleaned)))
+    return _with_lines(with_findings(docs, dropped)).select(F.inline(F.array(cleaned)))
+
+
+def _by_document(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("dropped"))
+
+
+def _with_lines(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
+
+
+def _remainder() -> Column:
+    """Give what is left of ``row.text`` without those of its ``lines`` that are ``dropped``."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    return F.coalesce(F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n"), "row.text")
+
+
+def _later_repeats(docs: DataFrame, boilerplate: DataFrame, rules: TemplateRules) -> DataFrame:
+    """List the lines that a few texts share, except in the first document that holds them and in its copies."""
+    lines = materialize(_lines(docs).select(*DOCUMENT_KEY, "line_no", F.xxhash64(_shape()).alias("shape_key")))
+    counted = lines.groupBy("shape_key").agg(F.count_distinct("text_key").alias("documents"))
+    repeated = materialize(counted.where(F.col("documents").between(2, rules.min_documents - 1)).select("shape_key"))
+    shared = materialize(join_evenly(lines, repeated, "shape_key", how="left_semi"))
+    if shared.isEmpty():
+        return shared.drop("shape_key")
+    classed = materialize(join_evenly(shared, materialize(_copy_classes(docs, shared, boilerplate)), "text_key"))
+    order = F.struct(F.col("doc_id").isNull(), *DOCUMENT_KEY)
+    firsts = materialize(classed.groupBy("shape_key").agg(F.min_by("class_id", order).alias("first_class")))
+    later = join_evenly(classed, firsts, "shape_key").where(F.col("class_id") != F.col("first_class"))
+    return later.select(*DOCUMENT_KEY, "line_no")
+
+
+def _copy_classes(docs: DataFrame, shared: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Give each text with a shared line the ``class_id`` of its near copies, comparing them without boilerplate."""
+    holders = shared.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    findings = join_on(holders, _by_document(boilerplate), DOCUMENT_KEY, "left")
+    bodies = _with_lines(with_findings(docs.select("doc_id", "text"), findings, "inner"))
+    texts = materialize(bodies.select(F.col("text_key").alias("doc_id"), _remainder().alias("text")))
+    return similarity_classes(texts).select(F.col("doc_id").alias("text_key"), "class_id")
 
 
 def _tokens() -> Column:
@@ -81,11 +125,22 @@ def _masked(part_of_line: Column) -> Column:
     return F.regexp_replace(part_of_line, F.lit(_TOKEN_WITH_DIGIT), F.when(has_words, VARIABLE).otherwise("$0"))
 
 
+def _shape() -> Column:
+    line = F.col("line")
+    # Most lines have no digit and only single spaces. They are their own shape, and need not be taken apart.
+    irregular = line.rlike(r"[\d\t-\r]") | line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+    return F.when(irregular, _masked(F.array_join(_tokens(), " "))).otherwise(line)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    lines = keyed(docs, "text").select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(r"\S"))
+
+
 def _descend(docs: DataFrame, depth: int) -> DataFrame:
     """Give every line that is not blank, with the leaf that it reaches."""
-    lines = keyed(docs, "text").select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     leaf = F.xxhash64(F.size("tokens"), _masked(F.array_join(F.slice("tokens", 1, depth), " ")))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens()).withColumn("leaf", leaf)
+    return _lines(docs).withColumn("tokens", _tokens()).withColumn("leaf", leaf)
 
 
 def _recurring(lines: DataFrame, key: str, rules: TemplateRules) -> DataFrame:

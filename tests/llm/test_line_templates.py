@@ -31,9 +31,30 @@ def test_only_templates_of_enough_different_texts_go(spark):
 
     expected = {at: (text, 0) for at, text in enumerate(texts)}
     expected |= {at: (f"{prose(at)}\n\n{at} | {at + 1}", 2) for at in range(4)}
+    expected |= {at: (prose(at), 1) for at in (5, 6)}
     assert lookup(cleaned, "doc_id", ("text", "lines_dropped")) == expected
 
 
+def test_a_line_shared_by_two_or_more_texts_stays_only_in_the_first(spark):
+    shared = [(prose(100), 2), (prose(101), 3), ("All rights reserved.", 7), ("Page {} of 90", 3), ("Share this", 2)]
+    rows, expected = [(None, f"Share\tthis \n{prose(99)}")], {None: (prose(99), 1)}
+    for line, texts in shared:
+        for occurrence in range(texts):
+            at = len(rows)
+            rows.append((at, f"{prose(at)}\n{line.format(at)}"))
+            expected[at] = (prose(at), 1) if occurrence else (rows[-1][1], 0)
+
+    assert lookup(drop_recurring_lines(documents(spark, rows)), "doc_id", ("text", "lines_dropped")) == expected
+
+
+def test_near_copies_stay_whole_while_an_unrelated_text_loses_their_passage(spark):
+    copies = [f"{prose(1)}\n{prose(2)}\n{prose(3)} {word}" for word in VOCABULARY[:6]]
+    texts = [*copies, copies[0], f"{prose(4)}\n{prose(2)}"]
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts)))
+
+    assert lookup(cleaned, "doc_id", "text") == dict(enumerate([*texts[:-1], prose(4)]))
+
+
 def test_odd_rows_keep_their_columns(spark):
     passage = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, passage), (4, f"a\n{passage}"), (4, f"{passage}\nb")]
