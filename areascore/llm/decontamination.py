@@ -32,6 +32,7 @@ class MatchRules:
     Consistent windows of ``window`` words must cover ``min_words`` words of an item, or all of a shorter one. Items of
     fewer than ``min_item_words`` words are everyday phrases and never match. ``min_consistency`` is the least ratio of
     distinct slot values, on either side, to distinct replacements; 1 asks for a strict one-to-one mapping.
+    A whole alignment of templates needs half a window's worth of literal words, or it would fit any list of figures.
     """
 
     window: int = 8
@@ -56,13 +57,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     )
     pair = [*DOCUMENT_KEY, "item_id", "item_key", "item_words", "width"]
     replacements = F.filter(F.arrays_zip("item_slots", "slots"), lambda values: values["slots"] != 0)
+    literals = F.transform("item_slots", lambda value, at: F.when(value == 0, F.col("item_place") + at))
     alignments = (
         join_evenly(found, items, "key", "verbatim", "width")
         .groupBy(*pair, "verbatim", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(
             F.collect_set("item_place").alias("places"),
             F.array_distinct(F.flatten(F.collect_set(replacements))).alias("replacements"),
+            F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact(literals))))).alias("literals"),
         )
+        .where(F.col("verbatim") | (2 * F.col("literals") >= F.col("width")))
     )
     distinct_values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("item_slots", "slots")))
     return (

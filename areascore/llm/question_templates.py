@@ -27,8 +27,8 @@ def text_windows(
     """Turn each row's ``text`` into its wanted windows; they get the row's other columns and ``WINDOW_COLUMNS``.
 
     Each window comes in two forms. The template form hashes placeholders and lists the values in ``slots``, with 0 for
-    a literal word; it is left out if most of it is placeholders, as it would then fit any list of figures or names.
-    The verbatim form hashes the words themselves, and still matches when a change of case has hidden the names.
+    a literal word. The verbatim form hashes the words themselves, and still matches when a change of case has hidden
+    the names.
     """
     listed = pa.array(_words(Characters.of(pa.array(list(_LISTED_TYPES)))).hashes)
     for batch in batches:
@@ -37,14 +37,12 @@ def text_windows(
             words = _words(characters)
             types = _slot_types(characters, words, listed)
             is_slot = types != _LITERAL
-            slots_before, totals = offsets_of(is_slot), np.bincount(words.owners)
+            totals = np.bincount(words.owners)
             forms = {False: np.where(is_slot, types, words.hashes), True: ~words.hashes}
             for width in widths:
                 for verbatim, tokens in forms.items():
                     first, keys = windows(tokens, words.owners, width)
                     kept = np.flatnonzero(is_wanted(keys))
-                    if not verbatim:
-                        kept = kept[2 * (slots_before[first[kept] + width] - slots_before[first[kept]]) <= width]
                     first, owners = first[kept], words.owners[first[kept]]
                     slot_count = 0 if verbatim else width
                     covered = (first[:, None] + np.arange(slot_count)).ravel()

@@ -57,6 +57,16 @@ def test_coverage_and_number_of_items(flagged):
     assert (part["matched_items"], part["coverage"]) == (2, 13 / 60)
 
 
+def test_questions_dense_in_values_are_found_but_bare_figures_only_verbatim(spark):
+    race = "{} drives {} km in {} hours and {} drives {} km in {} hours. Who is faster?"
+    figures, other_figures = (" ".join(map(str, range(first, first + 15))) for first in (1, 101))
+    items = table(spark, "item_id bigint, text string", [(1, race.format("Tom", 60, 2, "Ann", 90, 3)), (2, figures)])
+    texts = [race.format("Eva", 75, 4, name, 120, 5) for name in ("Omar", "Eva")] + [figures, other_figures]
+    flagged = flag_contamination(documents(spark, enumerate(texts)), items)
+
+    assert tuples(flagged, "doc_id", "item_id", "coverage") == [(0, 1, 1), (1, None, 0), (2, 2, 1), (3, None, 0)]
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark, benchmark):
     rows = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (None, ITEM), (None, "a"), (None, "a")]
     docs = documents(spark, rows)
