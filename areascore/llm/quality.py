@@ -45,8 +45,8 @@ def train_quality_model(
     """Learn from the whole texts of at most ``max_examples`` rated documents; ``ratings`` has ``doc_id`` and ``grade``.
 
     A document with several ratings takes the lowest. Ratings with a null or without a document are skipped, and a null
-    text is an empty one. The model keeps the ``max_features`` features that say most about the grade, and fewer if
-    there are few examples. With one grade or none to learn from, it gives every text that grade, or grade 0.
+    text is an empty one. The model keeps the ``max_features`` features that say most about the grade, or all if the
+    examples have fewer. With one grade or none to learn from, it gives every text that grade, or grade 0.
     """
     grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
     chosen = bounded_sample(materialize(grades.join(docs.select("doc_id"), "doc_id", "left_semi")), max_examples)
@@ -65,7 +65,7 @@ def train_quality_model(
     lists = sample["features"].combine_chunks()
     rows, columns = owners_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
     present = Presence(rows, columns, (len(ranks), 1 << _HASH_BITS))
-    features, scales, present = _screen(present, ranks, min(max_features, 20 + len(ranks) // 10))
+    features, scales, present = _screen(present, ranks, max_features)
     weights, thresholds = _fit(present, scales, ranks)
     return QualityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), features, weights)
 
@@ -135,7 +135,8 @@ def _screen(present: Presence, ranks: np.ndarray, limit: int) -> tuple[np.ndarra
     counts = present.column_sums(np.ones(len(ranks)))
     departures = np.abs(present.column_sums((ranks - ranks.mean()) / ranks.std()))
     spreads = counts * (1 - counts / len(ranks)) + _PRIOR_TEXTS
-    features = np.argsort(-departures / np.sqrt(spreads), kind="stable")[:limit]
+    seen = np.flatnonzero(counts)
+    features = seen[np.argsort(-(departures / np.sqrt(spreads))[seen], kind="stable")[:limit]]
     numbers = np.full(present.shape[1], -1, np.int32)
     numbers[features] = np.arange(len(features))
     columns = numbers[present.columns]

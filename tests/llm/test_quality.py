@@ -55,6 +55,16 @@ def test_an_unseen_form_of_a_telling_word_is_recognised_by_its_stem(spark):
     assert tuples(graded, "doc_id", "keep") == [(at, at % 2 == 0) for at in range(200, 240)]
 
 
+def test_only_max_features_bounds_the_words_that_are_learned(spark):
+    words = VOCABULARY[::100]
+    docs = documents(spark, [(at, words[at % 100]) for at in range(400)])
+    ratings = table(spark, RATINGS, [(at, at % 2) for at in range(400)])
+    graded = grade_documents(documents(spark, enumerate(words)), train_quality_model(docs, ratings), min_grade=1)
+
+    assert tuples(graded, "doc_id", "keep") == [(at, at % 2 == 1) for at in range(100)]
+    assert len(train_quality_model(docs, ratings, max_features=150).features) == 150
+
+
 def test_texts_that_say_nothing_give_the_shares_of_the_grades(spark):
     docs = documents(spark, [(at, "the same") for at in range(10)])
     model = train_quality_model(docs, table(spark, RATINGS, enumerate([0] * 2 + [1] * 3 + [2] * 5)))
