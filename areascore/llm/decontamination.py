@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.scratch import materialize
-from areascore.llm.hot_keys import join_evenly
 from areascore.llm.question_templates import WINDOW_COLUMNS, text_windows
-from areascore.llm.tables import DOCUMENT_KEY, keyed, use_small_batches, with_findings
+from areascore.llm.tables import DOCUMENT_KEY, keyed, small_batches, with_findings
 
 # The filter that tasks receive has at most 2 ** _MAX_FILTER_BITS cells of 8 bytes, however large the benchmark is.
 _MAX_FILTER_BITS = 22
@@ -47,7 +47,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     ``coverage`` is the share of the item's words that were found, and ``reparameterised`` tells that some of them were
     found only as a template. Case, punctuation and white space are ignored.
     """
-    use_small_batches(docs.sparkSession)
     items = materialize(_item_windows(benchmark, rules))
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     texts = keyed(docs, F.col("text").cast("string"))
@@ -69,7 +68,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
         .where(F.col("verbatim") | (2 * F.col("literals") >= F.col("width")))
     )
     distinct_values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("item_slots", "slots")))
-    return (
+    matches = (
         alignments.where(distinct_values >= rules.min_consistency * F.size("replacements"))
         .select(*pair, "verbatim", F.explode("places").alias("place"))
         .groupBy(*pair)
@@ -85,6 +84,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
             (F.col("verbatim_words") < F.col("words")).alias("reparameterised"),
         )
     )
+    with small_batches(docs.sparkSession):
+        return materialize(matches)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

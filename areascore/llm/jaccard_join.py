@@ -16,13 +16,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.scratch import materialize
 from areascore.llm.bucket_comparison import compare_buckets
 from areascore.llm.components import merge_groups
-from areascore.llm.hot_keys import join_evenly
 from areascore.llm.join_rules import JoinRules
 from areascore.llm.shingles import SKETCH_TOKENS, SUMMARY_TYPE, TOKEN_BYTES, summarise
-from areascore.llm.tables import keyed, lookup, use_small_batches
+from areascore.llm.tables import keyed, lookup, small_batches
 from areascore.llm.text import map_texts
 
 _PLANNED_DEPTH = 4
@@ -37,15 +37,16 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     them; should their texts differ, the one with the greatest hash stands. Rows with a null id take no part. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    use_small_batches(docs.sparkSession)
-    documents = materialize(_summaries(docs, rules))
+    with small_batches(docs.sparkSession):
+        documents = materialize(_summaries(docs, rules))
     sets = materialize(
         documents.groupBy("fingerprint", "shingles", "sketch").agg(
             F.min("doc_id").alias("node"), F.count("*").alias("copies")
         )
     )
     members = materialize(_chosen_buckets(sets, rules).join(sets.select("node", "shingles", "copies"), "node"))
-    found = materialize(compare_buckets(members, materialize(_texts_of(docs, members)), rules))
+    with small_batches(docs.sparkSession):
+        found = materialize(compare_buckets(members, materialize(_texts_of(docs, members)), rules))
 
     groups = materialize(merge_groups(found.select("node", "group")))
     classes = join_evenly(groups, materialize(groups.groupBy("group").agg(F.min("node").alias("class_id"))), "group")

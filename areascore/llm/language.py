@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.summaries import collect_small
-from areascore.llm.tables import use_small_batches
+from areascore.llm.tables import small_batches
 from areascore.llm.text import LOWER, MARK, Characters, map_texts, mix, owners_of, slices
 
 UNDETERMINED = "und"
@@ -67,7 +67,6 @@ def learn_languages(labelled: DataFrame, dimensions: int = 2048) -> LanguageProf
     """
     if dimensions < 192 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and at least 192")
-    use_small_batches(labelled.sparkSession)
     weights = (
         labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         .dropna()
@@ -82,7 +81,8 @@ def learn_languages(labelled: DataFrame, dimensions: int = 2048) -> LanguageProf
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"])
     )
-    learned = dict(sorted(collect_small(prototypes, "languages")))
+    with small_batches(labelled.sparkSession):
+        learned = dict(sorted(collect_small(prototypes, "languages")))
     return LanguageProfiles(tuple(learned), _unit(np.array(list(learned.values())).reshape(-1, dimensions)))
 
 

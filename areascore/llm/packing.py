@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_small, local_table
 from areascore.llm.cutting_stock import Pattern, plan_patterns
-from areascore.llm.tables import lookup, use_small_batches
+from areascore.llm.tables import lookup, small_batches
 from areascore.llm.text import offsets_of, owners_of, slices
 from areascore.llm.tokenizing import ID_TYPE, Encoder, binary_array
 
@@ -46,11 +46,11 @@ def pack_documents(
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine; it is sent to the executors.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select("doc_id", F.col("text").cast("string"))
     cut = partial(_cut_into_pieces, definition=definition, capacity=capacity, end_id=end_id)
-    pieces = materialize(texts.mapInArrow(cut, f"{texts.drop('text').schema.toDDL()}, {_PIECES}"), compression="zstd")
+    with small_batches(spark):
+        pieces = materialize(texts.mapInArrow(cut, f"{texts.drop('text').schema.toDDL()}, {_PIECES}"), "zstd")
 
     through = F.sum("count").over(Window.partitionBy("length").orderBy("task"))
     counts = lookup(pieces.groupBy("length", "task").count().withColumn("before", through - F.col("count")))

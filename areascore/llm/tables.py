@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,27 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_fits(materialize(rows))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a few megabytes at a time, unless the session has made its own choice.
+def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """Drop rows with a null id, and keep the greatest row of each other. Only rows that share an id are shuffled."""
+    known = rows.where(F.col(id_column).isNotNull())
+    repeated = lookup(known.groupBy(id_column).count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return known
+    greatest = known.join(repeated, id_column, "left_semi").groupBy(id_column).agg(F.max(F.struct("*")).alias("row"))
+    return known.join(repeated, id_column, "left_anti").unionByName(greatest.select("row.*"))
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send texts to Python a few megabytes at a time, unless the session has made its own choice.
 
     By default a batch of documents has tens of megabytes, and both the JVM and the worker keep buffers of that size.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+    with ExitStack() as afterwards:
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+            afterwards.callback(spark.conf.unset, _BATCH_BYTES_SETTING)
+        yield
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
