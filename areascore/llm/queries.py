@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
 from areascore.llm.decontamination import flag_contamination
+from areascore.llm.embedding_dedup import embedding_components
 from areascore.llm.exact_search import build_index, quantise, top_k
 from areascore.llm.example_pages import example_pages
 from areascore.llm.html_extraction import extract_main_text, train_block_tree
 from areascore.llm.jaccard_join import similarity_classes
 from areascore.llm.language import learn_languages
+from areascore.llm.lexical_search import search_documents
 from areascore.llm.license_model import built_in_notices, train_license_model
 from areascore.llm.license_scan import scan_licenses
 from areascore.llm.line_templates import drop_recurring_lines
 from areascore.llm.packing import pack_documents
 from areascore.llm.quality import grade_documents, train_quality_model
 from areascore.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
+from areascore.llm.whitening import fit_whitening, identity_error, integer_vectors, whiten
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 URL_RULES = (
@@ -45,6 +48,60 @@ FROM scored
 QUALIFY rank <= 10
 """
 
+# What ``embedding_near_dedup`` returns if it finds every link, by brute force in DuckDB SQL.
+COSINE_COMPONENTS_SQL = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS partner
+    FROM vectors a JOIN vectors b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.98
+), reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (vec_id) WHERE origin < partner
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
+# What ``ranked_lexical_search`` returns, by one join in DuckDB SQL.
+TOP_BM25_SCORES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS MATERIALIZED (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE is_document GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS size, sum(tf) AS total_length FROM postings
+), scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * length * size) // total_length)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE NOT is_document) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by ``URL_RULES`` where one fits, and else by trees learned from seed labels."""
@@ -103,6 +160,33 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings along the four leading components of the distinct ones; a row per vector and component."""
+    vectors = materialize(integer_vectors(read_table(spark, data_dir, "embeddings")))
+    distinct = materialize(vectors.select("vector").distinct())
+    model = fit_whitening(distinct, components=4)
+    spread = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return spread.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("at")].alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of a label whose cosine is at least 0.98, and keep the first of each component."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents with the highest BM25 score for each benchmark item."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<name>.parquet`` in the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -17,6 +17,7 @@ VOCABULARY = ["".join(parts) for parts in itertools.product("ba de ki lo mu na p
 CLASHING = """
     row text_key line line_no lines leaf tokens dropped summary node group class_id links stays key place words slots
     best start length ids task score accepted host path rule suffix blocked flat blocks vector rank family document
+    term tf bundle shard weight fingerprint copies keys tile core count deviation whitened
 """.split()
 
 
