@@ -62,6 +62,11 @@ class SharedPath:
         if not filesystem.rename(path, target.resolve()[1]):
             raise OSError(f"Could not rename {self.uri} to {target.uri}")
 
+    def qualified(self) -> str:
+        """Spell the path in full, with its scheme, so that it means the same from any working directory."""
+        filesystem, path = self.resolve()
+        return filesystem.makeQualified(path).toString()
+
     def resolve(self) -> tuple[Any, Any]:
         """Return the Hadoop ``FileSystem`` and ``Path`` behind this path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)

@@ -35,11 +35,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute the rows now, write them to scratch and return a scan of what was written."""
+def materialize(rows: DataFrame, compression: str | None = None, rows_per_file: int = 0) -> DataFrame:
+    """Compute the rows now, write them to scratch and return a scan of them. Set ``rows_per_file`` for large rows."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder, compression=compression)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

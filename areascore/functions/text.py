@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
 
 NULL_TEXT = "NA"
+# How snapshots spell numbers that are not finite.
+NOT_FINITE_TEXTS = ("Inf", "-Inf", "NaN")
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'

@@ -7,9 +7,7 @@ the cluster, however large one archive is, and does the splitting, typing and ch
 from __future__ import annotations
 
 import io
-import lzma
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,54 +19,42 @@ from areascore import schemas
 from areascore.distributed.joins import last_per_key
 from areascore.distributed.ordering import number_rows
 from areascore.distributed.tasks import ship_with_tasks, task_count
-from areascore.functions.text import NULL_TEXT, read_as, split_fields, unquote
+from areascore.functions.text import NOT_FINITE_TEXTS, NULL_TEXT, read_as, split_fields, unquote
 from areascore.operators.selection import with_finite_values
+from areascore.sources.chunks import DAMAGE, MEMBER_CHUNKS, csv_members, damage_mark, member_chunks, streamed_chunks
 from areascore.vocabulary import CELL
 
 ship_with_tasks(__name__)
 
-CHUNK_BYTES = 1024 * 1024
-
 _ORIGIN = ("archive_id", "member_no", "line_no")
 _COLUMNS = schemas.columns_of(schemas.PANEL)
-# How snapshots spell numbers that are not finite.
-_NOT_FINITE = ("Inf", "-Inf", "NaN")
-
-_CHUNKS = "archive_id bigint, member_no bigint, header string, first_line_no bigint, text binary"
-_CHUNK_TYPES = {
-    "archive_id": pa.int64(),
-    "member_no": pa.int64(),
-    "header": pa.string(),
-    "first_line_no": pa.int64(),
-    "text": pa.binary(),
-}
-# What the ZIP reader and its codecs raise on cut-off, edited or encrypted input.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of ZIP files as a table of archives. A file that was modified later gets a higher id."""
+    """List a folder's ZIP files by ``archive_id`` and ``path``. A file that was modified later gets a higher id."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     ids = number_rows(files.select("path", "modificationTime"), [], ["modificationTime", "path"])
-    return files.join(ids, "path").select(
-        F.col("position").alias("archive_id"), F.substring_index("path", "/", -1).alias("file_name"), "content"
-    )
+    return ids.select(F.col("position").alias("archive_id"), "path")
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Give one typed row per data line of every CSV member, and one row per archive that cannot be unpacked.
 
-    ``reason`` is null for a good line. Otherwise it says what is wrong, and ``line`` holds the text.
+    An archive comes with its ``content``, or with the ``path`` of a file of any size. ``reason`` is null for a good
+    line. Otherwise it says what is wrong, and ``line`` holds the text.
     """
-    chunks = archives.select("archive_id", "content").mapInArrow(_unpack, _CHUNKS)
-    lines = _split_lines(chunks.repartition(task_count(archives.sparkSession)))
+    if "content" in archives.columns:
+        unpacked = archives.select("archive_id", "content").mapInArrow(_unpack, MEMBER_CHUNKS)
+        lines = _split_lines(unpacked.repartition(task_count(archives.sparkSession)))
+    else:
+        lines = _split_lines(streamed_chunks(archives))
     texts = F.transform(split_fields(F.col("line")), lambda field: F.when(field != NULL_TEXT, unquote(field)))
 
     typed, unreadable = {}, F.lit(False)
     for at, column in enumerate(StructType.fromDDL(schemas.PANEL)):
         text = F.get("texts", F.col("layout")[at])
         if isinstance(column.dataType, DoubleType):
-            text = F.when(~text.isin(*_NOT_FINITE), text)
+            text = F.when(~text.isin(*NOT_FINITE_TEXTS), text)
         typed[column.name] = read_as(text, column.dataType)
         if not isinstance(column.dataType, StringType):
             unreadable |= text.isNotNull() & F.col(column.name).isNull()
@@ -95,8 +81,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "line")
 
 
-def _split_lines(chunks: DataFrame) -> DataFrame:
-    lines = chunks.withColumn("layout", _layout(F.col("header"))).select(
+def _split_lines(unpacked: DataFrame) -> DataFrame:
+    lines = unpacked.withColumn("layout", _layout(F.col("header"))).select(
         "archive_id",
         "member_no",
         "layout",
@@ -105,13 +91,9 @@ def _split_lines(chunks: DataFrame) -> DataFrame:
     )
     # Splitting on single bytes and decoding afterwards confines a bad byte to its own line.
     line = F.encode("bytes", "ISO-8859-1").cast("string")
-    return lines.where(~F.col("bytes").eqNullSafe("")).select(
-        "archive_id",
-        "member_no",
-        (F.col("first_line_no") + F.col("offset")).alias("line_no"),
-        "layout",
-        line.alias("line"),
-    )
+    line_no = F.col("first_line_no") + F.col("offset")
+    data = lines.where(~F.col("bytes").eqNullSafe("") & ~line_no.eqNullSafe(1))
+    return data.select("archive_id", "member_no", line_no.alias("line_no"), "layout", line.alias("line"))
 
 
 def _layout(header: Column) -> Column:
@@ -121,30 +103,23 @@ def _layout(header: Column) -> Column:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(_CHUNK_TYPES)
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            for chunk in _chunks(content.as_py()):
-                yield pa.RecordBatch.from_pylist([{"archive_id": archive_id.as_py(), **chunk}], schema)
+            yield from _unpack_one(archive_id.as_py(), content.as_py())
 
 
-def _chunks(content: bytes) -> Iterator[dict]:
-    """Yield an archive's CSV members in chunks of whole lines, or one empty chunk if it is damaged."""
+def _unpack_one(archive_id: int, content: bytes) -> Iterator[pa.RecordBatch]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [member for member in archive.infolist() if member.filename.endswith(".csv")]
+        members = csv_members(archive)
         # A checksum is known only at a member's end, so read everything once before trusting any of it.
         for member in members:
             with archive.open(member) as stream:
-                while stream.read(CHUNK_BYTES):
+                for _ in member_chunks(stream, archive_id, 0):
                     pass
-    except _DAMAGE:
-        yield {}
+    except DAMAGE:
+        yield damage_mark(archive_id)
         return
     for member_no, member in enumerate(members, start=1):
         with archive.open(member) as stream:
-            header = stream.readline().decode("utf-8-sig", errors="replace").rstrip("\r\n")
-            line_no = 2
-            while text := stream.read(CHUNK_BYTES) + stream.readline():
-                yield {"member_no": member_no, "header": header, "first_line_no": line_no, "text": text}
-                line_no += text.count(b"\n")
+            yield from member_chunks(stream, archive_id, member_no)

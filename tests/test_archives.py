@@ -16,7 +16,7 @@ from areascore import schemas
 from areascore.operators.editions import diff_latest_runs
 from areascore.plans.archives import rescore_archives, restore_archives
 from areascore.queries import ingestion
-from areascore.sources import archives
+from areascore.sources import archives, chunks
 from areascore.sources.inputs import Inputs
 from areascore.vocabulary import CELL, SCORE_GROUP
 from tests.building import lookup, table
@@ -123,7 +123,7 @@ def test_fields_are_typed_by_header_name_and_text_is_kept(spark, store):
 
 
 def test_damage_is_quarantined_and_spares_the_rest(spark, store, monkeypatch):
-    monkeypatch.setattr(archives, "CHUNK_BYTES", 100)
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 100)
     bad = ['"A";NA;"2018";"Al', record(2, "1") + ";x", record(3, "1.5"), record(4, "1", day="2020-02-30")]
     mixed = zipped({"a.csv": [HEADER, *bad, record(5, "1", name='"\udcff"'), record(6, "1")]})
     whole = zipped({"a.csv": [HEADER, record(7, "1")], "b.csv": [HEADER, record(8, "1234")]})
