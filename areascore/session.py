@@ -11,6 +11,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.python.filterPushdown.enabled": "true",
     # A stream runs the same plans in every batch, and they need more than the default 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
