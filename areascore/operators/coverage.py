@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import restrict
-from areascore.distributed.summaries import broadcast_if_small, compute_once
+from areascore.distributed.summaries import broadcast_if_small, collect_small, compute_once
 from areascore.functions.areas import is_area_number
 from areascore.functions.numbers import finite
 from areascore.operators.catalog import catalogued_ids, indicators
@@ -81,7 +81,7 @@ def empty_indicators(observations: DataFrame, catalog: DataFrame, rules: Rules =
     counted = indicators(catalog).join(counts, "kpi", "left")
     judged = counted.select("kpi", "kpi_text", reason.alias("reason"), "raw_rows")
     empty = compute_once(judged.dropna(subset="reason").fillna({"raw_rows": 0}))
-    return empty.withColumn("empty_total", F.lit(empty.count()).cast("bigint"))
+    return empty.withColumn("empty_total", F.lit(len(collect_small(empty, "indicators"))).cast("bigint"))
 
 
 def completeness(cells: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Equal-weight indices up the subject tree: scores, aspects, themes, pillars, overall.
 
 Each level is the mean of the children that are present, so an aspect weighs the same however many indicators it
-has. The first step shuffles by area, gender and year, and every later one reuses that partitioning.
+has. The first step shuffles by area, gender and year, and every later one reuses that partitioning. Scores that
+were stored in such buckets need no shuffle at all.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from areascore.vocabulary import AREA, AREA_YEAR, ASPECT, PILLAR, THEME
 
 def indexable(scores: DataFrame, unit: Sequence[str] = AREA_YEAR) -> DataFrame:
     """Keep the scores that have a value and a place in the subject tree, partitioned by ``unit``."""
-    return scores.dropna(subset=["standard_value", *ASPECT]).repartition(*unit)
+    return _placed(scores).repartition(*unit)
 
 
-def aspect_index(scores: DataFrame) -> DataFrame:
-    """Average scores per area, gender, year and aspect."""
+def aspect_index(scores: DataFrame, *, is_bucketed: bool = False) -> DataFrame:
+    """Average scores per area, gender, year and aspect. ``is_bucketed`` says that they lie by the first three."""
     return (
-        indexable(scores)
+        (_placed(scores) if is_bucketed else indexable(scores))
         .groupBy(*AREA_YEAR, *ASPECT)
         .agg(F.avg("standard_value").alias("index_value"), F.count("*").alias("indicators"))
     )
@@ -67,9 +68,9 @@ def overall_index(pillars: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(scores: DataFrame) -> DataFrame:
+def roll_up(scores: DataFrame, *, is_bucketed: bool = False) -> DataFrame:
     """Go all the way from scores to the overall index."""
-    return overall_index(pillar_index(theme_index(aspect_index(scores))))
+    return overall_index(pillar_index(theme_index(aspect_index(scores, is_bucketed=is_bucketed))))
 
 
 def overall_of_each(scores: DataFrame, variants: Sequence[str]) -> DataFrame:
@@ -116,3 +117,7 @@ def contributions(scores: DataFrame) -> DataFrame:
     """Give each score's effective ``weight`` in its area's overall index, and the ``points`` that it adds."""
     points = (F.col("weight") * F.col("standard_value")).alias("points")
     return with_weights(indexable(scores)).select(*AREA_YEAR, "kpi", "weight", points)
+
+
+def _placed(scores: DataFrame) -> DataFrame:
+    return scores.dropna(subset=["standard_value", *ASPECT])

@@ -5,14 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from areascore.sources.published import Store
 
 logger = logging.getLogger(__name__)
 
 
-def report_findings(store: Store, name: str, findings: DataFrame) -> None:
-    """Publish a list of findings, even an empty one so that no stale list remains, and log how many there are."""
-    table = store.table(name).replace(findings)
-    if count := table.read().count():
+def report_findings(store: Store, name: str, findings: DataFrame, *, are_possible: bool = True) -> None:
+    """Publish a list of findings, even an empty one so that no stale list remains, and log how many there are.
+
+    They are counted while they are written. If the caller knows that there are none, they are not even looked for.
+    """
+    table = store.table(name)
+    if not are_possible:
+        table.clear(findings.schema)
+    elif count := table.replace(findings, metrics={"rows": F.count("*")}).current().metrics["rows"]:
         logger.warning("%s: %d, listed in %s", name.replace("_", " "), count, table.location)

@@ -15,20 +15,21 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from areascore.distributed.files import SharedPath
 from areascore.distributed.joins import is_among, join_on
 from areascore.distributed.summaries import broadcast_if_fits, collect_small, local_table
+from areascore.sources.buckets import Buckets
 
 logger = logging.getLogger(__name__)
 
@@ -38,13 +39,15 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """One published state: its folders, relative to ``data``, and a stamp of what it was computed from."""
+    """One published state: its folders under ``data``, a stamp of its inputs, and what was observed in writing it."""
 
     number: int
     folders: list[str]
     schema: dict | None = None
     partition_by: Sequence[str] = ()
     stamp: str | None = None
+    buckets: Sequence | None = None
+    metrics: dict = field(default_factory=dict)
 
 
 class Publication:
@@ -121,17 +124,43 @@ class PublishedTable(Publication):
         return self
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None, *, is_sorted: bool = False
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        stamp: str | None = None,
+        *,
+        is_sorted: bool = False,
+        buckets: Buckets | None = None,
+        metrics: Mapping[str, Column] | None = None,
     ) -> PublishedTable:
         """Publish ``rows`` as the whole table. A text column that partitions the table must not be null.
 
         The files keep the rows' order if there is no ``partition_by``, or if they are sorted by those columns first.
+        A table without partitions can have ``buckets``, which its readers then get for free. ``metrics`` are aggregates
+        over all rows; the writing tasks compute them in passing, and the version keeps their values.
         """
-        number = self._next_number()
-        folders = self._write(rows if is_sorted else _gathered(rows, partition_by), partition_by)
-        self._commit(Version(number, folders, rows.schema.jsonValue(), partition_by, stamp))
+        if buckets and partition_by:
+            raise ValueError("A table has either partitions or buckets")
+        number, observation = self._next_number(), Observation()
+        laid_out = rows if is_sorted else _gathered(rows, partition_by)
+        if metrics:
+            # Above the last shuffle, a task that has to be run again still counts only once.
+            laid_out = laid_out.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+        folders = self._write(laid_out, partition_by, buckets)
+        observed = observation.get if metrics else {}
+        self._commit(Version(number, folders, rows.schema.jsonValue(), partition_by, stamp, buckets, observed))
         return self
 
+    def clear(self, schema: StructType) -> PublishedTable:
+        """Publish an empty version, which takes no job."""
+        self._commit(Version(self._next_number(), [], schema.jsonValue()))
+        return self
+
+    def buckets(self) -> Buckets | None:
+        """Give the buckets that the current version was written in, if any."""
+        noted = self.current().buckets
+        return Buckets(*noted) if noted else None
+
     def replace_matching(self, keys: DataFrame, rows: DataFrame, stamp: str | None = None) -> PublishedTable:
         """Remove the rows that match a row of ``keys`` in all its columns and add ``rows``, in one step.
 
@@ -154,15 +183,20 @@ class PublishedTable(Publication):
         self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by, stamp))
         return self
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], buckets: Buckets | None = None) -> list[str]:
         folders = [uuid.uuid4().hex]
-        rows.write.partitionBy(*partition_by).parquet((self._data / folders[0]).uri)
+        if buckets:
+            buckets.write(rows, self._data / folders[0])
+        else:
+            rows.write.partitionBy(*partition_by).parquet((self._data / folders[0]).uri)
         for _ in partition_by:
             folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
         return folders
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        if version.buckets:
+            return Buckets(*version.buckets).read(self._data / folders[0], schema)
         live = set(map(_write_of, version.folders))
         self._opened = {write: opened for write, opened in self._opened.items() if write in live}
 
