@@ -12,8 +12,8 @@ from areascore.vocabulary import DEFAULT_RULES, NATION_ID, Rules
 
 
 def is_area_number(code: Column) -> Column:
-    """Tell whether a code is a number in ASCII digits, unlike that of a comparison group."""
-    return code.rlike(r"\A0*[0-9]{1,18}\z")
+    """Tell whether a code is a 64-bit number in ASCII digits, unlike that of a comparison group."""
+    return code.rlike(r"\A[0-9]+\z") & (code.isNull() | code.try_cast("bigint").isNotNull())
 
 
 def area_number(code: Column) -> Column:

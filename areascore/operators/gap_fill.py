@@ -2,19 +2,21 @@
 
 There are two policies. ``fill_reported_gaps``, which the published index uses, fills only cells that the source
 sent without a value, plus the nation. ``fill_all_gaps`` also fills absent cells and counties. Neither builds the
-dense grid: the rows are shuffled once, into county blocks.
+dense grid: the rows are shuffled once, into county blocks. Groups that a caller states can be of any size, so their
+means are aggregated and joined back instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.joins import join_on
 from areascore.distributed.scratch import materialize
-from areascore.distributed.summaries import compute_once, try_broadcast
+from areascore.distributed.summaries import broadcast_if_fits, compute_once, try_broadcast
 from areascore.functions.areas import has_level, is_nation, region_group
 from areascore.functions.arrays import array_mean, look_up
 from areascore.functions.numbers import bounded_mean
@@ -38,7 +40,12 @@ def county_blocks(cells: DataFrame, slice_key: Sequence[str] = SLICE) -> DataFra
 
 
 def fill_reported_gaps(
-    cells: DataFrame, rules: Rules = DEFAULT_RULES, *, slice_key: Sequence[str] = SLICE, with_names: bool = True
+    cells: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    slice_key: Sequence[str] = SLICE,
+    with_names: bool = True,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Give each distinct cell once, filled where the default policy allows, and a national cell in every slice.
 
@@ -46,18 +53,13 @@ def fill_reported_gaps(
     takes the mean of all the slice's observed values. Counties are never filled, and a filled value never enters
     a mean. Cells without a donor keep their null. ``observed`` tells whether the value came from the source, and
     ``reported`` whether the row did.
+
+    An area that is among the stored and resolved ``parents`` belongs to its parent's group, whatever its name and code.
     """
     names = ["municipality"] if with_names else []
     located = with_region_group(cells, rules).select(*slice_key, "region_group", *AREA, "value", *names)
-    county_mean = array_mean(F.array_compact("members.value")).alias("county_mean")
-    members = county_blocks(located, slice_key).select("*", county_mean).select("*", F.inline("members"))
-    filled = members.withColumns(
-        {
-            "value": F.coalesce("value", F.when(has_level(MUNICIPALITY) & ~is_nation(), F.col("county_mean"))),
-            "observed": F.col("value").isNotNull(),
-        }
-    )
-    sent = materialize(filled.drop("members", "county_mean")).withColumn("reported", F.lit(True))
+    filled = _fill_in_blocks(located, slice_key) if parents is None else _fill_by_parents(located, parents, slice_key)
+    sent = filled.withColumn("reported", F.lit(True))
     return sent.where(~is_nation()).unionByName(compute_once(_national_cells(sent, rules, slice_key)))
 
 
@@ -99,6 +101,41 @@ def fill_all_gaps(cells: DataFrame, areas: DataFrame) -> DataFrame:
     return local if nation is None else local.unionByName(compute_once(_national_means(local, nation)))
 
 
+def _is_fillable() -> Column:
+    return has_level(MUNICIPALITY) & ~is_nation()
+
+
+def _fill_in_blocks(located: DataFrame, slice_key: Sequence[str]) -> DataFrame:
+    county_mean = array_mean(F.array_compact("members.value")).alias("county_mean")
+    members = county_blocks(located, slice_key).select("*", county_mean).select("*", F.inline("members"))
+    filled = members.withColumns(
+        {
+            "value": F.coalesce("value", F.when(_is_fillable(), F.col("county_mean"))),
+            "observed": F.col("value").isNotNull(),
+        }
+    )
+    return materialize(filled.drop("members", "county_mean"))
+
+
+def _fill_by_parents(located: DataFrame, parents: DataFrame, slice_key: Sequence[str]) -> DataFrame:
+    """Fill groups of any size. Every task sums its share of a group, and only the gaps are joined with the means."""
+    regrouped = located.distinct().join(broadcast_if_fits(parents), "municipality_id", "left")
+    cells = materialize(
+        regrouped.withColumn("region_group", F.coalesce("parent_id", "region_group")).select(
+            *located.columns, F.col("value").isNotNull().alias("observed")
+        )
+    )
+    # Inside a struct, a null gender equals a null gender.
+    block = F.struct("region_group", *slice_key).alias("block")
+    is_gap = (~F.col("observed") & _is_fillable()).eqNullSafe(True)
+    means = cells.groupBy("region_group", *slice_key).agg(
+        bounded_mean(F.col("value")).alias("value"), F.bool_or(is_gap).alias("has_gap")
+    )
+    gaps = cells.where(is_gap).drop("value").select("*", block)
+    filled = join_evenly(gaps, materialize(means.where("has_gap").select(block, "value")), "block", how="left")
+    return cells.where(~is_gap).unionByName(materialize(filled.drop("block")))
+
+
 def _with_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
     if (few_areas := try_broadcast(areas)) is not None:
         return cells.join(few_areas, "municipality_id")

@@ -26,16 +26,18 @@ def build_panel(
     *,
     only: Column | None = None,
     with_names: bool = True,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Filter the observations, fill their gaps, attach coverage and catalog, take logarithms and stamp the date.
 
     Slices do not affect each other's values or scores. ``only``, a condition on the columns of
     ``describe_slices``, therefore gives those slices exactly as in the whole panel, without the work on the rest.
     Without ``with_names`` the panel lacks ``municipality``, which makes up a third of what is shuffled.
+    ``parents``, a stored result of ``resolve_parents``, overrides the county groups that names and codes suggest.
     """
     slices = describe_slices(observations, catalog, rules)
     chosen = slices if only is None else slices.where(only)
-    return panel_of_slices(observations, chosen, run_date, rules, with_names=with_names)
+    return panel_of_slices(observations, chosen, run_date, rules, with_names=with_names, parents=parents)
 
 
 def panel_of_slices(
@@ -45,6 +47,7 @@ def panel_of_slices(
     rules: Rules = DEFAULT_RULES,
     *,
     with_names: bool = True,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Build the panel for some or all rows of ``describe_slices``. Without a ``run_date`` it is dated today."""
     # Rows travel through the shuffle with a number in place of their slice and its descriptions.
@@ -52,8 +55,9 @@ def panel_of_slices(
     scanned = in_scope(prefilter(observations, slices.select(*SLICE)), rules)
     numbered = broadcast_if_small(slices)
     cells = join_on(scanned, numbered.select(*SLICE, "slice_id"), SLICE)
-    filled = fill_reported_gaps(cells, rules, slice_key=["slice_id"], with_names=with_names).dropna(subset="value")
-    described = filled.join(numbered, "slice_id").withColumns(
+    filled = fill_reported_gaps(cells, rules, slice_key=["slice_id"], with_names=with_names, parents=parents)
+    valued = filled.dropna(subset="value")
+    described = valued.join(numbered, "slice_id").withColumns(
         {
             **{name: F.when(F.col("reported"), F.col(name)) for name in COVERAGE},
             "value": logged_if_flagged(F.col("value"), F.col("log")),

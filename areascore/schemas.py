@@ -21,6 +21,7 @@ COUNTY_KEYS = (
     "source_lan_namn string"
 )
 MUNICIPALITY_KEYS = "kommun_kod_s string, kommun_namn string, lan_kod_s string, lan_namn string"
+AREA_PARENTS = "municipality_id bigint, parent_id bigint"
 CATALOG = (
     "line_no bigint, indikator_id string, indikator_namn string, aspekt string, tema string, del string, "
     "omvand_skala int, log int, sortering int, tillagd_datum date"

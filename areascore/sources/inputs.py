@@ -54,6 +54,7 @@ class Inputs:
         "snapshot_archives": schemas.ARCHIVES,
         "county_keys": schemas.COUNTY_KEYS,
         "municipality_keys": schemas.MUNICIPALITY_KEYS,
+        "area_parents": schemas.AREA_PARENTS,
         "indicator_catalog": schemas.CATALOG,
         "aspect_taxonomy": schemas.TAXONOMY,
         "start_files": schemas.START_FILES,
@@ -113,6 +114,11 @@ class Inputs:
         """Padded codes and names of the municipalities and their counties."""
         return self._read("municipality_keys")
 
+    @cached_property
+    def area_parents(self) -> DataFrame:
+        """The county, or other group, that each area belongs to."""
+        return self._read("area_parents")
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The hand-kept list of indicators."""
