@@ -12,6 +12,7 @@ from areascore.distributed.joins import with_key_count
 from areascore.distributed.ordering import number_rows
 from areascore.distributed.scratch import materialize
 from areascore.functions.areas import area_number, has_level, is_nation, names_a_county, region_group
+from areascore.functions.collation import alphabetically
 from areascore.functions.issues import explode_issues
 from areascore.vocabulary import AREA, COUNTY, DEFAULT_RULES, MUNICIPALITY, Rules
 
@@ -48,10 +49,18 @@ def listed_codes(municipality_keys: DataFrame) -> DataFrame:
     return municipality_keys.select(F.inline(F.array(*entries))).distinct()
 
 
-def area_code_lookup(municipality_keys: DataFrame) -> DataFrame:
+def area_code_lookup(municipality_keys: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Number the listed codes in text order, which puts each county just before its municipalities."""
     codes = listed_codes(municipality_keys)
-    return number_rows(codes, [], [F.asc_nulls_last(name) for name in codes.columns]).select("position", *codes.columns)
+    order = [alphabetically(name, rules) for name in codes.columns]
+    return number_rows(codes, [], order).select("position", *codes.columns)
+
+
+def name_register(areas: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Number a hierarchy's areas, but for the nation, by name in the edition's collation, and namesakes by code."""
+    listed = materialize(areas.where(~is_nation()))
+    numbered = number_rows(listed, [], [alphabetically("municipality", rules), "municipality_id"])
+    return numbered.select("position", "municipality", *AREA, "region_group")
 
 
 def area_labels(county_keys: DataFrame, municipality_keys: DataFrame) -> DataFrame:

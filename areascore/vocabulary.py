@@ -34,6 +34,9 @@ MEN = "M"
 HIGHER_IS_BETTER = 0
 LOWER_IS_BETTER = 1
 
+# The collation in which z is followed by å, ä and ö.
+SWEDISH = "sv"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -45,9 +48,11 @@ class Rules:
         lookback_years: The baseline year is this many data years back, counting the latest.
         county_markers: An area whose name contains one of these heads its own county group.
         county_divisor: Any other area's code, divided by this, gives its county group. It also bounds the
-            size of a group, which is what lets a group be held in one array or window.
+            size of such a group, which is what lets it be held in one array or window.
         nation_name: The name of national rows that have to be added.
         gender_labels: How the report spells each gender code.
+        collation: The Spark collation, such as ``SWEDISH``, by which reports and lists of names are sorted.
+            Without one they are sorted by code point.
     """
 
     first_year: int = 1990
@@ -58,6 +63,7 @@ class Rules:
     county_divisor: int = 100
     nation_name: str = "Riket"
     gender_labels: tuple[tuple[str, str], ...] = ((TOTAL, "Totalt"), (WOMEN, "Kvinnor"), (MEN, "Män"))
+    collation: str | None = None
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
