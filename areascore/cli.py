@@ -7,25 +7,39 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.distributed.files import SharedPath
+from areascore.distributed.summaries import MAX_ROWS
+from areascore.operators.geography import area_hierarchy
+from areascore.operators.parents import parents_in_keys
 from areascore.operators.scoring import score
+from areascore.operators.selection import usable, without_empty_indicators
 from areascore.plans import archives, incremental, index_run, ingest, ledger, live_fetch, next_edition, report, snapshot
+from areascore.plans.audit import indicator_counts
+from areascore.plans.snapshot_import import DamagedArchiveError, accepted_rows, import_snapshot, read_snapshot_file
 from areascore.queries.listing import all_queries
-from areascore.schemas import PANEL, MissingColumnsError, columns_of
+from areascore.schemas import MissingColumnsError, columns_of
 from areascore.session import cluster_session, local_session
 from areascore.sources.archives import read_archive_folder
 from areascore.sources.inputs import Inputs
 from areascore.sources.published import Store
 from areascore.sources.recording import Recording
-from areascore.sources.semicolon_csv import read_csv
 from areascore.streaming import monitors, refresh
 from areascore.streaming.feed import Feed
-from areascore.vocabulary import DEFAULT_RULES, Rules
+from areascore.vocabulary import DEFAULT_RULES, SWEDISH, Rules
+
+# What is wrong with the inputs or the surroundings, and is told in one line.
+_EXPLAINED = (
+    MissingColumnsError,
+    DamagedArchiveError,
+    live_fetch.NothingFetchedError,
+    FileNotFoundError,
+    FileExistsError,
+)
 
 
 @dataclass(frozen=True)
@@ -39,7 +53,22 @@ class Jobs:
 
     def snapshot(self) -> None:
         """Build the base snapshot from raw observations."""
-        snapshot.build_snapshot(self.inputs, self.store, self.options.run_date, self.rules)
+        run_date = self.options.run_date
+        snapshot.build_snapshot(self.inputs, self.store, run_date, self.rules, area_parents=self._parents())
+
+    def import_snapshot(self) -> None:
+        """Take over the base snapshot from one CSV or ZIP file of any size, and quarantine its bad records."""
+        import_snapshot(self.options.file, self.store)
+
+    def audit(self) -> None:
+        """Show the stored snapshot's rows per indicator, as they were counted while it was written."""
+        indicator_counts(self.store.table(snapshot.SNAPSHOT)).orderBy("kpi").show(MAX_ROWS, truncate=False)
+
+    def name_register(self) -> None:
+        """List the observed areas by name, in Swedish order unless another collation is named."""
+        cells = without_empty_indicators(usable(self.inputs.observations, self.inputs.catalog, self.rules))
+        rules = replace(self.rules, collation=self.rules.collation or SWEDISH)
+        report.export_name_register(area_hierarchy(cells, rules), self.store, rules)
 
     def fetch(self) -> None:
         """Fetch every catalogued indicator afresh and build the base snapshot, resuming a stopped run."""
@@ -57,7 +86,7 @@ class Jobs:
 
     def report_csv(self) -> None:
         """Export the stored report as semicolon CSV for a spreadsheet."""
-        report.export_report_csv(self.store)
+        report.export_report_csv(self.store, self.rules)
 
     def report_by_level(self) -> None:
         """Score the stored snapshot, and write one ISO-8859-1 CSV folder per area level."""
@@ -68,12 +97,12 @@ class Jobs:
         """Write a report for each edition in zipped or CSV snapshots."""
         inputs, folder = self.inputs, self.options.csv_folder
         keys = inputs.county_keys, inputs.municipality_keys
-        snapshots = read_csv(inputs.spark, [folder], PANEL) if folder else self._archives()
+        snapshots = accepted_rows(read_snapshot_file(inputs.spark, folder), self.store) if folder else self._archives()
         report.export_edition_reports(snapshots, self.store, *keys, self.options.edition, self.rules)
 
     def index(self) -> None:
         """Run every stage from raw observations to the overall index, resuming a stopped run."""
-        index_run.run_index(self.inputs, self.store, self.options.run_date, self.rules)
+        index_run.run_index(self.inputs, self.store, self.options.run_date, self.rules, self._parents())
 
     def land(self) -> None:
         """Store the usable observations and quarantine the rest."""
@@ -143,6 +172,11 @@ class Jobs:
     def _source(self) -> int | None:
         return self.inputs.fingerprint("observations")
 
+    def _parents(self) -> DataFrame | None:
+        if self.options.parents == "keys":
+            return parents_in_keys(self.inputs.county_keys, self.inputs.municipality_keys)
+        return self.inputs.area_parents if self.options.parents else None
+
     def _archives(self) -> DataFrame:
         folder = self.options.zip_folder
         return read_archive_folder(self.store.spark, folder) if folder else self.inputs.archives
@@ -169,13 +203,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if options.command == "query":
             _run_query(spark, options)
         else:
-            rules = Rules(first_year=options.first_year, last_year=options.last_year)
+            rules = Rules(first_year=options.first_year, last_year=options.last_year, collation=options.collation)
             headers: dict[str, dict[str, str]] = {}
             for table, column, header in options.header:
                 headers.setdefault(table, {})[column] = header
             inputs = Inputs(spark, options.data, headers, **dict(options.table))
             options.job(Jobs(inputs, Store(spark, options.store), rules, options))
-    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
+    except _EXPLAINED as error:
         print(f"areascore: {error}", file=sys.stderr)
         return 1
     return 0
@@ -212,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[[Jobs], None]) -> None:
-    command.set_defaults(job=job)
+    command.set_defaults(job=job, collation=None)
     option = command.add_argument
     option("--store", required=True, help="the folder in which results are published")
     option("--table", action="append", default=[], type=_table, metavar="NAME=LOCATION", help="read a table elsewhere")
@@ -221,6 +255,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[[Jobs], Non
     option("--last-year", type=int, default=DEFAULT_RULES.last_year, help="default: %(default)s")
     if job in (Jobs.snapshot, Jobs.fetch, Jobs.index, Jobs.next_edition):
         option("--run-date", type=date.fromisoformat, help="yyyy-mm-dd; default: today")
+    if job in (Jobs.snapshot, Jobs.index):
+        option("--parents", choices=["keys", "table"], help="take counties from the key tables, or from area_parents")
+    if job in (Jobs.report, Jobs.report_csv, Jobs.report_by_level, Jobs.report_editions, Jobs.name_register):
+        option("--collation", help=f"sort names by this, such as {SWEDISH} for Swedish, and not by code point")
+    if job is Jobs.import_snapshot:
+        option("--file", required=True, help="a semicolon CSV file, a folder of them, or a ZIP file that holds one")
     if job is Jobs.fetch:
         option("--source", type=_factory, metavar="MODULE:NAME", help="makes the client; default: service_recording")
         option("--connections", type=int, help="the most calls under way at once; default: one per core")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from areascore.operators import coverage, gap_fill, gap_fill_review, geography, grid, panel
 from areascore.operators.scoring import score
 from areascore.operators.selection import without_empty_indicators
-from areascore.plans import snapshot
+from areascore.plans import report, snapshot
 from areascore.queries.defaults import RUN_DATE, cells_of, panel_of, scores_of, scratch_store
 from areascore.sources.inputs import Inputs
+from areascore.vocabulary import SWEDISH, Rules
 
 _PREVIEW_ROWS = 6
 
@@ -39,6 +40,12 @@ def area_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.area_code_lookup(Inputs(spark, data_dir).municipality_keys)
 
 
+def area_name_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the register of municipalities and counties in Swedish alphabetical order, and return it."""
+    areas = area_hierarchy(spark, data_dir)
+    return report.export_name_register(areas, scratch_store(spark), Rules(collation=SWEDISH)).read()
+
+
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the observations on the full grid, so that absent cells show."""
     cells = _cells_with_data(spark, data_dir)

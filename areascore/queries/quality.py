@@ -10,8 +10,12 @@ from areascore.operators.catalog import catalog_issues
 from areascore.operators.comparisons import inconsistent_counties
 from areascore.operators.geography import area_key_issues
 from areascore.operators.panel import build_panel
+from areascore.operators.parents import parent_issues, parents_in_keys, resolve_parents
 from areascore.operators.selection import measured, with_area_numbers
-from areascore.queries.defaults import cells_of, in_latest_year, panel_of, scores_of
+from areascore.operators.theme_fit import theme_fit
+from areascore.plans.audit import indicator_counts
+from areascore.plans.snapshot import build_snapshot
+from areascore.queries.defaults import RUN_DATE, cells_of, in_latest_year, panel_of, scores_of, scratch_store
 from areascore.queries.preparation import area_hierarchy
 from areascore.sources.inputs import Inputs
 
@@ -28,6 +32,23 @@ def area_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_key_issues(area_hierarchy(spark, data_dir), inputs.county_keys, inputs.municipality_keys)
 
 
+def area_parent_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the observed areas that the key tables give no county, several, or another than their name and code do."""
+    inputs = Inputs(spark, data_dir)
+    parents = resolve_parents(parents_in_keys(inputs.county_keys, inputs.municipality_keys))
+    return parent_issues(area_hierarchy(spark, data_dir), parents)
+
+
+def indicator_theme_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate each indicator with the rest of its theme, to find wrong directions and misplaced indicators."""
+    return theme_fit(scores_of(Inputs(spark, data_dir)))
+
+
+def snapshot_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the base snapshot, and give each indicator's rows as they were counted during the write."""
+    return indicator_counts(build_snapshot(Inputs(spark, data_dir), scratch_store(spark), RUN_DATE))
+
+
 def empty_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalogued indicators that give no usable data, and why."""
     inputs = Inputs(spark, data_dir)

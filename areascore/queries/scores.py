@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore.distributed.scratch import materialize
 from areascore.operators import indices, scoring
 from areascore.operators.attribution import attribute_change
 from areascore.operators.editions import theme_shifts
+from areascore.operators.parents import parents_in_keys, resolve_parents, with_mapped
 from areascore.operators.weighted_index import review_weights, weighted_index, weighting_scheme
 from areascore.plans.findings import report_findings
-from areascore.plans.index_run import read_finished, run_index
+from areascore.plans.index_run import read_finished, run_index, score_with_parents
 from areascore.plans.next_edition import run_next_edition
 from areascore.plans.report import export_by_level, export_edition_reports, export_report
 from areascore.plans.snapshot import build_snapshot
 from areascore.queries.defaults import RUN_DATE, in_latest_year, panel_of, scores_of, scratch_store
 from areascore.sources.inputs import Inputs
 from areascore.sources.start_folder import unpack_files
+from areascore.vocabulary import CELL
 
 
 def indicator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +26,15 @@ def indicator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_of(Inputs(spark, data_dir), with_names=True)
 
 
+def explicit_parent_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill and score the panel with each area's county taken from the key tables, not from its name and code."""
+    inputs = Inputs(spark, data_dir)
+    listed = materialize(parents_in_keys(inputs.county_keys, inputs.municipality_keys))
+    stored = score_with_parents(inputs.observations, inputs.catalog, listed, scratch_store(spark), RUN_DATE).read()
+    marked = with_mapped(stored, materialize(resolve_parents(listed)))
+    return marked.select(*CELL, "municipality_type", "region_group", "mapped", "value", "standard_value")
+
+
 def anchored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all years and genders on the scale of the latest year's total."""
     return scoring.anchored_scores(panel_of(Inputs(spark, data_dir)))

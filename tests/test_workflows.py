@@ -60,9 +60,9 @@ def run(spark, data, store):
 
 
 def test_from_start_files_through_the_merged_catalog_and_a_fetch_to_the_snapshot(run, data, store, stop_at):
-    def fetch(service: type, *options: str) -> dict:
+    def fetch(service: type, *options: str, status: int = 0) -> dict:
         merged = f"indicator_catalog={store.path('merged_catalog')}"
-        assert run("fetch", "--source", f"{__name__}:{service.__name__}", "--table", merged, *options) == 0
+        assert run("fetch", "--source", f"{__name__}:{service.__name__}", "--table", merged, *options) == status
         return snapshot()
 
     def snapshot() -> dict:
@@ -77,8 +77,9 @@ def test_from_start_files_through_the_merged_catalog_and_a_fetch_to_the_snapshot
         fetch(TwoTowns)
     assert snapshot() == first
     # Resuming asks for nothing that was fetched, and the run after that asks for everything.
-    assert fetch(Unreachable) == {"A": (2025, 1), "B": (2025, 0), "C": (2025, 0)}
-    assert fetch(Unreachable) == {}
+    resumed = fetch(Unreachable)
+    assert resumed == {"A": (2025, 1), "B": (2025, 0), "C": (2025, 0)}
+    assert fetch(Unreachable, status=1) == resumed
     assert lookup(store.table("indicators_not_fetched").read(), "kpi", "status") == dict.fromkeys("ABC", "error")
 
 
@@ -128,7 +129,7 @@ def test_from_zipped_editions_and_a_key_file_with_other_headers_to_reports(run,
     older = [record(area, str(area), day="2019-01-01", reverse=area % 2) for area in (101, 102)]
     newer[-1] = record(121, "121", name="NA")
     (data / "saved.zip").write_bytes(zipped({"snapshot.csv": [HEADER, *newer, *older, '"cut";']}))
-    (data / "saved.csv").write_text("\n".join([HEADER, *newer]))
+    (data / "saved.csv").write_text("\n".join([HEADER, '"cut";', *newer]))
     (data / "towns.csv").write_text("Town code;kommun_namn;lan_kod_s;lan_namn\n0101;Alfa;01;Norr\n")
     keys = ["--table", f"municipality_keys={data}/towns.csv", "--header", "municipality_keys.kommun_kod_s=Town code"]
 
@@ -147,6 +148,7 @@ def test_from_zipped_editions_and_a_key_file_with_other_headers_to_reports(run,
 
     assert report("--zip-folder", str(data), "--edition", "2019-01-01") == {date(2019, 1, 1): 100}
     assert report("--csv-folder", f"{data}/saved.csv") == {date(2020, 10, 20): 0}
+    assert lookup(store.table("rejected_records").read(), "record_no", "verdict") == {1: "field_count"}
 
 
 def test_edition_reports_hold_the_rescored_archives(spark, small_dir):
