@@ -3,28 +3,33 @@
 A line descends by its number of tokens and then by its leading tokens; tokens with a digit are variable from the start.
 Within a leaf, the places where lines disagree become variable too. A sequential parser would find them by merging line
 after line into templates. Here they come from counting each token at each place of the leaf, so the result does not
-depend on the order of the lines, and a leaf of any size is spread over all tasks.
+depend on the order of the lines, and a leaf of any size is spread over all tasks. A line whose leaf gives no such
+template is a template of its own, without any variable field.
 
-A line that too few texts hold to be boilerplate is still a repeat from its second text on, and stays only in the first.
+Copies of a document share all their templates, and count as one holder of them. So a much-copied article is not taken
+for boilerplate, and is left whole for document deduplication.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.distributed.hot_keys import join_evenly
-from areascore.distributed.joins import join_on
 from areascore.distributed.scratch import materialize
-from areascore.llm.jaccard_join import similarity_classes
-from areascore.llm.tables import DOCUMENT_KEY, keyed, let, with_findings
+from areascore.llm.components import merge_groups
+from areascore.llm.shingles import SUMMARY_TYPE, sketch_similarity, summarise
+from areascore.llm.tables import DOCUMENT_KEY, keyed, let, small_batches, with_findings
+from areascore.llm.text import map_texts
 
 VARIABLE = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s\d\p{L}]*+\p{L}[^\s\d]*+(?!\S)"
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -32,119 +37,130 @@ class TemplateRules:
     """When lines share a template, and when a template is boilerplate.
 
     ``leading_tokens`` is the depth of the tree below the token count. Of the tokens after those, at least the share
-    ``min_similarity`` must be constant. A template recurs if ``min_documents`` different texts hold it; exact copies of
-    a document count once, so a much-copied article is left for document deduplication and not wiped out. Lines
-    that fewer texts share are deduplicated too, but keep their first occurrence.
+    ``min_similarity`` must be constant. A template recurs if ``min_documents`` unrelated texts hold it. A line of
+    ``passage_words`` or more is content however often it recurs.
+
+    Texts are related if their word shingles have an estimated Jaccard similarity of ``copy_similarity``. That is about
+    what two copies have with each other if each has 0.8 with their original. It only ever spares lines.
     """
 
     leading_tokens: int = 2
     min_similarity: float = 0.5
     min_documents: int = 8
+    passage_words: int = 30
+    copy_similarity: float = 0.64
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """List the lines whose template recurs: the document's key, ``line_no`` from 0, ``template`` and ``documents``."""
-    lines = _descend(docs, rules.leading_tokens)
-    busy_leaves = materialize(_recurring(lines, "leaf", rules).select("leaf"))
-    candidates = materialize(
-        join_evenly(lines.drop("tokens"), busy_leaves, "leaf", how="left_semi")
-        .select(*DOCUMENT_KEY, "line_no", "leaf", _shape().alias("shape"))
-        .withColumn("shape_key", F.xxhash64("shape"))
-    )
-    templates = materialize(_generalise(candidates, rules))
-    parsed = join_evenly(candidates.drop("leaf", "shape"), templates, "shape_key").drop("shape_key")
+    """List the lines whose template enough different texts hold, related or not, to show what the tree has learned.
+
+    Gives the document's key, ``line_no`` from 0, the ``template`` and its number of ``documents``.
+    """
+    lines = materialize(_descend(docs, rules.leading_tokens))
+    parsed = join_evenly(lines.select(*DOCUMENT_KEY, "line_no", "shape_key"), _templates(lines, rules), "shape_key")
     recurring = materialize(_recurring(parsed, "template_key", rules))
-    return join_evenly(parsed, recurring, "template_key").drop("template_key")
+    return join_evenly(parsed, recurring, "template_key").drop("shape_key", "template_key")
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Remove boilerplate and repeated lines from ``text``, and add (or replace) ``lines_dropped``.
 
-    A line with a recurring template goes everywhere. Any other line that two or more texts share, up to white space and
-    tokens with a digit, stays only in the document with the least id (null comes last) and in that document's exact and
-    near copies. Copies thus take no such line from each other, and document deduplication can still recognise them.
+    A short line with a recurring template goes everywhere. A passage with one stays only in its first holder: the
+    document with the least id (null comes last), along with that document's exact and near copies. So does any other
+    line that two or more texts share word for word, digits included. No passage is ever lost from the corpus.
 
-    Every row is returned, repeated rows and null ids included, with its other columns as they were. Lines end at
-    ``\\n`` and may be of any length. Blank lines stay, and so do null and empty texts; a text that loses all its lines
-    becomes empty. A line without a plain word, such as a row of figures, keeps its digits when it is compared.
+    Every row is returned, repeated rows and null ids included, with its other columns as they were; an empty table
+    stays empty. Lines end at ``\\n`` and may be of any length. Blank lines stay, and so do null and empty texts; a text
+    that loses all its lines becomes empty. A line without a plain word, like a row of figures, has no variable digits.
     """
-    boilerplate = materialize(recurring_lines(docs, rules).select(*DOCUMENT_KEY, "line_no"))
-    dropped = _by_document(boilerplate.unionByName(_later_repeats(docs, boilerplate, rules)))
-    cleaned = (
-        F.col("row")
-        .withField("text", _remainder())
-        .withField("lines_dropped", F.zeroifnull(F.array_size("dropped")))
-    )
-    return _with_lines(with_findings(docs, dropped)).select(F.inline(F.array(cleaned)))
-
-
-def _by_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("dropped"))
-
-
-def _with_lines(joined: DataFrame) -> DataFrame:
-    return joined.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
-
-
-def _remainder() -> Column:
-    """Give what is left of ``row.text`` without those of its ``lines`` that are ``dropped``."""
+    shared = _shared_lines(docs, rules)
+    related = join_evenly(shared.drop("first_text"), _families(docs, shared, rules), "text_key", how="left")
+    held = materialize(related.withColumn("family", F.coalesce("family", "text_key")))
+    recurring = materialize(_recurring(held, "template_key", rules, holder="family"))
+
+    recurs = F.col("documents").isNotNull()
+    counted = join_evenly(held, recurring, "template_key", how="left")
+    is_boilerplate = recurs & (F.col("width") < rules.passage_words)
+    repeat_key = F.when(recurs, F.col("template_key")).otherwise(F.col("line_key"))
+    repeats = counted.where(~is_boilerplate).withColumn("repeat_key", repeat_key)
+    firsts = materialize(repeats.groupBy("repeat_key").agg(_of_first_holder("family").alias("first_family")))
+    later = join_evenly(repeats, firsts, "repeat_key").where(F.col("family") != F.col("first_family"))
+
+    line = [*DOCUMENT_KEY, "line_no"]
+    dropped = counted.where(is_boilerplate).select(*line).union(later.select(*line))
+    return _without_lines(docs, dropped.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("dropped")))
+
+
+def _without_lines(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    lines = F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return F.coalesce(F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n"), "row.text")
-
-
-def _later_repeats(docs: DataFrame, boilerplate: DataFrame, rules: TemplateRules) -> DataFrame:
-    """List the lines that a few texts share, except in the first document that holds them and in its copies."""
-    lines = materialize(_lines(docs).select(*DOCUMENT_KEY, "line_no", F.xxhash64(_shape()).alias("shape_key")))
-    counted = lines.groupBy("shape_key").agg(F.count_distinct("text_key").alias("documents"))
-    repeated = materialize(counted.where(F.col("documents").between(2, rules.min_documents - 1)).select("shape_key"))
-    shared = materialize(join_evenly(lines, repeated, "shape_key", how="left_semi"))
-    if shared.isEmpty():
-        return shared.drop("shape_key")
-    classed = materialize(join_evenly(shared, materialize(_copy_classes(docs, shared, boilerplate)), "text_key"))
-    order = F.struct(F.col("doc_id").isNull(), *DOCUMENT_KEY)
-    firsts = materialize(classed.groupBy("shape_key").agg(F.min_by("class_id", order).alias("first_class")))
-    later = join_evenly(classed, firsts, "shape_key").where(F.col("class_id") != F.col("first_class"))
-    return later.select(*DOCUMENT_KEY, "line_no")
-
-
-def _copy_classes(docs: DataFrame, shared: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """Give each text with a shared line the ``class_id`` of its near copies, comparing them without boilerplate."""
-    holders = shared.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    findings = join_on(holders, _by_document(boilerplate), DOCUMENT_KEY, "left")
-    bodies = _with_lines(with_findings(docs.select("doc_id", "text"), findings, "inner"))
-    texts = materialize(bodies.select(F.col("text_key").alias("doc_id"), _remainder().alias("text")))
-    return similarity_classes(texts).select(F.col("doc_id").alias("text_key"), "class_id")
+    remainder = F.coalesce(F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n"), "row.text")
+    count = F.zeroifnull(F.array_size("dropped"))
+    cleaned = F.col("row").withField("text", remainder).withField("lines_dropped", count)
+    return with_findings(docs, findings).withColumn("lines", lines).select(F.inline(F.array(cleaned)))
+
+
+def _shared_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """List the lines whose template two or more texts hold, each with the ``first_text`` that does."""
+    lines = materialize(_descend(docs, rules.leading_tokens))
+    templates = _templates(lines, rules).drop("template")
+    parsed = join_evenly(lines.drop("leaf", "shape"), templates, "shape_key", how="left").select(
+        *DOCUMENT_KEY, "line_no", "width", "line_key", F.coalesce("template_key", "line_key").alias("template_key")
+    )
+    holders = parsed.groupBy("template_key").agg((F.min("text_key") < F.max("text_key")).alias("differ"))
+    keys = materialize(holders.where("differ").drop("differ"))
+    shared = materialize(join_evenly(parsed, keys, "template_key", how="left_semi"))
+    firsts = materialize(shared.groupBy("template_key").agg(_of_first_holder("text_key").alias("first_text")))
+    return join_evenly(shared, firsts, "template_key")
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all("line", F.lit(r"\S+"), 0)
+def _families(docs: DataFrame, shared: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Store a common ``family`` for related texts. Each is compared only with the first holders of its own lines."""
+    summary = map_texts(F.col("text"), partial(summarise, width=_SHINGLE_WORDS), SUMMARY_TYPE, max_bytes=1 << 19)
+    with small_batches(docs.sparkSession):
+        sketches = materialize(keyed(docs, summary["sketch"].alias("sketch")).drop("doc_id").distinct())
+    pairs = materialize(shared.select("text_key", "first_text").where("text_key != first_text").distinct())
+    firsts = sketches.toDF("first_text", "first_sketch").join(pairs.select("first_text").distinct(), "first_text")
+    compared = join_evenly(pairs.join(sketches, "text_key"), materialize(firsts), "first_text")
+    alike = compared.where(F.arrow_udf(sketch_similarity, "double")("sketch", "first_sketch") >= rules.copy_similarity)
+    members = alike.select(F.explode(F.array("text_key", "first_text")), "first_text").toDF("node", "group")
+    return materialize(merge_groups(materialize(members.distinct())).toDF("text_key", "family"))
 
 
-def _masked(part_of_line: Column) -> Column:
-    has_words = F.col("line").rlike(_PLAIN_WORD)
-    return F.regexp_replace(part_of_line, F.lit(_TOKEN_WITH_DIGIT), F.when(has_words, VARIABLE).otherwise("$0"))
+def _of_first_holder(column: str) -> Column:
+    return F.min_by(column, F.struct(F.col("doc_id").isNull(), *DOCUMENT_KEY))
 
 
-def _shape() -> Column:
-    line = F.col("line")
+def _descend(docs: DataFrame, depth: int) -> DataFrame:
+    """Give every line that is not blank its ``leaf``, its ``shape`` with digits masked, and keys for both forms."""
+    line, plain, shape = F.col("line"), F.col("plain"), F.col("shape")
     # Most lines have no digit and only single spaces. They are their own shape, and need not be taken apart.
     irregular = line.rlike(r"[\d\t-\r]") | line.contains("  ") | line.startswith(" ") | line.endswith(" ")
-    return F.when(irregular, _masked(F.array_join(_tokens(), " "))).otherwise(line)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = keyed(docs, "text").select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S"))
+    evenly_spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
+    masked = F.regexp_replace(plain, _TOKEN_WITH_DIGIT, VARIABLE)
+    return (
+        keyed(docs, "text")
+        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(line.rlike(r"\S"))
+        .withColumn("irregular", irregular)
+        .withColumn("plain", F.when(F.col("irregular"), evenly_spaced).otherwise(line))
+        .withColumn("shape", F.when(F.col("irregular") & plain.rlike(_PLAIN_WORD), masked).otherwise(plain))
+        .withColumn("width", F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "))) + 1)
+        .withColumn("leaf", F.xxhash64("width", F.substring_index(shape, " ", depth)))
+        .withColumns({"line_key": F.xxhash64(plain), "shape_key": F.xxhash64(shape)})
+        .drop("line", "irregular", "plain")
+    )
 
 
-def _descend(docs: DataFrame, depth: int) -> DataFrame:
-    """Give every line that is not blank, with the leaf that it reaches."""
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.array_join(F.slice("tokens", 1, depth), " ")))
-    return _lines(docs).withColumn("tokens", _tokens()).withColumn("leaf", leaf)
+def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Store the templates of the leaves that enough texts reach to tell constant fields from variable ones."""
+    busy_leaves = materialize(_recurring(lines, "leaf", rules).select("leaf"))
+    shapes = lines.select("text_key", "leaf", "shape_key", "shape")
+    return materialize(_generalise(join_evenly(shapes, busy_leaves, "leaf", how="left_semi"), rules))
 
 
-def _recurring(lines: DataFrame, key: str, rules: TemplateRules) -> DataFrame:
-    counted = lines.groupBy(key).agg(F.count_distinct("text_key").alias("documents"))
+def _recurring(lines: DataFrame, key: str, rules: TemplateRules, holder: str = "text_key") -> DataFrame:
+    counted = lines.groupBy(key).agg(F.count_distinct(holder).alias("documents"))
     return counted.where(F.col("documents") >= rules.min_documents)
 
 

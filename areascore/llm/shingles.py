@@ -60,6 +60,12 @@ def summarise(texts: pa.Array, width: int) -> pa.Array:
     )
 
 
+def sketch_similarity(sketches: pa.Array, others: pa.Array) -> pa.Array:
+    """Estimate the Jaccard similarity of each row's two sets: the share of MinHash tokens on which they agree."""
+    left, right = (np.frombuffer(b"".join(side.to_pylist()), np.uint16) for side in (sketches, others))
+    return pa.array((left == right).reshape(-1, SKETCH_TOKENS).mean(axis=1))
+
+
 def paired_similarity(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
     """Give the Jaccard similarity of each text with the other text of its row."""
     similarities = []

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns that they were given, extra ones included. An empty table passes through every stage as an empty table.
+columns that they were given, extra ones included. Every stage reads whole texts of any length, and passes an empty
+table on as an empty table.
 """
 
 from __future__ import annotations
@@ -14,15 +15,25 @@ from areascore.llm.decontamination import drop_contaminated
 from areascore.llm.jaccard_join import drop_near_duplicates
 from areascore.llm.line_templates import drop_recurring_lines
 from areascore.llm.queries import packing_manifest, predicted_language, read_table
+from areascore.llm.tables import keyed, small_batches, with_findings
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is null, has no letter, or resembles none of the corpus's labelled languages."""
-    return docs.where(predicted_language(docs)["accepted"])
+    """Drop documents whose text is null, has no letter, or resembles none of the corpus's labelled languages.
+
+    A text that ties between languages stays. Repeated rows and rows with a null id are judged like any other.
+    """
+    with small_batches(spark):
+        rejected = keyed(docs.where(~predicted_language(docs)["accepted"]))
+        return with_findings(docs, rejected, "left_anti").select("row.*")
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines and bring ``n_chars`` up to date. A document that was nothing but such lines goes."""
+    """Remove recurring lines and bring ``n_chars`` up to date. A document that was nothing but such lines goes.
+
+    Null and empty texts stay. So do repeated rows and other copies, which keep their common lines for the next stage.
+    Among unrelated documents, a passage stays in the one with the least id.
+    """
     cleaned = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
     untouched = F.col("lines_dropped") == 0
     edited = F.col("document").withField("text", F.col("text"))
@@ -33,17 +44,20 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact or near copies, once. Rows with a null id stay."""
+    """Keep the document with the least id of each group of exact or near copies, once.
+
+    Rows with a null id stay. Null and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's ``benchmark`` table. Null and empty texts stay."""
+    """Drop documents that hold an item of the folder's ``benchmark`` table, row by row. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1024 tokens; gives one row per piece. A null text is an empty one."""
+    """Pack every row, repeated or not, into sequences of 1024 tokens; a row per piece. A null text is an empty one."""
     return packing_manifest(docs)
 
 

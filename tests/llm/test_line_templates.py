@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
+from areascore.llm import queries
 from areascore.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
 from tests.building import lookup
 from tests.llm.samples import VOCABULARY, documents, prose, tuples
@@ -36,12 +40,12 @@ def test_only_templates_of_enough_different_texts_go(spark):
 
 
 def test_a_line_shared_by_two_or_more_texts_stays_only_in_the_first(spark):
-    shared = [(prose(100), 2), (prose(101), 3), ("All rights reserved.", 7), ("Page {} of 90", 3), ("Share this", 2)]
+    shared = [(prose(100), 2), (prose(101), 3), (prose(102), 30), ("All rights reserved.", 7), ("Share this", 2)]
     rows, expected = [(None, f"Share\tthis \n{prose(99)}")], {None: (prose(99), 1)}
     for line, texts in shared:
         for occurrence in range(texts):
             at = len(rows)
-            rows.append((at, f"{prose(at)}\n{line.format(at)}"))
+            rows.append((at, f"{prose(at)}\n{line}"))
             expected[at] = (prose(at), 1) if occurrence else (rows[-1][1], 0)
 
     assert lookup(drop_recurring_lines(documents(spark, rows)), "doc_id", ("text", "lines_dropped")) == expected
@@ -55,14 +59,45 @@ def test_near_copies_stay_whole_while_an_unrelated_text_loses_their_passage(spar
     assert lookup(cleaned, "doc_id", "text") == dict(enumerate([*texts[:-1], prose(4)]))
 
 
+def test_sentences_that_differ_in_their_figures_are_different_facts(spark):
+    facts = ["The population was 88,431 in 2020.", "The population was 5,200 in 2010."]
+    texts = {at: f"{prose(at)}\n{fact}" for at, fact in enumerate(facts)}
+
+    assert lookup(drop_recurring_lines(documents(spark, texts.items())), "doc_id", "text") == texts
+
+
+def test_query_equals_a_plain_pass_over_known_families(spark, tmp_path):
+    chance = random.Random(1)
+    stock = [prose(1000 + at, words) for at, words in enumerate([4, 40, 6, 9, 35, 5, 12, 31])]
+    rows = []
+    for family in range(30):
+        borrowed = [line for at, line in enumerate(stock) if chance.random() < 0.6 / (1 + at / 2)]
+        lines = [prose(family, 5), prose(100 + family, 150), *borrowed, prose(200 + family, 150)]
+        rows += [(family, [*lines, VOCABULARY[len(rows) + copy]]) for copy in range(chance.choice([1, 1, 2, 9, 20]))]
+    chance.shuffle(rows)
+    holders = defaultdict(list)
+    for family, lines in rows:
+        for line in lines:
+            holders[line].append(family)
+
+    def stays(line: str, family: int) -> bool:
+        return holders[line][0] == family and (len(set(holders[line])) < 8 or len(line.split()) >= 30)
+
+    documents(spark, enumerate("\n".join(lines) for _, lines in rows)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["\n".join(line for line in lines if stays(line, family)) for family, lines in rows]
+    assert lookup(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text") == dict(enumerate(expected))
+    assert not any(stock[0] in text for text in expected) and any(stock[1] in text for text in expected)
+
+
 def test_odd_rows_keep_their_columns(spark):
     passage = prose(1, 20_000)
-    rows = [(1, None), (2, ""), (3, passage), (4, f"a\n{passage}"), (4, f"{passage}\nb")]
-    rows += [(None, f"c\n{passage}")] * 2
-    docs = documents(spark, rows)
+    a, b, c = sorted(prose(seed, 30_000) for seed in (2, 3, 4))
+    rows = [(1, None), (2, ""), (3, passage), (4, f"{a}\n{passage}"), (4, f"{passage}\n{b}")]
+    rows += [(None, f"{c}\n{passage}")] * 2
+    docs = documents(spark, rows).selectExpr("'stale' AS lines_dropped", "*")
     cleaned = drop_recurring_lines(docs, RULES)
 
-    assert cleaned.columns == [*docs.columns, "lines_dropped"]
-    expected = [(1, None, 0), (2, "", 0), (3, "", 1), (4, "a", 1), (4, "b", 1), (None, "c", 1), (None, "c", 1)]
+    assert cleaned.columns == docs.columns
+    expected = [(1, None, 0), (2, "", 0), (3, passage, 0), (4, a, 1), (4, b, 1), (None, c, 1), (None, c, 1)]
     assert tuples(cleaned, "doc_id", "text", "lines_dropped", "dropped") == [(*row, "own dropped") for row in expected]
     assert drop_recurring_lines(docs.limit(0)).isEmpty()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from areascore.distributed import summaries
 from areascore.distributed.scratch import materialize
-from tests.building import table
-from tests.llm.samples import prose, tuples, with_clashes
+from tests.building import lookup, table
+from tests.llm.samples import VOCABULARY, documents, prose, tuples, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "ba deki lomu 17 nape"
@@ -43,6 +45,39 @@ def test_each_stage_takes_effect_also_when_nothing_can_be_broadcast(spark, folde
     assert {row[0] for row in tuples(pieces, "doc_id")} == set(left)
 
 
+def test_an_article_in_any_number_of_near_copies_comes_out_once_and_whole(spark, folder):
+    chance, rows, expected = random.Random(1), [], {}
+    for copies in (2, 7, 8, 50, 5000, *[1] * 8):
+        sizes = (6, 80, 25, 120, 60)
+        article = "\n".join(prose(10 * len(rows) + at, words) for at, words in enumerate(sizes)).split(" ")
+        for copy in range(copies):
+            words = list(article)
+            words[chance.randrange(len(words))] += chance.choice(VOCABULARY)
+            if not copy:
+                expected[len(rows)] = " ".join(words)
+            rows.append((len(rows), f"{' '.join(words)}\n{FOOTER}"))
+    cleaned = materialize(corpus_pipeline.remove_boilerplate_lines(spark, documents(spark, rows), folder))
+
+    assert lookup(corpus_pipeline.keep_one_of_each_class(spark, cleaned, folder), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize(("stage", "kept"), [*enumerate([[3], [1, 2, 3], [1, 3], [1, 2, 3], [1, 2, 3]])])
+def test_every_stage_takes_null_empty_and_very_long_texts(spark, folder, stage, kept):
+    rows = [(at, text, "xx", None, None) for at, text in enumerate([None, "", prose(1, 100_000)], start=1)]
+    result = corpus_pipeline.STAGES[stage][1](spark, table(spark, DOCUMENTS, rows), folder)
+
+    assert tuples(result.select("doc_id").distinct(), "doc_id") == [(number,) for number in kept]
+
+
+def test_a_run_packs_the_clean_documents_that_remain(spark, folder):
+    texts = [prose(1, 900), prose(1, 900), prose(2), f"{prose(3)} {prose(99, 20)}", "1234"]
+    rows = [(at, text, "xx", "a", len(text)) for at, text in enumerate(texts)]
+    table(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
+    totals = corpus_pipeline.run(spark, folder).groupBy("doc_id", "doc_tokens").sum("length").collect()
+
+    assert sorted((number, tokens == packed) for number, tokens, packed in totals) == [(0, True), (2, True)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     table(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     pieces = corpus_pipeline.run(spark, folder)
