@@ -23,8 +23,8 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """
     bits, attributes, words = slices.shape
     operands = np.concatenate([slices, ~slices, np.zeros((bits, 1, words), np.uint64)], axis=1)
-    sizes, operand_of = np.abs(weights), np.arange(attributes) + attributes * (weights < 0)
-    total = np.zeros((bits + int(sizes.sum(axis=1).max()).bit_length(), len(weights), words), np.uint64)
+    sizes, operand_of = np.abs(weights).astype(np.uint64), np.arange(attributes) + attributes * (weights < 0)
+    total = np.zeros((bits + sizes.sum(axis=1, dtype=object).max().bit_length(), len(weights), words), np.uint64)
     for shift in range(int(sizes.max()).bit_length()):
         is_set = (sizes >> shift & 1).astype(bool)
         if not (most := is_set.sum(axis=1).max()):
@@ -48,10 +48,10 @@ def top_rows(slices: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarr
     return np.nonzero(chosen | (tied & (tied.cumsum(axis=1) + chosen.sum(axis=1, keepdims=True) <= k)))
 
 
-def values_at(slices: np.ndarray, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Read single numbers out of their slices, modulo 2 ** 64."""
-    bits = slices[:64, sums, rows // 64] >> (rows % 64).astype(np.uint64) & 1
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+def values_at(slices: np.ndarray, sums: np.ndarray, rows: np.ndarray, integers: type = np.int64) -> np.ndarray:
+    """Read single numbers out of their slices. As ``object`` they may be of any size."""
+    bits = (slices[:, sums, rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(integers)
+    return (bits << np.arange(len(bits)).astype(integers)[:, None]).sum(axis=0)
 
 
 def _add(larger: np.ndarray, smaller: np.ndarray) -> np.ndarray:

@@ -18,26 +18,25 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.tasks import task_count
 from areascore.llm import bit_slices
-from areascore.llm.text import offsets_of, owners_of
+from areascore.llm.vectors import as_matrix, floored, is_finite
 
 _INDEX = "vec_ids array<long>, floors array<long>, bits long, slices binary"
-# Vectors whose squared lengths stay below this have inner products that fit a signed 64-bit number.
-_MAX_SQUARED_LENGTH = 9e18
+_LONG_RANGE = 1 << 63
+_OVERFLOW = "A score among the best overflows 64 bits; quantise with a smaller scale"
 _WORDS_AT_ONCE = 1 << 16
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Turn ``vec_id`` and ``embedding`` into ``vec_id`` and ``vector``, with ``floor(scale * x)`` for each component.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so long
-    that a score could overflow. Rows that share an id count once, with the greatest vector. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A component too large for
+    64 bits is an error. Rows that share an id count once, with the greatest vector. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
+    embedding = F.col("embedding")
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+        embeddings.where(F.col("vec_id").isNotNull() & is_finite(embedding))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(F.transform(scaled, lambda component: F.floor(component))).alias("vector"))
+        .agg(F.max(floored(embedding, scale)).alias("vector"))
     )
 
 
@@ -50,44 +49,39 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, queries_per_block:
     """Give the ``k`` best rows for each quantised query, or all if there are fewer: query_id, rank, vec_id and score.
 
     A query never finds the row with its own id, and ties go to the smaller id. Where vectors differ in length, the
-    missing components are 0. An empty index or no queries give an empty result.
+    missing components are 0. An empty index or no queries give an empty result. It is an error if a score that belongs
+    in the result does not fit 64 bits.
     """
     tasks = task_count(index.sparkSession)
     query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    # Each side is copied along the other's blocks, so the pairs meet in an equi-join with at least a key per task.
-    shards = math.ceil(4 * tasks / query_blocks)
+    # The blocks meet in an equi-join on a grid with a few tiles per task. Each side is copied along the other's axis,
+    # so how often depends on the number of tasks, and not on how many queries or rows there are.
+    lanes = min(query_blocks, math.isqrt(4 * tasks))
+    shards = math.ceil(4 * tasks / lanes)
     asked = (
         queries.groupBy(F.pmod(F.hash("vec_id"), F.lit(query_blocks)).alias("query_block"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        .withColumn("lane", F.col("query_block") % lanes)
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
     blocks = index.withColumn("shard", F.pmod(F.hash(F.col("vec_ids")[0]), F.lit(shards))).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
+        "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     )
-    tile = ["query_block", "shard"]
+    tile = ["lane", "shard"]
     pairs = blocks.repartition(tasks, *tile).join(asked.repartition(tasks, *tile).hint("merge"), tile)
     winners = pairs.mapInArrow(partial(_search_blocks, k=k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Lay vectors out as rows of ``width`` components, filled up with zeros or cut off."""
-    lengths = vectors.value_lengths().to_numpy()
-    owners = owners_of(lengths)
-    places = np.arange(len(owners)) - offsets_of(lengths)[owners]
-    matrix, fits = np.zeros((len(vectors), width), np.int64), places < width
-    matrix[owners[fits], places[fits]] = vectors.flatten().to_numpy()[fits]
-    return matrix
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc_nulls_last("score"), "vec_id"))
+    best = winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(F.lit(_OVERFLOW))))
 
 
 def _index_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), block_rows):
             block = batch.slice(start, block_rows).sort_by("vec_id")
-            attributes = _matrix(block["vector"], block["vector"].value_lengths().to_numpy().max(initial=1)).T
+            attributes = as_matrix(block["vector"], block["vector"].value_lengths().to_numpy().max(initial=1)).T
             floors = attributes.min(axis=1)
-            heights = attributes - floors[:, None]
+            heights = (attributes - floors[:, None]).astype(np.uint64)
             bits = max(int(heights.max()).bit_length(), 1)
             slices = np.stack([bit_slices.pack(heights >> bit & 1) for bit in range(bits)])
             row = {"vec_ids": block["vec_id"].to_numpy(), "floors": floors, "bits": bits, "slices": slices.tobytes()}
@@ -101,9 +95,23 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
         queries, step = pair["queries"].values, max(_WORDS_AT_ONCE // slices[0].size, 1)
         for start in range(0, len(queries), step):
             query_ids, vectors = queries.slice(start, step).flatten()
-            query_ids, weights = query_ids.to_numpy(), _matrix(vectors, len(floors))
+            query_ids, weights = query_ids.to_numpy(), as_matrix(vectors, len(floors))
             sums = bit_slices.weighted_sums(slices, weights)
             asking, rows = bit_slices.top_rows(sums, bit_slices.pack(query_ids[:, None] != ids), k)
-            offsets = weights @ floors + weights.clip(max=0).sum(axis=1) * ((1 << bits) - 1)
-            scores = bit_slices.values_at(sums, asking, rows) + offsets[asking]
+            scores = _scores(sums, asking, rows, weights, floors, bits)
             yield pa.record_batch({"query_id": query_ids[asking], "vec_id": ids[rows], "score": scores})
+
+
+def _scores(
+    sums: np.ndarray, asking: np.ndarray, rows: np.ndarray, weights: np.ndarray, floors: np.ndarray, bits: int
+) -> pa.Array:
+    """Read the winners' sums and undo what made them positive. A score below the range of 64 bits is null."""
+    farthest = np.abs(weights, dtype=float).sum(axis=1).max() * (np.abs(floors, dtype=float).max() + 2.0**bits)
+    integers = np.int64 if max(farthest, 2.0**bits) < _LONG_RANGE / 4 else object
+    weights, floors = weights.astype(integers), floors.astype(integers)
+    offsets = weights @ floors + weights.clip(max=0).sum(axis=1) * ((1 << bits) - 1)
+    scores = bit_slices.values_at(sums, asking, rows, integers) + offsets[asking]
+    if (scores >= _LONG_RANGE).any():
+        raise OverflowError(_OVERFLOW)
+    too_low = scores < -_LONG_RANGE
+    return pa.array(np.where(too_low, 0, scores).astype(np.int64), mask=too_low)
