@@ -1,7 +1,8 @@
 """A small labelled table for the block classifier: common page layouts, filled with placeholder words.
 
 The classifier sees only counts and markup, so the words do not matter. In a layout, ``{+3-9}`` stands for three to nine
-words of main text and ``{-3-9}`` for as many words of boilerplate.
+words of main text and ``{-3-9}`` for as many words of boilerplate. Many pages have no telling markup at all, and some
+have markup that misleads, so that the classifier cannot lean on names alone.
 """
 
 from __future__ import annotations
@@ -33,9 +34,23 @@ _CHROME = (
     '<div class="advert">{-1-40}</div>',
     "<form><p>{-3-25}</p><label>{-1-3}</label></form>",
     '<section id="comments"><article><p>{-1-90}</p></article><p>{-3-200}</p></section>',
+    '<div class="social-media-row">{-1-12}</div>',
+    f'<div id="related-reading"><h3>{{-1-4}}</h3>{_LINKS}</div>',
 )
+_TOPICAL_SECTION = '<section id="social-life"><h2>{+1-6}</h2><p>{+15-90}</p><p>{+1-40}</p></section>'
 _UNMARKED = (_LINKS, "<div>{-1-6}</div>", "<div><h3>{-1-3}</h3><p>{-5-120}</p></div>")
-_CONTAINERS = ("<article>%s</article>", "<main>%s</main>", '<div id="content">%s</div>')
+_CONTAINERS = (
+    *("<article>%s</article>", "<main>%s</main>", '<div id="content">%s</div>'),
+    f'<div class="page sidebar-left"><article>%s{_PROSE}</article></div>',
+    f"<main>%s{_PROSE}</main><article><h3>{{-2-9}}</h3><p>{{-5-40}}</p></article>",
+)
+# The surroundings of an article on a page without any telling tag or name.
+_BARE = (
+    *(_LINKS, f"<div>{_LINKS}</div>", '<div><a href="/">{-3-9}</a></div>'),
+    *("<div>{-1-12}</div>", "<div><p>{-2-20}</p></div>", f"<div><h3>{{-1-3}}</h3>{_LINKS}</div>"),
+    "<div><h3>{-1-3}</h3><p>{-5-30}</p></div>",
+    "<div>" + '<div><div><a href="/">{-1-2}</a></div><p>{-3-30}</p></div>' * 3 + "</div>",
+)
 
 # Pages on which nothing marks the content, so that only the counts can tell.
 _PLAIN_LAYOUTS = (
@@ -44,9 +59,9 @@ _PLAIN_LAYOUTS = (
 )
 
 
-def example_pages(spark: SparkSession, count: int = 400) -> DataFrame:
-    """Give rows of ``html`` and its ``main_text``; always the same ones."""
-    chance = random.Random(0)
+def example_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
+    """Give rows of ``html`` and its ``main_text``; always the same ones for a seed."""
+    chance = random.Random(seed)
     return local_table(spark, [_filled(_layout(chance), chance) for _ in range(count)], "html string, main_text string")
 
 
@@ -55,12 +70,17 @@ def _layout(chance: random.Random) -> str:
         return "".join(chance.choices(parts, k=chance.randint(least, most)))
 
     kind = chance.random()
-    if kind < 0.15:
+    if kind < 0.1:
         return chance.choice(_PLAIN_LAYOUTS)
-    if kind < 0.35:
+    if kind < 0.4:
+        story = some(_CONTENT, 0, 2) + "<p>{+30-120}</p>" * 2 + some(_CONTENT, 0, 3)
+        return f"{some(_BARE, 0, 3)}<div>{story}</div>{some(_BARE, 0, 3)}"
+    if kind < 0.5:
         return some(_CHROME, 0, 2) + some(_CONTENT, 1, 6) + some(_CHROME, 0, 2)
-    content = (*_CONTENT, _LINKED_LINE, _LINKED_LINE)
-    inside = some(content, 1, 3) + some((_LINKS, *_CHROME[2:]), 0, 1) + some(content, 0, 3)
+    content = (*_CONTENT, _LINKED_LINE, _LINKED_LINE, _TOPICAL_SECTION)
+    strays = [some((_LINKS,), 0, 1), some(_CHROME[2:], 0, 2)]
+    parts = [some(_CONTENT, 1, 1), some(content, 0, 2), some(content, 0, 2), *strays]
+    inside = "".join(chance.sample(parts, len(parts)))
     return some(_CHROME + _UNMARKED, 0, 3) + chance.choice(_CONTAINERS) % inside + some(_CHROME + _UNMARKED, 0, 3)
 
 

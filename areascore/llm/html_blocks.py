@@ -8,15 +8,19 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+from areascore.llm.html_outline import CERTAIN, NAMED, Outline, mark_of, words_of
 from areascore.llm.text import decoded
 
-# ``container`` is 2 inside an article, 1 inside something else that is marked as the content, and 0 elsewhere.
-# ``listed`` is 1 in a list item.
-BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, container: int, chrome: int, listed: int>>"
+# ``listed`` is 1 in a list item and ``heading`` in a heading. The last four fields are the block's ``Setting``.
+BLOCKS_TYPE = (
+    "array<struct<text: string, words: int, link_density: double, listed: int, heading: int, "
+    "bulk: double, content: int, chrome: int, chrome_words: int>>"
+)
 
 _BLOCK = pa.struct(
     {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64()}
-    | dict.fromkeys(("container", "chrome", "listed"), pa.int32())
+    | {"listed": pa.int32(), "heading": pa.int32(), "bulk": pa.float64()}
+    | dict.fromkeys(("content", "chrome", "chrome_words"), pa.int32())
 )
 
 # Groups of HTML elements.
@@ -31,20 +35,8 @@ _BLOCK_LEVEL = _HEADINGS | frozenset(
 )
 # Elements that end an unclosed sibling, with the parents that shield the siblings further out.
 _LIST_PARENTS = {"li": ("ul", "ol", "menu"), "td": ("table",), "th": ("table",), "tr": ("table",)}
+_RUNNING_TEXT = ("p", "pre", *_HEADINGS)
 
-# Words in tag names, roles, classes and ids that mark the parts of a page around its article, or the article itself.
-_CHROME_WORDS = frozenset(
-    """
-    ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget
-    """.split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Classes such as "has-sidebar" and "tag-social" describe the page and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,10 +45,8 @@ class _Context(NamedTuple):
     link: bool = False
     heading: bool = False
     listed: bool = False
-    container: int = 0
-    chrome: bool = False
     header: bool = False
-    form: bool = False
+    element: int = 0
 
 
 def text_blocks(pages: pa.Array) -> pa.Array:
@@ -72,13 +62,20 @@ class _Flattener(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
         self._linked = 0
-        self._blocks: list[tuple] = []
+        self._blocks: list[tuple[str, int, float, _Context]] = []
+        self._outline = Outline()
 
     def flatten(self, page: str) -> list[tuple]:
         self.feed(page)
         self.close()
         self._end_block()
-        return self._blocks
+        settings, described = self._outline.settings(), []
+        for *counts, context in self._blocks:
+            setting = settings[context.element]
+            if context.header and not (context.heading and setting.content > 0):
+                setting = setting._replace(chrome=CERTAIN)
+            described.append((*counts, int(context.listed), int(context.heading), *setting))
+        return described
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_LEVEL:
@@ -93,7 +90,7 @@ class _Flattener(HTMLParser):
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._tags))
             self._tags.append(tag)
-            self._contexts.append(_entered(self._contexts[-1], tag, dict(attrs)))
+            self._contexts.append(self._entered(tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_LEVEL:
@@ -115,6 +112,8 @@ class _Flattener(HTMLParser):
 
     def _close(self, tag: str) -> None:
         depth = self._depth(tag)
+        if depth >= 0 and self._contexts[depth].element != self._contexts[-1].element:
+            self._end_block()
         while 0 <= depth < len(self._tags):
             self._depths[self._tags.pop()].pop()
             self._contexts.pop()
@@ -122,31 +121,29 @@ class _Flattener(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
             text, context = " ".join(words), self._contexts[-1]
-            is_title = context.heading and context.container == 2
-            chrome = context.chrome or context.form or (context.header and not is_title)
             density = self._linked / (len(text) - len(words) + 1)
-            self._blocks.append((text, len(words), density, context.container, int(chrome), int(context.listed)))
+            self._outline.count(context.element, round(len(words) * (1 - density)))
+            self._blocks.append((text, len(words), density, context))
         self._parts, self._linked = [], 0
 
-
-def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
-    if tag in _INVISIBLE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-        return outer._replace(hidden=True)
-    if tag == "a" and "href" in attributes:
-        return outer._replace(link=True)
-    if tag not in _BLOCK_LEVEL or tag in ("html", "body"):
-        return outer
-    if tag == "main" or attributes.get("role") == "main":
-        return _Context(hidden=outer.hidden, container=max(outer.container, 1))
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("role", "class", "id")))
-    words = {tag, *map(str.lower, _WORD.findall(names))}
-    container = 2 if tag == "article" else int(not words.isdisjoint(_CONTENT_WORDS))
-    return outer._replace(
-        heading=tag in _HEADINGS,
-        listed=tag == "li",
-        container=max(outer.container, container),
-        chrome=outer.chrome or not words.isdisjoint(_CHROME_WORDS),
-        header=outer.header or "header" in words,
-        # Some frameworks wrap the whole page in a form.
-        form=tag == "form" or (outer.form and not container),
-    )
+    def _entered(self, tag: str, attributes: dict[str, str | None]) -> _Context:
+        outer = self._contexts[-1]
+        if tag in _INVISIBLE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+            return outer._replace(hidden=True)
+        if tag == "a" and "href" in attributes:
+            outer = outer._replace(link=True)
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        if tag in ("html", "body") or not (tag in _BLOCK_LEVEL or (attributes and self._stands_apart(names))):
+            return outer
+        return outer._replace(
+            element=self._outline.open(outer.element, tag, attributes.get("role") or "", names),
+            heading=tag in _HEADINGS,
+            listed=tag == "li",
+            header=tag != "main" and (outer.header or "header" in (tag, *words_of(names))),
+        )
+
+    def _stands_apart(self, names: str) -> bool:
+        """Tell whether an inline element is an advert or the like between two blocks, and so a block of its own."""
+        if mark_of(names) < NAMED:
+            return False
+        return max(map(self._depth, _RUNNING_TEXT)) < 0 and not any(map(str.strip, self._parts))

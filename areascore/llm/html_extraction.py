@@ -1,8 +1,8 @@
 """Extracting the main text of web pages from shallow features (after Kohlschütter, Fankhauser and Nejdl, 2010).
 
 A page is flattened into text blocks. A decision tree judges each block by the word counts and link densities of itself
-and its two neighbours. Those cannot tell a one-line advert from a one-line paragraph, so the tree also sees what kind
-of element the block lies in.
+and its two neighbours, and by the words of its siblings. Those cannot tell a one-line advert from a one-line paragraph,
+so the tree also sees how the elements around the block are named, and learns how far to trust that.
 """
 
 from __future__ import annotations
@@ -12,30 +12,27 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.scratch import materialize
 from areascore.llm.html_blocks import BLOCKS_TYPE, text_blocks
-from areascore.llm.tables import bounded_sample, let
+from areascore.llm.tables import bounded_sample
 from areascore.llm.text import map_texts
 from areascore.llm.trees import Split, fit_tree, to_sql
 
-FEATURES = (
-    *("words", "link_density"),
-    *("previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("container", "beside_content", "chrome", "listed"),
-)
+COUNTS = ("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density", "bulk")
+FEATURES = (*COUNTS, "listed", "heading", "content", "chrome", "chrome_words")
 
 
 def train_block_tree(
-    labelled: DataFrame, max_blocks: int = 100_000, depth: int = 9, min_leaf: int = 4
+    labelled: DataFrame, max_blocks: int = 100_000, depth: int = 14, min_leaf: int = 4, use_markup: bool = True
 ) -> Split | float:
     """Learn from pages with ``html`` and ``main_text``: a block is content if it is a line of the main text.
 
     The tree is fitted on at most ``max_blocks`` blocks. Rows with a null are skipped and repeated rows count once.
-    Without any block to learn from, the tree keeps nothing.
+    Without any block to learn from, the tree keeps nothing. Without ``use_markup`` it sees only the ``COUNTS``.
     """
     pages = _with_blocks(labelled.select("html", "main_text").dropna().distinct())
     blocks = pages.select("html", "main_text", F.posexplode("blocks").alias("place", "block")).select(
         F.xxhash64("html", "place").alias("block_key"),
         F.array_contains(F.split("main_text", "\n"), F.col("block.text")).alias("is_content"),
-        *(f"block.{name}" for name in FEATURES),
+        *(f"block.{name}" for name in (FEATURES if use_markup else COUNTS)),
     )
     sample = bounded_sample(materialize(blocks), max_blocks).drop("block_key").toPandas().to_numpy(float)
     return fit_tree(sample[:, 1:], sample[:, 0], depth, min_leaf)
@@ -46,7 +43,8 @@ def extract_main_text(pages: DataFrame, tree: Split | float) -> DataFrame:
 
     The text is the content blocks of the whole ``html`` in page order, one per line; a ``<br>`` is white space. It is
     empty if the html is null, empty or has no content. Broken markup is read as far as a browser's rules for unclosed
-    tags allow. Repeated rows and null ids or URLs are returned as they come; other columns are ignored.
+    tags allow. A block whose leaf is tied between the classes goes. Repeated rows and null ids or URLs are returned as
+    they come; other columns are ignored, and an empty table gives no rows.
     """
     share = to_sql(tree, [f"block.{name}" for name in FEATURES])
     text = F.array_join(F.expr(f"filter(blocks, block -> {share} > 0.5)")["text"], "\n")
@@ -55,13 +53,11 @@ def extract_main_text(pages: DataFrame, tree: Split | float) -> DataFrame:
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
-    def described(block: Column, place: Column, best_container: Column) -> Column:
-        block = block.withField("beside_content", (block["container"] < best_container).cast("int"))
+    def described(block: Column, place: Column) -> Column:
         for side, step in (("previous", -1), ("next", 1)):
             for name in ("words", "link_density"):
                 block = block.withField(f"{side}_{name}", F.zeroifnull(F.get("flat", place + step)[name]))
         return block
 
-    innermost = F.zeroifnull(F.array_max(F.filter("flat", lambda block: block["chrome"] == 0)["container"]))
-    blocks = let(innermost, lambda best: F.transform("flat", lambda block, place: described(block, place, best)))
-    return pages.withColumn("flat", map_texts(F.col("html"), text_blocks, BLOCKS_TYPE)).withColumn("blocks", blocks)
+    flat = pages.withColumn("flat", map_texts(F.col("html"), text_blocks, BLOCKS_TYPE))
+    return flat.withColumn("blocks", F.transform("flat", described))

@@ -16,8 +16,37 @@ from tests.llm.samples import prose, tuples, with_clashes
 PAGES = "page_id bigint, url string, html string"
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World news", "Sport", "About us"))
 FIRST, SECOND, OTHER = prose(1, 45), prose(2, 70), prose(3, 50)
+STORY, STORY_TEXT = f"<h1>The title</h1><p>{FIRST}</p><p>{SECOND}</p>", f"The title\n{FIRST}\n{SECOND}"
 
 CASES = {
+    "layout named for its sidebar": (
+        f'<div class="layout sidebar-right"><article>{STORY}</article><div class="sidebar">{OTHER}</div></div>',
+        STORY_TEXT,
+    ),
+    "wrapper of content and sidebar": (f'<div id="content-sidebar-wrap"><div id="content">{STORY}', STORY_TEXT),
+    "article open for comments": (f'<article class="post comments-open">{STORY}</article>', STORY_TEXT),
+    "teaser beside the story": (f"<main>{STORY}</main><article><h2>Next</h2><p>{OTHER}</p></article>", STORY_TEXT),
+    "section on a social topic": (
+        f'<article>{STORY}<section id="social-history"><h2>History</h2><p>{OTHER}</p></section>'
+        '<div class="social-media-panel">Follow us today</div></article>',
+        f"{STORY_TEXT}\nHistory\n{OTHER}",
+    ),
+    "inline advert between paragraphs": (
+        f'<article><p>{FIRST}</p> <span class="advert">Buy now</span><p>a <span class="comment">b</span></p></article>',
+        f"{FIRST}\na b",
+    ),
+    "comments longer than an unmarked story": (
+        f'<div>{STORY}</div><div id="comments"><article><p>{prose(4, 300)}</p></article></div>',
+        STORY_TEXT,
+    ),
+    "bare table with text at the side and below": (
+        f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td><h4>About</h4><p>{prose(5, 25)}</table><p>All rights reserved",
+        STORY_TEXT,
+    ),
+    "bare divisions with a notice on top": (
+        f"<div><div><p>{prose(6, 18)}</div><div>{STORY}<p>The end.</div><div><p>{prose(7, 12)}<p>Contact</div></div>",
+        f"{STORY_TEXT}\nThe end.",
+    ),
     "article among everything else": (
         f"""<html><head><title>Site</title><style>p {{}}</style><script>x = "</p><p>no"</script></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><nav><ul>{MENU}</ul></nav><div>{OTHER}</div>
