@@ -12,6 +12,7 @@ from areascore.llm.decontamination import flag_contamination
 from areascore.llm.embedding_dedup import embedding_components
 from areascore.llm.exact_search import build_index, quantise, top_k
 from areascore.llm.example_pages import example_pages
+from areascore.llm.example_urls import example_urls
 from areascore.llm.html_extraction import extract_main_text, train_block_tree
 from areascore.llm.jaccard_join import similarity_classes
 from areascore.llm.language import learn_languages
@@ -21,7 +22,7 @@ from areascore.llm.license_scan import scan_licenses
 from areascore.llm.line_templates import drop_recurring_lines
 from areascore.llm.packing import pack_documents
 from areascore.llm.quality import grade_documents, train_quality_model
-from areascore.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
+from areascore.llm.url_filter import Rule, judge_urls, train_url_model
 from areascore.llm.whitening import fit_whitening, identity_error, integer_vectors, whiten
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -104,9 +105,8 @@ QUALIFY rank <= 10
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL: by ``URL_RULES`` where one fits, and else by trees learned from seed labels."""
-    pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, train_url_model(seed_labels(pages)), URL_RULES)
+    """Allow or block every page's URL: by ``URL_RULES`` where one fits, else by trees learned from example sites."""
+    return judge_urls(read_table(spark, data_dir, "pages"), train_url_model(example_urls(spark)), URL_RULES)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

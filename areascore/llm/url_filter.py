@@ -44,10 +44,11 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, a stored table of statistics per kind of suffix, and the share of blocked URLs in training."""
+    """Boosted trees, stored statistics per kind of suffix and for the words of hosts, and the share of blocked URLs."""
 
     trees: Sequence[Split | float]
     suffixes: Mapping[str, DataFrame]
+    host_words: DataFrame
     base_rate: float
 
 
@@ -63,9 +64,9 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from rows of ``url`` and ``blocked``. Rows with a null are skipped and repeated rows count once.
 
-    Suffix statistics cover all rows. The trees are fitted on at most ``max_examples`` of them, half from each class and
-    weighted back to the true shares. They see statistics from other hosts than the example's own, as they will for a
-    new site. Without any example, the model gives every URL even odds.
+    The statistics of suffixes and host words cover all rows. The trees are fitted on at most ``max_examples`` of them,
+    half from each class and weighted back to the true shares. They see statistics from other hosts than the example's
+    own, as they will for a new site. Without any example, the model gives every URL even odds.
     """
     examples = _parsed(materialize(labelled.select("url", F.col("blocked").cast("int")).dropna().distinct()))
     sizes = dict(examples.groupBy("blocked").count().collect())
@@ -73,15 +74,16 @@ def train_url_model(
     fold = F.pmod(F.xxhash64("host"), F.lit(_FOLDS)).cast("int")
     # Kept apart, the few top-level domains and extensions can be broadcast even when the domains are too many.
     folded = examples.withColumn("fold", fold)
-    suffixes = {kind: materialize(_suffix_statistics(folded, kind, base_rate)) for kind in _SUFFIXES}
+    suffixes = {kind: materialize(_statistics(folded, _suffix_key(kind), base_rate)) for kind in _SUFFIXES}
+    words = materialize(_statistics(_by_host_word(folded), F.xxhash64("word"), base_rate))
 
     halves = [bounded_sample(examples.where(F.col("blocked") == label), max_examples // 2) for label in (0, 1)]
-    described, names = _with_features(halves[0].union(halves[1]), suffixes, base_rate, fold)
+    described, names = _with_features(materialize(halves[0].union(halves[1])), suffixes, words, base_rate, fold)
     sample = described.select("blocked", *names).toPandas().sort_values(["blocked", *names]).to_numpy(float)
     labels = sample[:, 0]
     drawn = np.bincount(labels.astype(int), minlength=2).clip(min=1)
     weights = np.where(labels, sizes.get(1, 0) / drawn[1], sizes.get(0, 0) / drawn[0])
-    return UrlModel(fit_boosted_trees(sample[:, 1:], labels, weights, rounds, depth, rate), suffixes, base_rate)
+    return UrlModel(fit_boosted_trees(sample[:, 1:], labels, weights, rounds, depth, rate), suffixes, words, base_rate)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -90,10 +92,11 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     The longest fitting rule decides, and among equally long ones the first. Without one, a URL is blocked if its
     probability exceeds the threshold. The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to
     Z lower-cased, and the path from there to ``?`` or ``#``. A URL that is null or lacks ``://`` has both empty, and is
-    judged by the model. Repeated rows and null ids are returned as they come; other columns are ignored.
+    judged by the model. Repeated rows and null ids are returned as they come; other columns are ignored, and an empty
+    table gives no rows.
     """
     urls = _parsed(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")))
-    described, names = _with_features(urls, model.suffixes, model.base_rate, F.lit(_FOLDS))
+    described, names = _with_features(urls, model.suffixes, model.host_words, model.base_rate, F.lit(_FOLDS))
     # A sum of all trees in one expression would compile to a method too large for the JVM to optimise.
     trees = F.array(*(F.expr(to_sql(tree, names)) for tree in model.trees))
     margin = F.aggregate(trees, F.lit(0.0), lambda total, value: total + value)
@@ -122,19 +125,22 @@ def _suffix_key(kind: str) -> Column:
     return F.xxhash64(F.regexp_extract(part, pattern, 0))
 
 
-def _suffix_statistics(examples: DataFrame, kind: str, base_rate: float) -> DataFrame:
-    """Give each suffix's smoothed share of blocked URLs without each fold in turn, and last with all folds."""
+def _by_host_word(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]+"), 0))))
+
+
+def _statistics(examples: DataFrame, key: Column, base_rate: float) -> DataFrame:
+    """Give each key's smoothed share of blocked URLs without each fold in turn, and last with all folds."""
 
     def rate_without(fold: int) -> Column:
         blocked = F.when(F.col("fold") != fold, F.col("blocked"))
         return (F.zeroifnull(F.sum(blocked)) + _PRIOR_URLS * base_rate) / (F.count(blocked) + _PRIOR_URLS)
 
-    by_suffix = examples.groupBy(_suffix_key(kind).alias("suffix"))
-    return by_suffix.agg(F.array(*map(rate_without, range(_FOLDS + 1))).alias("rates"))
+    return examples.groupBy(key.alias("key")).agg(F.array(*map(rate_without, range(_FOLDS + 1))).alias("rates"))
 
 
 def _with_features(
-    urls: DataFrame, suffixes: Mapping[str, DataFrame], base_rate: float, fold: Column
+    urls: DataFrame, suffixes: Mapping[str, DataFrame], host_words: DataFrame, base_rate: float, fold: Column
 ) -> tuple[DataFrame, list[str]]:
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"^[^?#]*+\?([^#]*)", 1)
@@ -151,10 +157,14 @@ def _with_features(
         "entropy": _entropy(url),
         "host_entropy": _entropy(host),
     }
+    rate = F.coalesce(F.col("rates")[fold], F.lit(base_rate))
+    words = _by_host_word(urls.select("host").distinct()).withColumn("key", F.xxhash64("word"))
+    worst = join_evenly(words, host_words, "key", how="left").groupBy("host").agg(F.max(rate).alias("worst_word"))
+    urls = join_evenly(urls, materialize(worst), "host", how="left").fillna({"worst_word": base_rate})
     for kind in _SUFFIXES:
-        urls = join_evenly(urls.withColumn("suffix", _suffix_key(kind)), suffixes[kind], "suffix", how="left")
-        urls = urls.withColumn(kind, F.coalesce(F.col("rates")[fold], F.lit(base_rate))).drop("suffix", "rates")
-    return urls.withColumns(lexical), [*lexical, *_SUFFIXES]
+        urls = join_evenly(urls.withColumn("key", _suffix_key(kind)), suffixes[kind], "key", how="left")
+        urls = urls.withColumn(kind, rate).drop("key", "rates")
+    return urls.withColumns(lexical), [*lexical, *_SUFFIXES, "worst_word"]
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from areascore.llm.queries import URL_RULES
-from areascore.llm.url_filter import judge_urls, seed_labels, train_url_model
+from areascore.llm.example_urls import example_urls
+from areascore.llm.queries import URL_RULES, url_filter
+from areascore.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
 from tests.building import lookup, table
 from tests.llm.samples import VOCABULARY, tuples, with_clashes
 
@@ -68,6 +69,25 @@ def test_longest_rule_wins_and_odd_urls_are_parsed(spark, model):
         assert verdict == by_rule.get(rule, "block" if probability > 0.5 else "allow")
 
 
+def test_of_equally_long_rules_the_first_wins(spark, model):
+    rules = [Rule("block", "a.test", "/"), Rule("allow", "test", "/en")]
+    pages = table(spark, PAGES, [(1, "http://a.test/en")])
+
+    assert [judge_urls(pages, model, order).first()["verdict"] for order in (rules, rules[::-1])] == ["block", "allow"]
+
+
+def test_query_judges_new_sites_by_what_they_are_and_not_by_a_hyphen(spark, tmp_path):
+    sites = {"city-library": False, "old-town-choir": False, "route66": False, "casino": True, "lucky-poker": True}
+    forms = ("https://www.{}.example.com/en/12?page=2", "http://{}.org/", "http://m.{}.example.org/es/4711.html")
+    named = [(form.format(site), blocked) for site, blocked in sites.items() for form in forms]
+    labelled = [*named, *example_urls(spark, sites=500, seed=1).collect()]
+    table(spark, PAGES, enumerate(url for url, _ in labelled)).write.parquet(f"{tmp_path}/pages.parquet")
+    chances = lookup(url_filter(spark, str(tmp_path)), "page_id", "block_probability")
+    right = [(chances[at] > 0.5) == blocked for at, (_, blocked) in enumerate(labelled)]
+
+    assert all(right[: len(named)]) and sum(right) > 0.98 * len(right)
+
+
 def test_seed_words_count_only_as_whole_words_of_the_host(spark):
     urls = ["http://Big-CASINO7.test/", "http://roads.test/casino", None]
     labelled = seed_labels(table(spark, PAGES, enumerate(urls)))
