@@ -1,12 +1,14 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were exchanged.
 
 Both sides are reduced to templates, and windows of the templates are joined by hash. Windows that line up at the same
-shift form an alignment. It counts only if its slots are consistent: one value of the item is always replaced by one
-value in the document, and the other way round. That separates a re-parameterised question from similar wording.
+shift form an alignment. It counts only if its slots are consistent: each keeps its type, and one name of the item is
+always replaced by one name in the document, and the other way round. That separates a re-parameterised question from
+similar wording. Numbers and units may change freely, since two of them are often equal by chance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.scratch import materialize
-from areascore.llm.question_templates import WINDOW_COLUMNS, text_windows
+from areascore.llm.question_templates import FREE_SLOT, NO_SLOT, WINDOW_COLUMNS, text_windows
 from areascore.llm.tables import DOCUMENT_KEY, keyed, small_batches, with_findings
 
 # The filter that tasks receive has at most 2 ** _MAX_FILTER_BITS cells of 8 bytes, however large the benchmark is.
@@ -30,8 +32,8 @@ class MatchRules:
     """How much agreement makes a match.
 
     Consistent windows of ``window`` words must cover ``min_words`` words of an item, or all of a shorter one. Items of
-    fewer than ``min_item_words`` words are everyday phrases and never match. ``min_consistency`` is the least ratio of
-    distinct slot values, on either side, to distinct replacements; 1 asks for a strict one-to-one mapping.
+    fewer than ``min_item_words`` words are everyday phrases, and match only a whole line. ``min_consistency`` is the
+    least ratio of distinct names, on either side, to distinct replacements; 1 asks for a strict one-to-one mapping.
     A whole alignment of templates needs half a window's worth of literal words, or it would fit any list of figures.
     """
 
@@ -50,13 +52,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     items = materialize(_item_windows(benchmark, rules))
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     texts = keyed(docs, F.col("text").cast("string"))
+    vocabulary = materialize(_all_windows(benchmark, [1]).where(~F.col("verbatim")).select("key").distinct())
+    is_wanted = partial(_may_occur, _bit_filter(items, count))
+    is_known = partial(_may_occur, _bit_filter(vocabulary, vocabulary.count()))
     found = texts.mapInArrow(
-        partial(text_windows, widths=sorted(widths), is_wanted=partial(_may_occur, _bit_filter(items, count))),
+        partial(text_windows, widths=sorted(widths), is_wanted=is_wanted, is_known=is_known),
         f"{texts.drop('text').schema.toDDL()}, {WINDOW_COLUMNS}",
     )
     pair = [*DOCUMENT_KEY, "item_id", "item_key", "item_words", "width"]
-    replacements = F.filter(F.arrays_zip("item_slots", "slots"), lambda values: values["slots"] != 0)
-    literals = F.transform("item_slots", lambda value, at: F.when(value == 0, F.col("item_place") + at))
+    replacements = F.filter(F.arrays_zip("item_slots", "slots"), lambda both: ~both["slots"].isin(NO_SLOT, FREE_SLOT))
+    literals = F.transform("item_slots", lambda value, at: F.when(value == NO_SLOT, F.col("item_place") + at))
     alignments = (
         join_evenly(found, items, "key", "verbatim", "width")
         .groupBy(*pair, "verbatim", (F.col("place") - F.col("item_place")).alias("shift"))
@@ -84,6 +89,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
             (F.col("verbatim_words") < F.col("words")).alias("reparameterised"),
         )
     )
+    phrases = materialize(_short_items(benchmark, items))
+    if not phrases.isEmpty():
+        matches = matches.unionByName(_whole_line_matches(docs, phrases))
     with small_batches(docs.sparkSession):
         return materialize(matches)
 
@@ -93,7 +101,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 
     The best match has the greatest coverage, and then the least ``item_id``. Repeated rows and rows with a null id are
     judged like any other, each by its own whole text. Null and empty texts are clean, as is everything if the benchmark
-    is empty. Repeated items count once, and other columns of either table are ignored.
+    is empty. An item without a word matches nothing, and repeated items count once. Other columns of either table are
+    ignored, and no documents give no rows.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "reparameterised"))
     matches = benchmark_matches(docs, benchmark, rules)
@@ -114,20 +123,42 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return with_findings(docs, contaminated, "left_anti").select("row.*")
 
 
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", F.xxhash64("text").alias("item_key"), F.col("text").cast("string")).distinct()
+
+
+def _all_windows(benchmark: DataFrame, widths: Sequence[int]) -> DataFrame:
+    items = _distinct_items(benchmark)
+    return items.mapInArrow(
+        partial(text_windows, widths=widths, is_wanted=partial(np.ones_like, dtype=bool)),
+        f"{items.drop('text').schema.toDDL()}, {WINDOW_COLUMNS}",
+    )
+
+
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Give all windows of the items. An item that is shorter than a window is one window of its own length."""
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), F.col("text").cast("string")).distinct()
-    widths = range(min(rules.min_item_words, rules.window), rules.window + 1)
     return (
-        items.mapInArrow(
-            partial(text_windows, widths=widths, is_wanted=partial(np.ones_like, dtype=bool)),
-            f"{items.drop('text').schema.toDDL()}, {WINDOW_COLUMNS}",
-        )
+        _all_windows(benchmark, range(min(rules.min_item_words, rules.window), rules.window + 1))
         .where((F.col("width") == F.least("words", F.lit(rules.window))) & (F.col("words") >= rules.min_item_words))
         .withColumnsRenamed({name: f"item_{name}" for name in ("place", "words", "slots")})
     )
 
 
+def _phrase(text: Column) -> Column:
+    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), " ").alias("phrase")
+
+
+def _short_items(benchmark: DataFrame, item_windows: DataFrame) -> DataFrame:
+    without_windows = _distinct_items(benchmark).join(item_windows, "item_key", "left_anti")
+    return without_windows.select("item_id", _phrase(F.col("text"))).where(F.col("phrase") != "")
+
+
+def _whole_line_matches(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    lines = keyed(docs, "text").select(*DOCUMENT_KEY, F.explode(F.split("text", "\n")).alias("line"))
+    found = join_evenly(lines.select(*DOCUMENT_KEY, _phrase(F.col("line"))), phrases, "phrase")
+    return found.drop("phrase").distinct().withColumns({"coverage": F.lit(1.0), "reparameterised": F.lit(False)})
+
+
 def _bit_filter(items: DataFrame, count: int) -> Broadcast:
     """Set a bit for every key of the benchmark, so that tasks can discard nearly all other windows before the join."""
     bits = min((_CELLS_PER_WINDOW * count + 1).bit_length(), _MAX_FILTER_BITS)

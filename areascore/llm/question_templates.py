@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from areascore.llm import slot_words
-from areascore.llm.text import DIGIT, UPPER, Characters, Words, offsets_of, slices, windows
+from areascore.llm.text import DIGIT, UPPER, Characters, Words, mix, offsets_of, slices, windows
 
 WINDOW_COLUMNS = "key long, verbatim boolean, place long, width long, words long, slots array<long>"
+# In ``slots``, these stand for a literal word and for a number or unit. Any other value is the hash of a name.
+NO_SLOT, FREE_SLOT = 0, 1
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _LISTED_TYPES = (
@@ -22,13 +24,18 @@ _LISTED_TYPES = (
 
 
 def text_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], is_wanted: Callable[[np.ndarray], np.ndarray]
+    batches: Iterator[pa.RecordBatch],
+    widths: Sequence[int],
+    is_wanted: Callable[[np.ndarray], np.ndarray],
+    is_known: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Turn each row's ``text`` into its wanted windows; they get the row's other columns and ``WINDOW_COLUMNS``.
 
-    Each window comes in two forms. The template form hashes placeholders and lists the values in ``slots``, with 0 for
-    a literal word. The verbatim form hashes the words themselves, and still matches when a change of case has hidden
-    the names.
+    Each window comes in two forms. The template form hashes placeholders and describes each word in ``slots``. The
+    verbatim form hashes the words themselves, whatever their case.
+
+    In a line without capitals nothing marks the names. There, a word may be one unless ``is_known`` accepts its key as
+    a window of one word. An unknown word could match no literal anyway.
     """
     listed = pa.array(_words(Characters.of(pa.array(list(_LISTED_TYPES)))).hashes)
     for batch in batches:
@@ -36,6 +43,9 @@ def text_windows(
             characters = Characters.of(batch["text"][part])
             words = _words(characters)
             types = _slot_types(characters, words, listed)
+            if is_known:
+                hidden = np.flatnonzero((types == _LITERAL) & _in_lower_case_lines(characters, words))
+                types[hidden[~is_known(mix(words.hashes[hidden]))]] = _NAME
             is_slot = types != _LITERAL
             totals = np.bincount(words.owners)
             forms = {False: np.where(is_slot, types, words.hashes), True: ~words.hashes}
@@ -46,7 +56,7 @@ def text_windows(
                     first, owners = first[kept], words.owners[first[kept]]
                     slot_count = 0 if verbatim else width
                     covered = (first[:, None] + np.arange(slot_count)).ravel()
-                    values = (words.hashes[covered] * is_slot[covered]).view(np.int64)
+                    values = np.where(types[covered] == _NAME, words.hashes[covered], is_slot[covered]).view(np.int64)
                     source = batch[part].drop_columns("text").take(owners)
                     yield pa.record_batch(
                         dict(zip(source.schema.names, source.columns))
@@ -69,6 +79,12 @@ def _words(characters: Characters) -> Words:
     return characters.words(inside)
 
 
+def _in_lower_case_lines(characters: Characters, words: Words) -> np.ndarray:
+    breaks = np.flatnonzero(characters.codes == ord("\n"))
+    lines = np.searchsorted(breaks, words.starts)
+    return np.bincount(lines[characters.kinds[words.starts] == UPPER], minlength=len(breaks))[lines] == 0
+
+
 def _slot_types(characters: Characters, words: Words, listed: pa.Array) -> np.ndarray:
     opening = characters.kinds[words.starts]
     types = np.select([opening == DIGIT, opening == UPPER], [_NUMBER, _NAME], _LITERAL)

@@ -11,20 +11,25 @@ from tests.llm.samples import documents, prose, tuples, with_clashes
 
 QUESTION = "{} walks {} {} to the market and meets {} there. How far has {} gone after walking another {} {} back home?"
 ITEM = QUESTION.format("Tom", 3, "miles", "Ann", "Tom", 12, "miles")
+TANK = "A tank holds {} liters and a pump adds {} liters to it. How much water is in the tank now?"
 SHORT = "what colour is a ripe lemon"
 ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT), (3, "far too short"), (4, None), (5, ""), (7, prose(7)), (6, prose(7))]
+ITEMS += [(8, TANK.format(5, 5)), (9, "?")]
 
 # Each passage with the item that it gives away, and whether its values were changed.
 CASES = {
     "verbatim": (ITEM, 1, False),
     "other case and punctuation": (ITEM.upper().replace(" ", " |\n"), 1, False),
     "other values": (QUESTION.format("Maria", "1,250.5", "km", "Åke", "Maria", "seven", "km"), 1, True),
+    "other names in lower case": (QUESTION.format("maria", 4, "km", "åke", "maria", 9, "km").lower(), 1, True),
+    "equal numbers replaced by two": (TANK.format(9, 2), 8, True),
     "one name replaced by two": (QUESTION.format("Maria", 4, "km", "Åke", "Omar", 9, "km"), None, None),
     "two names replaced by one": (QUESTION.format("Maria", 4, "km", "Maria", "Maria", 9, "km"), None, None),
     "slots of other types": (QUESTION.format(5, "Far", "Away", 8, 5, "Long", "Away"), None, None),
     "whole short item": (SHORT, 2, False),
     "part of a short item": (SHORT.removesuffix("lemon"), None, None),
     "item that is too short": ("far too short", None, None),
+    "that item as a line of its own": ("\nFar too short!\n?\n", 3, False),
     "thirteen words of two equal items": (" ".join(prose(7).split()[20:33]), 6, False),
     "twelve words": (" ".join(prose(7).split()[20:32]), None, None),
     "end of a very long text": (f"{prose(8, 200_000)} {ITEM}", 1, False),
