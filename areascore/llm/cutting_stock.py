@@ -6,14 +6,16 @@ depends on the capacity of a sequence and not on the number of pieces.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _EPSILON = 1e-7
 _PIVOTS_PER_PRICING = 40
-_MAX_PRICINGS = 500
 
 
 class Pattern(NamedTuple):
@@ -23,18 +25,21 @@ class Pattern(NamedTuple):
     sequences: int
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float = 0.001) -> list[Pattern]:
+def plan_patterns(
+    histogram: Mapping[int, int], capacity: int, tolerance: float = 0.001, max_pricings: int = 500
+) -> list[Pattern]:
     """Cover a histogram of lengths exactly with few sequences.
 
-    The linear program is solved until it is within ``tolerance``, or one sequence, of a proven lower bound. Its
-    patterns are rounded down, then up where pieces remain, and what is still left is packed by best fit.
+    The linear program is solved until it is within ``tolerance``, or one sequence, of a proven lower bound. If that
+    takes more than ``max_pricings``, the remaining gap is logged. The patterns are rounded down, then up where pieces
+    remain, and what is still left is packed by best fit.
     """
     if not histogram:
         return []
     lengths, left = (np.array(column) for column in zip(*sorted(histogram.items())))
     if lengths[0] < 1 or lengths[-1] > capacity:
         raise ValueError(f"Lengths must lie between 1 and {capacity}")
-    patterns, uses = _solve_relaxation(lengths, left, capacity, tolerance)
+    patterns, uses = _solve_relaxation(lengths, left, capacity, tolerance, max_pricings)
 
     whole = np.zeros(len(uses), np.int64)
     for wanted in (np.floor(uses), np.ceil(uses - 0.01)):
@@ -52,7 +57,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float
 
 
 def _solve_relaxation(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float, max_pricings: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run the revised simplex method from a best-fit basis; gives the basic patterns and their fractional uses."""
     # Slightly uneven demands make every best-fit pattern use up exactly one length, and keep the pivots from cycling.
@@ -60,7 +65,7 @@ def _solve_relaxation(
     patterns, uses = (np.array(column) for column in zip(*_best_fit(lengths, uneven, capacity)))
     inverse = np.linalg.inv(patterns.T)
     bound = lengths @ uneven / capacity
-    for _ in range(_MAX_PRICINGS):
+    for _ in range(max_pricings):
         prices = inverse.sum(axis=0)
         columns = _price_columns(lengths, prices, capacity)
         bound = max(bound, uses.sum() / (columns @ prices).max())
@@ -81,6 +86,8 @@ def _solve_relaxation(
             uses = (uses - step * direction).clip(min=0)
             prices += (1 - values.max()) * pivot_row
             inverse[leaving], uses[leaving], patterns[leaving] = pivot_row, step, entering
+    else:
+        logger.warning("After %d pricings the plan is %.0f sequences above its bound", max_pricings, uses.sum() - bound)
     return patterns, uses
 
 
