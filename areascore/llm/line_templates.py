@@ -22,7 +22,7 @@ from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.scratch import materialize
 from areascore.llm.components import merge_groups
 from areascore.llm.shingles import SUMMARY_TYPE, sketch_similarity, summarise
-from areascore.llm.tables import DOCUMENT_KEY, keyed, let, small_batches, with_findings
+from areascore.llm.tables import DOCUMENT_KEY, keyed, let, small_batches, store_alone, with_findings
 from areascore.llm.text import map_texts
 
 VARIABLE = "<*>"
@@ -56,7 +56,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
 
     Gives the document's key, ``line_no`` from 0, the ``template`` and its number of ``documents``.
     """
-    lines = materialize(_descend(docs, rules.leading_tokens))
+    lines = materialize(_descend(docs, rules.leading_tokens), compression="zstd")
     parsed = join_evenly(lines.select(*DOCUMENT_KEY, "line_no", "shape_key"), _templates(lines, rules), "shape_key")
     recurring = materialize(_recurring(parsed, "template_key", rules))
     return join_evenly(parsed, recurring, "template_key").drop("shape_key", "template_key")
@@ -73,8 +73,9 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     stays empty. Lines end at ``\\n`` and may be of any length. Blank lines stay, and so do null and empty texts; a text
     that loses all its lines becomes empty. A line without a plain word, like a row of figures, has no variable digits.
     """
-    shared = _shared_lines(docs, rules)
-    related = join_evenly(shared.drop("first_text"), _families(docs, shared, rules), "text_key", how="left")
+    shared = store_alone(docs.sparkSession, lambda: _shared_lines(docs, rules))
+    families = store_alone(docs.sparkSession, lambda: _families(docs, shared, rules))
+    related = join_evenly(shared, families, "text_key", how="left")
     held = materialize(related.withColumn("family", F.coalesce("family", "text_key")))
     recurring = materialize(_recurring(held, "template_key", rules, holder="family"))
 
@@ -101,30 +102,30 @@ def _without_lines(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _shared_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """List the lines whose template two or more texts hold, each with the ``first_text`` that does."""
-    lines = materialize(_descend(docs, rules.leading_tokens))
+    """List the lines whose template two or more texts hold."""
+    lines = materialize(_descend(docs, rules.leading_tokens), compression="zstd")
     templates = _templates(lines, rules).drop("template")
     parsed = join_evenly(lines.drop("leaf", "shape"), templates, "shape_key", how="left").select(
         *DOCUMENT_KEY, "line_no", "width", "line_key", F.coalesce("template_key", "line_key").alias("template_key")
     )
     holders = parsed.groupBy("template_key").agg((F.min("text_key") < F.max("text_key")).alias("differ"))
     keys = materialize(holders.where("differ").drop("differ"))
-    shared = materialize(join_evenly(parsed, keys, "template_key", how="left_semi"))
-    firsts = materialize(shared.groupBy("template_key").agg(_of_first_holder("text_key").alias("first_text")))
-    return join_evenly(shared, firsts, "template_key")
+    return join_evenly(parsed, keys, "template_key", how="left_semi")
 
 
 def _families(docs: DataFrame, shared: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Store a common ``family`` for related texts. Each is compared only with the first holders of its own lines."""
+    """Give related texts a common ``family``. Each is compared only with the first holders of its own lines."""
     summary = map_texts(F.col("text"), partial(summarise, width=_SHINGLE_WORDS), SUMMARY_TYPE, max_bytes=1 << 19)
     with small_batches(docs.sparkSession):
         sketches = materialize(keyed(docs, summary["sketch"].alias("sketch")).drop("doc_id").distinct())
-    pairs = materialize(shared.select("text_key", "first_text").where("text_key != first_text").distinct())
+    holders = materialize(shared.groupBy("template_key").agg(_of_first_holder("text_key").alias("first_text")))
+    paired = join_evenly(shared.select("template_key", "text_key"), holders, "template_key").drop("template_key")
+    pairs = materialize(paired.where(F.col("text_key") != F.col("first_text")).distinct())
     firsts = sketches.toDF("first_text", "first_sketch").join(pairs.select("first_text").distinct(), "first_text")
     compared = join_evenly(pairs.join(sketches, "text_key"), materialize(firsts), "first_text")
     alike = compared.where(F.arrow_udf(sketch_similarity, "double")("sketch", "first_sketch") >= rules.copy_similarity)
     members = alike.select(F.explode(F.array("text_key", "first_text")), "first_text").toDF("node", "group")
-    return materialize(merge_groups(materialize(members.distinct())).toDF("text_key", "family"))
+    return merge_groups(materialize(members.distinct())).toDF("text_key", "family")
 
 
 def _of_first_holder(column: str) -> Column:

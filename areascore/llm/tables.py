@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.distributed.joins import join_on
-from areascore.distributed.scratch import materialize
+from areascore.distributed.scratch import materialize, scratch_folder, scratch_scope
 from areascore.distributed.summaries import broadcast_if_fits
 
 # Findings are keyed by id and text together, so they reach the right row even where ids are null or repeated.
@@ -34,6 +34,15 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_fits(materialize(rows))
 
 
+def store_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build and store a table, and at once remove the scratch tables that were made on the way to it."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        rows = build()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """Drop rows with a null id, and keep the greatest row of each other. Only rows that share an id are shuffled."""
     known = rows.where(F.col(id_column).isNotNull())
