@@ -44,7 +44,7 @@ class SearchRules:
     length_weight: int = 90
     stages: int = 3
     bundle_items: int = 512
-    shard_documents: int = 4096
+    shard_documents: int = 1024
 
     def __post_init__(self) -> None:
         if self.saturation < 0 or not 0 <= self.length_weight <= 100 or self.stages < 1:
@@ -68,11 +68,8 @@ def search_documents(docs: DataFrame, items: DataFrame, k: int = 10, rules: Sear
     terms = materialize(_describe_terms(postings, asked, documents, rules))
 
     bundles = max(math.ceil(asked.select("item_id").distinct().count() / rules.bundle_items), 1)
-    shards = max(
-        math.ceil(documents / rules.shard_documents),
-        math.ceil(terms.agg(F.zeroifnull(F.sum("df"))).first()[0] / _POSTINGS_PER_SHARD),
-        math.ceil(4 * task_count(docs.sparkSession) / bundles),
-    )
+    (entries,) = terms.agg(F.zeroifnull(F.sum("df"))).first()
+    shards = math.ceil(max(documents / rules.shard_documents, entries / _POSTINGS_PER_SHARD, 1))
     bundle = F.pmod(F.xxhash64("item_id"), F.lit(bundles))
     routes = materialize(join_evenly(asked, terms, "term").withColumn("bundle", bundle))
 
