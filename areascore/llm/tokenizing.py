@@ -54,7 +54,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._by_words:
-            is_cut[_word_edges(data)] = True
+            is_cut[_word_edges(data, starts_text=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
 
         known = len(self._chunks)
@@ -91,10 +91,11 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
-    """Find blanks, points and commas after an ASCII letter or digit, and blanks before one."""
+def _word_edges(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    """Find blanks, points and commas after an ASCII letter or digit, and blanks before one in the same text."""
     stops = np.flatnonzero(_IS_STOP[data[1:-1]]) + 1
-    return stops[_IS_ALPHANUMERIC[data[stops - 1]] | (_IS_BLANK[data[stops]] & _IS_ALPHANUMERIC[data[stops + 1]])]
+    leads_a_word = _IS_BLANK[data[stops]] & _IS_ALPHANUMERIC[data[stops + 1]] & ~starts_text[stops + 1]
+    return stops[_IS_ALPHANUMERIC[data[stops - 1]] | leads_a_word]
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:

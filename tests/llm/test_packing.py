@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -51,6 +51,7 @@ def sequence_lengths(pieces: list, capacity: int) -> list[int]:
 
 
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
+@example(texts=["\n\n", "a"])
 @settings(deadline=None, max_examples=300)
 def test_encoding_by_words_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
