@@ -48,8 +48,8 @@ def word_ngrams(paragraphs: DataFrame) -> DataFrame:
     return each.select(*others, F.explode(hashes).alias("ngram"))
 
 
-def train_license_model(notices: DataFrame, max_examples: int = 20_000, max_ngrams: int = 50_000) -> LicenseModel:
-    """Learn from at most ``max_examples`` rows of ``family`` and ``text``, and their ``max_ngrams`` commonest n-grams.
+def train_license_model(notices: DataFrame, max_examples: int = 20_000, max_ngrams: int | None = None) -> LicenseModel:
+    """Learn from at most ``max_examples`` rows of ``family`` and ``text``: all their n-grams, or the commonest.
 
     The family ``none`` marks ordinary text and ``unknown`` a notice of any other licence; both need examples. Rows with
     a null are skipped and repeated rows count once. The examples of the named families also become their templates.
@@ -59,9 +59,10 @@ def train_license_model(notices: DataFrame, max_examples: int = 20_000, max_ngra
     ngrams = word_ngrams(sample.withColumn("example", F.xxhash64("family", "text"))).distinct()
     stop_text = " ".join(f"{first} {second}" for first in _STOP_WORDS for second in _STOP_WORDS)
     stop_ngrams = word_ngrams(_literal_table(spark, [{"text": stop_text}], "text string"))
-    ngrams = materialize(ngrams.join(stop_ngrams, "ngram", "left_anti"))
-    vocabulary = ngrams.groupBy("ngram").count().orderBy(F.desc("count"), "ngram").limit(max_ngrams)
-    known = materialize(ngrams.join(vocabulary, "ngram", "left_semi"))
+    known = materialize(ngrams.join(stop_ngrams, "ngram", "left_anti"))
+    if max_ngrams is not None:
+        commonest = known.groupBy("ngram").count().orderBy(F.desc("count"), "ngram").limit(max_ngrams)
+        known = materialize(known.join(commonest, "ngram", "left_semi"))
 
     examples = sorted(known.groupBy("example", "family").agg(F.sort_array(F.collect_list("ngram"))).collect())
     classes = sorted({family for _, family, _ in examples})

@@ -67,7 +67,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, **options: float | str)
 
     ``license`` is the confirmed family of the likeliest notice, the earliest on a tie. It is ``unknown`` if no notice
     is confirmed and ``none`` if there is no notice, as in a null or empty text. Repeated rows and rows with a null id
-    are judged like any other, and other columns are ignored. ``options`` are those of ``license_paragraphs``.
+    are judged like any other, other columns are ignored, and an empty table gives no rows.
+
+    ``options`` are those of ``license_paragraphs``.
     """
     is_confirmed = F.col("family") != UNKNOWN
     evidence = F.struct("family", "paragraph_no", "probability", "similarity")

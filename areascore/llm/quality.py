@@ -40,13 +40,13 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_features: int = 20_000
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_features: int | None = None
 ) -> QualityModel:
     """Learn from the whole texts of at most ``max_examples`` rated documents; ``ratings`` has ``doc_id`` and ``grade``.
 
     A document with several ratings takes the lowest. Ratings with a null or without a document are skipped, and a null
-    text is an empty one. The model keeps the ``max_features`` features that say most about the grade, or all if the
-    examples have fewer. With one grade or none to learn from, it gives every text that grade, or grade 0.
+    text is an empty one. The model keeps all features of the examples, or else the ``max_features`` that say most about
+    the grade. With one grade or none to learn from, it gives every text that grade, or grade 0.
     """
     grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
     chosen = bounded_sample(materialize(grades.join(docs.select("doc_id"), "doc_id", "left_semi")), max_examples)
@@ -74,7 +74,8 @@ def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_
     """Give every row's ``doc_id``, ``expected_grade``, ``tail_probability`` of at least ``min_grade``, and ``keep``.
 
     A document is kept if that probability is at least ``min_probability``. Null and blank texts are graded as empty
-    ones and never kept. Repeated rows and null ids are returned as they come; other columns are ignored.
+    ones and never kept. Repeated rows and null ids are returned as they come; other columns are ignored, and an empty
+    table gives no rows.
     """
     placed = docs.select(
         "doc_id",
@@ -93,7 +94,7 @@ def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_
 
 
 def _hashed_features(texts: pa.Array) -> Presence:
-    """Mark each text's words, stems and runs of symbols, and the levels that its length and some telling shares reach."""
+    """Mark each text's words, stems and runs of symbols, and the levels that its length and telling shares reach."""
     characters = Characters.of(texts)
     words, symbols = characters.words(characters.kinds >= DIGIT), characters.words(characters.kinds == SYMBOL)
     word_cells, repeats = np.unique(_cells(words.owners, words.hashes), return_counts=True)
@@ -130,7 +131,7 @@ def _places(texts: pa.Array, model: QualityModel) -> pa.Array:
     return pa.array(_hashed_features(texts).row_sums(weights), pa.float64())
 
 
-def _screen(present: Presence, ranks: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, Presence]:
+def _screen(present: Presence, ranks: np.ndarray, limit: int | None) -> tuple[np.ndarray, np.ndarray, Presence]:
     """Pick the features whose texts' grades depart most surely from the mean; gives them, their effects and columns."""
     counts = present.column_sums(np.ones(len(ranks)))
     departures = np.abs(present.column_sums((ranks - ranks.mean()) / ranks.std()))

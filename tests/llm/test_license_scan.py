@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from areascore.llm import queries
 from areascore.llm.license_model import built_in_notices, train_license_model
 from areascore.llm.license_scan import license_paragraphs, scan_licenses
 from tests.building import lookup
@@ -35,9 +36,10 @@ def model(spark):
     return train_license_model(built_in_notices(spark))
 
 
-def test_notices_in_other_words_get_their_family_or_unknown(spark, model):
+def test_notices_in_other_words_get_their_family_or_unknown(spark, tmp_path):
     docs = documents(spark, [(at, f"{prose(at)}\n{notice}\n{prose(at + 100)}") for at, notice in enumerate(HELD_OUT)])
-    found = lookup(scan_licenses(docs, model), "doc_id", "license")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = lookup(queries.license_scan(spark, str(tmp_path)), "doc_id", "license")
 
     assert {notice: found[at] for at, notice in enumerate(HELD_OUT)} == HELD_OUT
 
@@ -65,6 +67,7 @@ def test_scan_runs_no_python(spark, model, capsys):
     assert not re.search("Python|Pandas|Arrow|RDD|NestedLoop", capsys.readouterr().out)
 
 
-def test_training_needs_examples_of_the_unknown_class(spark):
+@pytest.mark.parametrize("chosen", ["family = 'mit'", "false"])
+def test_training_needs_examples_of_the_unknown_class(spark, chosen):
     with pytest.raises(ValueError, match="unknown"):
-        train_license_model(built_in_notices(spark).where("family = 'mit'"))
+        train_license_model(built_in_notices(spark).where(chosen))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from areascore.llm import queries
 from areascore.llm.quality import grade_documents, train_quality_model
 from tests.building import lookup, table
 from tests.llm.samples import VOCABULARY, documents, prose, tuples
@@ -80,3 +81,12 @@ def test_one_grade_or_none_is_given_to_every_text(spark, ratings, expected):
     model = train_quality_model(docs, table(spark, RATINGS, ratings))
 
     assert grade_documents(docs, model, min_grade=1).first()[1:] == expected
+
+
+def test_query_keeps_unlabelled_texts_like_those_that_are_good_and_not_toxic(spark, tmp_path):
+    documents(spark, [(at, text_of(at)) for at in range(300)]).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(at, int(at % 4 != 0), int(at % 4 == 1)) for at in range(200)]
+    table(spark, "doc_id bigint, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    graded = queries.quality_classifier(spark, str(tmp_path))
+
+    assert tuples(graded, "doc_id", "keep") == [(at, at % 4 >= 2) for at in range(300)]
