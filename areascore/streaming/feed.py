@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -93,5 +95,7 @@ class Feed:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         session = spark.newSession()
         for key, value in settings.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            # A builder can leave settings of the whole application in a session. They cannot be set, nor do they act.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
         return session
