@@ -153,3 +153,10 @@ def test_panel_does_not_depend_on_order_partitioning_or_copies(awkward, many_par
     assert_same_rows(
         build_panel(shuffled, awkward.catalog, run_date), build_panel(awkward.observations, awkward.catalog, run_date)
     )
+
+
+def test_every_area_code_that_fits_64_bits_takes_part(spark):
+    rows = [observation(number, 1) for number in (2**63 - 1, 2**63)]
+    panel = build_panel(observations(spark, rows), catalog(spark))
+
+    assert set(lookup(panel, "municipality_id", "value")) == {0, 2**63 - 1}
