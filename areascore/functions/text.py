@@ -16,19 +16,19 @@ NOT_FINITE_TEXTS = ("Inf", "-Inf", "NaN")
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:[ \t]*+{_QUOTED})?+[^;\n]*+"
+FIELD_PATTERN = rf"(?:[ \t]*+{_QUOTED})?+[^;\n]*+"
 
 
 def split_records(content: Column) -> Column:
     """Split a whole file into its non-empty records. Quoted line breaks stay inside their record."""
     text = F.concat(F.regexp_replace(content, r"\A\x{FEFF}", ""), F.lit("\n"))
-    lines = F.regexp_extract_all(text, F.lit(rf"({_FIELD}(?:;{_FIELD})*+)\n"))
+    lines = F.regexp_extract_all(text, F.lit(rf"({FIELD_PATTERN}(?:;{FIELD_PATTERN})*+)\n"))
     return F.array_remove(F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", "")), "")
 
 
 def split_fields(record: Column) -> Column:
     """Split a record into its fields, which keep their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
+    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({FIELD_PATTERN});"))
 
 
 def unquote(field: Column) -> Column:

@@ -56,12 +56,13 @@ class StorageError(Exception):
     """The storage failed to deliver a file. That says nothing about the file, so the task fails and is tried again."""
 
 
-def file_chunks(spark: SparkSession, location: str) -> DataFrame:
+def file_chunks(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     """Store a text file, or a folder of them, as rows of ``file`` and ``text``, ordered by ``split`` and ``chunk_no``.
 
-    Spark's own reader cuts an uncompressed file into splits, so many tasks read it at once.
+    Only files whose names match ``pattern`` are read. Spark's own reader cuts an uncompressed file into splits, so many
+    tasks read it at once.
     """
-    lines = spark.read.text(location, lineSep="\n").select(
+    lines = spark.read.text(location, lineSep="\n", pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("line"),

@@ -5,13 +5,15 @@ tell by itself whether it starts inside a quoted field. So each chunk is measure
 Eilebrecht, Chandramouli and Kossmann, 2019), and a running pass over those few numbers per megabyte settles which one
 holds. The text is not shuffled, but for the pieces of records that cross from one chunk into the next.
 
-A quote opens a field only at the field's start, and only if its closing quote ends that field. A line that was cut off
-between two quotes therefore spoils only itself, and does not swallow the lines after it.
+In an exported file, a quote opens a field only at the field's start, and only if its closing quote ends that field. A
+line that was cut off between two quotes therefore spoils only itself, and does not swallow the lines after it. A
+hand-edited file may have blanks before a quoted field and anything after it, and its empty lines are no records.
 """
 
 from __future__ import annotations
 
 import csv
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +23,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from areascore import schemas
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_fits, collect_small
-from areascore.functions.text import NOT_FINITE_TEXTS, read_as
+from areascore.functions.text import FIELD_PATTERN, NOT_FINITE_TEXTS, read_as
 from areascore.sources.semicolon_csv import FIELD_DIALECT
 
 OK = "ok"
@@ -31,12 +33,34 @@ _CHUNK = ("file", "split", "chunk_no")
 _BYTES = "ISO-8859-1"
 _UP_TO_QUOTE = r'(?:[^"]++|"")*+"'
 _FIELD_END = r"(?=;|\r?\n)"
-_RECORD = rf'(?:[^"\n]++|(?<![^;\n])"{_UP_TO_QUOTE}{_FIELD_END}|")*+\n'
 # Put around a chunk, these stand in for the rest of a quoted field that lies in the chunk before or after it.
 _OPENING, _CLOSING = '"', '"\n'
 _MAX_HEADER_BYTES = 1 << 16
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """Two regular expressions: one whose group is the next ``record``, and what must come ``after_quote`` closes."""
+
+    record: str
+    after_quote: str
+
+    def pieces(self, starts_inside: Column, ends_inside: Column) -> Column:
+        """Cut a chunk's ``body`` at the ends of its records."""
+        before, after = F.when(starts_inside, _OPENING).otherwise(""), F.when(ends_inside, _CLOSING).otherwise("")
+        return F.regexp_extract_all(F.concat(before, "body", after), F.lit(self.record))
+
+
+EXPORTED = Dialect(rf'((?:[^"\n]++|(?<![^;\n])"{_UP_TO_QUOTE}{_FIELD_END}|")*+\n)', _FIELD_END)
+HAND_EDITED = Dialect(rf"\G(?:\r?\n)*+({FIELD_PATTERN}(?:;{FIELD_PATTERN})*+\n)", "")
+
+
+def numbered_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Give the text of each ``record`` in stored chunks with its ``file`` and ``record_no``; a header has number 0."""
+    places = materialize(_place(_measure(chunks, dialect)).drop("header"))
+    return _cut(chunks.join(broadcast_if_fits(places), list(_CHUNK)), dialect)
+
+
 def read_records(chunks: DataFrame, schema: str, origin: str) -> DataFrame:
     """Give each record after a file's header with its ``file``, ``record_no`` from 1 and ``verdict``.
 
@@ -47,23 +71,19 @@ def read_records(chunks: DataFrame, schema: str, origin: str) -> DataFrame:
 
     Each header must name all declared columns, in any order and case; ``origin`` names the input in the error.
     """
-    places = materialize(_place(_measure(chunks)))
+    places = materialize(_place(_measure(chunks, EXPORTED)))
     headers = [header for (header,) in collect_small(places.select("header").distinct(), "different headers")]
     parts = []
     for header in headers or [b""]:
         names = next(csv.reader(header.decode("utf-8-sig", "replace").lower().splitlines(), delimiter=";"), [])
         schemas.require_columns(names, schemas.columns_of(schema), origin)
         alike = broadcast_if_fits(places.where(F.col("header") == header).drop("header"))
-        parts.append(_judge(_cut(chunks.join(alike, list(_CHUNK))), names, schema))
+        records = _cut(chunks.join(alike, list(_CHUNK)), EXPORTED)
+        parts.append(_judge(records.where(F.col("record_no") > 0), names, schema))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _pieces(starts_inside: Column, ends_inside: Column) -> Column:
-    before, after = F.when(starts_inside, _OPENING).otherwise(""), F.when(ends_inside, _CLOSING).otherwise("")
-    return F.regexp_extract_all(F.concat(before, "body", after), F.lit(_RECORD), 0)
-
-
-def _measure(chunks: DataFrame) -> DataFrame:
+def _measure(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Sum up each chunk for a start ``outside`` quotes and for one ``inside``.
 
     ``alone`` counts the records that end in it if no quoted field can run on into the next chunk, and ``continued`` if
@@ -71,11 +91,11 @@ def _measure(chunks: DataFrame) -> DataFrame:
     """
 
     def ends(starts_inside: bool) -> Column:
-        alone, with_closing = (F.size(_pieces(F.lit(starts_inside), F.lit(runs_on))) for runs_on in (False, True))
+        alone, with_closing = (F.size(dialect.pieces(F.lit(starts_inside), F.lit(more))) for more in (False, True))
         return F.struct(alone.alias("alone"), (with_closing - 1).alias("continued"))
 
     body = F.col("body")
-    closes = F.when(body.rlike(rf"\A{_UP_TO_QUOTE}"), body.rlike(rf"\A{_UP_TO_QUOTE}{_FIELD_END}"))
+    closes = F.when(body.rlike(rf"\A{_UP_TO_QUOTE}"), body.rlike(rf"\A{_UP_TO_QUOTE}{dialect.after_quote}"))
     first_line = F.substring(F.substring_index(body, "\n", 1), 1, _MAX_HEADER_BYTES)
     return chunks.withColumn("body", F.decode("text", _BYTES)).select(
         *_CHUNK,
@@ -113,13 +133,13 @@ def _place(measured: DataFrame) -> DataFrame:
     )
 
 
-def _cut(placed: DataFrame) -> DataFrame:
-    """Give each ``record`` after the header without its line end."""
+def _cut(placed: DataFrame, dialect: Dialect) -> DataFrame:
+    """Give each ``record`` without its line end."""
     at, piece = F.col("at"), F.col("piece")
     is_continuation, is_unfinished = (at == 0) & F.col("starts_inside"), at == F.col("ends")
 
     def pieces_of(chunks: DataFrame) -> DataFrame:
-        pieces = F.posexplode(_pieces(F.col("starts_inside"), F.col("ends_inside"))).alias("at", "piece")
+        pieces = F.posexplode(dialect.pieces(F.col("starts_inside"), F.col("ends_inside"))).alias("at", "piece")
         decoded = chunks.withColumn("body", F.decode("text", _BYTES))
         cut = decoded.select(*_CHUNK, "starts_inside", "before", "ends", pieces)
         return cut.withColumn("record_no", F.col("before") + at)
@@ -136,7 +156,7 @@ def _cut(placed: DataFrame) -> DataFrame:
     whole = pieces_of(placed).where(~is_continuation & ~is_unfinished).select(*rejoined.columns)
     raw = F.encode(piece, _BYTES)
     record = F.substring(raw, 1, F.length(raw) - F.when(piece.endswith("\r\n"), 2).otherwise(1)).cast("string")
-    return whole.union(rejoined).where(F.col("record_no") > 0).select("file", "record_no", record.alias("record"))
+    return whole.union(rejoined).select("file", "record_no", record.alias("record"))
 
 
 def _judge(records: DataFrame, header: list[str], schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The start folder: hand-edited, semicolon-separated files that each become a table named after the file.
 
-All files are parsed in one job, whatever their headers. Cells stay text, so padded codes keep their zeros.
+All files are parsed together, whatever their headers, and a large one, such as a key table, by many tasks at once.
+Cells stay text, so padded codes keep their zeros.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql.types import StructType
 from areascore import schemas
 from areascore.distributed.files import SharedPath
 from areascore.distributed.scratch import materialize, scratch_folder
-from areascore.distributed.summaries import collect_small
+from areascore.distributed.summaries import broadcast_if_small, collect_small
 from areascore.functions.text import NULL_TEXT, read_as, read_decimal, split_fields, split_records, trim_blanks, unquote
+from areascore.sources.chunks import file_chunks
+from areascore.sources.csv_records import HAND_EDITED, numbered_records
 
 FILE_PATTERN = "start*.csv"
 
@@ -39,25 +42,30 @@ def unpack_files(files: DataFrame) -> str:
 
 
 class StartTables:
-    """The tables held by a set of start files, given as rows of ``file_name`` and ``content``."""
+    """The tables held by a set of start files, given as rows of ``file_name``, ``record_no`` from 0 and ``record``."""
 
-    def __init__(self, files: DataFrame) -> None:
-        records = files.select(
-            F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name"),
-            F.posexplode(split_records(F.col("content"))).alias("row_no", "record"),
-        )
+    def __init__(self, records: DataFrame) -> None:
+        table_name = F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name")
         texts = F.transform(split_fields(F.col("record")), _text_of)
-        parsed = materialize(records.select("table_name", F.col("row_no").cast("bigint"), texts.alias("fields")))
-        self._headers = parsed.where(F.col("row_no") == 0).select("table_name", F.col("fields").alias("header"))
+        row_no = F.col("record_no").cast("bigint").alias("row_no")
+        parsed = materialize(records.select(table_name, row_no, texts.alias("fields")))
+        headers = parsed.where(F.col("row_no") == 0).select("table_name", F.col("fields").alias("header"))
+        self._headers = broadcast_if_small(headers)
         self._records = parsed.where(F.col("row_no") > 0).join(self._headers, "table_name")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> StartTables:
         """Load the UTF-8 files of a folder whose names match ``pattern``; percent-encoded names are decoded."""
-        found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-        name = F.substring_index("path", "/", -1)
-        decoded = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-        return cls(found.select(decoded.alias("file_name"), F.col("content").cast("string")))
+        # Spark gives a file's path as a URI, which has a layer of percent-encoding of its own.
+        stored_name = _percent_decoded(F.substring_index("file", "/", -1))
+        records = numbered_records(file_chunks(spark, folder, pattern), HAND_EDITED)
+        return cls(records.withColumn("file_name", _percent_decoded(stored_name)))
+
+    @classmethod
+    def from_table(cls, files: DataFrame) -> StartTables:
+        """Load files that are already held whole, as rows of ``file_name`` and ``content``."""
+        records = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
+        return cls(files.select("file_name", records))
 
     def cells(self) -> DataFrame:
         """List every cell of every table, with its value as a number where it reads as one."""
@@ -111,8 +119,7 @@ class StartTables:
 
 def read_hand_kept(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Read one hand-edited file with a declared schema. ``line_no`` numbers its records; unreadable cells are null."""
-    file = spark.read.format("binaryFile").load(path)
-    start = StartTables(file.select(F.lit("file").alias("file_name"), F.col("content").cast("string")))
+    start = StartTables(numbered_records(file_chunks(spark, path), HAND_EDITED).withColumn("file_name", F.lit("file")))
     declared, names = StructType.fromDDL(schema), schemas.columns_of(schema, headers)
     schemas.require_columns(["line_no", *start.headers().get("file", [])], names, path)
     records = start.select("file", names).toDF("row_no", *declared.names)
@@ -120,6 +127,10 @@ def read_hand_kept(spark: SparkSession, path: str, schema: str, headers: Mapping
     return texts.select(*(read_as(F.col(column.name), column.dataType).alias(column.name) for column in declared))
 
 
+def _percent_decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def _text_of(field: Column) -> Column:
     """Take off the quotes of a field, with any blanks around them. An unquoted field keeps its blanks."""
     bare = trim_blanks(field)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from areascore.session import local_session
+from areascore.sources import chunks
 from areascore.sources.inputs import Inputs
 from areascore.sources.published import Store
 from tests.awkward_data import write_awkward_tables
@@ -76,6 +77,13 @@ def many_partitions(setting: Callable[[str, str], None]) -> None:
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def tiny_splits(setting: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cut a file of a few kilobytes into many splits and chunks, as a large one would be."""
+    setting("spark.sql.files.maxPartitionBytes", "1500")
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 40)
+
+
 @pytest.fixture
 def stop_at() -> Callable[..., AbstractContextManager]:
     """Make a job stop at the n-th call of one of its steps, as a crash would, and assert that it did."""
