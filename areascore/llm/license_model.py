@@ -16,6 +16,8 @@ from areascore.llm.fitting import Presence, minimise
 from areascore.llm.license_notices import NO_LICENSE, UNKNOWN, labelled_notices
 from areascore.llm.tables import bounded_sample, lookup
 
+WORD = r"[\p{L}\p{N}]+"
+
 # N-grams made only of these words occur in most paragraphs and say nothing about a licence.
 _STOP_WORDS = "a an and are as at be by for from he in is it of on or she that the this to was with".split()
 
@@ -41,7 +43,7 @@ def built_in_notices(spark: SparkSession) -> DataFrame:
 def word_ngrams(paragraphs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``ngram``: a row with the hash of each lower-cased word, and of each pair of neighbours."""
     others = [name for name in paragraphs.columns if name != "text"]
-    words = paragraphs.select(*others, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
+    words = paragraphs.select(*others, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
     # The outer form keeps the optimiser from adding a filter that would split every text a second time.
     each = words.select("*", F.posexplode_outer("words").alias("place", "word")).where(F.col("word").isNotNull())
     hashes = F.array(F.xxhash64("word"), F.xxhash64("word", F.get("words", F.col("place") + 1)))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areascore.llm.license_model import LicenseModel, word_ngrams
+from areascore.llm.license_model import WORD, LicenseModel, word_ngrams
 from areascore.llm.license_notices import NO_LICENSE, UNKNOWN
 from areascore.llm.tables import DOCUMENT_KEY, keyed, with_findings
 
+_READING = (*DOCUMENT_KEY, "run", "paragraph_no", "unwrapped")
+# The words on both sides of a line break are looked for this near to it.
+_BREAK_CHARACTERS = 100
+
 
 def license_paragraphs(
     docs: DataFrame,
@@ -22,43 +26,23 @@ def license_paragraphs(
     ``predicted`` is the likeliest class, with its calibrated ``probability``. ``similarity`` is the greatest weighted
     share of one of that family's templates that the paragraph holds. ``family`` is the prediction if both reach their
     minimum, and ``unknown`` if not. Paragraphs end at the regular expression ``separator``.
-    """
-    paragraph = [*DOCUMENT_KEY, "paragraph_no"]
-    paragraphs = keyed(docs, "text").select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", separator)).alias("paragraph_no", "text")
-    )
-    # A paragraph without any known n-gram has nothing that could make it a notice.
-    found = word_ngrams(paragraphs).join(model.weights, "ngram", "left_semi")
-    present = found.groupBy(*paragraph).agg(F.collect_set("ngram").alias("ngrams"))
-    logits = (F.sum(F.col("weights")[at]) + intercept for at, intercept in enumerate(model.intercepts))
-    scored = (
-        present.select(*paragraph, F.explode("ngrams").alias("ngram"))
-        .join(model.weights, "ngram")
-        .groupBy(*paragraph)
-        .agg(F.array(*logits).alias("logits"), F.collect_list("ngram").alias("ngrams"))
-    )
-
-    def chance(logit: Column) -> Column:
-        return 1 / sum(F.exp(F.col("logits")[at] - logit) for at in range(len(model.classes)))
-
-    def share_held(template: Column) -> Column:
-        held = F.filter(template, lambda entry: F.array_contains("ngrams", entry["ngram"]))
-        return F.aggregate(held, F.lit(0.0), lambda total, entry: total + entry["share"])
 
-    best = F.array_max("logits")
-    likeliest = F.element_at(F.lit(list(model.classes)), F.array_position("logits", best).cast("int"))
+    Paragraphs that break off within a sentence may be the lines of a wrapped one, so they are also read together. That
+    reading replaces them, under the number of the first, if it is confirmed and fits its family better than any of the
+    lines does, or if no line is a notice on its own.
+    """
+    run = Window.partitionBy(*DOCUMENT_KEY, "run")
+    unwrapped, whole = F.col("unwrapped"), F.col("whole")
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
+    best_line = F.max(F.when(~unwrapped & (F.col("family") == whole["family"]), F.col("similarity"))).over(run)
+    fits_better = (whole["family"] != UNKNOWN) & (whole["similarity"] > F.zeroifnull(best_line))
     return (
-        scored.where(chance(F.col("logits")[model.classes.index(NO_LICENSE)]) < 0.5)
-        .withColumn("family", F.coalesce(F.nullif(likeliest, F.lit(NO_LICENSE)), F.lit(UNKNOWN)))
-        .join(model.templates, "family", "left")
-        .select(
-            *paragraph,
-            F.col("family").alias("predicted"),
-            F.round(chance(best), 6).alias("probability"),
-            F.round(F.zeroifnull(F.array_max(F.transform("templates", share_held))), 6).alias("similarity"),
-        )
+        _classify(_readings(_lines(docs, model, separator)), model)
         .withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
+        .withColumn("whole", F.max(F.when(unwrapped, F.struct("family", "similarity"))).over(run))
+        .withColumn("is_wrapped", fits_better.eqNullSafe(True) | F.bool_and(unwrapped).over(run))
+        .where(unwrapped == F.col("is_wrapped"))
+        .select(*DOCUMENT_KEY, "paragraph_no", "predicted", "probability", "similarity", "family")
     )
 
 
@@ -89,3 +73,64 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, **options: float | str)
         "best.probability",
         "best.similarity",
     )
+
+
+def _lines(docs: DataFrame, model: LicenseModel, separator: str) -> DataFrame:
+    """Give each line's known ``ngrams``; ``bridge`` is the word pair across its end, if no sentence ends there."""
+    texts = keyed(docs, F.split("text", separator).alias("lines"))
+    lines = texts.select("*", F.posexplode_outer("lines").alias("paragraph_no", "text"))
+    near = F.lit(_BREAK_CHARACTERS)
+    end, start = F.lower(F.right("text", near)), F.lower(F.left(F.get("lines", F.col("paragraph_no") + 1), near))
+    last, first = F.reverse(F.regexp_extract(F.reverse(end), WORD, 0)), F.regexp_extract(start, WORD, 0)
+    bridge = F.when(~F.right(F.btrim("text", F.lit(" \t\r")), F.lit(1)).isin(".", "!", "?"), F.xxhash64(last, first))
+    ngrams = word_ngrams(lines.select(*DOCUMENT_KEY, "paragraph_no", bridge.alias("bridge"), "text"))
+    # A line without any known n-gram has nothing that could make it a notice.
+    found = ngrams.join(model.weights, "ngram", "left_semi")
+    return found.groupBy(*DOCUMENT_KEY, "paragraph_no", "bridge").agg(F.collect_set("ngram").alias("ngrams"))
+
+
+def _readings(lines: DataFrame) -> DataFrame:
+    """Give a row for each ``ngram`` of every line, and of every ``run`` of bridged lines when it is ``unwrapped``."""
+    in_order, number = Window.partitionBy(*DOCUMENT_KEY).orderBy("paragraph_no"), F.col("paragraph_no")
+    leads_on = F.col("bridge").isNotNull() & F.lead(number).over(in_order).eqNullSafe(number + 1)
+    runs = (
+        lines.withColumn("leads_on", leads_on)
+        .withColumn("follows", F.lag("leads_on", default=False).over(in_order))
+        .withColumn("run", F.max(F.when(~F.col("follows"), number)).over(in_order))
+        .withColumn("unwrapped", F.explode(F.array_distinct(F.array(F.lit(False), F.expr("leads_on OR follows")))))
+    )
+    unwrapped = F.col("unwrapped")
+    ngrams = F.when(unwrapped, F.array_append("ngrams", F.col("bridge"))).otherwise(F.col("ngrams"))
+    numbered = runs.withColumn("paragraph_no", F.when(unwrapped, F.col("run")).otherwise(number))
+    return numbered.select(*_READING, F.explode(ngrams).alias("ngram")).distinct()
+
+
+def _classify(readings: DataFrame, model: LicenseModel) -> DataFrame:
+    """Keep the readings that are likely notices, with their ``predicted`` class, ``probability`` and ``similarity``."""
+    logits = (F.sum(F.col("weights")[at]) + intercept for at, intercept in enumerate(model.intercepts))
+    scored = (
+        readings.join(model.weights, "ngram")
+        .groupBy(*_READING)
+        .agg(F.array(*logits).alias("logits"), F.collect_list("ngram").alias("ngrams"))
+    )
+
+    def chance(logit: Column) -> Column:
+        return 1 / sum(F.exp(F.col("logits")[at] - logit) for at in range(len(model.classes)))
+
+    def share_held(template: Column) -> Column:
+        held = F.filter(template, lambda entry: F.array_contains("ngrams", entry["ngram"]))
+        return F.aggregate(held, F.lit(0.0), lambda total, entry: total + entry["share"])
+
+    best = F.array_max("logits")
+    likeliest = F.element_at(F.lit(list(model.classes)), F.array_position("logits", best).cast("int"))
+    return (
+        scored.where(chance(F.col("logits")[model.classes.index(NO_LICENSE)]) < 0.5)
+        .withColumn("family", F.coalesce(F.nullif(likeliest, F.lit(NO_LICENSE)), F.lit(UNKNOWN)))
+        .join(model.templates, "family", "left")
+        .select(
+            *_READING,
+            F.col("family").alias("predicted"),
+            F.round(chance(best), 6).alias("probability"),
+            F.round(F.zeroifnull(F.array_max(F.transform("templates", share_held))), 6).alias("similarity"),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 import pytest
 
@@ -44,6 +45,31 @@ def test_notices_in_other_words_get_their_family_or_unknown(spark, tmp_path):
     assert {notice: found[at] for at, notice in enumerate(HELD_OUT)} == HELD_OUT
 
 
+def test_a_notice_keeps_its_family_wherever_its_lines_are_broken(spark, model):
+    notices = {
+        "The server is licensed under the GNU Affero General Public License.": "agpl",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.": "lgpl",
+        "This is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "All figures are licensed under CC BY-NC 4.0": "cc-by-nc",
+    }
+    cases = [
+        (line_end.join(textwrap.wrap(notice, width)), [family])
+        for notice, family in notices.items()
+        for width in range(20, 80, 4)
+        for line_end in ("\n", "\r\n * ")
+    ]
+    docs = documents(spark, [(at, f"{prose(at)}\n{text}\n{prose(at + 1)}") for at, (text, _) in enumerate(cases)])
+    found = lookup(scan_licenses(docs, model), "doc_id", "families")
+
+    assert {text: found[at] for at, (text, _) in enumerate(cases)} == dict(cases)
+
+
+def test_two_notices_on_adjacent_lines_stay_apart(spark, model):
+    docs = documents(spark, [(1, "All rights reserved\nReleased under the MIT License")])
+
+    assert tuples(license_paragraphs(docs, model), "paragraph_no", "family") == [(0, "proprietary"), (1, "mit")]
+
+
 def test_a_prediction_needs_its_template(spark, model):
     docs = documents(spark, [(1, "The library uses the BSD 3-Clause License.")])
 
