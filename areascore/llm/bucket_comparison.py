@@ -1,16 +1,20 @@
 """Comparing the shingle sets within buckets exactly. Only link counts and a spanning forest leave a task.
 
 A bucket is cut into blocks of bounded size, mostly a single one, and a tile compares one block with another. A bucket
-of many blocks is a crowd of near copies, and is first compared with one typical member, its pivot. Jaccard distance is
-a metric, so all members within half the allowed distance of the pivot are linked with each other. This core needs no
-tiles of its own, however large it is.
+of many blocks is a crowd of near copies, and gets a centre: the shingles that most of its typical members hold. The
+centre never changes a result, but it saves work twice.
+
+- Jaccard distance is a metric, so all members within half the allowed distance of the centre are linked with each
+  other. This core needs no tiles of its own, however large it is.
+- Two sets differ in just the shingles in which their differences from the centre differ. So a member is shingled once,
+  and only its difference goes to its tiles: ten hashes for a changed word, however long the text is.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +22,14 @@ from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.scratch import materialize
 from areascore.distributed.summaries import broadcast_if_fits
 from areascore.distributed.tasks import task_count
-from areascore.llm.components import least_connected
 from areascore.llm.join_rules import JoinRules
-from areascore.llm.shingles import Sets, paired_similarity, shingle_sets
+from areascore.llm.shingle_tiles import compare_tile
+from areascore.llm.shingles import HASH_BYTES, differences, majority_sets
 from areascore.llm.tables import lookup
 
-_SHINGLES_PER_BLOCK = 1_000_000
+_HASHES_PER_BLOCK = 1_000_000
+_MAX_STRIPS_PER_BLOCK = 32
+_VOTERS = 15
 _TILE = ("leader", "low_block", "high_block")
 
 
@@ -34,89 +40,85 @@ def compare_buckets(members: DataFrame, texts: DataFrame, rules: JoinRules) -> D
     ``copies`` and of merged ``buckets``. ``texts`` has each node's ``text``. Both are stored tables. The nodes of a
     group are connected, and the sum of a node's ``links`` counts the documents of other nodes that it is linked with.
     """
-    sizes = members.groupBy("leader").agg(
-        _blocks(F.lit(True), rules).alias("blocks"), F.max_by("node", F.struct("buckets", "node")).alias("pivot")
-    )
-    pivots = materialize(sizes.where(F.col("blocks") > 1).drop("blocks"))
-    cores = materialize(_cores(members, pivots, texts, rules))
-    totals = materialize(cores.groupBy("core").agg(F.sum("copies").alias("total")))
-    within_cores = join_evenly(cores, totals, "core").select("node", "core", F.col("total") - F.col("copies"))
-
-    placed = join_evenly(members, pivots, "leader", how="left").join(cores.drop("copies"), "node", "left")
-    tiles = _tiles(placed, texts, rules).repartition(task_count(texts.sparkSession), *_TILE).groupBy(*_TILE)
-    compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, rules), "node long, group long, links long")
+    centred = materialize(_with_differences(members, texts, rules))
+    cores = materialize(centred.where("is_central").groupBy("node", "copies").agg(F.min("leader").alias("core")))
+    totals = materialize(cores.groupBy("core").agg(F.min("node").alias("group"), F.sum("copies").alias("total")))
+    within_cores = join_evenly(cores, totals, "core").select("node", "group", F.col("total") - F.col("copies"))
+
+    tiles = _tiles(centred, cores, rules).repartition(task_count(texts.sparkSession), *_TILE).groupBy(*_TILE)
+    compared = tiles.applyInArrow(lambda tile: compare_tile(tile, rules), "node long, group long, links long")
     return compared.union(within_cores)
 
 
-def _blocks(chosen: Column, rules: JoinRules) -> Column:
-    """Aggregate to the number of blocks that the chosen members fill."""
-    shingles = F.sum(F.when(chosen, F.col("shingles")))
-    return F.ceil(F.greatest(F.count_if(chosen) / rules.block_size, shingles / _SHINGLES_PER_BLOCK))
+def _centres(members: DataFrame, texts: DataFrame, rules: JoinRules) -> DataFrame:
+    """Give the ``centre`` of each crowd, by a vote among those of its members that the most runs have brought to it."""
 
+    def vote(voters: pa.Array) -> pa.Array:
+        return majority_sets(voters, rules.shingle_words)
+
+    wards = members.groupBy("leader", F.pmod(F.xxhash64("node"), F.lit(_VOTERS))).agg(
+        F.max_by("node", F.struct("buckets", "node")).alias("node"),
+        F.sum(F.greatest(F.lit(1 / rules.block_size), F.col("shingles") / _HASHES_PER_BLOCK)).alias("blocks"),
+    )
+    buckets = wards.groupBy("leader").agg(F.collect_list("node").alias("voters"), F.sum("blocks").alias("blocks"))
+    voters = lookup(buckets.where(F.col("blocks") > 1).select("leader", F.explode("voters").alias("node")))
+    ballots = texts.join(voters, "node").groupBy("leader").agg(F.collect_list("text").alias("texts"))
+    return ballots.select("leader", F.arrow_udf(vote, "binary")("texts").alias("centre"))
 
-def _cores(members: DataFrame, pivots: DataFrame, texts: DataFrame, rules: JoinRules) -> DataFrame:
-    """Give the nodes that lie very near a pivot, each with the least such pivot as its ``core``."""
 
-    def similarity(own: pa.Array, other: pa.Array) -> pa.Array:
-        return paired_similarity(own, other, rules.shingle_words)
+def _with_differences(members: DataFrame, texts: DataFrame, rules: JoinRules) -> DataFrame:
+    """Give each member its ``difference`` from its bucket's centre; without a centre, that is its whole set."""
 
-    pivot_texts = materialize(texts.toDF("pivot", "pivot_text").join(broadcast_if_fits(pivots), "pivot", "left_semi"))
-    crowded = lookup(join_evenly(members, pivots, "leader").select("node", "copies", "pivot"))
+    def difference(own: pa.Array, centre: pa.Array) -> pa.Array:
+        return differences(own, centre, rules.shingle_words)
+
+    centres = materialize(_centres(members, texts, rules))
+    apart, both = F.col("apart"), F.col("shingles") + F.zeroifnull(F.length("centre")) / HASH_BYTES
     return (
-        join_evenly(texts.join(crowded, "node"), pivot_texts, "pivot")
-        .where(F.arrow_udf(similarity, "double")("text", "pivot_text") > (1 + rules.threshold) / 2)
-        .groupBy("node", "copies")
-        .agg(F.min("pivot").alias("core"))
+        join_evenly(texts.join(broadcast_if_fits(members), "node"), centres, "leader", how="left")
+        .withColumn("difference", F.arrow_udf(difference, "binary")("text", "centre"))
+        .withColumn("apart", F.length("difference") / HASH_BYTES)
+        .withColumn("is_central", (both - apart) / (both + apart) > (1 + rules.threshold) / 2)
+        .drop("text", "centre", "buckets")
     )
 
 
-def _tiles(members: DataFrame, texts: DataFrame, rules: JoinRules) -> DataFrame:
-    """Copy each text to its tiles. A bucket's outer blocks come first and meet all blocks; the core's follow."""
-    in_core = F.coalesce(F.col("core") == F.col("pivot"), F.lit(False))
-    counts = members.groupBy("leader").agg(
-        _blocks(~in_core, rules).alias("outer_blocks"), _blocks(in_core, rules).alias("core_blocks")
+def _layouts(members: DataFrame, rules: JoinRules) -> DataFrame:
+    """Give each bucket its ``main_core``, and the numbers of blocks that this core and the other members fill."""
+    # Once a bucket has a tile for every task, more blocks would only mean more copies, so the blocks grow instead.
+    fair_share = F.col("members") / math.sqrt(2 * task_count(members.sparkSession))
+    capacity = F.least(F.greatest(fair_share, F.lit(rules.block_size)), F.lit(_MAX_STRIPS_PER_BLOCK * rules.block_size))
+
+    def blocks(count: Column, hashes: Column) -> Column:
+        return F.ceil(F.greatest(count / capacity, hashes / _HASHES_PER_BLOCK))
+
+    by_core = members.groupBy("leader", "core").agg(F.count("*").alias("members"), F.sum("apart").alias("hashes"))
+    sizes = by_core.groupBy("leader").agg(
+        F.max(F.when(F.col("core").isNotNull(), F.struct("members", "hashes", "core"))).alias("main"),
+        *(F.sum(name).alias(name) for name in ("members", "hashes")),
     )
-    outer, inner, lot = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
-    seat = F.struct(
+    core_members, core_hashes = F.zeroifnull("main.members"), F.zeroifnull("main.hashes")
+    return sizes.select(
         "leader",
-        F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
-        F.when(in_core, outer).otherwise(outer + inner).alias("blocks_met"),
+        F.col("main.core").alias("main_core"),
+        blocks(F.col("members") - core_members, F.col("hashes") - core_hashes).alias("outer_blocks"),
+        blocks(core_members, core_hashes).alias("core_blocks"),
     )
-    seats = join_evenly(members, materialize(counts), "leader").groupBy("node", "copies", "core")
+
+
+def _tiles(centred: DataFrame, cores: DataFrame, rules: JoinRules) -> DataFrame:
+    """Copy each difference to its tiles. A bucket's outer blocks come first and meet all blocks; its core's follow."""
+    members = centred.drop("copies").join(cores, "node", "left")
+    in_core = F.col("core") == F.col("main_core")
+    outer, inner, lot = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
+    memberships = lookup(members.groupBy("node", "core").agg(F.collect_list("leader").alias("leaders")))
     return (
-        texts.join(lookup(seats.agg(F.collect_list(seat).alias("seats"))), "node")
-        .select("*", F.inline("seats"))
+        join_evenly(centred.join(memberships, "node"), materialize(_layouts(members, rules)), "leader")
+        .withColumn("block", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("blocks_met", F.when(in_core, outer).otherwise(outer + inner))
         .where(F.col("blocks_met") > 0)
-        .withColumn("earlier", F.filter("seats.leader", lambda leader: leader < F.col("leader")))
+        .withColumn("earlier", F.filter("leaders", lambda leader: leader < F.col("leader")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_met") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "node", "copies", "core", "earlier", "text")
+        .select(*_TILE, "block", "node", "copies", "core", "earlier", "shingles", "difference")
     )
-
-
-def _compare_tile(table: pa.Table, rules: JoinRules) -> pa.Table:
-    """Give each node with a similar partner in the tile, the least node connected with it there, and its new links."""
-    tile = table.sort_by("block").combine_chunks().to_batches()[0]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    within_block = tile["low_block"][0] == tile["high_block"][0]
-    rows = slice(0, pc.equal(tile["block"], tile["low_block"]).true_count)
-    columns = rows if within_block else slice(rows.stop, len(tile))
-
-    sets = shingle_sets(tile["text"], rules.shingle_words)
-    common = sets.overlaps(rows, columns)
-    similar = common / (sets.sizes[rows, None] + sets.sizes[columns] - common) >= rules.threshold
-    if within_block:
-        similar = np.triu(similar, 1)
-
-    # A pair is counted by its core if it shares one, and else under the least leader that it shares.
-    earlier = Sets(tile["earlier"].flatten().to_numpy(), tile["earlier"].value_lengths().to_numpy())
-    cores = Sets(tile["core"].drop_null().to_numpy(), tile["core"].is_valid().cast(pa.int64()).to_numpy())
-    counted = similar & (earlier.overlaps(rows, columns) == 0) & (cores.overlaps(rows, columns) == 0)
-    links = np.zeros(len(tile), np.int64)
-    links[rows] += counted @ copies[columns]
-    links[columns] += copies[rows] @ counted
-
-    left, right = np.nonzero(similar)
-    in_order, ranks = np.unique(nodes, return_inverse=True)
-    roots = least_connected(len(tile), ranks[rows][left], ranks[columns][right])[ranks]
-    return pa.table({"node": nodes, "group": in_order[roots], "links": links}).filter(np.bincount(roots)[roots] > 1)

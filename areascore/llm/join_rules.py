@@ -18,8 +18,8 @@ class JoinRules:
     """What counts as a link, and how hard links are looked for.
 
     ``recall`` is the least chance of finding a pair whose similarity is exactly ``threshold``; more similar pairs are
-    found more surely. Buckets of up to ``bucket_size`` sets are not split, and a tile compares two blocks of about
-    ``block_size`` sets at most.
+    found more surely. Buckets of up to ``bucket_size`` sets are not split, and a task compares at most ``block_size``
+    sets with as many others at a time.
     """
 
     shingle_words: int = 5

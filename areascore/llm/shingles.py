@@ -13,6 +13,7 @@ from areascore.llm.text import SPACE, Characters, mix, offsets_of, owners_of, sl
 
 SKETCH_TOKENS = 128
 TOKEN_BYTES = 2
+HASH_BYTES = 8
 SUMMARY_TYPE = "fingerprint binary, shingles long, sketch binary"
 
 _MULTIPLIERS = mix(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -26,6 +27,12 @@ class Sets:
     members: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def unpack(cls, packed: pa.Array) -> Sets:
+        """Read a column in which each set is the bytes of its hashes."""
+        sizes = pc.binary_length(packed).to_numpy().astype(np.int64) // HASH_BYTES
+        return cls(np.frombuffer(b"".join(packed.to_pylist()), np.uint64), sizes)
+
     def overlaps(self, rows: slice, columns: slice) -> np.ndarray:
         """Count the common members of each set among ``rows`` with each among ``columns``."""
         numbers = pa.array(self.members).dictionary_encode().indices.to_numpy()
@@ -66,15 +73,25 @@ def sketch_similarity(sketches: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array((left == right).reshape(-1, SKETCH_TOKENS).mean(axis=1))
 
 
-def paired_similarity(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
-    """Give the Jaccard similarity of each text with the other text of its row."""
-    similarities = []
-    for part in slices(pc.binary_join_element_wise(texts, others, "", null_handling="replace")):
-        sides = (shingle_sets(side[part], width) for side in (texts, others))
-        for left, right in zip(*(np.split(sets.members, np.cumsum(sets.sizes)[:-1]) for sets in sides)):
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            similarities.append(common / (len(left) + len(right) - common))
-    return pa.array(similarities, pa.float64())
+def majority_sets(groups: pa.Array, width: int) -> pa.Array:
+    """Give each list of texts the packed hashes of the shingles that more than half of them hold."""
+    packed = []
+    for group in groups:
+        held = shingle_sets(group.values, width).members if len(group) else np.zeros(0, np.uint64)
+        hashes, holders = np.unique(held, return_counts=True)
+        packed.append(hashes[2 * holders > len(group)].tobytes())
+    return pa.array(packed, pa.binary())
+
+
+def differences(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
+    """Pack the hashes that are either in a text's set or in the packed set of its row; a null set is empty."""
+    packed = []
+    for part in slices(texts):
+        members, sizes = _shingles(texts[part], width)
+        for own, other in zip(np.split(members, np.cumsum(sizes)[:-1]), others[part]):
+            known = np.frombuffer(other.as_py() or b"", np.uint64)
+            packed.append((np.setxor1d(own, known, assume_unique=True) if len(known) else own).tobytes())
+    return pa.array(packed, pa.binary())
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from areascore.distributed import summaries
 from areascore.llm import bucket_comparison, queries
@@ -60,6 +61,32 @@ def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypat
     assert tiled[0].count() < 2 * len(corpus)
 
 
+@pytest.fixture
+def bytes_sent_to_tiles(spark, monkeypatch):
+    """Join a crowd with one word changed in each copy, compare it with all pairs, and measure what its tiles got."""
+    tiled, tiles_of = [], bucket_comparison._tiles
+    monkeypatch.setattr(bucket_comparison, "_tiles", lambda *given: tiled.append(tiles_of(*given)) or tiled[-1])
+
+    def measure(copies: int, words: int) -> int:
+        chance = random.Random(3)
+        corpus = {number: edited(prose(1, words), 1, chance) for number in range(copies)}
+        # One split is enough to gather the crowd, and it is the tiles that are measured.
+        rules = JoinRules(recall=0.9999, bucket_size=copies, block_size=25)
+        found = similarity_classes(documents(spark, corpus.items()), rules)
+        assert lookup(found, "doc_id", ("class_id", "links")) == brute_force(corpus)
+        return tiled[-1].agg(F.zeroifnull(F.sum(F.length("difference")))).first()[0]
+
+    return measure
+
+
+def test_a_crowd_needs_no_tiles_if_all_are_near_an_original_that_none_of_them_equals(bytes_sent_to_tiles):
+    assert bytes_sent_to_tiles(copies=200, words=120) == 0
+
+
+def test_a_loose_crowd_four_times_as_large_sends_at_most_five_times_the_bytes(bytes_sent_to_tiles):
+    assert 0 < bytes_sent_to_tiles(copies=600, words=90) <= 5 * bytes_sent_to_tiles(copies=150, words=90)
+
+
 def test_pairs_at_the_threshold_reach_the_target_recall_and_none_below_it_is_linked(spark):
     rows = []
     for seed in range(600):
