@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.scratch import materialize
+from areascore.llm.item_families import ITEM, WINDOW_KEY, find_families
 from areascore.llm.question_templates import FREE_SLOT, NO_SLOT, WINDOW_COLUMNS, text_windows
 from areascore.llm.tables import DOCUMENT_KEY, keyed, small_batches, with_findings
 
@@ -35,19 +36,22 @@ class MatchRules:
     fewer than ``min_item_words`` words are everyday phrases, and match only a whole line. ``min_consistency`` is the
     least ratio of distinct names, on either side, to distinct replacements; 1 asks for a strict one-to-one mapping.
     A whole alignment of templates needs half a window's worth of literal words, or it would fit any list of figures.
+    A window that more than ``max_holders`` items hold is matched once for all of them, with the same findings.
     """
 
     window: int = 8
     min_words: int = 13
     min_item_words: int = 5
     min_consistency: float = 0.9
+    max_holders: int = 32
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Give a row per document and benchmark item (``item_id``, ``text``) that it holds.
 
     ``coverage`` is the share of the item's words that were found, and ``reparameterised`` tells that some of them were
-    found only as a template. Case, punctuation and white space are ignored.
+    found only as a template. Case, punctuation and white space are ignored. Where many items match by nothing but a
+    passage that they share, one row stands for them: it names the best covered, and ``items`` counts them.
     """
     items = materialize(_item_windows(benchmark, rules))
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
@@ -59,39 +63,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
         partial(text_windows, widths=sorted(widths), is_wanted=is_wanted, is_known=is_known),
         f"{texts.drop('text').schema.toDDL()}, {WINDOW_COLUMNS}",
     )
-    pair = [*DOCUMENT_KEY, "item_id", "item_key", "item_words", "width"]
-    replacements = F.filter(F.arrays_zip("item_slots", "slots"), lambda both: ~both["slots"].isin(NO_SLOT, FREE_SLOT))
-    literals = F.transform("item_slots", lambda value, at: F.when(value == NO_SLOT, F.col("item_place") + at))
-    alignments = (
-        join_evenly(found, items, "key", "verbatim", "width")
-        .groupBy(*pair, "verbatim", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.collect_set("item_place").alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(replacements))).alias("replacements"),
-            F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact(literals))))).alias("literals"),
-        )
-        .where(F.col("verbatim") | (2 * F.col("literals") >= F.col("width")))
-    )
-    distinct_values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("item_slots", "slots")))
-    matches = (
-        alignments.where(distinct_values >= rules.min_consistency * F.size("replacements"))
-        .select(*pair, "verbatim", F.explode("places").alias("place"))
-        .groupBy(*pair)
-        .agg(
-            _words_covered(F.collect_set("place")).alias("words"),
-            _words_covered(F.collect_set(F.when(F.col("verbatim"), F.col("place")))).alias("verbatim_words"),
-        )
-        .where(F.col("words") >= F.least("item_words", F.lit(rules.min_words)))
-        .select(
-            *DOCUMENT_KEY,
-            "item_id",
-            (F.col("words") / F.col("item_words")).alias("coverage"),
-            (F.col("verbatim_words") < F.col("words")).alias("reparameterised"),
-        )
-    )
+    if families := find_families(items, rules.max_holders):
+        with small_batches(docs.sparkSession):
+            item_hits, family_hits = families.hits(materialize(found))
+        remaining = families.remaining(_covered(family_hits, ["family"], rules), item_hits)
+        matches = _item_matches(item_hits, rules).unionByName(_described(remaining))
+    else:
+        matches = _item_matches(join_evenly(found, items, *WINDOW_KEY), rules)
     phrases = materialize(_short_items(benchmark, items))
     if not phrases.isEmpty():
-        matches = matches.unionByName(_whole_line_matches(docs, phrases))
+        matches = matches.unionByName(_whole_line_matches(docs, phrases).withColumn("items", F.lit(1)))
     with small_batches(docs.sparkSession):
         return materialize(matches)
 
@@ -106,7 +87,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     """
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "reparameterised"))
     matches = benchmark_matches(docs, benchmark, rules)
-    findings = matches.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("matched_items"), best.alias("best"))
+    findings = matches.groupBy(*DOCUMENT_KEY).agg(F.sum("items").alias("matched_items"), best.alias("best"))
     return with_findings(docs.select("doc_id", "text"), findings).select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
@@ -123,6 +104,47 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return with_findings(docs, contaminated, "left_anti").select("row.*")
 
 
+def _item_matches(hits: DataFrame, rules: MatchRules) -> DataFrame:
+    return _described(_covered(hits, ITEM, rules).withColumn("items", F.lit(1).cast("bigint")))
+
+
+def _covered(hits: DataFrame, target: Sequence[str], rules: MatchRules) -> DataFrame:
+    """Give the pairs of document and item or family whose consistent alignments cover the ``needed`` ``words``."""
+    pair = [*DOCUMENT_KEY, *target, "needed", "width"]
+    replacements = F.filter(F.arrays_zip("item_slots", "slots"), lambda both: ~both["slots"].isin(NO_SLOT, FREE_SLOT))
+    literals = F.transform("item_slots", lambda value, at: F.when(value == NO_SLOT, F.col("item_place") + at))
+    alignments = (
+        hits.groupBy(*pair, "verbatim", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(
+            F.collect_set("item_place").alias("places"),
+            F.array_distinct(F.flatten(F.collect_set(replacements))).alias("replacements"),
+            F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact(literals))))).alias("literals"),
+        )
+        .where(F.col("verbatim") | (2 * F.col("literals") >= F.col("width")))
+    )
+    distinct_values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("item_slots", "slots")))
+    return (
+        alignments.where(distinct_values >= rules.min_consistency * F.size("replacements"))
+        .select(*pair, "verbatim", F.explode("places").alias("place"))
+        .groupBy(*pair)
+        .agg(
+            _words_covered(F.collect_set("place")).alias("words"),
+            _words_covered(F.collect_set(F.when(F.col("verbatim"), F.col("place")))).alias("verbatim_words"),
+        )
+        .where(F.col("words") >= F.col("needed"))
+    )
+
+
+def _described(covered: DataFrame) -> DataFrame:
+    return covered.select(
+        *DOCUMENT_KEY,
+        "item_id",
+        (F.col("words") / F.col("item_words")).alias("coverage"),
+        (F.col("verbatim_words") < F.col("words")).alias("reparameterised"),
+        "items",
+    )
+
+
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.xxhash64("text").alias("item_key"), F.col("text").cast("string")).distinct()
 
@@ -141,6 +163,8 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         _all_windows(benchmark, range(min(rules.min_item_words, rules.window), rules.window + 1))
         .where((F.col("width") == F.least("words", F.lit(rules.window))) & (F.col("words") >= rules.min_item_words))
         .withColumnsRenamed({name: f"item_{name}" for name in ("place", "words", "slots")})
+        .withColumn("item", F.xxhash64("item_id", "item_key"))
+        .withColumn("needed", F.least("item_words", F.lit(rules.min_words)))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from areascore.llm import queries
-from areascore.llm.decontamination import drop_contaminated, flag_contamination
+from areascore.llm.decontamination import MatchRules, benchmark_matches, drop_contaminated, flag_contamination
 from tests.building import lookup, table
 from tests.llm.samples import documents, prose, tuples, with_clashes
 
@@ -72,6 +72,23 @@ def test_questions_dense_in_values_are_found_but_bare_figures_only_verbatim(spar
     assert tuples(flagged, "doc_id", "item_id", "coverage") == [(0, 1, 1), (1, None, 0), (2, 2, 1), (3, None, 0)]
 
 
+def test_a_passage_of_many_items_gives_one_row_and_the_same_findings_as_all_pairs(spark):
+    instruction = "{} asks you to read the question below with care and to tell {} the right answer in one word"
+    passage, renamed = instruction.format("Tom", "Ann"), instruction.format("Eva", "Omar")
+    questions = {number: prose(number, 15 + number % 7) for number in range(1, 300)}
+    items = {number: f"{passage} {text}" if number % 2 else f"{text} {passage}" for number, text in questions.items()}
+    benchmark = table(spark, "item_id bigint, text string", [*items.items(), (None, ITEM)])
+    texts = [passage, renamed, instruction.format("Eva", "Eva"), " ".join(passage.split()[:12]), ITEM, items[7]]
+    texts += [f"{renamed} {questions[5]} and {items[14]}", f"{questions[7]} {passage}", *[passage] * 20]
+    docs = documents(spark, [(at or None, f"{prose(1000 + at)} {text} the end") for at, text in enumerate(texts)])
+    flagged = flag_contamination(docs, benchmark)
+    found = tuples(flagged, *flagged.columns)
+
+    assert found == tuples(flag_contamination(docs, benchmark, MatchRules(max_holders=1000)), *flagged.columns)
+    assert [row[2:4] for row in found[:5]] == [(299, 7), (0, None), (0, None), (1, None), (299, 7)]
+    assert benchmark_matches(docs, benchmark).count() < 2 * len(texts)
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark, benchmark):
     rows = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (None, ITEM), (None, "a"), (None, "a")]
     docs = documents(spark, rows)
