@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -24,17 +25,19 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from areascore.distributed.files import SharedPath
 from areascore.distributed.joins import is_among, join_on
-from areascore.distributed.summaries import broadcast_if_fits, collect_small, local_table
+from areascore.distributed.summaries import broadcast_if_fits, collect_small, compute_once, local_table
 from areascore.sources.buckets import Buckets
 
 logger = logging.getLogger(__name__)
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# A reader's plan has one scan for each write that still holds a current partition.
+MAX_LIVE_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -117,6 +120,20 @@ class PublishedTable(Publication):
         version = self.current(stamp)
         return self._scan(version, version.folders)
 
+    def read_partitions(self, keys: DataFrame) -> DataFrame:
+        """Read the current partitions that some row of ``keys`` lies in. Writes that hold none of them stay closed."""
+        version = self.current()
+        wanted = partitions_of(keys, version.partition_by)
+        return self._scan(version, [folder for folder in version.folders if _partition_of(folder) in wanted])
+
+    def partitions(self) -> DataFrame:
+        """List the current partitions by their values. They come from the version's note, so no file is read."""
+        version = self.current()
+        schema, names = StructType.fromJson(version.schema), version.partition_by
+        records = [dict(zip(names, _partition_of(folder))) for folder in version.folders]
+        texts = local_table(self.spark, records, StructType([StructField(name, StringType()) for name in names]))
+        return compute_once(texts.withColumns({name: F.col(name).try_cast(schema[name].dataType) for name in names}))
+
     def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> PublishedTable:
         """Publish an empty first version, unless there already is one."""
         if not self.exists():
@@ -165,7 +182,8 @@ class PublishedTable(Publication):
         """Remove the rows that match a row of ``keys`` in all its columns and add ``rows``, in one step.
 
         ``keys``, an already computed table, must include the partition columns and cover every row of ``rows``.
-        Only the partitions that it names are read and rewritten. Doing the same again changes nothing.
+        The partitions that it names are read and rewritten. Doing the same again changes nothing. Whenever the table
+        would come to lie in more than ``MAX_LIVE_WRITES`` writes, the remains of the smallest ones move into this one.
         """
         old = self.current()
         if not old.partition_by or not set(old.partition_by) <= set(keys.columns):
@@ -179,6 +197,9 @@ class PublishedTable(Publication):
         if stale and len(keys.columns) > len(old.partition_by):
             survivors = join_on(self._scan(old, stale), broadcast_if_fits(keys), keys.columns, "left_anti")
             rows = survivors.unionByName(rows)
+        if merged := _writes_to_merge(intact):
+            rows = self._scan(old, [folder for folder in intact if _write_of(folder) in merged]).unionByName(rows)
+            intact = [folder for folder in intact if _write_of(folder) not in merged]
         fresh = self._write(rows, old.partition_by)
         self._commit(Version(old.number + 1, intact + fresh, old.schema, old.partition_by, stamp))
         return self
@@ -245,8 +266,10 @@ class Store:
 
 def partitions_of(keys: DataFrame, partition_by: Sequence[str]) -> set[tuple[str, ...]]:
     """Name the partitions that some rows lie in, by their values as text; null is empty."""
-    named = keys.select(*(F.col(name).cast("string") for name in partition_by)).distinct()
-    return {tuple(value or "" for value in row) for row in collect_small(named, "partitions")}
+    named = keys.select(*(F.col(name).cast("string") for name in partition_by))
+    # Keys that are kept in the plan can be read without a job, as long as nothing has to be shuffled.
+    found = collect_small(named if keys.isLocal() else named.distinct(), "partitions")
+    return {tuple(value or "" for value in row) for row in found}
 
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -254,6 +277,12 @@ def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _writes_to_merge(folders: Sequence[str]) -> set[str]:
+    """Choose the half of the writes with the fewest current partitions, if there is no room for another write."""
+    by_size = [write for write, _ in Counter(map(_write_of, folders)).most_common()]
+    return set(by_size[MAX_LIVE_WRITES // 2 :]) if len(by_size) >= MAX_LIVE_WRITES else set()
+
+
 def _write_of(folder: str) -> str:
     return folder.split("/")[0]
 

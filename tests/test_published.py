@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from areascore import schemas
 from areascore.sources.inputs import Inputs, read_declared
+from areascore.sources.published import MAX_LIVE_WRITES
 from areascore.sources.semicolon_csv import read_csv, write_csv
 from tests.building import lookup, table
 from tests.comparing import assert_same_rows
@@ -25,6 +26,16 @@ def test_partitioned_table_keeps_odd_codes_and_column_order(spark, store):
     assert_same_rows(store.table("t").replace(rows, partition_by=["year", "kpi"]).read(), rows)
 
 
+def test_partitions_are_listed_and_read_by_their_values(spark, store):
+    rows = table(spark, ROWS, [(kpi, year, 1.0) for kpi in ODD_CODES for year in (2020, None)])
+    published = store.table("t").replace(rows, ["kpi", "year"])
+    chosen = rows.where((F.length("kpi") < 2) == F.col("year").isNull())
+
+    assert_same_rows(published.partitions(), rows.drop("value"))
+    assert_same_rows(published.read_partitions(chosen), chosen)
+    assert published.read_partitions(chosen.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("partition_by", [[], ["kpi"]])
 def test_empty_table_keeps_its_schema(spark, store, partition_by):
     rows = table(spark, ROWS, [])
@@ -60,6 +71,21 @@ def test_replacing_by_key_rewrites_only_the_named_partitions(spark, store, parti
     assert other_files and other_files <= set(published.read().inputFiles())
 
 
+def test_many_small_replacements_leave_few_writes_to_scan_and_spare_the_largest(spark, store):
+    cells = [(kpi, year) for kpi in ODD_CODES for year in (2020, None)]
+    values = dict.fromkeys([*cells, *(("other", year) for year in range(2020, 2025))], 0.0)
+    published = store.table("t").replace(table(spark, ROWS, [(*cell, 0.0) for cell in values]), ["kpi", "year"])
+    other_files = {name for name in published.read().inputFiles() if "kpi=other" in name}
+
+    for number, cell in enumerate(cells, start=1):
+        values[cell], row = float(number), table(spark, ROWS, [(*cell, float(number))])
+        folders = published.replace_matching(row.drop("value"), row).current().folders
+        assert len({folder.split("/")[0] for folder in folders}) <= MAX_LIVE_WRITES
+
+    assert_same_rows(published.read(), table(spark, ROWS, [(*cell, value) for cell, value in values.items()]))
+    assert other_files <= set(published.read().inputFiles())
+
+
 def test_replacing_by_key_needs_the_partition_columns(spark, store):
     rows = table(spark, ROWS, [("A", 2020, 1.0)])
 
