@@ -74,7 +74,9 @@ class Jobs:
         """Fetch every catalogued indicator afresh and build the base snapshot, resuming a stopped run."""
         options = self.options
         source = options.source() if options.source else Recording(self.inputs.recording)
-        live_fetch.fetch_snapshot(self.inputs, source, self.store, options.run_date, self.rules, options.connections)
+        live_fetch.fetch_snapshot(
+            self.inputs, source, self.store, options.run_date, self.rules, options.connections, self._parents()
+        )
 
     def snapshot_csv(self) -> None:
         """Export the stored snapshot as gzipped semicolon CSV."""
@@ -131,8 +133,8 @@ class Jobs:
 
     def next_edition(self) -> None:
         """Merge the start folder's draft into the catalog, and run the whole index under it."""
-        options = self.options
-        next_edition.run_next_edition(self.inputs, options.start_folder, self.store, options.run_date, self.rules)
+        folder, run_date = self.options.start_folder, self.options.run_date
+        next_edition.run_next_edition(self.inputs, folder, self.store, run_date, self.rules, self._parents())
 
     def upsert(self) -> None:
         """Merge the revisions into the stored observations."""
@@ -141,7 +143,7 @@ class Jobs:
     def refresh_scores(self) -> None:
         """Bring the stored scores up to date with the revisions."""
         tables = self.inputs.observations, self.inputs.revisions, self.inputs.catalog
-        incremental.refresh_scores(*tables, self.store, self.rules, self._source())
+        incremental.refresh_scores(*tables, self.store, self.rules, self._source(), self._parents())
 
     def follow_values(self) -> None:
         """Keep each revised cell's current value."""
@@ -167,7 +169,7 @@ class Jobs:
     def follow_themes(self) -> None:
         """Keep the theme indices current."""
         tables = self.inputs.observations, self.inputs.catalog
-        refresh.follow_themes(self._feed(), *tables, self.store, self.rules, self._source())
+        refresh.follow_themes(self._feed(), *tables, self.store, self.rules, self._source(), self._parents())
 
     def _source(self) -> int | None:
         return self.inputs.fingerprint("observations")
@@ -255,7 +257,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[[Jobs], Non
     option("--last-year", type=int, default=DEFAULT_RULES.last_year, help="default: %(default)s")
     if job in (Jobs.snapshot, Jobs.fetch, Jobs.index, Jobs.next_edition):
         option("--run-date", type=date.fromisoformat, help="yyyy-mm-dd; default: today")
-    if job in (Jobs.snapshot, Jobs.index):
+    if job in (Jobs.snapshot, Jobs.fetch, Jobs.index, Jobs.next_edition, Jobs.refresh_scores, Jobs.follow_themes):
         option("--parents", choices=["keys", "table"], help="take counties from the key tables, or from area_parents")
     if job in (Jobs.report, Jobs.report_csv, Jobs.report_by_level, Jobs.report_editions, Jobs.name_register):
         option("--collation", help=f"sort names by this, such as {SWEDISH} for Swedish, and not by code point")

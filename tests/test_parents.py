@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areascore import cli, schemas
 from areascore.distributed import summaries
 from areascore.distributed.scratch import materialize
-from areascore.operators import gap_fill
+from areascore.operators import editions, gap_fill
 from areascore.operators.parents import parents_in_keys, resolve_parents
 from areascore.plans.index_run import score_with_parents
 from tests.building import catalog, line, lookup, observation, observations, table, write_input
@@ -25,6 +25,8 @@ AREAS = [
     observation(202, None),
     observation(301, None),
 ]
+# Lowers the only donor of county 2 from the greatest municipal value to the least.
+REVISION = (1, *observation(201, 5), False, datetime(2026, 3, 1), datetime(2026, 3, 1))
 
 
 def test_the_key_tables_are_read_by_their_codes_alone(spark):
@@ -98,3 +100,34 @@ def test_an_index_run_notices_other_parents(spark, store, tmp_path):
     assert filled("--parents", "table", "--table", f"area_parents={tmp_path}/parents.csv") == pytest.approx(100)
     assert filled() == pytest.approx(0)
     assert store.table("parent_issues").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "result", "column"),
+    [("refresh-scores", "current_scores", "standard_value"), ("follow-themes", "current_themes", "index_value")],
+)
+def test_a_moved_area_follows_the_revisions_of_its_new_county(spark, store, tmp_path, command, result, column):
+    def score_of_moved(*options: str) -> float:
+        feed = ["--feed", f"{tmp_path}/feed"] if command == "follow-themes" else []
+        assert cli.main([command, "--data", str(tmp_path), "--store", store.location, *feed, *options], spark) == 0
+        return lookup(store.table(result).read(), "municipality_id", column)[103]
+
+    write_input(tmp_path, "observations", AREAS)
+    write_input(tmp_path, "indicator_catalog", [line(1, "A")])
+    write_input(tmp_path, "observation_revisions", [REVISION])
+    table(spark, schemas.REVISIONS, [REVISION]).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    (tmp_path / "parents.csv").write_text("municipality_id;parent_id\n0103;02\n")
+
+    assert score_of_moved("--parents", "table", "--table", f"area_parents={tmp_path}/parents.csv") == pytest.approx(0)
+    assert score_of_moved() == pytest.approx(100)
+
+
+def test_past_scores_and_the_impact_of_revisions_use_the_stated_groups(spark):
+    tables = observations(spark, AREAS), table(spark, schemas.REVISIONS, [REVISION]), catalog(spark)
+    moved = table(spark, "municipality_id string, parent_id string", [("0103", "02")])
+
+    for month, donated in ((2, 50), (4, 5)):
+        past = editions.scores_as_of(*tables, datetime(2026, month, 1), area_parents=moved)
+        assert lookup(past, "municipality_id", "value")[103] == donated
+    impact = editions.revision_impact(*tables, area_parents=moved)
+    assert lookup(impact, "municipality_id", "shift")[103] == pytest.approx(-100)

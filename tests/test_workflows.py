@@ -157,3 +157,13 @@ def test_edition_reports_hold_the_rescored_archives(spark, small_dir):
     columns = "datum_hamtad", "kpi", "year", "municipality_id", "standard_value"
 
     assert_same_rows(reports.toDF(*columns), ingestion.archive_rescore(spark, small_dir).select(*columns))
+
+
+@pytest.mark.parametrize("command", ["fetch", "next-edition"])
+def test_a_fetch_and_a_new_edition_keep_the_stated_parents(run, data, store, command):
+    (data / "parents.csv").write_text("municipality_id;parent_id\n0102;07\n")
+    own = ["--source", f"{__name__}:TwoTowns"] if command == "fetch" else ["--start-folder", str(data)]
+
+    assert run(command, *own, "--parents", "table", "--table", f"area_parents={data}/parents.csv") == 0
+    groups = lookup(store.table("base_snapshot").read().where("kpi = 'A'"), "municipality_id", "region_group")
+    assert groups == {0: 0, 101: 1, 102: 7}
