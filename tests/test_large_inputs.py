@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 
 from areascore.distributed import shuffles
 from areascore.distributed.scratch import materialize
+from areascore.operators.checks import column_profile
 from areascore.plans.snapshot import publish_snapshot
 from areascore.queries.defaults import panel_of
 from areascore.queries.listing import all_queries
 from areascore.vocabulary import CELL
+from tests.building import lookup
 from tests.comparing import assert_same_rows, stated
 
 
@@ -71,3 +73,15 @@ def test_a_stored_panel_is_sorted_by_many_tasks_without_its_descriptions(awkward
     assert exchanges(written, "rangepartitioning", "BY_NUM") and not exchanges(written, "kpi_text")
     assert_sorted_files(snapshot, CELL)
     assert_same_rows(snapshot, panel)
+
+
+def test_the_profile_counts_few_valued_columns_together_and_stays_exact(spark, written):
+    rows = spark.range(5000).selectExpr("id % 4 AS year", "id * id AS value", "nullif(id % 2, 0) AS flag")
+    profile = column_profile(rows, ["year", "flag"])
+
+    assert exchanges(written, "hashpartitioning(year, flag") and "Subquery" not in "".join(written)
+    assert lookup(profile, "column_name", ["n", "q1", "median", "q3"]) == {
+        "year": (5000, 0.75, 1.5, 2.25),
+        "value": (5000, 1561875.25, 6247500.5, 14056875.75),
+        "flag": (2500, 1, 1, 1),
+    }
