@@ -85,3 +85,18 @@ def test_the_profile_counts_few_valued_columns_together_and_stays_exact(spark, w
         "value": (5000, 1561875.25, 6247500.5, 14056875.75),
         "flag": (2500, 1, 1, 1),
     }
+
+
+def test_the_number_of_tasks_follows_the_rows_unless_a_key_is_hot(spark):
+    tasks = [shuffles.try_spread(spark.range(size), "id").rdd.getNumPartitions() for size in (1600, 6400)]
+
+    assert tasks == [8, 32]
+    assert shuffles.try_spread(spark.range(0), "id") is None
+    assert shuffles.try_spread(spark.range(6400).selectExpr("least(id, 6000) AS id"), "id") is None
+
+
+def test_a_run_with_parents_neither_sorts_cells_to_list_areas_nor_shuffles_scores(run, written):
+    run("explicit_parent_run")
+
+    assert exchanges(written, "hashpartitioning(region_group", "BY_NUM") and not exchanges(written, "standard_value")
+    assert not [plan for plan in written if "SortAggregate" in plan and "observations.parquet" in plan]
