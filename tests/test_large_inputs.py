@@ -100,3 +100,10 @@ def test_a_run_with_parents_neither_sorts_cells_to_list_areas_nor_shuffles_score
 
     assert exchanges(written, "hashpartitioning(region_group", "BY_NUM") and not exchanges(written, "standard_value")
     assert not [plan for plan in written if "SortAggregate" in plan and "observations.parquet" in plan]
+
+
+def test_an_index_run_attaches_scores_and_descriptions_after_its_shuffle(run, written):
+    run("overall_index_run")
+
+    (into_buckets,) = exchanges(written, "hashpartitioning(municipality_id, municipality_type, gender, year")
+    assert "kpi_text" not in into_buckets and "standard_value" not in into_buckets
