@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,16 +70,17 @@ def with_key_count(rows: DataFrame, key: str, spread_by: str, name: str) -> Data
     return join_on(salted, totals, [key, "_salt"]).drop("_salt")
 
 
-def side_by_side(key: Sequence[str], value: str, **sides: DataFrame) -> DataFrame:
+def side_by_side(
+    key: Sequence[str], value: str, deal: Callable[[DataFrame], DataFrame] = lambda rows: rows, /, **sides: DataFrame
+) -> DataFrame:
     """Match tables that have one row per key: each side's ``value`` becomes a column named after the side.
 
-    This is a full outer join, done as one aggregation.
+    This is a full outer join, done as one aggregation. ``deal`` may partition the rows of all sides for it.
     """
-    stacked = reduce(
-        DataFrame.unionByName, (rows.select(*key, value, F.lit(side).alias("side")) for side, rows in sides.items())
-    )
+    numbered = (rows.select(*key, value, F.lit(at).alias("side")) for at, rows in enumerate(sides.values()))
+    stacked = deal(reduce(DataFrame.unionByName, numbered))
     return stacked.groupBy(*key).agg(
-        *(F.max(F.when(F.col("side") == side, F.col(value))).alias(side) for side in sides)
+        *(F.max(F.when(F.col("side") == at, F.col(value))).alias(side) for at, side in enumerate(sides))
     )
 
 

@@ -75,7 +75,7 @@ def fill_all_gaps(cells: DataFrame, areas: DataFrame) -> DataFrame:
     areas = materialize(areas.select(*AREA, "region_group"))
     observed = _with_areas(cells.where(F.col("value").isNotNull()).select(*CELL, "value"), areas)
     donations = F.filter("members", lambda member: member["municipality_type"] == MUNICIPALITY)["value"]
-    blocks = county_blocks(observed).select(
+    blocks = county_blocks(spread_if_large(observed, "region_group")).select(
         *SLICE,
         "region_group",
         F.col("members.municipality_id").alias("observed_ids"),
@@ -85,7 +85,7 @@ def fill_all_gaps(cells: DataFrame, areas: DataFrame) -> DataFrame:
     rosters = areas.groupBy("region_group").agg(F.collect_list(F.struct(*AREA)).alias("roster"))
     listed = (
         blocks.withColumns({"county_mean": array_mean(F.col("donations")), "donors": F.size("donations")})
-        .join(rosters, "region_group")
+        .join(broadcast_if_fits(materialize(rosters)), "region_group")
         .select("*", F.inline("roster"))
         .withColumn("own", look_up(F.col("municipality_id"), F.col("observed_ids"), F.col("observed_values")))
     )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from areascore.distributed.joins import join_on, side_by_side
 from areascore.distributed.scratch import materialize
+from areascore.distributed.shuffles import spread
+from areascore.distributed.summaries import broadcast_if_small
 from areascore.functions.areas import has_level, is_nation
 from areascore.functions.arrays import array_mean
 from areascore.operators.gap_fill import county_blocks, with_region_group
-from areascore.vocabulary import AREA, CELL, DEFAULT_RULES, MUNICIPALITY, SLICE, Rules
+from areascore.vocabulary import AREA, DEFAULT_RULES, MUNICIPALITY, SCORE_GROUP, SLICE, Rules
 
 
 def audit(filled: DataFrame, areas: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -68,7 +70,12 @@ def backtest(cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def score_impact(default: DataFrame, documented: DataFrame) -> DataFrame:
     """Compare, per indicator and level, the scores under the default policy with those after filling all gaps."""
-    pairs = side_by_side([*CELL, "municipality_type"], "standard_value", default=default, documented=documented)
+    sizes = default.select(*SCORE_GROUP).union(documented.select(*SCORE_GROUP)).groupBy(*SCORE_GROUP).count()
+    groups = broadcast_if_small(sizes.withColumn("group_id", F.monotonically_increasing_id()))
+    (size,) = groups.agg(F.zeroifnull(F.sum("count"))).first()
+    key = ["group_id", "municipality_id"]
+    sides = {"default": join_on(default, groups, SCORE_GROUP), "documented": join_on(documented, groups, SCORE_GROUP)}
+    pairs = side_by_side(key, "standard_value", lambda rows: spread(rows, size, *key), **sides).join(groups, "group_id")
     in_default, in_documented = F.col("default").isNotNull(), F.col("documented").isNotNull()
     difference = F.abs(F.col("default") - F.col("documented"))
     return (

@@ -107,3 +107,10 @@ def test_an_index_run_attaches_scores_and_descriptions_after_its_shuffle(run, wr
 
     (into_buckets,) = exchanges(written, "hashpartitioning(municipality_id, municipality_type, gender, year")
     assert "kpi_text" not in into_buckets and "standard_value" not in into_buckets
+
+
+def test_the_two_fillings_each_take_one_shuffle_into_bounded_tasks(run, written):
+    run("gap_fill_score_impact")
+
+    assert len(exchanges(written, "hashpartitioning(region_group", "BY_NUM")) == 2
+    assert not exchanges(written, "observed_values")
