@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from areascore.distributed import shuffles
 from areascore.distributed.scratch import materialize
 from areascore.operators.checks import column_profile
+from areascore.plans.incremental import CurrentThemes
+from areascore.plans.ledger import RevisedObservations
 from areascore.plans.snapshot import publish_snapshot
 from areascore.queries.defaults import panel_of
 from areascore.queries.listing import all_queries
-from areascore.vocabulary import CELL
+from areascore.vocabulary import CELL, DEFAULT_RULES
 from tests.building import lookup
 from tests.comparing import assert_same_rows, stated
 
@@ -114,3 +116,10 @@ def test_the_two_fillings_each_take_one_shuffle_into_bounded_tasks(run, written)
 
     assert len(exchanges(written, "hashpartitioning(region_group", "BY_NUM")) == 2
     assert not exchanges(written, "observed_values")
+
+
+def test_current_themes_shuffle_scores_without_the_names_of_aspects(awkward, awkward_dir, store, written):
+    themes = CurrentThemes(RevisedObservations(awkward.observations, store), awkward.catalog, store, DEFAULT_RULES)
+
+    assert_same_rows(themes.catch_up().read(), stated("theme_index", awkward_dir))
+    assert exchanges(written, "standard_value", "BY_NUM") and not exchanges(written, "aspekt")
