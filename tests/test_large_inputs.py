@@ -123,3 +123,9 @@ def test_current_themes_shuffle_scores_without_the_names_of_aspects(awkward, awk
 
     assert_same_rows(themes.catch_up().read(), stated("theme_index", awkward_dir))
     assert exchanges(written, "standard_value", "BY_NUM") and not exchanges(written, "aspekt")
+
+
+def test_each_delivery_takes_one_shuffle_without_the_catalogs_texts(run, written):
+    run("report_by_level_export")
+
+    assert len(exchanges(written, "standard_value")) == 2 and not exchanges(written, "aspekt")
