@@ -15,6 +15,7 @@ from areascore.distributed import shuffles
 from areascore.distributed.scratch import materialize
 from areascore.operators.checks import column_profile
 from areascore.plans.incremental import CurrentThemes
+from areascore.plans.index_run import run_index
 from areascore.plans.ledger import RevisedObservations
 from areascore.plans.snapshot import publish_snapshot
 from areascore.queries.defaults import panel_of
@@ -129,3 +130,10 @@ def test_each_delivery_takes_one_shuffle_without_the_catalogs_texts(run, written
     run("report_by_level_export")
 
     assert len(exchanges(written, "standard_value")) == 2 and not exchanges(written, "aspekt")
+
+
+def test_the_buckets_grow_with_the_snapshot(awkward, store, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 40)
+    overall = run_index(awkward, store)
+
+    assert overall.buckets().number >= store.table("scores").read().count() / 40 > 8
