@@ -147,19 +147,21 @@ class PublishedTable(Publication):
         stamp: str | None = None,
         *,
         is_sorted: bool = False,
+        is_gathered: bool = False,
         buckets: Buckets | None = None,
         metrics: Mapping[str, Column] | None = None,
     ) -> PublishedTable:
         """Publish ``rows`` as the whole table. A text column that partitions the table must not be null.
 
         The files keep the rows' order if there is no ``partition_by``, or if they are sorted by those columns first.
+        ``is_gathered`` says that each task already holds few partitions, so the rows need not be shuffled.
         A table without partitions can have ``buckets``, which its readers then get for free. ``metrics`` are aggregates
         over all rows; the writing tasks compute them in passing, and the version keeps their values.
         """
         if buckets and partition_by:
             raise ValueError("A table has either partitions or buckets")
         number, observation = self._next_number(), Observation()
-        laid_out = rows if is_sorted else _gathered(rows, partition_by)
+        laid_out = rows if is_sorted or is_gathered else _gathered(rows, partition_by)
         if metrics:
             # Above the last shuffle, a task that has to be run again still counts only once.
             laid_out = laid_out.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))

@@ -137,3 +137,9 @@ def test_the_buckets_grow_with_the_snapshot(awkward, store, monkeypatch):
     overall = run_index(awkward, store)
 
     assert overall.buckets().number >= store.table("scores").read().count() / 40 > 8
+
+
+def test_a_refetch_stores_the_distinct_observations_in_one_shuffle(run, written):
+    run("refetch_replace")
+
+    assert len(exchanges([plan for plan in written if "observations.parquet" in plan])) == 1
