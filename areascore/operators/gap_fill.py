@@ -122,11 +122,13 @@ def _fill_in_blocks(located: DataFrame, slice_key: Sequence[str]) -> DataFrame:
 
 def _fill_by_parents(located: DataFrame, parents: DataFrame, slice_key: Sequence[str]) -> DataFrame:
     """Fill groups of any size. Every task sums its share of a group, and only the gaps are joined with the means."""
-    regrouped = located.distinct().join(broadcast_if_fits(parents), "municipality_id", "left")
+    stated = broadcast_if_fits(parents.select("municipality_id", "parent_id"))
+    regrouped = located.distinct().join(stated, "municipality_id", "left")
     cells = materialize(
         regrouped.withColumn("region_group", F.coalesce("parent_id", "region_group")).select(
             *located.columns, F.col("value").isNotNull().alias("observed")
-        )
+        ),
+        compression="zstd",
     )
     # Inside a struct, a null gender equals a null gender.
     block = F.struct("region_group", *slice_key).alias("block")

@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from areascore.distributed import shuffles
+from areascore.distributed import shuffles, summaries
 from areascore.distributed.scratch import materialize
 from areascore.operators.checks import column_profile
+from areascore.operators.panel import build_panel
+from areascore.operators.parents import stored_parents
 from areascore.plans.incremental import CurrentThemes
 from areascore.plans.index_run import run_index
 from areascore.plans.ledger import RevisedObservations
@@ -64,6 +66,10 @@ def files_of(stored: DataFrame) -> list[pq.ParquetFile]:
     return [pq.ParquetFile(urlparse(name).path) for name in sorted(stored.inputFiles())]
 
 
+def codecs_of(stored: DataFrame) -> set[str]:
+    return {file.metadata.row_group(0).column(0).compression for file in files_of(stored) if file.num_row_groups}
+
+
 def assert_sorted_files(stored: DataFrame, order: tuple[str, ...]) -> None:
     keys = pa.concat_tables(file.read(list(order)) for file in files_of(stored))
     assert keys.equals(keys.sort_by([(name, "ascending") for name in order]))
@@ -143,3 +149,11 @@ def test_a_refetch_stores_the_distinct_observations_in_one_shuffle(run, written)
     run("refetch_replace")
 
     assert len(exchanges([plan for plan in written if "observations.parquet" in plan])) == 1
+
+
+def test_only_the_codes_of_parents_must_fit_a_broadcast(spark, awkward, written, monkeypatch):
+    parents = stored_parents(spark.range(100, 1100).selectExpr("id AS municipality_id", "1 AS parent_id"))
+    monkeypatch.setattr(summaries, "MAX_BYTES", 25_000)
+    panel = build_panel(awkward.observations, awkward.catalog, parents=parents)
+
+    assert not exchanges(written, "hashpartitioning(municipality_id", "value") and "ZSTD" in codecs_of(panel)
