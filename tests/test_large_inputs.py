@@ -157,3 +157,9 @@ def test_only_the_codes_of_parents_must_fit_a_broadcast(spark, awkward, written,
     panel = build_panel(awkward.observations, awkward.catalog, parents=parents)
 
     assert not exchanges(written, "hashpartitioning(municipality_id", "value") and "ZSTD" in codecs_of(panel)
+
+
+def test_an_upsert_stores_the_distinct_observations_in_one_shuffle(run, written):
+    run("observation_upsert")
+
+    assert len(exchanges([plan for plan in written if "observations.parquet" in plan])) == 1
