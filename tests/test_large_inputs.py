@@ -16,6 +16,7 @@ from areascore.distributed.scratch import materialize
 from areascore.operators.checks import column_profile
 from areascore.operators.panel import build_panel
 from areascore.operators.parents import stored_parents
+from areascore.operators.revisions import apply_winners, winning_revisions
 from areascore.plans.incremental import CurrentThemes
 from areascore.plans.index_run import run_index
 from areascore.plans.ledger import RevisedObservations
@@ -163,3 +164,12 @@ def test_an_upsert_stores_the_distinct_observations_in_one_shuffle(run, written)
     run("observation_upsert")
 
     assert len(exchanges([plan for plan in written if "observations.parquet" in plan])) == 1
+
+
+def test_cells_without_a_revision_go_past_a_join_that_is_too_big_to_broadcast(awkward, written, monkeypatch):
+    winners = materialize(winning_revisions(awkward.revisions))
+    expected = apply_winners(awkward.observations, winners)
+    monkeypatch.setattr(summaries, "MAX_BYTES", 24 * winners.count())
+
+    assert_same_rows(materialize(apply_winners(awkward.observations, winners)), expected)
+    assert "SortMergeJoin LeftAnti" in written[-1] and written[-1].count("BroadcastHashJoin LeftOuter") == 2
