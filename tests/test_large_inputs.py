@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from areascore import schemas
 from areascore.distributed import shuffles, summaries
 from areascore.distributed.scratch import materialize
 from areascore.operators.checks import column_profile
@@ -20,11 +22,13 @@ from areascore.operators.revisions import apply_winners, winning_revisions
 from areascore.plans.incremental import CurrentThemes
 from areascore.plans.index_run import run_index
 from areascore.plans.ledger import RevisedObservations
+from areascore.plans.live_fetch import fetch_indicators
 from areascore.plans.snapshot import publish_snapshot
 from areascore.queries.defaults import panel_of
 from areascore.queries.listing import all_queries
+from areascore.sources.recording import Recording
 from areascore.vocabulary import CELL, DEFAULT_RULES
-from tests.building import lookup
+from tests.building import catalog, lookup, table
 from tests.comparing import assert_same_rows, stated
 
 
@@ -173,3 +177,17 @@ def test_cells_without_a_revision_go_past_a_join_that_is_too_big_to_broadcast(aw
 
     assert_same_rows(materialize(apply_winners(awkward.observations, winners)), expected)
     assert "SortMergeJoin LeftAnti" in written[-1] and written[-1].count("BroadcastHashJoin LeftOuter") == 2
+
+
+def test_fetched_readings_are_compared_in_bounded_tasks(spark, store, written):
+    # Made-up answers of the service: both pages hold the same 300 areas.
+    def page(number: int) -> tuple:
+        entry = {"municipality": "Town", "municipality_type": "K", "year": 2020}
+        readings = [{"gender": "T", "value": float(number)}]
+        entries = [{**entry, "municipality_id": f"{area:04d}", "readings": readings} for area in range(100, 400)]
+        return number, "A", number, 200, json.dumps({"entries": entries})
+
+    fetch_indicators(catalog(spark), Recording(table(spark, schemas.RECORDING, [page(1), page(2)])), store)
+
+    assert lookup(store.table("live_observations").read().groupBy("value").count(), "value", "count") == {2.0: 300}
+    assert exchanges(written, "hashpartitioning(kpi, municipality_id", "BY_NUM")
