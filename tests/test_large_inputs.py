@@ -18,6 +18,7 @@ from areascore.distributed.scratch import materialize
 from areascore.operators.checks import column_profile
 from areascore.operators.panel import build_panel
 from areascore.operators.parents import stored_parents
+from areascore.operators.report import REPORT_ORDER
 from areascore.operators.revisions import apply_winners, winning_revisions
 from areascore.plans.incremental import CurrentThemes
 from areascore.plans.index_run import run_index
@@ -191,3 +192,12 @@ def test_fetched_readings_are_compared_in_bounded_tasks(spark, store, written):
 
     assert lookup(store.table("live_observations").read().groupBy("value").count(), "value", "count") == {2.0: 300}
     assert exchanges(written, "hashpartitioning(kpi, municipality_id", "BY_NUM")
+
+
+def test_the_report_is_labelled_and_sorted_in_one_shuffle_into_bounded_tasks(spark, awkward_dir, written):
+    report = all_queries()["score_report_export"](spark, awkward_dir)
+
+    (sort,) = exchanges(written[-1:])
+    assert "BY_NUM" in sort
+    assert_sorted_files(report, REPORT_ORDER)
+    assert_same_rows(report, stated("score_report_export", awkward_dir))
