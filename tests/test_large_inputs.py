@@ -20,16 +20,17 @@ from areascore.operators.panel import build_panel
 from areascore.operators.parents import stored_parents
 from areascore.operators.report import REPORT_ORDER
 from areascore.operators.revisions import apply_winners, winning_revisions
+from areascore.plans.audit import indicator_counts
 from areascore.plans.incremental import CurrentThemes
 from areascore.plans.index_run import run_index
 from areascore.plans.ledger import RevisedObservations
 from areascore.plans.live_fetch import fetch_indicators
-from areascore.plans.snapshot import publish_snapshot
+from areascore.plans.snapshot import publish_snapshot, snapshot_of
 from areascore.queries.defaults import panel_of
 from areascore.queries.listing import all_queries
 from areascore.sources.recording import Recording
 from areascore.vocabulary import CELL, DEFAULT_RULES
-from tests.building import catalog, lookup, table
+from tests.building import catalog, lookup, observation, observations, table
 from tests.comparing import assert_same_rows, stated
 
 
@@ -201,3 +202,15 @@ def test_the_report_is_labelled_and_sorted_in_one_shuffle_into_bounded_tasks(spa
     assert "BY_NUM" in sort
     assert_sorted_files(report, REPORT_ORDER)
     assert_same_rows(report, stated("score_report_export", awkward_dir))
+
+
+@pytest.mark.parametrize("max_rows", [2, 100])
+def test_a_new_snapshot_is_sorted_by_the_numbers_of_its_slices(spark, store, written, monkeypatch, max_rows):
+    monkeypatch.setattr(summaries, "MAX_ROWS", max_rows)
+    areas = [2**62 + 1, 2**62, 2**40, *range(150)]
+    rows = [observation(area, 1.0, gender=gender) for gender in (None, "T", "K") for area in areas]
+    snapshot = snapshot_of(observations(spark, rows), catalog(spark), store)
+
+    assert exchanges(written, "rangepartitioning(slice_id", "BY_NUM")
+    assert lookup(indicator_counts(snapshot), "kpi", "row_count") == {"A": len(rows)}
+    assert_sorted_files(snapshot.read(), CELL)
