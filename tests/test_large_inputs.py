@@ -214,3 +214,10 @@ def test_a_new_snapshot_is_sorted_by_the_numbers_of_its_slices(spark, store, wri
     assert exchanges(written, "rangepartitioning(slice_id", "BY_NUM")
     assert lookup(indicator_counts(snapshot), "kpi", "row_count") == {"A": len(rows)}
     assert_sorted_files(snapshot.read(), CELL)
+
+
+def test_landing_counts_copies_in_bounded_tasks(run, written):
+    run("observation_landing")
+
+    (by_series,) = exchanges(written[:1])
+    assert "BY_NUM" in by_series
