@@ -30,7 +30,8 @@ class Buckets(NamedTuple):
     def write(self, rows: DataFrame, folder: SharedPath) -> None:
         """Write a new folder. ``deal`` the rows first unless they lie by bucket, or every task writes to each."""
         with _catalog_entry(folder.spark) as name:
-            rows.write.bucketBy(self.number, *self.columns).saveAsTable(name, "parquet", path=folder.qualified())
+            writer = rows.write.bucketBy(self.number, *self.columns)
+            writer.saveAsTable(name, "parquet", path=folder.qualified(), compression="zstd")
 
     def read(self, folder: SharedPath, schema: StructType) -> DataFrame:
         """Open a folder that was written with these buckets."""

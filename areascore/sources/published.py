@@ -211,7 +211,7 @@ class PublishedTable(Publication):
         if buckets:
             buckets.write(rows, self._data / folders[0])
         else:
-            rows.write.partitionBy(*partition_by).parquet((self._data / folders[0]).uri)
+            rows.write.partitionBy(*partition_by).parquet((self._data / folders[0]).uri, compression="zstd")
         for _ in partition_by:
             folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
         return folders

@@ -28,6 +28,7 @@ from areascore.plans.live_fetch import fetch_indicators
 from areascore.plans.snapshot import publish_snapshot, snapshot_of
 from areascore.queries.defaults import panel_of
 from areascore.queries.listing import all_queries
+from areascore.sources.buckets import Buckets
 from areascore.sources.recording import Recording
 from areascore.vocabulary import CELL, DEFAULT_RULES
 from tests.building import catalog, lookup, observation, observations, table
@@ -221,3 +222,8 @@ def test_landing_counts_copies_in_bounded_tasks(run, written):
 
     (by_series,) = exchanges(written[:1])
     assert "BY_NUM" in by_series
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets(["id"], 2)])
+def test_published_tables_are_compressed_with_zstandard(spark, store, buckets):
+    assert codecs_of(store.table("t").replace(spark.range(10), buckets=buckets).read()) == {"ZSTD"}
