@@ -227,3 +227,10 @@ def test_landing_counts_copies_in_bounded_tasks(run, written):
 @pytest.mark.parametrize("buckets", [None, Buckets(["id"], 2)])
 def test_published_tables_are_compressed_with_zstandard(spark, store, buckets):
     assert codecs_of(store.table("t").replace(spark.range(10), buckets=buckets).read()) == {"ZSTD"}
+
+
+def test_cells_are_filled_in_bounded_tasks_and_stored_with_zstandard(awkward, written):
+    panel = panel_of(awkward)
+
+    (into_blocks,) = exchanges(written)
+    assert "BY_NUM" in into_blocks and codecs_of(panel) == {"ZSTD"}
