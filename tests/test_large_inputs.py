@@ -28,6 +28,7 @@ from areascore.plans.live_fetch import fetch_indicators
 from areascore.plans.snapshot import publish_snapshot, snapshot_of
 from areascore.queries.defaults import panel_of
 from areascore.queries.listing import all_queries
+from areascore.sources import semicolon_csv
 from areascore.sources.buckets import Buckets
 from areascore.sources.recording import Recording
 from areascore.vocabulary import CELL, DEFAULT_RULES
@@ -234,3 +235,12 @@ def test_cells_are_filled_in_bounded_tasks_and_stored_with_zstandard(awkward, wr
 
     (into_blocks,) = exchanges(written)
     assert "BY_NUM" in into_blocks and codecs_of(panel) == {"ZSTD"}
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(semicolon_csv, "_RECORDS_PER_FILE", 10)
+    rows, folder = spark.range(25).coalesce(1), tmp_path / "csv"
+    semicolon_csv.write_csv(rows, str(folder), compression="gzip")
+
+    assert len(list(folder.glob("*.csv.gz"))) == 3
+    assert_same_rows(semicolon_csv.read_csv(spark, [str(folder)], "id bigint"), rows)
