@@ -80,19 +80,24 @@ def _search_cell(cell: pa.Table, count: int) -> pa.Table:
 
 def _with_peers_of_peers(known: DataFrame, points: DataFrame, count: int) -> DataFrame:
     # An equal profile knows no other neighbourhood, and following such peers would crowd a large tie into few keys.
-    first_steps = known.where(F.col("distance") > 0).select("municipality_id", F.col("peer_id").alias("via"))
+    lists = known.groupBy("municipality_id").agg(
+        F.collect_list(F.when(F.col("distance") > 0, F.col("peer_id"))).alias("vias"),
+        F.when(F.count("*") >= count, F.max("distance")).alias("to_beat"),
+    )
+    first_steps = lists.join(points, "municipality_id").withColumn("via", F.explode("vias"))
     # A remote municipality is on nobody's list, so the second step also follows links backwards.
     links = known.select(*_PAIR, "distance").union(known.select(*reversed(_PAIR), "distance")).distinct()
     second_steps = _closest(links, 2 * count).select(F.col("municipality_id").alias("via"), "peer_id")
-    untried = (
-        first_steps.join(second_steps, "via")
+    peers = points.select(F.col("municipality_id").alias("peer_id"), F.col("profile").alias("peer_profile"))
+    # Pairs are measured where the two steps meet, and only those that can enter a list are shuffled on.
+    nearer = (
+        first_steps.join(second_steps.join(peers, "peer_id"), "via")
         .where(F.col("municipality_id") != F.col("peer_id"))
-        .select(*_PAIR)
-        .subtract(known.select(*_PAIR))
+        .withColumn("distance", F.sqrt(squared_distance(F.col("profile"), F.col("peer_profile"))))
+        .where(F.col("to_beat").isNull() | (F.col("distance") < F.col("to_beat")))
+        .select(*_PAIR, "distance")
     )
-    peers = points.select(F.col("municipality_id").alias("peer_id"), F.col("profile").alias("peer_profile"))
-    distance = F.sqrt(squared_distance(F.col("profile"), F.col("peer_profile"))).alias("distance")
-    tried = untried.join(peers, "peer_id").join(points, "municipality_id").select(*_PAIR, distance, F.lit(True))
+    tried = nearer.join(known, _PAIR, "left_anti").distinct().withColumn("is_new", F.lit(True))
     return _closest(known.select(*_PAIR, "distance", F.lit(False).alias("is_new")).union(tried), count, "is_new")
 
 

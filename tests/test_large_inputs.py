@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from areascore import schemas
 from areascore.distributed import shuffles, summaries
 from areascore.distributed.scratch import materialize
+from areascore.models import peers
 from areascore.operators.checks import column_profile
 from areascore.operators.panel import build_panel
 from areascore.operators.parents import stored_parents
@@ -244,3 +245,13 @@ def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path, monk
 
     assert len(list(folder.glob("*.csv.gz"))) == 3
     assert_same_rows(semicolon_csv.read_csv(spark, [str(folder)], "id bigint"), rows)
+
+
+def test_profiles_travel_along_links_and_not_with_every_pair_that_is_tried(spark, written):
+    points = spark.range(4).selectExpr("id AS municipality_id", "array(double(id * id)) AS profile")
+    links = [(0, 2, 4.0), (1, 2, 3.0), (2, 1, 3.0), (3, 2, 5.0)]
+    known = table(spark, "municipality_id long, peer_id long, distance double", links)
+    improved = materialize(peers._with_peers_of_peers(known, points, 1))
+
+    assert lookup(improved, "municipality_id", ["peer_id", "distance"]) == {0: (1, 1), 1: (0, 1), 2: (1, 3), 3: (2, 5)}
+    assert exchanges(written, "peer_profile") and not exchanges(written, "peer_profile", "municipality_id")
