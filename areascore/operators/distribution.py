@@ -17,6 +17,8 @@ from areascore.operators.scoring import value_bounds
 from areascore.operators.selection import distinct_by_group, with_group_ids
 from areascore.vocabulary import DEFAULT_RULES, SCORE_GROUP, SLICE, Rules
 
+_SHARE_TO_STORE_ALONE = 0.25
+
 
 def regional_disparity(values: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each slice's spread and Gini coefficient, and the share of its variance that lies between counties.
@@ -74,8 +76,9 @@ def value_outliers(values: DataFrame, fence: float = 3.0) -> DataFrame:
 def trimmed_bounds(values: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Find each group's bounds after removing, again and again, all values too far from the mean of the rest.
 
-    What remains of a group is always an interval, so the values are stored once and only the intervals change.
-    Each pass is one aggregation over the groups that are still shrinking.
+    What remains of a group is always an interval, so only the intervals change. Each pass is one aggregation over the
+    groups that are still shrinking. Whenever those hold a small share of the stored values they are stored alone, so
+    the many passes that a few groups may need do not scan all the others.
     """
     groups, cells = distinct_by_group(values, SCORE_GROUP)
     stored = materialize(cells.select("group_id", "value"))
@@ -92,9 +95,12 @@ def trimmed_bounds(values: DataFrame, deviations: float = 3.0) -> DataFrame:
 
     untrimmed = stored.groupBy("group_id").agg(*measures)
     state = compute_once(untrimmed.withColumns({"size": F.col("kept"), "rounds": F.lit(0)}))
-    while not state.where(shrinks).isEmpty():
-        limits = state.where(shrinks).withColumn("rounds", F.col("rounds") + 1)
-        limited = stored.join(broadcast_if_small(limits), "group_id")
+    stored_count = stored.count()
+    while shrinking := state.where(shrinks).agg(F.sum("kept")).first()[0]:
+        limits = broadcast_if_small(state.where(shrinks).withColumn("rounds", F.col("rounds") + 1))
+        if shrinking <= _SHARE_TO_STORE_ALONE * stored_count:
+            stored, stored_count = materialize(stored.join(limits, "group_id", "left_semi")), shrinking
+        limited = stored.join(limits, "group_id")
         inside = limited.where(value.between(F.col("floor"), F.col("ceiling")))
         trimmed = inside.groupBy("group_id", "size", "rounds").agg(*measures)
         state = compute_once(state.where(~shrinks).unionByName(trimmed))

@@ -68,7 +68,7 @@ def with_group_ids(values: DataFrame, group: Sequence[str]) -> tuple[DataFrame,
 def distinct_by_group(values: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Give a table of the groups, and each cell once as its ``group_id``, area and value."""
     groups, keyed = with_group_ids(values, group)
-    return groups, keyed.select("group_id", "municipality_id", "value").distinct()
+    return groups, spread_if_large(keyed.select("group_id", "municipality_id", "value"), "municipality_id").distinct()
 
 
 def with_verdicts(observations: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

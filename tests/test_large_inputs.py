@@ -16,6 +16,7 @@ from areascore import schemas
 from areascore.distributed import shuffles, summaries
 from areascore.distributed.scratch import materialize
 from areascore.models import peers
+from areascore.operators import distribution
 from areascore.operators.checks import column_profile
 from areascore.operators.panel import build_panel
 from areascore.operators.parents import stored_parents
@@ -255,3 +256,14 @@ def test_profiles_travel_along_links_and_not_with_every_pair_that_is_tried(spark
 
     assert lookup(improved, "municipality_id", ["peer_id", "distance"]) == {0: (1, 1), 1: (0, 1), 2: (1, 3), 3: (2, 5)}
     assert exchanges(written, "peer_profile") and not exchanges(written, "peer_profile", "municipality_id")
+
+
+def test_late_rounds_of_trimming_read_only_the_groups_that_still_shrink(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(distribution, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    settled = [observation(100 + at, float(at % 2), kpi="B") for at in range(300)]
+    shrinking = [observation(100 + at, value) for at, value in enumerate([0.0, 1.0] * 10 + [1e2, 1e4, 1e6])]
+    bounds = distribution.trimmed_bounds(observations(spark, settled + shrinking))
+
+    assert lookup(bounds, "kpi", ["hi", "kept", "removed", "rounds"]) == {"A": (1, 20, 3, 3), "B": (1, 300, 0, 0)}
+    assert [rows.count() for rows in stored] == [323, 23]
