@@ -9,13 +9,14 @@ means are aggregated and joined back instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from areascore.distributed import scratch
 from areascore.distributed.hot_keys import join_evenly
 from areascore.distributed.joins import join_on
-from areascore.distributed.scratch import materialize
 from areascore.distributed.shuffles import spread_if_large
 from areascore.distributed.summaries import broadcast_if_fits, compute_once, try_broadcast
 from areascore.functions.areas import has_level, is_nation, region_group
@@ -23,6 +24,9 @@ from areascore.functions.arrays import array_mean, look_up
 from areascore.functions.numbers import bounded_mean
 from areascore.vocabulary import AREA, CELL, COUNTY, DEFAULT_RULES, MUNICIPALITY, NATION_ID, SLICE, Rules
 
+# What filling stores is as long as the panel, so all of it is packed tightly.
+materialize = partial(scratch.materialize, compression="zstd")
+
 
 def with_region_group(cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the county group that each row's own code and name give."""
@@ -117,7 +121,7 @@ def _fill_in_blocks(located: DataFrame, slice_key: Sequence[str]) -> DataFrame:
             "observed": F.col("value").isNotNull(),
         }
     )
-    return materialize(filled.drop("members", "county_mean"), compression="zstd")
+    return materialize(filled.drop("members", "county_mean"))
 
 
 def _fill_by_parents(located: DataFrame, parents: DataFrame, slice_key: Sequence[str]) -> DataFrame:
@@ -127,8 +131,7 @@ def _fill_by_parents(located: DataFrame, parents: DataFrame, slice_key: Sequence
     cells = materialize(
         regrouped.withColumn("region_group", F.coalesce("parent_id", "region_group")).select(
             *located.columns, F.col("value").isNotNull().alias("observed")
-        ),
-        compression="zstd",
+        )
     )
     # Inside a struct, a null gender equals a null gender.
     block = F.struct("region_group", *slice_key).alias("block")
